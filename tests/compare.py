@@ -1,0 +1,43 @@
+"""Comparing a Spark result with what DuckDB or plain Python expects."""
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+
+TABLES = ("train_pings", "test_pings", "ping_feed", "ping_csv_lines")
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of DuckDB SQL over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        return pa.table(connection.sql(sql))
+
+
+def _plain(table: pa.Table) -> pa.Table:
+    """The table without the details in which the two engines' Arrow output differs, sorted."""
+    is_text = (pa.types.is_large_string, pa.types.is_string_view)
+    fields = [(field.name, pa.string() if any(test(field.type) for test in is_text) else field.type) for field in table.schema]
+    table = table.cast(pa.schema(fields))
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+    """Same columns, types and rows in any order. Doubles may differ by rounding, and none may be NaN."""
+    actual, expected = _plain(actual), _plain(expected)
+    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.num_rows == expected.num_rows
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        assert got.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        if got.dtype == np.float64:
+            np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
+        else:
+            np.testing.assert_array_equal(got, wanted, err_msg=name)
