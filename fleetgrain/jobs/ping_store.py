@@ -27,9 +27,9 @@ def days_of(pings: DataFrame) -> list[int]:
     return [row.day for row in with_day(pings).select("day").distinct().collect()]
 
 
-def _quarantine(rows: DataFrame, folder: str, keys: tuple[str, ...]) -> None:
-    """Keep the rows without a driver or time. The table has keys, so offering a row twice doesn't double it."""
-    StoredTable(rows.sparkSession, files.join(folder, "quarantine"), keys).add(rows.where(~is_usable()).distinct())
+def unusable(rows: DataFrame) -> DataFrame:
+    """The rows without a driver or time, each once."""
+    return rows.where(~is_usable()).distinct()
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,15 @@ class DayStore:
     def _pings(self) -> StoredTable:
         return StoredTable(self.spark, files.join(self.folder, "pings"), partition_by=("dataset", "date_key"))
 
+    @property
+    def quarantine(self) -> StoredTable:
+        """The rows without a driver or time, once however often they were loaded."""
+        return StoredTable(self.spark, files.join(self.folder, "quarantine"), keys=("dataset", "seq"))
+
     def load(self, rows: DataFrame) -> None:
         """Store raw rows, which must hold all there is for each of their days."""
         kept = dedup_pings(rows.where(is_usable())).withColumn("date_key", ping_date_key())
-        tasks = [lambda: _quarantine(rows, self.folder, ("dataset", "seq")), lambda: self._pings.add(kept)]
-        side_by_side(self.spark, tasks)
+        side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(kept)])
 
     def read(self, dataset: str = "*", date_key: int | str = "*") -> DataFrame:
         """The stored pings; of one dataset or date if given, without opening the others."""
@@ -79,15 +83,23 @@ class MergedStore:
     def _pings(self) -> StoredTable:
         return StoredTable(self.spark, files.join(self.folder, "pings"), partition_by=BY_DAY)
 
+    @property
+    def quarantine(self) -> StoredTable:
+        """The rows without a driver or time, once however often they were merged."""
+        return StoredTable(self.spark, files.join(self.folder, "quarantine"), keys=("origin", "dataset", "seq"))
+
+    def exists(self) -> bool:
+        """Whether anything has been merged yet."""
+        return self._pings.exists()
+
     def merge(self, rows: DataFrame, origin: str) -> None:
         """Insert the first row for each driver and time that the store lacks. Safe to repeat."""
         rows = rows.select(*PING_KEY, F.lit(origin).alias("origin"), "seq", *READINGS)
         pings = rows.where(is_usable())
         unseen = with_day(dedup_pings(pings))
-        if self._pings.exists():
+        if self.exists():
             unseen = unseen.join(self._pings.read(within=days_of(pings)), list(PING_KEY), "left_anti")
-        tasks = [lambda: _quarantine(rows, self.folder, ("origin", "dataset", "seq")), lambda: self._pings.add(unseen)]
-        side_by_side(self.spark, tasks)
+        side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(unseen)])
 
     def read(self) -> DataFrame:
         """All stored pings, each with the ``origin`` that brought it."""

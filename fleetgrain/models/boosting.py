@@ -13,11 +13,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.models.trees import BoostedTrees, as_ensemble, input_vector, mean_label
+from fleetgrain.models.trees import BoostedTrees, TreeSeries, input_vector
 from fleetgrain.operators.splits import SEED
 from fleetgrain.schema import DRIVER
 from fleetgrain.sources.scratch import materialize
@@ -54,7 +54,7 @@ class Boosting:
 
     def quick(self) -> Boosting:
         """The same trees in a few large steps. Each level of a tree is a Spark job, so rounds are dear."""
-        return replace(self, learning_rate=0.3, max_rounds=15, patience=3)
+        return replace(self, learning_rate=0.4, max_rounds=12, patience=2)
 
     def last_round(self, validation_mse: Sequence[float]) -> int:
         """The round after which boosting stops, unless a round that is yet to come improves."""
@@ -92,11 +92,15 @@ class BoostingRun:
 
 
 @contextmanager
-def held_for_training(drivers: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cache about ``count`` drivers' rows for many passes, in an order that makes fits repeatable."""
+def held_for_training(drivers: DataFrame, inputs: Sequence[str], count: int) -> Iterator[DataFrame]:
+    """Cache about ``count`` drivers for many passes, with their inputs as the vector ``features``.
+
+    The rows are put in an order of their own, so that fits don't depend on how the pings were stored.
+    """
     cores = drivers.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(count // MIN_TASK_ROWS, cores), count // MAX_TASK_ROWS, 1)
-    held = drivers.repartition(tasks, *DRIVER).sortWithinPartitions(*DRIVER).persist()
+    vectors = drivers.withColumn("features", input_vector(inputs)).drop(*inputs)
+    held = vectors.repartition(tasks, *DRIVER).sortWithinPartitions(*DRIVER).persist()
     try:
         yield held
     finally:
@@ -104,7 +108,7 @@ def held_for_training(drivers: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 def boost(fit: DataFrame, validation: DataFrame | None, inputs: Sequence[str], settings: Boosting) -> BoostingRun:
-    """Fit trees to the ``target`` of the fit rows. With a patience, keep those up to the best validation round."""
+    """Fit trees to the ``target`` of held rows. With a patience, keep those up to the best validation round."""
     if validation is None and settings.patience is not None:
         raise ValueError("early stopping needs validation rows")
     learner = DecisionTreeRegressor(
@@ -113,30 +117,23 @@ def boost(fit: DataFrame, validation: DataFrame | None, inputs: Sequence[str], s
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    rate = settings.learning_rate
+    trees = TreeSeries(learner, settings.learning_rate)
 
     def examples(rows: DataFrame, offset: float) -> DataFrame:
-        return rows.select(input_vector(inputs).alias("features"), (F.col("target") - offset).alias("label"))
-
-    def residuals(rows: DataFrame, applied: Sequence[DecisionTreeRegressionModel]) -> DataFrame:
-        if not applied:
-            return rows
-        return as_ensemble(applied, rate).transform(rows).selectExpr("features", "label - prediction AS label")
+        return rows.select("features", (F.col("target") - offset).alias("label"))
 
     # A tree doesn't mind a shifted label, so the first one is fitted to the target and yields its mean.
-    trees = [learner.fit(examples(fit, 0.0))]
-    intercept = (1 - rate) * mean_label(trees[0])
+    intercept = (1 - settings.learning_rate) * trees.grow(examples(fit, 0.0))
     sets = [examples(rows, intercept) for rows in (fit, validation) if rows is not None]
     fit_mse, validation_mse, stored = [], [], 0
 
     while len(fit_mse) < (last_round := settings.last_round(validation_mse)):
         if len(fit_mse) == stored + ROUNDS_PER_STORE:
-            sets, stored = [materialize(residuals(rows, trees[stored:])) for rows in sets], len(trees)
+            sets, stored = [materialize(trees.residuals(rows, stored)) for rows in sets], len(trees)
         while len(trees) < min(last_round, stored + ROUNDS_PER_STORE):
-            trees.append(learner.fit(residuals(sets[0], trees[stored:])))
-        recent = as_ensemble(trees[stored:], rate)
+            trees.grow(trees.residuals(sets[0], stored))
         for rows, curve in zip(sets, (fit_mse, validation_mse)):
-            curve.extend(recent.evaluateEachIteration(rows, "squared")[len(curve) - stored :])
+            curve.extend(trees.errors(rows, stored)[len(curve) - stored :])
 
-    kept = trees if settings.patience is None else trees[: best_round(validation_mse)]
-    return BoostingRun(BoostedTrees(tuple(inputs), intercept, as_ensemble(kept, rate)), fit_mse, validation_mse)
+    kept = len(trees) if settings.patience is None else best_round(validation_mse)
+    return BoostingRun(BoostedTrees(tuple(inputs), intercept, trees.ensemble(kept)), fit_mse, validation_mse)

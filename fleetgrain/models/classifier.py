@@ -24,20 +24,17 @@ def loss_probability(pings: DataFrame) -> DataFrame:
     """For each labelled and each test driver, the probability that its label is above 0."""
     tasks = [lambda: stored_features(pings), lambda: materialize(labelled_drivers(pings))]
     (features, scaling), labels = side_by_side(pings.sparkSession, tasks)
+    inputs, role = tuple(scaling.bounds), F.when(F.col("dataset") == TEST, TEST).otherwise(F.col("role"))
     drivers = (
         scaling.model_inputs(features)
         .join(holdout(labels), list(DRIVER), "left")
-        .select(
-            *DRIVER,
-            F.when(F.col("dataset") == TEST, TEST).otherwise(F.col("role")).alias("role"),
-            (F.col("y") > 0).alias("is_positive"),
-            input_vector(tuple(scaling.bounds)).alias("features"),
-        )
+        .select(*DRIVER, role.alias("role"), (F.col("y") > 0).alias("is_positive"), *inputs)
         .where(F.col("role").isNotNull())
     )
     label = F.col("is_positive").cast("double").alias("label", metadata=_TWO_CLASSES)
     report("forest settings", **FOREST)
-    with held_for_training(drivers.where(F.col("role") == FIT).select("*", label), labels.count()) as held:
+    with held_for_training(drivers.where(F.col("role") == FIT).select("*", label), inputs, labels.count()) as held:
         forest = RandomForestClassifier(**FOREST).fit(held)
+    classified = forest.transform(drivers.withColumn("features", input_vector(inputs)))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return forest.transform(drivers).select(*DRIVER, "role", "is_positive", probability)
+    return classified.select(*DRIVER, "role", "is_positive", probability)

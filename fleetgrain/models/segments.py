@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,11 +26,11 @@ class Segmentation(NamedTuple):
 
 
 def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
-    def to(centre: Sequence[float]) -> Column:
-        squares = F.zip_with("point", F.lit(np.array(centre, float)), lambda own, mean: (own - mean) * (own - mean))
+    def to(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, mean: (own - mean) * (own - mean))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.array(*map(to, centres))
+    return F.transform(F.array(*[F.lit(np.array(centre, float)) for centre in centres]), to)
 
 
 def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
@@ -51,6 +50,17 @@ def _clusters(assigned: DataFrame, dimensions: int) -> list[Row]:
     return sorted(found.collect(), key=lambda cluster: (-cluster.drivers, cluster.least))
 
 
+def _rough_centres(points: DataFrame, segments: int, seed: int) -> list:
+    """MLlib's centres, or the points themselves if they are that few.
+
+    MLlib fails if its start finds fewer distinct points than centres, so it gets one step for each.
+    """
+    few = points.select("point").distinct().head(segments + 1)
+    if len(few) <= segments:
+        return sorted(row.point for row in few)
+    return KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=100).fit(points).clusterCenters()
+
+
 def _settle(points: DataFrame, centres: list, count: int, segments: int) -> tuple[list, list[Row]]:
     """Take further Lloyd steps until few drivers move, and no segment stays empty that could be filled."""
     while True:
@@ -69,10 +79,9 @@ def _settle(points: DataFrame, centres: list, count: int, segments: int) -> tupl
 
 def segment_drivers(drivers: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, seed: int = SEED) -> Segmentation:
     """Group drivers by their scaled inputs. Segments are numbered by falling size, then by least driver."""
-    points, count = drivers.select(*DRIVER, F.array(*inputs).alias("point")), drivers.count()
-    with held_for_training(points.withColumn("features", array_to_vector(F.col("point"))), count) as held:
-        rough = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-4).fit(held).clusterCenters()
-        centres, clusters = _settle(held, rough, count, segments)
+    points, count = drivers.withColumn("point", F.array(*inputs)), drivers.count()
+    with held_for_training(points, inputs, count) as held:
+        centres, clusters = _settle(held, _rough_centres(held, segments, seed), count, segments)
 
     segment = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1
     sizes = F.lit([cluster.drivers for cluster in clusters]).cast("array<bigint>")

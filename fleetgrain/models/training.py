@@ -80,7 +80,7 @@ def train_by_role(labelled: DataFrame, inputs: Sequence[str], settings: Boosting
     roles = target_parts(labelled, "role")
     report("holdout", fit_drivers=roles[FIT].drivers, validation_drivers=roles[VALIDATION].drivers)
     report_settings(settings)
-    with held_for_training(labelled, roles[FIT].drivers) as held:
+    with held_for_training(labelled, inputs, roles[FIT].drivers) as held:
         run = boost_by_role(held, inputs, settings)
     training = Training(run, labelled, baseline_rmse(roles))
     report(

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +21,49 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.array(*inputs).cast("array<double>"))
 
 
-def as_ensemble(trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
-    """Equally weighted trees as one MLlib model. Only the JVM side of MLlib has this constructor."""
-    gateway = SparkContext._gateway
-    regression = gateway.jvm.org.apache.spark.ml.regression
-    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    weights = gateway.new_array(gateway.jvm.double, len(trees))
-    for place, tree in enumerate(trees):
-        members[place], weights[place] = tree._java_obj, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel("boosted_trees", members, weights, trees[0].numFeatures))
+class TreeSeries:
+    """Equally weighted MLlib trees, grown one after another on rows of ``features`` and ``label``.
 
+    This holds MLlib's JVM objects. Only they can assemble trees into a ``GBTRegressionModel``, and the
+    Python wrappers copy every parameter on every call, which takes longer than growing a small tree.
+    """
 
-def mean_label(tree: DecisionTreeRegressionModel) -> float:
-    """The mean of the labels that a tree was fitted to."""
-    return tree._java_obj.rootNode().prediction()
+    def __init__(self, learner: DecisionTreeRegressor, weight: float) -> None:
+        learner._transfer_params_to_java()
+        self._learner, self._weight, self._trees = learner, float(weight), []
+        self._gateway = SparkContext._gateway
+        regression = self._gateway.jvm.org.apache.spark.ml.regression
+        self._tree_class, self._ensemble_class = regression.DecisionTreeRegressionModel, regression.GBTRegressionModel
+
+    def __len__(self) -> int:
+        return len(self._trees)
+
+    def grow(self, examples: DataFrame) -> float:
+        """Fit one more tree, and return the mean label of its examples."""
+        self._trees.append(self._learner._java_obj.fit(examples._jdf))
+        return self._trees[-1].rootNode().prediction()
+
+    def residuals(self, examples: DataFrame, start: int) -> DataFrame:
+        """The examples, with what the trees from ``start`` on predict taken off their labels."""
+        if start == len(self):
+            return examples
+        predicted = DataFrame(self._assemble(self._trees[start:]).transform(examples._jdf), examples.sparkSession)
+        return predicted.selectExpr("features", "label - prediction AS label")
+
+    def errors(self, examples: DataFrame, start: int) -> list[float]:
+        """The mean squared error after each tree from ``start`` on, all in one pass."""
+        return list(self._assemble(self._trees[start:]).evaluateEachIteration(examples._jdf, "squared"))
+
+    def ensemble(self, size: int) -> GBTRegressionModel:
+        """The first trees as one model."""
+        return GBTRegressionModel(self._assemble(self._trees[:size]))
+
+    def _assemble(self, trees: Sequence[JavaObject]) -> JavaObject:
+        members = self._gateway.new_array(self._tree_class, len(trees))
+        weights = self._gateway.new_array(self._gateway.jvm.double, len(trees))
+        for place, tree in enumerate(trees):
+            members[place], weights[place] = tree, self._weight
+        return self._ensemble_class("boosted_trees", members, weights, trees[0].numFeatures())
 
 
 class Node(NamedTuple):
@@ -45,7 +75,7 @@ class Node(NamedTuple):
     children: tuple[Node, ...] = ()
 
     @classmethod
-    def from_java(cls, node) -> Node:
+    def from_java(cls, node: JavaObject) -> Node:
         """Copy an MLlib node and everything below it."""
         if node.toString().startswith("LeafNode"):
             return cls(node.prediction())

@@ -41,6 +41,11 @@ def hot_group_rows(spark: SparkSession, table_rows: int) -> int:
     return max(chosen, 2 * (table_rows // MAX_CUTS + 1))
 
 
+def _place(columns: Sequence[str]) -> Column:
+    """A row's place in its group as one comparable value."""
+    return F.struct(*columns) if len(columns) > 1 else F.col(columns[0])
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Where the hot groups of a table are cut, as values of ``columns`` that some row really has."""
@@ -73,7 +78,7 @@ class Cuts:
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)))
             .where(F.col("_rank") % stride == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("_cuts"), F.count("*").alias("_strides"))
+            .agg(F.sort_array(F.collect_set(_place(columns))).alias("_cuts"), F.count("*").alias("_strides"))
             .where(F.col("_strides") >= 2)
             .toArrow()
         )
@@ -109,7 +114,7 @@ class Cuts:
         if not self.any_hot:
             return Pieces(rows, self.keys, is_cut=False)
         piece = F.col(PIECE)
-        on_cut = F.get("_cuts", piece) == F.struct(*self.columns)
+        on_cut = F.get("_cuts", piece) == _place(self.columns)
         placed = (
             self._search(rows, "left")
             .withColumn(_HOT, F.col("_cuts").isNotNull())
@@ -132,7 +137,7 @@ class Cuts:
 
     def _search(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's piece by the cuts below it, found by binary search in generated code."""
-        piece, place = F.col(PIECE), F.struct(*self.columns)
+        piece, place = F.col(PIECE), _place(self.columns)
         rows = rows.join(self.lookup, list(self.keys), how).withColumn(PIECE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = piece + (1 << bit)

@@ -7,10 +7,16 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session without the web page; whatever isn't given comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("fleetgrain").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("fleetgrain").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -35,9 +35,14 @@ def read_train_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, TRAIN).where(is_usable())
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Every feed message in a Parquet file or folder, read as a batch; non-finite numbers become null."""
+    return null_non_finite(spark.read.schema(FEED_SCHEMA).parquet(str(path)))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the feed, read as a batch; non-finite numbers become null."""
-    return null_non_finite(spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "ping_feed")))
+    """Every message of a data folder's feed."""
+    return read_messages(spark, table_path(data_dir, "ping_feed"))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

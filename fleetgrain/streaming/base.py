@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgrain.concurrency import side_by_side
-from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, with_day
+from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, unusable, with_day
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
 from fleetgrain.schema import READINGS
 from fleetgrain.sources import files
@@ -66,7 +66,7 @@ class FeedJob(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         pings = batch.where(is_usable())
-        tasks = [lambda: self.quarantine.add(batch.where(~is_usable()).distinct(), number)]
+        tasks = [lambda: self.quarantine.add(unusable(batch), number)]
         if self.max_delay_s is not None:
             is_late = F.col("epoch_s") < F.unix_seconds("received_at") - self.max_delay_s
             late, pings = pings.where(is_late), pings.where(~is_late)
