@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,7 @@ MAX_THREADS = 8
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
-    """The results of the tasks, in order. Their Spark jobs inherit the caller's job group and tags."""
+    """The results of the tasks, in order. They inherit the caller's job group, tags and context variables."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]

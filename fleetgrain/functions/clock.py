@@ -10,10 +10,11 @@ HOUR_S = 3600
 DAY_S = 86400
 
 
-def wall_clock(epoch_s: Column, zone: Column | str = "UTC") -> Column:
-    """What a clock in ``zone`` shows at that instant, as a timestamp without a zone."""
-    in_utc = F.timestamp_add("SECOND", epoch_s, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+def wall_clock_s(epoch_s: Column, zone: str = "UTC") -> Column:
+    """The seconds at which a clock in UTC shows what a clock in ``zone`` shows at ``epoch_s``."""
+    if zone == "UTC":
+        return epoch_s
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), zone))
 
 
 def day_number(epoch_s: Column) -> Column:
@@ -26,30 +27,28 @@ def utc_date(epoch_s: Column) -> Column:
     return F.date_from_unix_date(day_number(epoch_s).cast("int"))
 
 
-def month_key(moment: Column) -> Column:
-    """A date or wall-clock time as the integer yyyyMM."""
-    return F.year(moment) * 100 + F.month(moment)
+def utc_hour(epoch_s: Column) -> Column:
+    """The UTC hour of an instant, 0 to 23."""
+    return (F.pmod(epoch_s, F.lit(DAY_S)) / HOUR_S).cast("int")
 
 
-def date_key(moment: Column) -> Column:
-    """A date or wall-clock time as the integer yyyyMMdd."""
-    return month_key(moment) * 100 + F.dayofmonth(moment)
+def month_key(date: Column) -> Column:
+    """A date as the integer yyyyMM."""
+    return F.year(date) * 100 + F.month(date)
 
 
-def minute_key(moment: Column) -> Column:
-    """A wall-clock time as the integer yyyyMMddHHmm."""
-    return date_key(moment).cast("bigint") * 10000 + F.hour(moment) * 100 + F.minute(moment)
+def date_key(date: Column) -> Column:
+    """A date as the integer yyyyMMdd."""
+    return month_key(date) * 100 + F.dayofmonth(date)
 
 
-def time_parts(epoch_s: Column, zone: Column | str = "UTC") -> dict[str, Column]:
-    """The minute key, date key, hour and minute of an instant in ``zone``, by column name."""
-    moment = wall_clock(epoch_s, zone)
-    return {
-        "minute_key": minute_key(moment),
-        "date_key": date_key(moment),
-        "hour_of_day": F.hour(moment),
-        "minute_of_hour": F.minute(moment),
-    }
+def time_parts(epoch_s: Column, zone: str = "UTC") -> dict[str, Column]:
+    """An instant in ``zone`` by column name: as yyyyMMddHHmm, as yyyyMMdd, and its hour and minute."""
+    local_s = wall_clock_s(epoch_s, zone)
+    date, hour = date_key(utc_date(local_s)), utc_hour(local_s)
+    minute = (F.pmod(local_s, F.lit(HOUR_S)) / 60).cast("int")
+    minute_key = date.cast("bigint") * 10000 + hour * 100 + minute
+    return {"minute_key": minute_key, "date_key": date, "hour_of_day": hour, "minute_of_hour": minute}
 
 
 def ping_date_key() -> Column:

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The spellings of a missing value. Case matters.
 MISSING_VALUES = ("", "NA", "NULL", "NaN")
 

@@ -37,12 +37,11 @@ class FeatureStore:
     def _messages(self) -> StoredTable:
         return StoredTable(self.history.sparkSession, files.join(self.folder, "messages"))
 
-    def build(self) -> DataFrame:
-        """Write the features of the history, unless that has been done, and return them."""
+    def build(self) -> None:
+        """Write the features of the history, unless that has been done."""
         if not self.features.exists():
-            figures = {"status": F.lit("untouched"), "feed_messages": F.lit(0).cast("bigint")}
-            self.features.replace(FINAL.build(self.history).withColumns(figures).select(*DRIVER, *figures, *FINAL.inputs))
-        return self.features.read(before=1)
+            figures = F.lit("untouched").alias("status"), F.lit(0).cast("bigint").alias("feed_messages")
+            self.features.replace(FINAL.build(self.history).select(*DRIVER, *figures, *FINAL.inputs))
 
     def refresh(self, feed: DataFrame, number: int | None = None) -> DataFrame:
         """Upsert the drivers that occur in ``feed``, and return their rows. Safe to repeat.

@@ -77,19 +77,22 @@ def _settle(points: DataFrame, centres: list, count: int, segments: int) -> tupl
         centres = means
 
 
-def segment_drivers(drivers: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, seed: int = SEED) -> Segmentation:
+def segment_drivers(
+    drivers: DataFrame, inputs: Sequence[str], segments: int = SEGMENTS, seed: int = SEED
+) -> Segmentation:
     """Group drivers by their scaled inputs. Segments are numbered by falling size, then by least driver."""
     points, count = drivers.withColumn("point", F.array(*inputs)), drivers.count()
     with held_for_training(points, inputs, count) as held:
         centres, clusters = _settle(held, _rough_centres(held, segments, seed), count, segments)
 
     segment = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1
-    sizes = F.lit([cluster.drivers for cluster in clusters]).cast("array<bigint>")
+    size = F.lit([cluster.drivers for cluster in clusters])[F.col("segment")].cast("bigint")
     distance = F.sqrt(_squared_distances([cluster.mean for cluster in clusters])[F.col("segment")])
-    members = _with_nearest(points, centres, "cluster").withColumn("segment", segment)
+    members = (
+        _with_nearest(points, centres, "cluster")
+        .withColumn("segment", segment)
+        .select(*DRIVER, "segment", size.alias("segment_drivers"), distance.alias("distance"))
+    )
     schema = ", ".join(["segment int", "segment_drivers bigint", *(f"{name} double" for name in inputs)])
     rows = [(number, cluster.drivers, *cluster.mean) for number, cluster in enumerate(clusters)]
-    return Segmentation(
-        members.select(*DRIVER, "segment", sizes[F.col("segment")].alias("segment_drivers"), distance.alias("distance")),
-        report_frame(drivers.sparkSession, rows, schema),
-    )
+    return Segmentation(members, report_frame(drivers.sparkSession, rows, schema))

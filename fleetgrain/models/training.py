@@ -93,7 +93,12 @@ def train_by_role(labelled: DataFrame, inputs: Sequence[str], settings: Boosting
     return training
 
 
+def report_design(design: Design) -> None:
+    """Report the size of the feature table, and the exponent behind the targets."""
+    report("design", drivers=design.features.count(), inputs=len(design.inputs), boxcox_exponent=design.targets.lam)
+
+
 def train(design: Design, settings: Boosting) -> Training:
     """Fit a design's labelled drivers, with a fifth of them held out to choose the round."""
-    report("design", drivers=design.features.count(), inputs=len(design.inputs), boxcox_exponent=design.targets.lam)
+    report_design(design)
     return train_by_role(design.labelled(holdout), design.inputs, settings)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.clock import date_key, driven_seconds, minutes, utc_date, wall_clock
+from fleetgrain.functions.clock import date_key, driven_seconds, minutes, utc_date, utc_hour, wall_clock_s
 from fleetgrain.functions.numbers import known
 from fleetgrain.operators.cleaning import dedup_pings, is_on_call
 from fleetgrain.operators.features import row_summaries, with_call_ratios
@@ -73,7 +73,7 @@ def hourly_profile(pings: DataFrame, zone: str = "UTC", break_s: int = BREAK_S)
     hours = (
         Tracks.of(pings)
         .by_time()
-        .rows.groupBy(*DRIVER, F.hour(wall_clock(F.col("epoch_s"), zone)).alias("hour_of_day"))
+        .rows.groupBy(*DRIVER, utc_hour(wall_clock_s(F.col("epoch_s"), zone)).alias("hour_of_day"))
         .agg(
             F.count("*").alias("pings"),
             F.sum(driven_seconds(F.col("gap_s"), break_s)).alias("driven_s"),

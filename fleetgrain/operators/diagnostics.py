@@ -36,14 +36,15 @@ def correlations(drivers: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     named = [(number, names[first], names[second]) for number, (first, second) in enumerate(pairs)]
     listed = report_frame(drivers.sparkSession, named, "pair int, name_a string, name_b string")
-    return listed.join(found, "pair", "left").select("name_a", "name_b", or_zero("drivers").alias("drivers"), "correlation")
+    return listed.join(found, "pair", "left").fillna(0, "drivers").drop("pair")
 
 
 def drift(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distribution over train and over test drivers, and how far the means lie apart."""
     features = materialize(features.select("dataset", *[F.col(name).cast("double") for name in columns]))
     sizes = dict(features.groupBy("dataset").count().collect())
-    described = describe(features.unpivot("dataset", list(columns), "feature", "value"), ["feature", "dataset"], "value")
+    values = features.unpivot("dataset", list(columns), "feature", "value")
+    described = describe(values, ["dataset", "feature"], "value")
 
     def figures(dataset: str) -> list[Column]:
         def of(statistic: str) -> Column:

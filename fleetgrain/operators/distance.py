@@ -25,7 +25,7 @@ def distance_breakdown(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     has_both_ends = has_position() & F.col("prev_longitude").isNotNull() & F.col("prev_latitude").isNotNull()
     causes = {"dis_missing": ~has_both_ends, "dis_same_time": gap_s == 0, "dis_breaks": gap_s >= break_s}
     first_that_fits = F.coalesce(*[F.when(fits, name) for name, fits in causes.items()], F.lit("dis_driving"))
-    parts = [F.sum(F.when(cause == name, F.col("step")).otherwise(0.0)).alias(name) for name in (*causes, "dis_driving")]
+    parts = [or_zero(F.sum(F.when(cause == name, F.col("step")))).alias(name) for name in (*causes, "dis_driving")]
     points = Tracks.of(pings).by_position().rows.withColumn("cause", first_that_fits)
     return points.groupBy(*DRIVER).agg(F.sum("step").alias("dis"), *parts)
 

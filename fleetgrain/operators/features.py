@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetgrain.functions.clock import driven_seconds, minutes
 from fleetgrain.functions.numbers import or_zero
 from fleetgrain.operators.cleaning import first_pings, is_off_call, is_on_call
-from fleetgrain.operators.statistics import distinct_statistics
+from fleetgrain.operators.readings import reading_statistics
 from fleetgrain.operators.tracks import Tracks, steps_by_minute
 from fleetgrain.schema import BREAK_S, DRIVER
 
@@ -115,23 +115,27 @@ def kept_row_features(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
 def distinct_value_features(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     """Statistics over each driver's distinct readings, beside its travel features."""
     tracks = Tracks.of(pings)
-    return travel_features(tracks, break_s).join(distinct_statistics(pings, tracks.cuts), list(DRIVER))
+    return travel_features(tracks, break_s).join(reading_statistics(pings, tracks.cuts), list(DRIVER))
 
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A model's inputs in order, and the operator that computes them."""
+    """A list of features in order, the operator that computes them, and those that no model takes."""
 
     name: str
-    inputs: tuple[str, ...]
+    features: tuple[str, ...]
     operator: Callable[[DataFrame], DataFrame]
-    also_shown: tuple[str, ...] = ()
+    only_shown: tuple[str, ...] = ()
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The model's inputs, in order."""
+        return tuple(name for name in self.features if name not in self.only_shown)
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The feature table's columns: the driver and the inputs, with counts ahead of their ratios."""
-        split = len(self.inputs) - len(self.also_shown)
-        return (*DRIVER, *self.inputs[:split], *self.also_shown, *self.inputs[split:])
+        """The feature table's columns."""
+        return (*DRIVER, *self.features)
 
     def build(self, pings: DataFrame) -> DataFrame:
         """One row of unscaled features per driver; a feature that is undefined for a driver is null."""
@@ -142,15 +146,15 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split())
 
 
-# The model inputs of each feature set, in the order in which its model takes them.
+# The features of each set, in the order in which its model takes them.
 EXPLORE = FeatureSet(
     "explore",
     _names(
         "trip_max lon_max lon_min lon lat_max lat_min lat heg_max heg_min heg_mean heg vol "
-        "sp_max sp_mean call_ratio_0 call_ratio_1"
+        "sp_max sp_mean call0 call1 call_ratio_0 call_ratio_1"
     ),
     raw_row_features,
-    also_shown=("call0", "call1"),
+    only_shown=("call0", "call1"),
 )
 V2 = FeatureSet(
     "v2",

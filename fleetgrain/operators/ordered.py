@@ -165,8 +165,10 @@ class Pieces:
     def drop_repeats(self, same: Sequence[str]) -> Pieces:
         """Of a piece's rows that agree on ``same``, nulls being equal, keep the one with the least ``seq``."""
         copies = Window.partitionBy(*self._partition, *same).orderBy("seq")
-        # Shuffling by piece, not by the finer window, lets the windows that follow share the shuffle.
-        flagged = self.placed.repartition(*self._partition).withColumn("_copy_of", F.lag("seq").over(copies))
+        # Shuffling by piece, not by this finer window, lets the windows that follow share the shuffle. Coarse
+        # keys are left out: Catalyst drops a constant one from windows, which would then shuffle again.
+        shuffled = self.placed.repartition(*[name for name in self._partition if name not in self.keys[:-1]])
+        flagged = shuffled.withColumn("_copy_of", F.lag("seq").over(copies))
         return replace(self, placed=flagged.where(F.col("_copy_of").isNull()).drop("_copy_of"))
 
     def possible_repeats(self, column: str) -> DataFrame:
@@ -177,7 +179,8 @@ class Pieces:
         value, window = F.col(column), self._window([column, "seq"])
         following = F.lead(value).over(window)
         is_unsure = following.isNull() & F.col(_HOT) if self.is_cut else F.lit(False)
-        flagged = self.with_columns({"_possible": (F.lag(value).over(window) == value) | (following == value) | is_unsure})
+        has_twin = (F.lag(value).over(window) == value) | (following == value)
+        flagged = self.with_columns({"_possible": has_twin | is_unsure})
         return flagged.rows.where("_possible").drop("_possible")
 
     def previous(self, order: Sequence[str], columns: Sequence[str]) -> Pieces:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.clock import HOUR_S, ping_date_key
+from fleetgrain.functions.clock import ping_date_key, utc_hour
 from fleetgrain.functions.numbers import floor_div
-from fleetgrain.operators.statistics import PREFIXES, distinct_readings, small_group_statistics, widen
+from fleetgrain.operators.readings import DISTINCT, small_group_statistics, stacked_values, widen
 from fleetgrain.operators.tracks import Tracks
 from fleetgrain.schema import DRIVER
 
@@ -19,19 +19,18 @@ HEAVY_ONE_IN = 1000
 
 def driver_medians(pings: DataFrame) -> DataFrame:
     """The medians of each driver's distinct readings: exact for ordinary drivers, sketched for hot ones."""
-    cuts, readings = Tracks.of(pings).cuts, tuple(PREFIXES)
-    columns = [f"{prefix}_50" for prefix in PREFIXES.values()]
-    medians = small_group_statistics(cuts.ordinary(pings), DRIVER, readings).select(*DRIVER, *columns)
+    cuts, columns = Tracks.of(pings).cuts, [f"{series.prefix}_50" for series in DISTINCT]
+    medians = small_group_statistics(cuts.ordinary(pings), DRIVER, DISTINCT).select(*DRIVER, *columns)
     if not cuts.any_hot:
         return medians
-    values = distinct_readings(cuts.hot(pings), DRIVER).groupBy(*DRIVER, "reading")
+    values = stacked_values(cuts.hot(pings), DRIVER, DISTINCT).groupBy(*DRIVER, "series")
     sketched = values.agg(F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median"))
-    return medians.unionByName(widen(sketched, DRIVER, readings, {"50": "median"}))
+    return medians.unionByName(widen(sketched, DRIVER, DISTINCT, {"50": "median"}))
 
 
 def speed_quantiles(pings: DataFrame) -> DataFrame:
     """Estimates of the median and high speeds per dataset and UTC hour of the day."""
-    hour = F.pmod(floor_div(F.col("epoch_s"), HOUR_S), F.lit(24)).cast("int")
+    hour = utc_hour(F.col("epoch_s"))
     estimates = F.percentile_approx("speed", list(SPEED_QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [estimates[place].alias(name) for place, name in enumerate(SPEED_QUANTILES)]
     hours = pings.where(F.col("speed") >= 0).groupBy("dataset", hour.alias("hour_of_day"))
@@ -48,8 +47,8 @@ def daily_driver_sketches(pings: DataFrame) -> DataFrame:
 def active_drivers(daily_sketches: DataFrame) -> DataFrame:
     """Pings and estimated drivers per day, per month and overall, from the daily sketches alone."""
     day = F.col("date_key")
-    periods = {"day": day, "month": floor_div(day, 100), "all": F.lit(0)}
-    grains = [F.struct(F.lit(name).alias("grain"), key.cast("int").alias("period_key")) for name, key in periods.items()]
+    periods = {"day": day, "month": floor_div(day, 100).cast("int"), "all": F.lit(0)}
+    grains = [F.struct(F.lit(name).alias("grain"), key.alias("period_key")) for name, key in periods.items()]
     merged = F.hll_union_agg("sketch")
     # A sketch that has never been merged estimates from the order of its inputs; a merged one doesn't.
     drivers = F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgrain.functions.clock import month_key, utc_date
 from fleetgrain.operators.features import FINAL, travel_totals, with_trip_averages
 from fleetgrain.operators.joins import join_lookup
-from fleetgrain.operators.statistics import distinct_statistics
+from fleetgrain.operators.readings import reading_statistics
 from fleetgrain.operators.tracks import Tracks
 from fleetgrain.schema import DRIVER
 from fleetgrain.sources.scratch import materialize
@@ -28,5 +28,5 @@ def monthly_snapshots(pings: DataFrame) -> DataFrame:
 
     months = monthly.groupBy(*DRIVER).agg(F.collect_list("month_key").alias("months"))
     history = join_lookup(pings, months, DRIVER).withColumn("month_key", F.explode("months"))
-    statistics = distinct_statistics(history.where(F.col("month_key") >= own_month), tracks.cuts, also_by=["month_key"])
+    statistics = reading_statistics(history.where(F.col("month_key") >= own_month), tracks.cuts, also_by=["month_key"])
     return travel.join(statistics, list(_SNAPSHOT)).select(*_SNAPSHOT, *FINAL.inputs)

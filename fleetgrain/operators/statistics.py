@@ -1,26 +1,12 @@
 """Exact descriptive statistics, medians included, for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.numbers import (
-    array_deviation,
-    array_mean,
-    or_zero,
-    sample_deviation,
-    sorted_array_median,
-)
+from fleetgrain.functions.numbers import sample_deviation, sorted_array_median
 from fleetgrain.operators.ordered import PIECE, Cuts
-from fleetgrain.sources.scratch import materialize
-
-# The prefix that each reading's features carry.
-PREFIXES = {"longitude": "lon", "latitude": "lat", "height": "heg", "speed": "sp"}
-# Missing values of these readings count as one more distinct value, 0, even beside a real 0.
-MISSING_IS_ZERO = ("height", "speed")
-# Feature suffixes and the statistics of :func:`describe` that they stand for.
-SUFFIXES = {"count": "count", "max": "max", "min": "min", "mean": "mean", "50": "median", "std": "std"}
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -76,76 +62,3 @@ def with_histogram_median(histogram: DataFrame, keys: Sequence[str], value: str,
     middle_ranks = (F.shiftright(total - 1, 1), F.shiftright(total, 1))
     held = sum(((end - F.col(count) <= rank) & (rank < end)).cast("int") for rank in middle_ranks)
     return histogram.withColumn("median_part", F.col(value) * held / 2)
-
-
-def distinct_readings(pings: DataFrame, keys: Sequence[str], readings: Sequence[str] = tuple(PREFIXES)) -> DataFrame:
-    """One ``(reading, value)`` row for each distinct value of each group, after the rule for missing values."""
-    return (
-        pings.unpivot(list(keys), list(readings), "reading", "value")
-        .where(F.col("value").isNotNull() | F.col("reading").isin(*MISSING_IS_ZERO))
-        .distinct()
-        .withColumn("value", or_zero("value"))
-    )
-
-
-def widen(
-    per_reading: DataFrame, keys: Sequence[str], readings: Sequence[str], suffixes: Mapping[str, str]
-) -> DataFrame:
-    """Turn one row per group and reading into one row per group, with ``<prefix>_<suffix>`` columns."""
-    columns = [
-        F.max(F.when(F.col("reading") == reading, F.col(statistic))).alias(f"{PREFIXES[reading]}_{suffix}")
-        for reading in readings
-        for suffix, statistic in suffixes.items()
-    ]
-    return per_reading.groupBy(*keys).agg(*columns)
-
-
-def distinct_statistics(
-    pings: DataFrame, cuts: Cuts, readings: Sequence[str] = tuple(PREFIXES), also_by: Sequence[str] = ()
-) -> DataFrame:
-    """Statistics over each group's distinct values rather than its rows, such as ``sp_mean`` and ``lon_50``.
-
-    An ordinary group is small enough to hold its distinct values in one array. A hot group's values
-    stay spread over the cluster as rows.
-    """
-    keys = (*cuts.keys, *also_by)
-    statistics = small_group_statistics(cuts.ordinary(pings), keys, readings)
-    if not cuts.any_hot:
-        return statistics
-    values = materialize(distinct_readings(cuts.hot(pings), keys, readings))
-    hot = widen(describe(values, (*keys, "reading"), "value"), keys, readings, SUFFIXES)
-    return statistics.unionByName(hot.fillna(0, [f"{PREFIXES[reading]}_count" for reading in readings]))
-
-
-def small_group_statistics(pings: DataFrame, keys: Sequence[str], readings: Sequence[str]) -> DataFrame:
-    """:func:`distinct_statistics` in one aggregate, for pings from which the hot groups have been taken out."""
-    sets, means, others = [], {}, {}
-    for reading in readings:
-        prefix, values = PREFIXES[reading], F.col(reading)
-        # Adding 0.0 turns -0.0 into 0.0, which a set would tell apart.
-        seen = F.collect_set(values + 0.0)
-        if reading in MISSING_IS_ZERO:
-            seen = F.when(F.bool_or(values.isNull()), F.array_append(seen, 0.0)).otherwise(seen)
-        sets.append(F.sort_array(seen).alias(reading))
-        means[f"{prefix}_mean"] = array_mean(values)
-        others[f"{prefix}_count"] = F.size(values).cast("bigint")
-        others[f"{prefix}_max"] = F.array_max(values)
-        others[f"{prefix}_min"] = F.array_min(values)
-        others[f"{prefix}_50"] = sorted_array_median(values)
-        others[f"{prefix}_std"] = array_deviation(values, F.col(f"{prefix}_mean"))
-    return pings.groupBy(*keys[::-1]).agg(*sets).withColumns(means).withColumns(others).drop(*readings)
-
-
-def rows_versus_distinct(pings: DataFrame, cuts: Cuts, readings: Sequence[str]) -> DataFrame:
-    """One row per group and reading, with count, mean, median and deviation taken both ways."""
-    keys, shown = list(cuts.keys), {suffix: SUFFIXES[suffix] for suffix in ("count", "mean", "50", "std")}
-    over_rows = describe(pings.unpivot(keys, list(readings), "reading", "value"), ["reading", *keys], "value")
-    row_figures = [F.col(statistic).alias(f"row_{statistic}") for statistic in shown.values()]
-
-    def distinct_figures(reading: str) -> Column:
-        figures = [F.col(f"{PREFIXES[reading]}_{suffix}").alias(f"distinct_{name}") for suffix, name in shown.items()]
-        return F.struct(F.lit(reading).alias("reading"), *figures)
-
-    over_distinct = distinct_statistics(pings, cuts, readings).select(*keys, F.inline(F.array(*map(distinct_figures, readings))))
-    both = over_distinct.join(over_rows, [*keys, "reading"], "left").fillna(0, "count")
-    return both.select(*keys, "reading", *row_figures, *[f"distinct_{statistic}" for statistic in shown.values()])

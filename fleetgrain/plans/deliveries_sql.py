@@ -26,7 +26,8 @@ def _judged(places: Mapping[PingField, str], is_misshapen: str) -> str:
     for field, place in places.items():
         text, pattern = f"fields[{place}]", _DECIMAL if field.type == "double" else _INTEGER
         number = f"try_cast({text} AS {field.type})"
-        values.append(f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL) AS {field.name}")
+        is_valid = f"regexp_full_match({text}, '{pattern}') AND isfinite({number})"
+        values.append(f"if({is_valid}, {number}, NULL) AS {field.name}")
         faults.append(f"({field.name} IS NULL AND {text} NOT IN ('', 'NA', 'NULL', 'NaN'))")
     return f"""(
         SELECT *, CASE WHEN line_no = 1 THEN 'header' WHEN trim(content, ' ') = '' THEN 'blank'
@@ -57,7 +58,8 @@ CSV_FILE_AUDIT = f"""
 SELECT *
 FROM (SELECT file_name, dataset, coalesce(array_to_string(list_filter(
           {[field.header for field in PING_FIELDS]},
-          lambda name: list_position(names, name) IS NULL AND (name <> 'Y' OR dataset = 'train')), ','), '') AS missing_columns
+          lambda name: list_position(names, name) IS NULL AND (name <> 'Y' OR dataset = 'train')
+      ), ','), '') AS missing_columns
       FROM {_SPLIT_LINES} WHERE line_no = 1)
 JOIN (SELECT file_name, count(*) - 1 AS data_lines, count(*) FILTER (verdict = 'blank') AS blank_lines,
           count(*) FILTER (verdict = 'accepted') AS accepted_lines, count(*) FILTER ({_IS_REJECTED}) AS rejected_lines,

@@ -17,7 +17,8 @@ _LOCATED = "(longitude IS NOT NULL AND latitude IS NOT NULL)"
 _IN_TIME = "PARTITION BY dataset, driver_id ORDER BY epoch_s"
 
 DAY_STEPS = with_previous(f"(SELECT *, {date_key()} AS date_key FROM {PINGS})", within="dataset, driver_id, date_key")
-TRIP_PINGS = f"(SELECT *, count(*) FILTER (gap_s IS NULL OR gap_s >= 1200) OVER ({_IN_TIME}) AS trip_no FROM {KEPT_STEPS})"
+TRIP_PINGS = f"""(
+    SELECT *, count(*) FILTER (gap_s IS NULL OR gap_s >= 1200) OVER ({_IN_TIME}) AS trip_no FROM {KEPT_STEPS})"""
 
 PLANAR_STEPS = f"""
 SELECT dataset, driver_id, point_no, seq, epoch_s, coalesce(gap_s, 0) AS gap_s, difflon, difflat, step
@@ -50,13 +51,16 @@ SELECT dataset, driver_id, epoch_s, seq, longitude, latitude, gap_s, {haversine_
 FROM {with_previous(f"(FROM {KEPT} WHERE {_LOCATED})")} WHERE implied_kmh > 300"""
 
 FILL_MISSING_POSITIONS = f"""
-WITH fixes AS (SELECT dataset, driver_id, epoch_s AS fix_s, longitude AS lon, latitude AS lat FROM {KEPT} WHERE {_LOCATED})
+WITH fixes AS (
+    SELECT dataset, driver_id, epoch_s AS fix_s, longitude AS lon, latitude AS lat FROM {KEPT} WHERE {_LOCATED})
 SELECT gaps.dataset, gaps.driver_id, epoch_s,
     if(epoch_s - earlier.fix_s < 1200, earlier.fix_s, NULL) AS before_s,
     if(later.fix_s - epoch_s < 1200, later.fix_s, NULL) AS after_s,
     before_s IS NOT NULL AND after_s IS NOT NULL AS is_filled,
-    coalesce(longitude, earlier.lon + (later.lon - earlier.lon) * (epoch_s - before_s) / (after_s - before_s)) AS longitude,
-    coalesce(latitude, earlier.lat + (later.lat - earlier.lat) * (epoch_s - before_s) / (after_s - before_s)) AS latitude
+    coalesce(longitude, earlier.lon + (later.lon - earlier.lon) * (epoch_s - before_s) / (after_s - before_s))
+        AS longitude,
+    coalesce(latitude, earlier.lat + (later.lat - earlier.lat) * (epoch_s - before_s) / (after_s - before_s))
+        AS latitude
 FROM (FROM {KEPT} WHERE NOT {_LOCATED}) AS gaps
 ASOF LEFT JOIN fixes AS earlier
     ON gaps.dataset = earlier.dataset AND gaps.driver_id = earlier.driver_id AND epoch_s > earlier.fix_s
@@ -84,7 +88,8 @@ FROM {KEPT_STEPS} GROUP BY 1, 2"""
 
 GAP_CUTOFF_SWEEP = f"""
 WITH numbered AS (
-    SELECT *, count(*) FILTER (gap_s >= cutoff_s) OVER (PARTITION BY dataset, driver_id, cutoff_s ORDER BY epoch_s) AS trip
+    SELECT *, count(*) FILTER (gap_s >= cutoff_s)
+        OVER (PARTITION BY dataset, driver_id, cutoff_s ORDER BY epoch_s) AS trip
     FROM (SELECT *, unnest([20, 120, 300, 600, 1200, 1800, 3600]) AS cutoff_s FROM {KEPT_STEPS}))
 SELECT dataset, cutoff_s, count(*) AS trips, count(*) FILTER (pings = 1) AS lone_pings, sum(length) AS driving_minutes,
     quantile_cont(length, 0.5) AS median_minutes, max(length) AS longest_minutes

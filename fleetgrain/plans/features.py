@@ -7,8 +7,8 @@ from fleetgrain.jobs import scoring
 from fleetgrain.operators import diagnostics, snapshots
 from fleetgrain.operators.features import EXPLORE, FINAL, V2, V3, V4, first_pings_with_features
 from fleetgrain.operators.labels import labelled_drivers
+from fleetgrain.operators.readings import rows_versus_distinct
 from fleetgrain.operators.scaling import MinMax
-from fleetgrain.operators.statistics import rows_versus_distinct
 from fleetgrain.operators.tracks import Tracks
 from fleetgrain.schema import DRIVER, TEST
 from fleetgrain.sources.scratch import materialize, scratch_folder
@@ -72,7 +72,8 @@ def minmax_saved_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two of the 22 features and the label, over the labelled drivers."""
     pings = read_train_pings(spark, data_dir)
-    return diagnostics.correlations(FINAL.build(pings).join(labelled_drivers(pings), list(DRIVER)), (*FINAL.inputs, "y"))
+    labelled = FINAL.build(pings).join(labelled_drivers(pings), list(DRIVER))
+    return diagnostics.correlations(labelled, (*FINAL.inputs, "y"))
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL for the queries in :mod:`fleetgrain.plans.features`."""
 
 from fleetgrain.operators.features import EXPLORE, FINAL, V2, V3, V4, FeatureSet
-from fleetgrain.operators.statistics import MISSING_IS_ZERO, PREFIXES
+from fleetgrain.operators.readings import MISSING_IS_ZERO, PREFIXES
 from fleetgrain.plans.common_sql import (
     DRIVEN_S,
     KEPT,
@@ -46,7 +46,9 @@ def time_features(pings: str) -> str:
 def distinct_values(pings: str, reading: str) -> str:
     """Each driver's distinct values of a reading, after the rule for missing ones."""
     value = f"coalesce({reading}, 0)" if reading in MISSING_IS_ZERO else reading
-    return f"(SELECT dataset, driver_id, {value} AS value FROM (SELECT DISTINCT dataset, driver_id, {reading} FROM {pings}))"
+    return f"""(
+        SELECT dataset, driver_id, {value} AS value
+        FROM (SELECT DISTINCT dataset, driver_id, {reading} FROM {pings}))"""
 
 
 def distinct_features(pings: str) -> str:
@@ -112,7 +114,8 @@ DISTINCT_VERSUS_ROW_STATISTICS = " UNION ALL ".join(
     for reading in ("height", "speed")
 )
 
-_AS_DOUBLES = f"(SELECT dataset, driver_id, CAST(COLUMNS(* EXCLUDE (dataset, driver_id)) AS DOUBLE) FROM ({FEATURES_FINAL}))"
+_AS_DOUBLES = f"""(
+    SELECT dataset, driver_id, CAST(COLUMNS(* EXCLUDE (dataset, driver_id)) AS DOUBLE) FROM ({FEATURES_FINAL}))"""
 _FEATURE_VALUES = f"(FROM {_AS_DOUBLES} UNPIVOT INCLUDE NULLS (raw_value FOR feature IN ({INPUTS})))"
 
 MINMAX_FEATURES = f"""
@@ -127,7 +130,8 @@ FROM {_FEATURE_VALUES} WINDOW same AS (PARTITION BY feature) QUALIFY dataset = '
 
 FEATURE_CORRELATIONS = f"""
 WITH variables AS MATERIALIZED (
-    SELECT driver_id, feature AS name, raw_value AS value FROM {_FEATURE_VALUES} JOIN {LABELS} USING (dataset, driver_id)
+    SELECT driver_id, feature AS name, raw_value AS value
+    FROM {_FEATURE_VALUES} JOIN {LABELS} USING (dataset, driver_id)
     UNION ALL SELECT driver_id, 'y', y FROM {LABELS}),
 pairs AS (
     SELECT a.name AS name_a, b.name AS name_b, a.value + 0 * b.value AS a, b.value + 0 * a.value AS b

@@ -16,11 +16,12 @@ ZONES = ("UTC", "Asia/Shanghai")
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, non-null count and bounds of every column of both ping tables."""
-    profiles = [
-        quality.profile(read_dataset(spark, data_dir, name).drop("dataset", "seq")).select(F.lit(name).alias("dataset"), "*")
-        for name in (TRAIN, TEST)
-    ]
-    return reduce(DataFrame.unionByName, profiles)
+
+    def profile(dataset: str) -> DataFrame:
+        columns = quality.profile(read_dataset(spark, data_dir, dataset).drop("dataset", "seq"))
+        return columns.select(F.lit(dataset).alias("dataset"), "*")
+
+    return cleaning.union_datasets(profile(TRAIN), profile(TEST))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetgrain.functions.clock import driven_seconds, minutes, time_parts
 from fleetgrain.functions.numbers import or_zero
 from fleetgrain.models.design import boxcox_targets
-from fleetgrain.operators import cleaning, distance, features, statistics, trips
+from fleetgrain.operators import cleaning, distance, features, readings, trips
 from fleetgrain.operators.boxcox import floored_label
 from fleetgrain.operators.labels import labelled_drivers
 from fleetgrain.operators.scaling import MinMax
@@ -84,7 +84,8 @@ def minutes_of_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept ping's position in its driver's track."""
-    return Tracks.of(read_pings(spark, data_dir)).kept().numbered(TIME_ORDER, "point_no").rows.select(*_PING, "point_no")
+    kept = Tracks.of(read_pings(spark, data_dir)).kept()
+    return kept.numbered(TIME_ORDER, "point_no").rows.select(*_PING, "point_no")
 
 
 def _gaps(spark: SparkSession, data_dir: str, *derived: Column) -> DataFrame:
@@ -178,28 +179,30 @@ def activity_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values over which each driver's distinct-value statistics run."""
-    return statistics.distinct_readings(read_pings(spark, data_dir), DRIVER)
+    values = readings.stacked_values(read_pings(spark, data_dir), DRIVER, readings.DISTINCT)
+    names = F.lit([series.reading for series in readings.DISTINCT])
+    return values.select(*DRIVER, names[F.col("series")].alias("reading"), "value")
 
 
-def _distinct_statistic(spark: SparkSession, data_dir: str, suffix: str, *readings: str) -> DataFrame:
+def _distinct_statistics(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     pings = read_pings(spark, data_dir)
-    columns = [f"{statistics.PREFIXES[reading]}_{suffix}" for reading in readings]
-    return statistics.distinct_statistics(pings, Tracks.of(pings).cuts, readings).select(*DRIVER, *columns)
+    needed = [series for series in readings.DISTINCT if any(name.startswith(series.prefix) for name in columns)]
+    return readings.reading_statistics(pings, Tracks.of(pings).cuts, needed).select(*DRIVER, *columns)
 
 
 def distinct_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means of each driver's distinct heights and speeds."""
-    return _distinct_statistic(spark, data_dir, "mean", "height", "speed")
+    return _distinct_statistics(spark, data_dir, "heg_mean", "sp_mean")
 
 
 def distinct_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact medians of each driver's distinct readings."""
-    return _distinct_statistic(spark, data_dir, "50", *statistics.PREFIXES)
+    return _distinct_statistics(spark, data_dir, "lon_50", "lat_50", "heg_50", "sp_50")
 
 
 def distinct_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample deviations of each driver's distinct readings."""
-    return _distinct_statistic(spark, data_dir, "std", *statistics.PREFIXES)
+    return _distinct_statistics(spark, data_dir, "lon_std", "lat_std", "heg_std", "sp_std")
 
 
 def largest_trip_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +217,8 @@ def path_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's path length over its largest trip id."""
-    return features.travel_features(Tracks.of(read_pings(spark, data_dir))).select(*DRIVER, "dis", "trip_max", "avg_dis")
+    travel = features.travel_features(Tracks.of(read_pings(spark, data_dir)))
+    return travel.select(*DRIVER, "dis", "trip_max", "avg_dis")
 
 
 def time_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL for the queries in :mod:`fleetgrain.plans.steps`."""
 
 from fleetgrain.operators.features import FINAL
-from fleetgrain.operators.statistics import PREFIXES
+from fleetgrain.operators.readings import PREFIXES
 from fleetgrain.plans.common_sql import ALL_ROWS, DRIVEN_S, KEPT_STEPS, LABELS, PINGS, points
 from fleetgrain.plans.driving_sql import DAY_STEPS, DRIVING_TIME, HAVERSINE_STEPS
 from fleetgrain.plans.features_sql import (
@@ -80,7 +80,8 @@ TIME_PER_TRIP = _per_driver("dri_time, trip_max, ave_dri_time", DRIVING_TIME)
 LONGEST_TRIP_TIME = _per_driver("dri_time_trip_max", DRIVING_TIME)
 
 JOINED_FEATURE_BLOCKS = f"""
-SELECT * FROM ({FEATURES_EXPLORE}) LEFT JOIN ({_per_driver("dis, dri_time", FEATURES_FINAL)}) USING (dataset, driver_id)"""
+SELECT * FROM ({FEATURES_EXPLORE})
+LEFT JOIN ({_per_driver("dis, dri_time", FEATURES_FINAL)}) USING (dataset, driver_id)"""
 FEATURE_BOUNDS = f"""
 SELECT DISTINCT list_position({list(FINAL.inputs)}, feature) AS place, feature, low, high FROM ({MINMAX_FEATURES})"""
 FEATURES_WITH_LABELS = f"SELECT * FROM ({FEATURES_FINAL}) LEFT JOIN {LABELS} USING (dataset, driver_id)"

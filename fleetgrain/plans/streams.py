@@ -17,7 +17,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the CSV files that have arrived, as typed pings."""
-    return LineIngest(spark, scratch_folder(spark)).catch_up(lines_stream(spark, table_path(data_dir, "ping_csv_lines")))
+    lines = lines_stream(spark, table_path(data_dir, "ping_csv_lines"))
+    return LineIngest(spark, scratch_folder(spark)).catch_up(lines)
 
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per train driver, exposing those whose label is missing or in conflict."""
-    return label_status(read_train_pings(spark, data_dir)).select("driver_id", "status", "n_labels", "y", "y_min", "y_max")
+    labels = label_status(read_train_pings(spark, data_dir))
+    return labels.select("driver_id", "status", "n_labels", "y", "y_min", "y_max")
 
 
 def boxcox_lambda(spark: SparkSession, data_dir: str) -> DataFrame:

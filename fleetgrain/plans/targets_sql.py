@@ -62,7 +62,8 @@ CV_FOLDS = f"SELECT driver_id, CAST(ntile(5) OVER (ORDER BY driver_id) - 1 AS IN
 LABEL_BY_EXPOSURE_DECILE = f"""
 SELECT decile, count(*) AS drivers, count(*) FILTER (y > 0) AS positives, min(driven_s) / 60 AS min_minutes,
     max(driven_s) / 60 AS max_minutes, avg(y) AS mean_y
-FROM (SELECT *, CAST(10 * (row_number() OVER (ORDER BY driven_s, driver_id) - 1) // count(*) OVER () + 1 AS INTEGER) AS decile
+FROM (SELECT *, row_number() OVER (ORDER BY driven_s, driver_id) AS place,
+          CAST(10 * (place - 1) // count(*) OVER () + 1 AS INTEGER) AS decile
       FROM (SELECT dataset, driver_id, sum({DRIVEN_S}) AS driven_s FROM {KEPT_STEPS} GROUP BY ALL)
       JOIN {LABELS} USING (dataset, driver_id))
 GROUP BY decile"""

@@ -11,7 +11,7 @@ from fleetgrain.operators.joins import join_lookup
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.schema import FIELDS_OF, PING_FIELDS
 from fleetgrain.sources import files
-from fleetgrain.sources.csv_lines import with_numbers
+from fleetgrain.sources.csv_lines import text_column, with_numbers
 from fleetgrain.sources.scratch import materialize, scratch_folder
 
 _SPLIT = ("dataset", "file_name", "_split_start")
@@ -66,11 +66,12 @@ def _scan_pings(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     cells = [F.col("`" + name.replace("`", "``") + "`").alias(f"_{place}") for place, name in enumerate(names)]
     scan = scan.select(*origin_columns(dataset), _MISSHAPEN, *cells)
     present = {field: F.col(f"_{names.index(field.header)}") for field in FIELDS_OF[dataset] if field.header in names}
-    texts = {field: F.trim(present.get(field, F.lit(None).cast("string"))) for field in PING_FIELDS}
+    absent = F.lit(None).cast("string")
+    texts = {text_column(field): F.trim(present.get(field, absent)) for field in PING_FIELDS}
+    typed = with_numbers(scan.withColumns(texts), PING_FIELDS, F.col(_MISSHAPEN).isNotNull())
 
     rejoined = F.concat_ws(",", *[F.coalesce(f"_{place}", F.lit("")) for place in range(len(names))])
     line = F.when(F.col("reason").isNotNull(), F.coalesce(_MISSHAPEN, rejoined)).alias("line")
-    typed = with_numbers(scan, texts, F.col(_MISSHAPEN).isNotNull())
     return typed.select(*_SPLIT, *[field.name for field in PING_FIELDS], "reason", line)
 
 
@@ -97,7 +98,8 @@ def write_scores(scores: DataFrame, path: str) -> None:
     spark = scores.sparkSession
     parts = files.join(scratch_folder(spark), "parts")
     scores.select("driver_id", "pred").orderBy("driver_id").write.csv(parts, compression="none")
-    files.write_whole(spark, path, "Id,Pred\n", [files.join(parts, name) for name in files.find(spark, parts, "part-*")])
+    in_order = [files.join(parts, name) for name in files.find(spark, parts, "part-*")]
+    files.write_whole(spark, path, "Id,Pred\n", in_order)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:

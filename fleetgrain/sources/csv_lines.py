@@ -79,32 +79,39 @@ def _parse_named(lines: DataFrame, headers: DataFrame, fields: Sequence[PingFiel
 
 
 def _parse(lines: DataFrame, places: Mapping[PingField, Column], width: Column | None) -> DataFrame:
-    fields = F.col("fields")
-    split = lines.withColumn("content", line_content(F.col("raw_line"))).withColumn(
-        "fields", split_fields(F.col("content"))
-    )
+    fields, content = F.col("fields"), F.col("content")
+    split = lines.withColumn("content", line_content(F.col("raw_line"))).withColumn("fields", split_fields(content))
     is_misshapen = fields.isNull() if width is None else fields.isNull() | ~F.array_size(fields).eqNullSafe(width)
-    texts = {field: field_text(F.get(fields, place)) for field, place in places.items()}
-    status = (
-        F.when(F.col("seq") == F.col("header_seq"), HEADER)
-        .when(F.col("reason").isNull(), ACCEPTED)
-        .when(F.trim("content") == "", BLANK)
-        .otherwise(REJECTED)
-    )
-    judged = with_numbers(split, texts, is_misshapen).withColumn("status", status)
+    skipped_as = F.when(F.col("seq") == F.col("header_seq"), HEADER).when(F.trim(content) == "", BLANK)
+    texts = [field_text(F.get(fields, place)).alias(text_column(field)) for field, place in places.items()]
+    cut = _computed_once(split, *_LINE, "raw_line", skipped_as.alias("status"), is_misshapen.alias("misshapen"), *texts)
+
+    status = F.coalesce("status", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
+    judged = with_numbers(cut, list(places), F.col("misshapen")).withColumn("status", status)
     evidence = [F.when(F.col("status") == REJECTED, F.col(name)).alias(name) for name in ("reason", "raw_line")]
-    # A generator's output is a wall to filters, which would otherwise repeat the parsing in every condition.
-    parsed = F.inline(F.array(F.struct(*[field.name for field in places], "status", *evidence)))
-    return judged.select(*_LINE, parsed)
+    return _computed_once(judged, *_LINE, *[field.name for field in places], "status", *evidence)
+
+
+def _computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select columns through a generator of one row.
 
+    Filters stop there instead of repeating the parsing in each condition. It also ends the generated
+    method, which for ten fields would grow too long for the JVM to compile, and run many times slower.
+    """
+    selected = rows.select(*columns)
+    return selected.select(F.inline(F.array(F.struct(*selected.columns))))
 
-def with_numbers(rows: DataFrame, texts: Mapping[PingField, Column], is_misshapen: Column) -> DataFrame:
+
+def text_column(field: PingField) -> str:
+    """The column in which :func:`with_numbers` expects a field's text."""
+    return f"{field.name}_text"
+
+
+def with_numbers(rows: DataFrame, fields: Sequence[PingField], is_misshapen: Column) -> DataFrame:
     """Add a typed column for each field's text, and the ``reason`` to reject the row, null if there is none."""
-    text = {field: F.col(f"{field.name}_text") for field in texts}
-    typed = rows.withColumns({f"{field.name}_text": value for field, value in texts.items()}).withColumns(
-        {field.name: parse_number(text[field], field.type) for field in texts}
-    )
-    has_bad_number = any_invalid((text[field], F.col(field.name)) for field in texts)
+    texts = {field: F.col(text_column(field)) for field in fields}
+    typed = rows.withColumns({field.name: parse_number(text, field.type) for field, text in texts.items()})
+    has_bad_number = any_invalid((text, F.col(field.name)) for field, text in texts.items())
     reason = F.when(is_misshapen, "shape").when(has_bad_number, "number").when(~is_usable(), "key")
     return null_non_finite(typed).withColumn("reason", reason)
 
@@ -124,7 +131,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file: the columns that it lacks, how its lines fare, and its drivers and time range."""
     status = F.col("status")
-    counts = {"data_lines": status != HEADER, **{f"{kind}_lines": status == kind for kind in (BLANK, ACCEPTED, REJECTED)}}
+    counts = {"data_lines": status != HEADER}
+    counts |= {f"{kind}_lines": status == kind for kind in (BLANK, ACCEPTED, REJECTED)}
     driver_id, epoch_s = (F.when(status == ACCEPTED, F.col(name)) for name in ("driver_id", "epoch_s"))
     tallies = (
         parse_by_name(lines)

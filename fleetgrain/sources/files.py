@@ -20,12 +20,6 @@ def _locate(spark: SparkSession, path: str):
     return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), located
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, located = _locate(spark, path)
-    return system.exists(located)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and isn't a folder."""
     system, located = _locate(spark, path)
@@ -35,9 +29,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob, relative to that folder."""
     system, located = _locate(spark, join(folder, pattern))
-    depth = pattern.count("/") + 1
-    matches = [status.getPath().toString() for status in system.globStatus(located) or []]
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    statuses = system.globStatus(located)
+    if not statuses:
+        return []
+    # Fetched as one text, "{scheme:a,scheme:b}", since thousands of calls into the JVM would take seconds.
+    apache = spark._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    paths, depth = listing[1:-1].split(f",{system.getUri().getScheme()}:"), pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -68,11 +67,17 @@ def write_whole(spark: SparkSession, path: str, text: str, then_files: Iterable[
         raise OSError(f"could not put {path} in place")
 
 
-def private_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    located = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = located.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return folder
+class PrivateFolder:
+    """A new, uniquely named folder in ``parent`` that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"fleetgrain-{uuid.uuid4().hex}")
+        self._located = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._located.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,23 @@ from pyspark.sql.types import StructType
 from fleetgrain.session import shared_folder
 from fleetgrain.sources import files
 
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts as long as the application."""
-    return files.private_folder(spark, shared_folder(spark), "fleetgrain")
+    """A new folder that lasts as long as the application, or as the enclosing :func:`short_lived_scratch`."""
+    folder = files.PrivateFolder(spark, shared_folder(spark))
+    if (removals := _short_lived.get()) is not None:
+        removals.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, so that a long-running application doesn't pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_short_lived.reset, _short_lived.set(removals))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from fleetgrain.operators.cleaning import keep_first
 from fleetgrain.sources import files
 
+# Readers of a table with keys merge its commits, so it is compacted when it has more than these.
+MAX_MERGED_COMMITS = 20
+
 _ADDS = "adds"
 _WHOLE = "whole"
 
@@ -68,12 +71,19 @@ class StoredTable:
         """
         done = [commit for commit in self._commits() if (commit.number, commit.kind) == (number, _ADDS)]
         commit = done[0] if done else self._write(rows, self._next_number() if number is None else number, _ADDS)
+        # A partitioned table is read a few folders at a time, so rewriting all of it wouldn't pay.
+        if self.keys and not self.partition_by and len(self._live(None)) > MAX_MERGED_COMMITS:
+            self.compact()
         return self._scan([commit]).drop("commit")
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that readers no longer have to merge many."""
         self._write(self.read(), self._next_number() - 1, _WHOLE)
 
+    def live_commits(self) -> list[str]:
+        """The commits that make up the table. While no job runs, all other ``commit=`` folders can be cleared away."""
+        return [commit.name for commit in self._live(None)]
+
     def read(self, before: int | None = None, within: Iterable[object] | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a commit number.
 

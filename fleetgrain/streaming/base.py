@@ -18,6 +18,7 @@ from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, unusable, with
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
 from fleetgrain.schema import READINGS
 from fleetgrain.sources import files
+from fleetgrain.sources.scratch import short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
 
@@ -42,7 +43,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="10 minutes"``."""
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(short_lived_scratch()(self.process)).trigger(**trigger)
         return writer.option("checkpointLocation", files.join(self.folder, "_checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ class FirstPingJob(FeedJob):
         """Upsert the pings that are new, or that came out of turn and precede the stored one, and return them."""
         firsts = with_day(dedup_pings(pings))
         if self.kept.exists(before=number):
-            stored = self.kept.read(before=number, within=days_of(pings)).select(*PING_KEY, F.col("seq").alias("stored"))
+            stored = self.kept.read(before=number, within=days_of(pings))
+            stored = stored.select(*PING_KEY, F.col("seq").alias("stored"))
             precedes = F.col("stored").isNull() | (F.col("seq") < F.col("stored"))
             firsts = firsts.join(stored, list(PING_KEY), "left").where(precedes).drop("stored")
         return self.kept.add(firsts, number)

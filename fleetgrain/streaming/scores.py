@@ -19,21 +19,22 @@ class DriverScores(FeedJob):
     def __init__(self, history: DataFrame, model_folder: str, folder: str) -> None:
         super().__init__(history.sparkSession, folder)
         self.scorer = Scorer.load(self.spark, model_folder, FINAL.inputs)
-        self.features = FeatureStore(self.folder, history.where(F.col("dataset") == TEST))
+        self.store = FeatureStore(self.folder, history.where(F.col("dataset") == TEST))
         self.scores = self.table("scores", keys=("driver_id",))
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Score the history, unless that has been done, and start or resume the job."""
         if not self.scores.exists():
-            first = self.scorer.score(self.features.build())
+            self.store.build()
+            first = self.scorer.score(self.store.features.read())
             self.scores.replace(first.select(*_FIGURES, F.col("pred").alias("first_pred"), "pred"))
         return super().start(stream, **trigger)
 
     def update(self, pings: DataFrame, number: int) -> None:
         # Commit 0 of these tables is the history.
         commit = number + 1
-        rescored = self.scorer.score(self.features.refresh(pings.where(F.col("dataset") == TEST), commit))
-        first = self.scores.read(before=1).select("driver_id", "first_pred")
+        rescored = self.scorer.score(self.store.refresh(pings.where(F.col("dataset") == TEST), commit))
+        first = self.scores.read(before=commit).select("driver_id", "first_pred")
         self.scores.add(rescored.join(first, "driver_id", "left").select(*_FIGURES, "first_pred", "pred"), commit)
 
     def result(self) -> DataFrame:

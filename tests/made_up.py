@@ -67,7 +67,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def ping_frame(spark, pings: list[dict]):
     """Pings as a DataFrame, in the train dataset and in list order unless they say otherwise."""
     rows = [{"dataset": "train", "seq": seq, **ping} for seq, ping in enumerate(pings, 1)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS["train_pings"].insert(0, pa.field("dataset", "str"))))
+    schema = SCHEMAS["train_pings"].insert(0, pa.field("dataset", pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def line_rows(files: dict[str, list[str]]) -> list[dict]:
@@ -158,7 +159,7 @@ def _odd_delivery(rng: random.Random) -> dict[str, list[str]]:
         "train_notes": ["TERMINALNO,NOTE,TIME,TIME,TRIP_ID", f"7,{note},100,x,1", f"7,{note[:-1]},100,x,1"],
         "train_blank_header": ["", "7,100", "7"],
         "test_quoted": lines(pings[:60], UNLABELLED_FIELDS, '"'),
-        "test_marked": ["﻿TERMINALNO, TIME\r", "7,100\r", "\r", "8,100,5\r"],
+        "test_marked": ["\N{BYTE ORDER MARK}TERMINALNO, TIME\r", "7,100\r", "\r", "8,100,5\r"],
     }
 
 
@@ -169,7 +170,8 @@ def write_odd_tables(folder: Path) -> str:
     lines = line_rows(_odd_delivery(rng))
     rng.shuffle(lines)
     feed = odd_feed(rng, history)
-    return write_tables(folder, train_pings=history["train"], test_pings=history["test"], ping_feed=feed, ping_csv_lines=lines)
+    pings = {f"{dataset}_pings": rows for dataset, rows in history.items()}
+    return write_tables(folder, **pings, ping_feed=feed, ping_csv_lines=lines)
 
 
 def learnable_pings(drivers: int, seed: int) -> list[dict]:
@@ -181,5 +183,6 @@ def learnable_pings(drivers: int, seed: int) -> list[dict]:
         for step in range(rng.randint(4, 9)):
             place = {"longitude": 110 + rng.random(), "latitude": 30 + rng.random(), "height": rng.uniform(0, 50)}
             readings = {"direction": 0.0, "speed": pace + rng.gauss(0, 0.5), "call_state": rng.choice([0, 0, 1])}
-            pings.append({"driver_id": driver_id, "epoch_s": NOON + 60 * step, "trip_id": 1, **place, **readings, "y": y})
+            keys = {"driver_id": driver_id, "epoch_s": NOON + 60 * step, "trip_id": 1}
+            pings.append({**keys, **place, **readings, "y": y})
     return [{**ping, "seq": seq} for seq, ping in enumerate(pings)]

@@ -67,7 +67,8 @@ def test_a_round_trip_through_many_splits_keeps_values_and_order(spark, odd_dir,
 
 def test_files_are_read_by_header_name_and_bad_rows_set_aside(spark, tmp_path, reports):
     train, test = tmp_path / "train.csv", tmp_path / "test.csv.gz"
-    train.write_text('﻿Y,a.note,"TIME",TERMINALNO\r\n0.5,"a, ""b""", 10 ,1\r\nNA,,20,1\r\nx,,30,1\r\n1,,,1\r\n1,,40,1,9\r\n')
+    lines = ['Y,a.note,"TIME",TERMINALNO', '0.5,"a, ""b""", 10 ,1', "NA,,20,1", "x,,30,1", "1,,,1", "1,,40,1,9"]
+    train.write_text("\r\n".join(lines), encoding="utf-8-sig")
     test.write_bytes(gzip.compress(b"TERMINALNO,TIME,SPEED,Y\n1,5,2.5,9\n\n1,6\n"))
     pings = ingest.load_pings(spark, train, test, tmp_path / "out").orderBy("seq")
     found = [(ping.dataset, ping.epoch_s, ping.speed, ping.y) for ping in pings.collect()]
@@ -104,10 +105,10 @@ def test_the_score_file_is_one_file_and_is_replaced_whole(spark, tmp_path):
     def scores(rows):
         return report_frame(spark, rows, "driver_id bigint, pred double").repartition(3)
 
-    path = tmp_path / "test.csv"
+    path, many = tmp_path / "test.csv", [(number, number / 7) for number in range(50)]
     with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        csv_files.write_scores(scores([(number, number / 7) for number in range(50)]), path)
-    assert list(map(tuple, csv_files.read_scores(spark, path).collect())) == [(number, number / 7) for number in range(50)]
+        csv_files.write_scores(scores(many), path)
+    assert list(map(tuple, csv_files.read_scores(spark, path).collect())) == many
     csv_files.write_scores(scores([(2**40, -0.5), (3, 0.25)]), path)
     assert path.read_text() == "Id,Pred\n3,0.25\n1099511627776,-0.5\n"
     assert list(tmp_path.iterdir()) == [path]

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from fleetgrain.operators import sketches
-from fleetgrain.operators.statistics import PREFIXES
+from fleetgrain.operators.readings import PREFIXES
 from fleetgrain.plans import estimates
 from fleetgrain.plans.common_sql import PINGS, date_key
 from fleetgrain.plans.features_sql import distinct_values
@@ -33,11 +33,13 @@ def test_medians_lie_within_a_hundredth_of_the_middle_rank(spark, odd_dir, large
 
 def test_speed_quantiles_have_the_right_ranks(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    speeds = by_key(f"SELECT dataset, {date_key(pattern='%H')}, list(speed) FROM {PINGS} WHERE speed >= 0 GROUP BY ALL", data_dir)
+    hour = date_key(pattern="%H")
+    speeds = by_key(f"SELECT dataset, {hour}, list(speed) FROM {PINGS} WHERE speed >= 0 GROUP BY ALL", data_dir)
     found = estimates.approx_speed_quantiles(spark, data_dir).collect()
-    assert {(row.dataset, row.hour_of_day): row.readings for row in found} == {key: len(each) for key, each in speeds.items()}
+    assert len(found) == len(speeds)
     for row in found:
         values = speeds[row.dataset, row.hour_of_day]
+        assert row.readings == len(values)
         for name, share in sketches.SPEED_QUANTILES.items():
             assert sum(value < row[name] for value in values) / len(values) <= share + 0.002
             assert sum(value <= row[name] for value in values) / len(values) >= share - 0.002

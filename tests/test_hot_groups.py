@@ -23,7 +23,8 @@ def rows():
     """Rows of (key, time, seq, value) in order, with ties in time and long stretches without a value."""
     rng = random.Random(3)
     keys = rng.choices("abcdef", [40, 15, 3, 2, 1, 1], k=300) + ["lone"]
-    return sorted((key, rng.randrange(90), seq, rng.choice([None] * 5 + [rng.randrange(-9, 9)])) for seq, key in enumerate(keys))
+    values = [None] * 90 + list(range(-9, 9))
+    return sorted((key, rng.randrange(90), seq, rng.choice(values)) for seq, key in enumerate(keys))
 
 
 def shuffled_frame(spark, rows):
@@ -54,7 +55,8 @@ def test_window_operations_match_brute_force(spark, rows, hot_rows):
         for at, row in enumerate(members):
             earlier, later = ([each for each in part if each is not None] for part in (values[:at], values[at + 1 :]))
             neighbours = earlier[-1] if earlier else None, later[0] if later else None
-            expected.append((*row, values[at - 1] if at else None, at + 1, sum(later), max(earlier, default=None), *neighbours))
+            running = at + 1, sum(later), max(earlier, default=None)
+            expected.append((*row, values[at - 1] if at else None, *running, *neighbours))
     assert sorted(map(tuple, walked.rows.drop("place").collect())) == expected
 
 

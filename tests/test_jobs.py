@@ -38,7 +38,8 @@ FEW_ROUNDS = ["--max-rounds", "3"]
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("learnable")
     for dataset, fields in FIELDS_OF.items():
-        rows = [[field.header for field in fields]] + [[ping.get(field.name) for field in fields] for ping in PINGS[dataset]]
+        rows = [[field.header for field in fields]]
+        rows += [[ping.get(field.name) for field in fields] for ping in PINGS[dataset]]
         lines = [",".join("" if cell is None else str(cell) for cell in row) for row in rows]
         Path(folder, f"{dataset}.csv").write_text("\n".join(lines))
     return write_tables(folder, train_pings=PINGS["train"], test_pings=PINGS["test"])
@@ -110,7 +111,7 @@ def test_the_tuning_job_scores_with_its_best_settings(spark, csv_files, tmp_path
 
 
 def test_a_stored_model_scores_a_later_delivery(spark, data_dir, model_folder, tmp_path):
-    cli.main(["score-delivery", "--test", f"{data_dir}/test.csv", "--model", str(model_folder), "--output", str(tmp_path)])
+    cli.main(f"score-delivery --test {data_dir}/test.csv --model {model_folder} --output {tmp_path}".split())
     scores = table(spark, tmp_path, "scores").set_index("driver_id")
     assert_scores_follow_unseen_labels(scores.pred, json.loads(Path(model_folder, "model.json").read_text()))
     assert (scores.missing_inputs[0], scores.missing_inputs[2**40]) == (0, 13)
@@ -135,8 +136,8 @@ def test_streamed_scores_equal_batch_scores_despite_a_crash(spark, data_dir, mod
     arrival = {"dataset": "test", "received_at": datetime.fromtimestamp(NOON, UTC)}
     slow_driver = int(TRUE_LABELS.idxmin())
     messages = [
-        {**arrival, "seq": seq, "driver_id": (slow_driver, 900)[seq % 2], "epoch_s": NOON + 45 * seq, "speed": 30 + seq / 9}
-        for seq in range(90)
+        {**arrival, "seq": seq, "driver_id": driver_id, "epoch_s": NOON + 45 * seq, "speed": 30 + seq / 9}
+        for seq, driver_id in enumerate([slow_driver, 900] * 45)
     ]
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()

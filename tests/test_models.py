@@ -24,7 +24,8 @@ IS_FIT = FOLD > 0
 def frame(spark, x=X, target=TARGET):
     rows = [("train", at, *x[at], target[at], "fit" if IS_FIT[at] else "validation", FOLD[at]) for at in range(len(x))]
     inputs = ", ".join(f"{name} double" for name in INPUTS)
-    return report_frame(spark, rows, f"dataset string, driver_id bigint, {inputs}, target double, role string, fold int")
+    schema = f"dataset string, driver_id bigint, {inputs}, target double, role string, fold int"
+    return report_frame(spark, rows, schema)
 
 
 def brute_force(is_fit, settings):
@@ -51,7 +52,8 @@ def brute_force(is_fit, settings):
 
     rounds = [np.full(DRIVERS, TARGET[is_fit].mean())]
     for _ in range(settings.max_rounds):
-        rounds.append(rounds[-1] + settings.learning_rate * tree(TARGET - rounds[-1], np.full(DRIVERS, True), settings.depth))
+        step = tree(TARGET - rounds[-1], np.full(DRIVERS, True), settings.depth)
+        rounds.append(rounds[-1] + settings.learning_rate * step)
     return np.array(rounds[1:]), splits
 
 
@@ -79,7 +81,8 @@ def test_importances_match_brute_force(training):
     importances = training.model.importances()
     for each in importances:
         drops = [drop for feature, drop in splits if feature == each.feature]
-        assert (each.splits, each.gain_share) == (len(drops), pytest.approx(sum(drops) / sum(drop for _, drop in splits)))
+        assert each.splits == len(drops)
+        assert each.gain_share == pytest.approx(sum(drops) / sum(drop for _, drop in splits))
     assert importances[0].feature == "strong" and [each.place for each in importances] == [1, 2, 3, 4]
 
 
@@ -96,7 +99,8 @@ def test_the_stopping_rule():
     patient = Boosting(max_rounds=6, patience=2)
     curves = [[], [3, 4, 3], [3, 4, 2], [5, 4, 3, 2, 1]]
     assert [patient.last_round(curve) for curve in curves] == [3, 3, 5, 6]
-    assert [Boosting(leaves, depth).depth for leaves, depth in [(3, None), (31, 16), (127, 8), (255, 5)]] == [2, 5, 7, 5]
+    limits = [(3, None), (31, 16), (127, 8), (255, 5)]
+    assert [Boosting(leaves, depth).depth for leaves, depth in limits] == [2, 5, 7, 5]
 
 
 def test_too_few_drivers_give_the_mean_or_a_clear_refusal(spark):
@@ -109,7 +113,8 @@ def test_too_few_drivers_give_the_mean_or_a_clear_refusal(spark):
 
 def test_contributions_add_up_to_each_prediction(spark, training):
     rows = explain.contributions(training.model, frame(spark)).toPandas()
-    shares, drivers = rows.pivot(index="driver_id", columns="feature", values="contribution"), rows.groupby("driver_id").first()
+    shares = rows.pivot(index="driver_id", columns="feature", values="contribution")
+    drivers = rows.groupby("driver_id").first()
     assert list(shares.sum(axis=1)) == pytest.approx(list(drivers.pred - drivers.base_value), abs=1e-9)
     assert drivers.base_value[0] == pytest.approx(drivers.pred[IS_FIT].mean())
     assert not shares["constant"].any()
@@ -156,7 +161,8 @@ def test_segments_are_settled_and_numbered_by_size(spark, points):
     members = found.drivers.orderBy("driver_id").toPandas()
     centres = found.centres.orderBy("segment").toPandas()[list(INPUTS)].to_numpy()
     assert len(centres) == min(8, len(np.unique(points, axis=0)))
-    assert centres == pytest.approx(np.array([points[members.segment == at].mean(axis=0) for at in range(len(centres))]))
+    for segment, centre in enumerate(centres):
+        assert centre == pytest.approx(points[members.segment == segment].mean(axis=0))
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert list(members.distance) == pytest.approx(distances[members.index, members.segment], abs=1e-9)
     assert (distances.min(axis=1) < members.distance - 1e-9).mean() <= 0.01

@@ -72,8 +72,10 @@ def test_trips_group_by_track_and_direction(spark, hot_rows):
     tracks = [MAIN_ROAD] * 5 + [BYPASS] * 2 + [MAIN_ROAD[::-1]]
     pings = [ping for day, track in enumerate(tracks) for ping in drive(1, day, track, 40 + 7 * day, noise=0.0002)]
     pings += drive(2, 0, MAIN_ROAD, 9) + drive(2, 1, [HOME, HOME], 9)
-    pings += [{"driver_id": 1, "epoch_s": NOON + 7, "longitude": 0.0, "latitude": 0.0}, {"driver_id": 1, "epoch_s": NOON + 8}]
+    pings.append({"driver_id": 1, "epoch_s": NOON + 7, "longitude": 0.0, "latitude": 0.0})
+    pings.append({"driver_id": 1, "epoch_s": NOON + 8})
     with as_if_large(spark, hot_rows):
         routes = recurring_routes(ping_frame(spark, pings))
-    found = sorted(map(tuple, routes.select("driver_id", "route_no", "trips", "is_familiar", "familiar_share").collect()))
+    shown = routes.select("driver_id", "route_no", "trips", "is_familiar", "familiar_share")
+    found = sorted(map(tuple, shown.collect()))
     assert found == [(1, 1, 5, True, 7 / 8), (1, 2, 2, True, 7 / 8), (1, 3, 1, False, 7 / 8), (2, 1, 1, False, 0)]

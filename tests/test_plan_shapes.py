@@ -5,6 +5,8 @@ import re
 import pytest
 
 from fleetgrain.cli import named_queries
+from fleetgrain.operators.trips import driving_time
+from fleetgrain.sources.tables import read_train_pings
 from tests.support import as_if_large
 
 QUERIES = named_queries()
@@ -43,6 +45,11 @@ def test_one_scan_and_one_shuffle_without_hot_drivers(plan_of, name):
     assert (count("Scan parquet", plan), count("Exchange", plan)) == (2, 1)
 
 
+def test_a_single_dataset_is_shuffled_only_once_too(spark, data_root, capsys):
+    driving_time(read_train_pings(spark, data_root / "sf0.001")).explain("formatted")
+    assert count("Exchange", capsys.readouterr().out) == 1
+
+
 def test_the_two_feature_blocks_join_without_a_further_shuffle(plan_of):
     assert count("Exchange", plan_of("features_final")) == 2
 
@@ -56,11 +63,14 @@ def test_a_hot_driver_costs_no_second_scan(spark, plan_of):
 
 def test_scans_are_pruned_and_filtered(plan_of):
     plan = plan_of("driving_time")
-    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<seq:bigint,driver_id:bigint,epoch_s:bigint,trip_id:bigint>"}
+    needed = "struct<seq:bigint,driver_id:bigint,epoch_s:bigint,trip_id:bigint>"
+    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {needed}
     assert set(re.findall(r"PushedFilters: (.*)", plan)) == {"[IsNotNull(driver_id), IsNotNull(epoch_s)]"}
 
 
-@pytest.mark.parametrize("name", ["features_final", "planar_steps", "holdout_split", "csv_file_audit", "approx_heavy_drivers"])
+@pytest.mark.parametrize(
+    "name", ["features_final", "planar_steps", "holdout_split", "csv_file_audit", "approx_heavy_drivers"]
+)
 def test_cut_plans_have_no_cross_join_single_task_or_python(spark, plan_of, name):
     with as_if_large(spark, 20):
         assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(name))

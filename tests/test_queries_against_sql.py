@@ -20,6 +20,10 @@ def statement(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def run_query(spark, name, data_dir):
+    return QUERIES[name](spark, data_dir).toArrow()
+
+
 @pytest.fixture(scope="module", params=["supplied", "odd and cut into pieces"])
 def results(request, spark, data_root, odd_dir):
     """A data folder, and the selected queries' results on it. They run side by side to save time."""
@@ -28,7 +32,7 @@ def results(request, spark, data_root, odd_dir):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["results"] == request.param]
     with nullcontext() if is_supplied else as_if_large(spark), ThreadPoolExecutor(6) as pool:
-        return data_dir, {name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name) for name in names}
+        return data_dir, {name: pool.submit(run_query, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])

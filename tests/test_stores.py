@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgrain.concurrency import side_by_side
 from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.jobs.ping_store import DayStore, MergedStore
 from fleetgrain.plans import stores_sql
 from fleetgrain.session import shared_folder
-from fleetgrain.sources.scratch import materialize, report_frame
+from fleetgrain.sources.scratch import materialize, report_frame, scratch_folder, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.sources.tables import read_feed, read_pings
 from tests.made_up import NOON, ping_frame
@@ -55,6 +56,27 @@ def test_upserts_retries_and_compaction(spark, tmp_path, pairs):
     assert content(table.read()) == [(1, "c"), *latest[1:]]
 
 
+def test_a_table_with_keys_compacts_itself(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("fleetgrain.sources.stored.MAX_MERGED_COMMITS", 2)
+    table = StoredTable(spark, tmp_path, keys=("key",))
+    for number in range(4):
+        assert content(table.add(pairs((number % 3, str(number))), number)) == [(number % 3, str(number))]
+    assert len(table.live_commits()) == 2
+    assert content(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
+
+
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark, pairs):
+    def new_folder():
+        return Path(scratch_folder(spark).removeprefix("file:"))
+
+    lasting = materialize(pairs((1, "a")))
+    with short_lived_scratch():
+        made = side_by_side(spark, [lambda: new_folder()] * 2)
+        assert all(folder.is_dir() for folder in made)
+    assert not any(folder.exists() for folder in made)
+    assert content(lasting) == [(1, "a")] and new_folder().is_dir()
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark, pairs):
     assert all(shared_folder(spark).split(":")[-1] in path for path in materialize(pairs((1, "a"))).inputFiles())
 
@@ -90,7 +112,8 @@ def test_a_merge_can_be_stopped_repeated_and_portioned(spark, tmp_path, monkeypa
         merged.merge(first_portion, "feed")
     for portion in (first_portion, pings((4, 0), (5, NOON + 1)), first_portion):
         merged.merge(portion, "feed")
-    assert content(merged.read().select("epoch_s", "origin", "seq")) == [(0, "feed", 2), (NOON, "history", 8), (NOON + 1, "feed", 5)]
+    expected = [(0, "feed", 2), (NOON, "history", 8), (NOON + 1, "feed", 5)]
+    assert content(merged.read().select("epoch_s", "origin", "seq")) == expected
     assert content(merged.quarantine.read().select("origin", "seq")) == [("feed", 9), ("history", 9)]
 
 
