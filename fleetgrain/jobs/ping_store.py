@@ -96,7 +96,8 @@ class MergedStore:
         """Insert the first row for each driver and time that the store lacks. Safe to repeat."""
         rows = rows.select(*PING_KEY, F.lit(origin).alias("origin"), "seq", *READINGS)
         pings = rows.where(is_usable())
-        unseen = with_day(dedup_pings(pings))
+        # The origin is set again, which keeps it out of the aggregate; a text there would force a sort.
+        unseen = with_day(dedup_pings(pings).withColumn("origin", F.lit(origin)))
         if self.exists():
             unseen = unseen.join(self._pings.read(within=days_of(pings)), list(PING_KEY), "left_anti")
         side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(unseen)])

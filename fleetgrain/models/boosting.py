@@ -40,7 +40,8 @@ class Boosting:
     patience: int | None = None
     seed: int = SEED
     min_leaf_drivers: int = 20
-    max_bins: int = 255
+    # MLlib samples the square of this many rows for every tree, to place the candidate splits.
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
         if self.num_leaves < 2 or self.max_rounds < 1 or not 0 < self.learning_rate <= 1:

@@ -82,6 +82,8 @@ def segment_drivers(
 ) -> Segmentation:
     """Group drivers by their scaled inputs. Segments are numbered by falling size, then by least driver."""
     points, count = drivers.withColumn("point", F.array(*inputs)), drivers.count()
+    if not count:
+        raise ValueError("there are no drivers to segment")
     with held_for_training(points, inputs, count) as held:
         centres, clusters = _settle(held, _rough_centres(held, segments, seed), count, segments)
 

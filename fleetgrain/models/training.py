@@ -25,7 +25,8 @@ class Part(NamedTuple):
 
 def target_parts(labelled: DataFrame, by: str) -> dict[object, Part]:
     """The targets of each role or fold in figures. Refuses drivers from which nothing can be learnt."""
-    rows = labelled.groupBy(by).agg(F.count("target"), F.avg("target"), F.var_pop("target")).collect()
+    variance = F.when(F.min("target") == F.max("target"), 0.0).otherwise(F.var_pop("target"))
+    rows = labelled.groupBy(by).agg(F.count("target"), F.avg("target"), variance).collect()
     parts = {key: Part(*figures) for key, *figures in sorted(rows) if figures[0]}
     if len(parts) < 2:
         raise ValueError("training needs at least two labelled drivers with different labels")

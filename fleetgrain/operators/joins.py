@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrain.operators.ordered import Cuts
+from fleetgrain.sources.scratch import materialize
 
 BROADCAST_ROWS_SETTING = "spark.fleetgrain.broadcastRows"
 BROADCAST_ROWS = 200_000
@@ -14,14 +15,12 @@ BROADCAST_ROWS = 200_000
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a narrow ``lookup`` that has one row per key.
 
-    The lookup is broadcast if it proves small. Otherwise the join is a shuffle, from which the hot
-    keys of ``rows`` are kept: those few are looked up by broadcast, so their rows never meet in one task.
+    The lookup is stored and counted, and broadcast if it is small. Otherwise the join is a shuffle from
+    which the hot keys are left out: those few are looked up by broadcast, so their rows never meet in one task.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS)
-    small = lookup.limit(limit + 1).toArrow()
-    if small.num_rows <= limit:
-        return rows.join(F.broadcast(spark.createDataFrame(small, lookup.schema)), keys, how)
+    lookup, keys = materialize(lookup), list(keys)
+    if lookup.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS):
+        return rows.join(F.broadcast(lookup), keys, how)
     cuts = Cuts.sample(rows.withColumn("_anywhere", F.lit(0)), keys, ["_anywhere"])
     joined = cuts.ordinary(rows).join(lookup, keys, how)
     if not cuts.any_hot:

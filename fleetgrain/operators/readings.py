@@ -40,50 +40,65 @@ class Series(NamedTuple):
 DISTINCT = tuple(Series(prefix, reading, is_distinct=True) for reading, prefix in PREFIXES.items())
 
 
-def reading_statistics(
-    pings: DataFrame, cuts: Cuts, wanted: Sequence[Series] = DISTINCT, also_by: Sequence[str] = ()
-) -> DataFrame:
+def reading_statistics(pings: DataFrame, cuts: Cuts, wanted: Sequence[Series] = DISTINCT) -> DataFrame:
     """One row per group of ``cuts``, with columns such as ``sp_mean`` and ``lon_50`` for every series."""
-    keys = (*also_by, *cuts.keys)
-    statistics = small_group_statistics(cuts.ordinary(pings), keys, wanted)
+    statistics = statistics_of_arrays(value_arrays(cuts.ordinary(pings), cuts.keys, wanted), wanted)
     if not cuts.any_hot:
         return statistics
-    values = materialize(stacked_values(cuts.hot(pings), keys, wanted))
-    hot = widen(describe(values, (*keys, "series"), "value"), keys, wanted, SUFFIXES)
-    return statistics.unionByName(hot.fillna(0, [f"{series.prefix}_count" for series in wanted]))
+    return statistics.unionByName(statistics_of_rows(value_rows(cuts.hot(pings), cuts.keys, wanted), cuts.keys, wanted))
 
 
-def small_group_statistics(pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
-    """:func:`reading_statistics` in one aggregate, for pings from which the hot groups have been taken out."""
-    arrays, means, others = {}, {}, {}
+def value_arrays(ordinary_pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
+    """One row per group, none of them hot, with each series' ``<prefix>_values`` and whether one is missing."""
+    columns = []
     for series in wanted:
-        prefix, values = series.prefix, F.col(f"{series.prefix}_values")
         # Adding 0.0 turns -0.0 into 0.0, which a set would tell apart.
-        seen = F.collect_set(F.col(series.reading) + 0.0) if series.is_distinct else F.collect_list(series.reading)
-        if series.counts_missing:
-            seen = F.when(F.bool_or(F.isnull(series.reading)), F.array_append(seen, 0.0)).otherwise(seen)
-        arrays[f"{prefix}_values"] = F.sort_array(seen)
+        values = F.collect_set(F.col(series.reading) + 0.0) if series.is_distinct else F.collect_list(series.reading)
+        any_missing = F.bool_or(F.isnull(series.reading))
+        columns += [values.alias(f"{series.prefix}_values"), any_missing.alias(f"{series.prefix}_missing")]
+    return ordinary_pings.groupBy(*keys[::-1]).agg(*columns)
+
+
+def statistics_of_arrays(arrays: DataFrame, wanted: Sequence[Series]) -> DataFrame:
+    """Replace :func:`value_arrays` by their statistics."""
+    in_order, means, others = {}, {}, {}
+    for series in wanted:
+        prefix, values = series.prefix, F.col(f"{series.prefix}_values")
+        with_zero = F.when(F.col(f"{prefix}_missing"), F.concat(values, F.lit([0.0]))).otherwise(values)
+        in_order[f"{prefix}_values"] = F.sort_array(with_zero if series.counts_missing else values)
         means[f"{prefix}_mean"] = array_mean(values)
         others[f"{prefix}_count"] = F.size(values).cast("bigint")
         others[f"{prefix}_max"] = F.try_element_at(values, F.lit(-1))
         others[f"{prefix}_min"] = F.get(values, 0)
         others[f"{prefix}_50"] = sorted_array_median(values)
         others[f"{prefix}_std"] = array_deviation(values, F.col(f"{prefix}_mean"))
-    collected = pings.groupBy(*keys[::-1]).agg(*[array.alias(name) for name, array in arrays.items()])
-    return collected.withColumns(means).withColumns(others).drop(*arrays)
+    statistics = arrays.withColumns(in_order).withColumns(means).withColumns(others)
+    return statistics.drop(*in_order, *[f"{series.prefix}_missing" for series in wanted])
+
+
+def stacked_readings(pings: DataFrame, keys: Sequence[str], wanted: Mapping[int, Series]) -> DataFrame:
+    """One row per ping and numbered ``series`` with its ``value``, which is null only where missing ones count."""
+    pairs = ", ".join(f"{number}, {series.reading}" for number, series in wanted.items())
+    counting_missing = [number for number, series in wanted.items() if series.counts_missing]
+    values = pings.selectExpr(*keys, f"stack({len(wanted)}, {pairs}) AS (series, value)")
+    return values.where(F.col("value").isNotNull() | F.col("series").isin(counting_missing))
 
 
-def stacked_values(pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
+def value_rows(pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
     """One row for each ``value`` of each group and ``series``, which is the position in ``wanted``."""
-    counting_missing = [number for number, series in enumerate(wanted) if series.counts_missing]
 
-    def stack(is_distinct: bool) -> DataFrame:
-        pairs = [f"{number}, {each.reading}" for number, each in enumerate(wanted) if each.is_distinct == is_distinct]
-        values = pings.selectExpr(*keys, f"stack({len(pairs)}, {', '.join(pairs)}) AS (series, value)")
-        values = values.where(F.col("value").isNotNull() | F.col("series").isin(counting_missing))
-        return values.distinct().withColumn("value", or_zero("value")) if is_distinct else values
+    def values(is_distinct: bool) -> DataFrame:
+        alike = {number: series for number, series in enumerate(wanted) if series.is_distinct == is_distinct}
+        stacked = stacked_readings(pings, keys, alike)
+        return stacked.distinct().withColumn("value", or_zero("value")) if is_distinct else stacked
+
+    return reduce(DataFrame.unionByName, map(values, sorted({series.is_distinct for series in wanted})))
+
 
-    return reduce(DataFrame.unionByName, map(stack, sorted({series.is_distinct for series in wanted})))
+def statistics_of_rows(values: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
+    """The statistics of :func:`value_rows`, one row per group."""
+    statistics = widen(describe(materialize(values), (*keys, "series"), "value"), keys, wanted, SUFFIXES)
+    return statistics.fillna(0, [f"{series.prefix}_count" for series in wanted])
 
 
 def widen(

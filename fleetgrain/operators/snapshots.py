@@ -1,32 +1,63 @@
-"""Features as they stood at the end of each month, for back-tests without look-ahead."""
+"""Features as they stood at the end of each month, for back-tests without look-ahead.
 
-from pyspark.sql import DataFrame, Window
+Pings are reduced month by month first, and only those summaries are accumulated: totals for
+distance and time, and the distinct values themselves for medians, which don't add up.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.clock import month_key, utc_date
+from fleetgrain.functions.numbers import or_zero
+from fleetgrain.operators import readings
 from fleetgrain.operators.features import FINAL, travel_totals, with_trip_averages
 from fleetgrain.operators.joins import join_lookup
-from fleetgrain.operators.readings import reading_statistics
+from fleetgrain.operators.readings import DISTINCT
 from fleetgrain.operators.tracks import Tracks
 from fleetgrain.schema import DRIVER
-from fleetgrain.sources.scratch import materialize
 
-_SNAPSHOT = (*DRIVER, "month_key")
+_SNAPSHOT = ("month_key", *DRIVER)
 
 
 def monthly_snapshots(pings: DataFrame) -> DataFrame:
-    """The batch job's features per driver and month with a ping, from all its pings up to that month's end.
-
-    Travel totals add up from month to month. Medians don't, so each reading is counted towards every
-    snapshot that comes after it.
-    """
-    tracks, own_month = Tracks.of(pings), month_key(utc_date(F.col("epoch_s")))
-    monthly = materialize(travel_totals(tracks.by_position().rows.withColumn("month_key", own_month), _SNAPSHOT))
-    so_far = Window.partitionBy(*DRIVER).orderBy("month_key")
+    """The batch job's features per driver and month with a ping, from all its pings up to that month's end."""
+    tracks = Tracks.of(pings.withColumn("month_key", month_key(utc_date(F.col("epoch_s")))))
     merges = {"trip_max": F.max, "dis": F.sum, "driven_s": F.sum}
-    travel = with_trip_averages(monthly.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()}))
+    monthly = travel_totals(tracks.by_position().rows, _SNAPSHOT)
+    travel = monthly.withColumns({name: merge(name).over(_months_so_far()) for name, merge in merges.items()})
+
+    statistics = _ordinary_statistics(tracks.cuts.ordinary(tracks.pings))
+    if tracks.cuts.any_hot:
+        statistics = statistics.unionByName(_hot_statistics(tracks.cuts.hot(tracks.pings)))
+    return with_trip_averages(travel).join(statistics, list(_SNAPSHOT)).select(*DRIVER, "month_key", *FINAL.inputs)
+
+
+def _months_so_far() -> WindowSpec:
+    return Window.partitionBy(*DRIVER).orderBy("month_key")
+
+
+def _ordinary_statistics(pings: DataFrame) -> DataFrame:
+    accumulated = {}
+    for series in DISTINCT:
+        values, missing = f"{series.prefix}_values", f"{series.prefix}_missing"
+        accumulated[values] = F.array_distinct(F.flatten(F.collect_list(values).over(_months_so_far())))
+        accumulated[missing] = F.bool_or(missing).over(_months_so_far())
+    arrays = readings.value_arrays(pings, _SNAPSHOT, DISTINCT).withColumns(accumulated)
+    return readings.statistics_of_arrays(arrays, DISTINCT)
+
 
-    months = monthly.groupBy(*DRIVER).agg(F.collect_list("month_key").alias("months"))
-    history = join_lookup(pings, months, DRIVER).withColumn("month_key", F.explode("months"))
-    statistics = reading_statistics(history.where(F.col("month_key") >= own_month), tracks.cuts, also_by=["month_key"])
-    return travel.join(statistics, list(_SNAPSHOT)).select(*_SNAPSHOT, *FINAL.inputs)
+def _hot_statistics(pings: DataFrame) -> DataFrame:
+    """Count each distinct value towards the snapshots from the month in which it first occurs."""
+    first_seen = (
+        readings.stacked_readings(pings, _SNAPSHOT, dict(enumerate(DISTINCT)))
+        .groupBy(*DRIVER, "series", "value")
+        .agg(F.min("month_key").alias("since"))
+    )
+    months = pings.groupBy(*DRIVER).agg(F.collect_set("month_key").alias("months"))
+    values = (
+        join_lookup(first_seen, months, DRIVER)
+        .withColumn("month_key", F.explode("months"))
+        .where(F.col("month_key") >= F.col("since"))
+        .select(*_SNAPSHOT, "series", or_zero("value").alias("value"))
+    )
+    return readings.statistics_of_rows(values, _SNAPSHOT, DISTINCT)

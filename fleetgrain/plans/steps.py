@@ -179,7 +179,7 @@ def activity_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values over which each driver's distinct-value statistics run."""
-    values = readings.stacked_values(read_pings(spark, data_dir), DRIVER, readings.DISTINCT)
+    values = readings.value_rows(read_pings(spark, data_dir), DRIVER, readings.DISTINCT)
     names = F.lit([series.reading for series in readings.DISTINCT])
     return values.select(*DRIVER, names[F.col("series")].alias("reading"), "value")
 

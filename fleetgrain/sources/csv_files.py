@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgrain.operators.joins import join_lookup
-from fleetgrain.operators.ordered import Cuts
 from fleetgrain.schema import FIELDS_OF, PING_FIELDS
 from fleetgrain.sources import files
 from fleetgrain.sources.csv_lines import text_column, with_numbers
@@ -28,17 +27,16 @@ def origin_columns(dataset: str) -> list[Column]:
 
 
 def in_line_order(scanned: DataFrame, first_seq: int = 1) -> DataFrame:
-    """Add ``seq``, which counts the rows of a file scan by dataset, then file name, then line.
+    """Add ``seq``, which counts each dataset's rows of a file scan by file name, then line.
 
     Spark reads large files in splits, in any order, and offers no line numbers. Within a split,
     though, row ids follow the lines. The scan is stored once with those ids, and each split is then
-    shifted by the rows of the splits before it.
+    shifted by the rows of the splits before it. That window has one row per split, not per line.
     """
     rows = materialize(scanned.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = rows.groupBy(*_SPLIT).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
-    splits = materialize(sizes.withColumn("_scan", F.lit(0)))
-    counted = Cuts.sample(splits, ["_scan"], _SPLIT).pieces(splits).running_sum(_SPLIT, {"_before": F.col("_rows")})
-    shifts = counted.rows.select(*_SPLIT, (F.col("_before") - F.col("_first") + first_seq).alias("_shift"))
+    splits = rows.groupBy(*_SPLIT).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    rows_before = F.sum("_rows").over(Window.partitionBy("dataset").orderBy(*_SPLIT)) - F.col("_rows")
+    shifts = splits.select(*_SPLIT, (first_seq + rows_before - F.col("_first")).alias("_shift"))
     shifted = join_lookup(rows, shifts, _SPLIT)
     return shifted.select((F.col("_row") + F.col("_shift")).alias("seq"), *scanned.drop("_split_start").columns)
 

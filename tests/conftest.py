@@ -17,8 +17,11 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
-        # Tiny jobs finish before the JVM's optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # These four cut the fixed cost of the tests' many tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that any result that leans on the session's zone is caught.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -61,7 +61,8 @@ def test_a_round_trip_through_many_splits_keeps_values_and_order(spark, odd_dir,
     with with_settings(spark, SMALL_SPLITS):
         read = csv_files.read_ping_files(spark, paths)
     columns = rows.drop("seq").columns
-    assert read.orderBy("seq").select(*columns).collect() == rows.orderBy("dataset", "seq").select(*columns).collect()
+    read_back, written = (each.orderBy("dataset", "seq").select(*columns).collect() for each in (read, rows))
+    assert read_back == written
     assert read.where("reason = 'key'").count() == rows.where("driver_id IS NULL OR epoch_s IS NULL").count()
 
 
@@ -70,10 +71,10 @@ def test_files_are_read_by_header_name_and_bad_rows_set_aside(spark, tmp_path, r
     lines = ['Y,a.note,"TIME",TERMINALNO', '0.5,"a, ""b""", 10 ,1', "NA,,20,1", "x,,30,1", "1,,,1", "1,,40,1,9"]
     train.write_text("\r\n".join(lines), encoding="utf-8-sig")
     test.write_bytes(gzip.compress(b"TERMINALNO,TIME,SPEED,Y\n1,5,2.5,9\n\n1,6\n"))
-    pings = ingest.load_pings(spark, train, test, tmp_path / "out").orderBy("seq")
+    pings = ingest.load_pings(spark, train, test, tmp_path / "out").orderBy("dataset", "seq")
     found = [(ping.dataset, ping.epoch_s, ping.speed, ping.y) for ping in pings.collect()]
     assert found == [("test", 5, 2.5, None), ("train", 10, None, 0.5), ("train", 20, None, None)]
-    set_aside = StoredTable(spark, tmp_path / "out" / "set_aside").read().orderBy("seq")
+    set_aside = StoredTable(spark, tmp_path / "out" / "set_aside").read().orderBy("dataset", "seq")
     expected = [("shape", "1,6"), ("number", "x,,30,1"), ("key", "1,,,1"), ("shape", "1,,40,1,9")]
     assert [(row.reason, row.line) for row in set_aside.collect()] == expected
     assert reports()["input"][1] == {"dataset": "train", "pings": 2, "set_aside": 3}
