@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgrain.operators.cleaning import is_usable
 from fleetgrain.operators.features import FINAL
-from fleetgrain.operators.joins import join_lookup
+from fleetgrain.operators.joins import rows_sharing, unseen_rows
 from fleetgrain.schema import DRIVER, READINGS, TIME_ORDER
 from fleetgrain.sources import files
 from fleetgrain.sources.scratch import materialize
@@ -51,24 +51,21 @@ class FeatureStore:
         messages = feed.where(is_usable()).select(*_PING)
         unseen = messages.distinct()
         if self._messages.exists(before=number):
-            # Message numbers rise with time, so this filter lets Parquet skip the older files.
-            oldest = messages.agg(F.min("seq")).first()[0]
-            known = self._messages.read(before=number).where(F.col("seq") >= F.lit(oldest))
-            unseen = unseen.join(known, "seq", "left_anti").select(*_PING)
+            unseen = unseen_rows(unseen, self._messages.read(before=number), ["seq"])
         self._messages.add(unseen, number)
 
-        pings = self._all_pings_of(messages.select(*DRIVER).distinct())
+        pings = self._all_pings_of_senders(messages)
         sources = pings.groupBy(*DRIVER).agg(
             F.when(F.bool_and("from_feed"), "new").otherwise("refreshed").alias("status"),
             F.count_if("from_feed").alias("feed_messages"),
         )
         return self.features.add(sources.join(FINAL.build(pings), list(DRIVER)), number)
 
-    def _all_pings_of(self, drivers: DataFrame) -> DataFrame:
-        """The drivers' history and messages under one ``seq`` that puts every message after all history."""
+    def _all_pings_of_senders(self, messages: DataFrame) -> DataFrame:
+        """Their drivers' history and messages, under one ``seq`` that puts every message after all history."""
         history = self.history.select(*_PING, F.lit(False).alias("from_feed"))
         both = history.unionByName(self._messages.read().withColumn("from_feed", F.lit(True)))
-        pings = materialize(join_lookup(both, drivers, DRIVER, "left_semi"))
+        pings = materialize(rows_sharing(both, messages, DRIVER))
         least, greatest = (bound or 0 for bound in pings.agg(F.min("seq"), F.max("seq")).first())
         span = greatest - least + 1
         kind = "bigint" if max(span, greatest + span) <= _LARGEST_BIGINT else "decimal(21, 0)"

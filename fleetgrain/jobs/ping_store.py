@@ -9,6 +9,7 @@ from fleetgrain.concurrency import side_by_side
 from fleetgrain.functions.clock import day_number, ping_date_key
 from fleetgrain.functions.geo import has_position
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
+from fleetgrain.operators.joins import unseen_rows
 from fleetgrain.schema import DRIVER, READINGS
 from fleetgrain.sources import files
 from fleetgrain.sources.stored import StoredTable
@@ -99,7 +100,7 @@ class MergedStore:
         # The origin is set again, which keeps it out of the aggregate; a text there would force a sort.
         unseen = with_day(dedup_pings(pings).withColumn("origin", F.lit(origin)))
         if self.exists():
-            unseen = unseen.join(self._pings.read(within=days_of(pings)), list(PING_KEY), "left_anti")
+            unseen = unseen_rows(unseen, self._pings.read(within=days_of(pings)), PING_KEY)
         side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(unseen)])
 
     def read(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetgrain.models.trees import BoostedTrees, TreeSeries, input_vector
 from fleetgrain.operators.splits import SEED
 from fleetgrain.schema import DRIVER
-from fleetgrain.sources.scratch import materialize
+from fleetgrain.sources.scratch import LoopState
 
 # Below this many rows a task's start-up costs more than its share of a tree.
 MIN_TASK_ROWS = 10_000
@@ -126,11 +126,11 @@ def boost(fit: DataFrame, validation: DataFrame | None, inputs: Sequence[str], s
     # A tree doesn't mind a shifted label, so the first one is fitted to the target and yields its mean.
     intercept = (1 - settings.learning_rate) * trees.grow(examples(fit, 0.0))
     sets = [examples(rows, intercept) for rows in (fit, validation) if rows is not None]
-    fit_mse, validation_mse, stored = [], [], 0
+    fit_mse, validation_mse, stored, state = [], [], 0, LoopState()
 
     while len(fit_mse) < (last_round := settings.last_round(validation_mse)):
         if len(fit_mse) == stored + ROUNDS_PER_STORE:
-            sets, stored = [materialize(trees.residuals(rows, stored)) for rows in sets], len(trees)
+            sets, stored = state.store([trees.residuals(rows, stored) for rows in sets]), len(trees)
         while len(trees) < min(last_round, stored + ROUNDS_PER_STORE):
             trees.grow(trees.residuals(sets[0], stored))
         for rows, curve in zip(sets, (fit_mse, validation_mse)):

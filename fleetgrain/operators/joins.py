@@ -1,4 +1,4 @@
-"""Joining one row per key onto a large table in which one key may be hot."""
+"""Joins between a large table, in which one key may be hot, and a smaller one of unknown size."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if not cuts.any_hot:
         return joined
     return joined.unionByName(cuts.hot(rows).join(F.broadcast(cuts.hot(lookup)), keys, how))
+
+
+def rows_sharing(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that share their keys with a ``changed`` row. A few changes cost no shuffle of the store."""
+    return join_lookup(stored, changed.select(*keys).distinct(), keys, "left_semi")
+
+
+def unseen_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``arrivals`` whose keys aren't in a far larger store, which a plain anti join would shuffle whole."""
+    return arrivals.join(rows_sharing(stored, arrivals, keys), list(keys), "left_anti").select(*arrivals.columns)

@@ -33,10 +33,29 @@ def short_lived_scratch() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for a result that several jobs will read."""
-    spark = rows.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
+    return _written(rows, files.join(scratch_folder(rows.sparkSession), "rows"))
+
+
+class LoopState:
+    """Materializes the state of a loop again and again, keeping only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._folder: files.PrivateFolder | None = None
+
+    def store(self, state: Sequence[DataFrame]) -> list[DataFrame]:
+        """Write the new state, which may be derived from the last one, and then remove the last one."""
+        spark = state[0].sparkSession
+        folder = files.PrivateFolder(spark, shared_folder(spark))
+        stored = [_written(rows, files.join(folder.path, str(number))) for number, rows in enumerate(state)]
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgrain.concurrency import side_by_side
 from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, unusable, with_day
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
+from fleetgrain.operators.joins import rows_sharing, unseen_rows
 from fleetgrain.schema import READINGS
 from fleetgrain.sources import files
 from fleetgrain.sources.scratch import short_lived_scratch
@@ -87,8 +88,7 @@ class EveryMessageJob(FeedJob):
         """Store the messages that no earlier batch brought, and return them."""
         unseen = with_day(pings.distinct())
         if self.messages.exists(before=number):
-            known = self.messages.read(before=number, within=days_of(pings))
-            unseen = unseen.join(known, "seq", "left_anti").select(*unseen.columns)
+            unseen = unseen_rows(unseen, self.messages.read(before=number, within=days_of(pings)), ["seq"])
         return self.messages.add(unseen, number)
 
 
@@ -104,7 +104,7 @@ class FirstPingJob(FeedJob):
         """Upsert the pings that are new, or that came out of turn and precede the stored one, and return them."""
         firsts = with_day(dedup_pings(pings))
         if self.kept.exists(before=number):
-            stored = self.kept.read(before=number, within=days_of(pings))
+            stored = rows_sharing(self.kept.read(before=number, within=days_of(pings)), pings, PING_KEY)
             stored = stored.select(*PING_KEY, F.col("seq").alias("stored"))
             precedes = F.col("stored").isNull() | (F.col("seq") < F.col("stored"))
             firsts = firsts.join(stored, list(PING_KEY), "left").where(precedes).drop("stored")

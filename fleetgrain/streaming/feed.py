@@ -9,7 +9,7 @@ from fleetgrain.jobs.ping_store import days_of
 from fleetgrain.operators.cleaning import is_on_call
 from fleetgrain.operators.distance import daily_distance
 from fleetgrain.operators.features import EXPLORE, merge_summaries, row_summaries, with_row_features
-from fleetgrain.operators.joins import join_lookup
+from fleetgrain.operators.joins import rows_sharing
 from fleetgrain.operators.trips import join_slots, slot_summaries, trip_slot
 from fleetgrain.schema import DRIVER
 from fleetgrain.sources.scratch import materialize
@@ -17,11 +17,6 @@ from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import EveryMessageJob, FirstPingJob
 
 
-def _sharing(stored: DataFrame, changed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The stored rows that share their keys with a changed row."""
-    return join_lookup(stored, changed.select(*keys).distinct(), keys, "left_semi")
-
-
 class KeptPings(FirstPingJob):
     """One ping per driver and time, however long after the first a repeat comes."""
 
@@ -62,7 +57,7 @@ class DailyDistance(EveryMessageJob):
     def update(self, pings: DataFrame, number: int) -> None:
         touched = unseen = self.add_messages(pings, number)
         if self.messages.exists(before=number):
-            touched = _sharing(self.messages.read(within=days_of(unseen)), unseen, (*DRIVER, "day"))
+            touched = rows_sharing(self.messages.read(within=days_of(unseen)), unseen, (*DRIVER, "day"))
         self.days.add(daily_distance(touched), number)
 
     def result(self) -> DataFrame:
@@ -80,7 +75,7 @@ class HourlyActivity(FirstPingJob):
         hour = {"hour_start_s": floor_div(F.col("epoch_s"), HOUR_S) * HOUR_S}
         touched = changed = self.add_first_pings(pings, number).withColumns(hour)
         if self.kept.exists(before=number):
-            touched = _sharing(self.kept.read(within=days_of(changed)).withColumns(hour), changed, self.hours.keys)
+            touched = rows_sharing(self.kept.read(within=days_of(changed)).withColumns(hour), changed, self.hours.keys)
         speed = known(F.col("speed"))
         hours = touched.groupBy(*self.hours.keys).agg(
             F.count("*").alias("pings"),
@@ -113,9 +108,9 @@ class GapTrips(FirstPingJob):
             self.trips.add(self._trips_of(self.slots.add(slot_summaries(changed), number)), number)
             return
         stored = self.kept.read(within=days_of(changed)).withColumn("slot", trip_slot())
-        slots = self.slots.add(slot_summaries(_sharing(stored, changed, self.slots.keys)), number)
-        now = materialize(self._trips_of(_sharing(self.slots.read(), slots, DRIVER)))
-        before = materialize(_sharing(self.trips.read(before=number), slots, DRIVER).where(~F.col("is_gone")))
+        slots = self.slots.add(slot_summaries(rows_sharing(stored, changed, self.slots.keys)), number)
+        now = materialize(self._trips_of(rows_sharing(self.slots.read(), slots, DRIVER)))
+        before = materialize(rows_sharing(self.trips.read(before=number), slots, DRIVER).where(~F.col("is_gone")))
         gone = before.join(now, list(self.trips.keys), "left_anti").withColumn("is_gone", F.lit(True))
         self.trips.add(now.subtract(before.select(*now.columns)).unionByName(gone), number)
 

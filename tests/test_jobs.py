@@ -31,6 +31,7 @@ ODD_ROWS = [
 ]
 PINGS = {"train": learnable_pings(251, seed=1) + ODD_ROWS, "test": learnable_pings(40, seed=2) + ODD_ROWS[:3]}
 TRUE_LABELS = pd.DataFrame(PINGS["test"]).dropna(subset="epoch_s").groupby("driver_id").y.first()
+ARRIVAL = {"dataset": "test", "received_at": datetime.fromtimestamp(NOON, UTC)}
 FEW_ROUNDS = ["--max-rounds", "3"]
 
 
@@ -42,7 +43,8 @@ def data_dir(tmp_path_factory):
         rows += [[ping.get(field.name) for field in fields] for ping in PINGS[dataset]]
         lines = [",".join("" if cell is None else str(cell) for cell in row) for row in rows]
         Path(folder, f"{dataset}.csv").write_text("\n".join(lines))
-    return write_tables(folder, train_pings=PINGS["train"], test_pings=PINGS["test"])
+    feed = [{**ARRIVAL, "seq": 1, "driver_id": 900, "epoch_s": NOON}]
+    return write_tables(folder, train_pings=PINGS["train"], test_pings=PINGS["test"], ping_feed=feed)
 
 
 @pytest.fixture(scope="module")
@@ -133,10 +135,9 @@ def test_a_model_with_other_inputs_is_refused(spark, model_folder):
 
 
 def test_streamed_scores_equal_batch_scores_despite_a_crash(spark, data_dir, model_folder, tmp_path, monkeypatch):
-    arrival = {"dataset": "test", "received_at": datetime.fromtimestamp(NOON, UTC)}
     slow_driver = int(TRUE_LABELS.idxmin())
     messages = [
-        {**arrival, "seq": seq, "driver_id": driver_id, "epoch_s": NOON + 45 * seq, "speed": 30 + seq / 9}
+        {**ARRIVAL, "seq": seq, "driver_id": driver_id, "epoch_s": NOON + 45 * seq, "speed": 30 + seq / 9}
         for seq, driver_id in enumerate([slow_driver, 900] * 45)
     ]
     landing, output = tmp_path / "landing", tmp_path / "out"
@@ -195,3 +196,19 @@ def test_elimination_drops_the_least_used_features(spark, data_dir):
 def test_any_query_can_be_written_from_the_command_line(spark, data_dir, tmp_path):
     cli.main(["query", "driver_labels", "--data", data_dir, "--output", str(tmp_path / "labels")])
     assert dict(pd.read_parquet(tmp_path / "labels").status.value_counts()) == {"ok": 250, "missing": 1, "conflict": 1}
+
+
+@pytest.mark.parametrize(
+    ("command", "name", "rows"),
+    [
+        ("ingest --test {data}/test.csv", "features", 41),
+        ("store-days --data {data}", "quarantine", 4),
+        ("merge --data {data} --feed {data}/ping_feed.parquet", "pings", sum(map(len, PINGS.values())) - 4 + 1),
+        ("refresh --data {data} --feed {data}/ping_feed.parquet", "features", 252 + 41 + 1),
+        ("stream hours --feed {data}/ping_feed.parquet", "hours", 1),
+        ("stream-csv --test {data}/te*.csv", "quarantine", 2),
+    ],
+)
+def test_the_store_and_stream_commands_write_their_tables(spark, data_dir, tmp_path, command, name, rows):
+    cli.main([*command.format(data=data_dir).split(), "--output", str(tmp_path)])
+    assert len(table(spark, tmp_path, name)) == rows
