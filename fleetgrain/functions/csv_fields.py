@@ -1,15 +1,15 @@
 """Splitting a CSV line into fields, and reading a field as a number of a declared type."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetgrain.functions.numbers import finite
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-# The spellings of a missing value. Case matters.
+# The spellings of a missing value in a delivery. Case matters.
 MISSING_VALUES = ("", "NA", "NULL", "NaN")
+# The spellings of a missing value, in any case, in files that other tools have exported.
+EXPORTED_MISSING_VALUES = ("", "na", "n/a", "nan", "none", "null")
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long the line.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
@@ -38,12 +38,23 @@ def field_text(field: Column) -> Column:
     return F.trim(F.when(field.contains('"'), unquoted).otherwise(field))
 
 
-def parse_number(text: Column, kind: str) -> Column:
-    """The text as a number of that Spark type; null if it is missing, malformed or too large an integer."""
+def strict_number(text: Column, kind: str) -> Column:
+    """The text as a number of that Spark type, if it is one in plain decimal notation; else null."""
     return F.when(text.rlike(_DECIMAL if kind == "double" else _INTEGER), text.try_cast(kind))
 
 
-def any_invalid(texts_and_numbers: Iterable[tuple[Column, Column]]) -> Column:
-    """Whether some text gave no number although it doesn't stand for a missing value."""
-    faults = [number.isNull() & ~text.isin(*MISSING_VALUES) for text, number in texts_and_numbers]
-    return F.coalesce(reduce(or_, faults), F.lit(False))
+def is_strictly_invalid(text: Column, number: Column) -> Column:
+    """Whether a text gave no finite :func:`strict_number`, although it doesn't stand for a missing value."""
+    return finite(number.cast("double")).isNull() & ~text.isin(*MISSING_VALUES)
+
+
+def exported_number(text: Column, kind: str) -> Column:
+    """The text as a number the way other tools export it, such as ``inf``, or ``4.0`` for an integer."""
+    if kind != "double":
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(kind)
+
+
+def is_invalid_export(text: Column, number: Column) -> Column:
+    """Whether a text gave no :func:`exported_number`, although it doesn't stand for a missing value."""
+    return number.isNull() & ~F.lower(F.trim(text)).isin(*EXPORTED_MISSING_VALUES)

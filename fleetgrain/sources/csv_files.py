@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fleetgrain.functions.csv_fields import exported_number, is_invalid_export
+from fleetgrain.operators.cleaning import null_non_finite
 from fleetgrain.operators.joins import join_lookup
 from fleetgrain.schema import FIELDS_OF, PING_FIELDS
 from fleetgrain.sources import files
-from fleetgrain.sources.csv_lines import text_column, with_numbers
+from fleetgrain.sources.csv_lines import rejection_reason
 from fleetgrain.sources.scratch import materialize, scratch_folder
 
 _SPLIT = ("dataset", "file_name", "_split_start")
@@ -44,8 +46,8 @@ def in_line_order(scanned: DataFrame, first_seq: int = 1) -> DataFrame:
 def read_ping_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Typed rows in line order from a file or folder per dataset, each with its ``reason`` for rejection or null.
 
-    Columns are found by header name. The files of one folder must share a header; a delivery whose
-    headers vary goes through :func:`read_lines` instead.
+    Columns are found by header name, and non-finite numbers become null. The files of one folder must
+    share a header; a delivery whose headers vary goes through :func:`read_lines` instead.
     """
     scans = [_scan_pings(spark, str(path), dataset) for dataset, path in paths.items()]
     return in_line_order(reduce(DataFrame.unionByName, scans))
@@ -63,10 +65,12 @@ def _scan_pings(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     # Renamed at once, because Spark would take the header SPEED and the column speed for the same.
     cells = [F.col("`" + name.replace("`", "``") + "`").alias(f"_{place}") for place, name in enumerate(names)]
     scan = scan.select(*origin_columns(dataset), _MISSHAPEN, *cells)
-    present = {field: F.col(f"_{names.index(field.header)}") for field in FIELDS_OF[dataset] if field.header in names}
-    absent = F.lit(None).cast("string")
-    texts = {text_column(field): F.trim(present.get(field, absent)) for field in PING_FIELDS}
-    typed = with_numbers(scan.withColumns(texts), PING_FIELDS, F.col(_MISSHAPEN).isNotNull())
+    texts = {field: F.col(f"_{names.index(field.header)}") for field in FIELDS_OF[dataset] if field.header in names}
+    numbers = {field.name: F.lit(None).cast(field.type) for field in PING_FIELDS}
+    numbers |= {field.name: exported_number(text, field.type) for field, text in texts.items()}
+    faults = [is_invalid_export(text, F.col(field.name)) for field, text in texts.items()]
+    reason = rejection_reason(F.col(_MISSHAPEN).isNotNull(), faults)
+    typed = null_non_finite(scan.withColumns(numbers).withColumn("reason", reason))
 
     rejoined = F.concat_ws(",", *[F.coalesce(f"_{place}", F.lit("")) for place in range(len(names))])
     line = F.when(F.col("reason").isNotNull(), F.coalesce(_MISSHAPEN, rejoined)).alias("line")

@@ -13,12 +13,14 @@ Every line gets a ``status``: header, blank, accepted or rejected. A rejected li
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.csv_fields import any_invalid, field_text, line_content, parse_number, split_fields
-from fleetgrain.operators.cleaning import is_usable, keep_first, null_non_finite
+from fleetgrain.functions.csv_fields import field_text, is_strictly_invalid, line_content, split_fields, strict_number
+from fleetgrain.operators.cleaning import is_usable, keep_first
 from fleetgrain.operators.joins import join_lookup
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.schema import PING_FIELDS, TRAIN, UNLABELLED_FIELDS, PingField
@@ -83,11 +85,16 @@ def _parse(lines: DataFrame, places: Mapping[PingField, Column], width: Column |
     split = lines.withColumn("content", line_content(F.col("raw_line"))).withColumn("fields", split_fields(content))
     is_misshapen = fields.isNull() if width is None else fields.isNull() | ~F.array_size(fields).eqNullSafe(width)
     skipped_as = F.when(F.col("seq") == F.col("header_seq"), HEADER).when(F.trim(content) == "", BLANK)
-    texts = [field_text(F.get(fields, place)).alias(text_column(field)) for field, place in places.items()]
-    cut = _computed_once(split, *_LINE, "raw_line", skipped_as.alias("status"), is_misshapen.alias("misshapen"), *texts)
-
-    status = F.coalesce("status", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED))
-    judged = with_numbers(cut, list(places), F.col("misshapen")).withColumn("status", status)
+    cells = [field_text(F.get(fields, place)).alias(f"{field.name}_text") for field, place in places.items()]
+    cut = _computed_once(split, *_LINE, "raw_line", skipped_as.alias("status"), is_misshapen.alias("misshapen"), *cells)
+
+    texts = {field: F.col(f"{field.name}_text") for field in places}
+    faults = [is_strictly_invalid(text, F.col(field.name)) for field, text in texts.items()]
+    judged = (
+        cut.withColumns({field.name: strict_number(text, field.type) for field, text in texts.items()})
+        .withColumn("reason", rejection_reason(F.col("misshapen"), faults))
+        .withColumn("status", F.coalesce("status", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)))
+    )
     evidence = [F.when(F.col("status") == REJECTED, F.col(name)).alias(name) for name in ("reason", "raw_line")]
     return _computed_once(judged, *_LINE, *[field.name for field in places], "status", *evidence)
 
@@ -102,18 +109,9 @@ def _computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return selected.select(F.inline(F.array(F.struct(*selected.columns))))
 
 
-def text_column(field: PingField) -> str:
-    """The column in which :func:`with_numbers` expects a field's text."""
-    return f"{field.name}_text"
-
-
-def with_numbers(rows: DataFrame, fields: Sequence[PingField], is_misshapen: Column) -> DataFrame:
-    """Add a typed column for each field's text, and the ``reason`` to reject the row, null if there is none."""
-    texts = {field: F.col(text_column(field)) for field in fields}
-    typed = rows.withColumns({field.name: parse_number(text, field.type) for field, text in texts.items()})
-    has_bad_number = any_invalid((text, F.col(field.name)) for field, text in texts.items())
-    reason = F.when(is_misshapen, "shape").when(has_bad_number, "number").when(~is_usable(), "key")
-    return null_non_finite(typed).withColumn("reason", reason)
+def rejection_reason(is_misshapen: Column, number_faults: Sequence[Column]) -> Column:
+    """The first reason to reject a row of typed ping columns; null if there is none."""
+    return F.when(is_misshapen, "shape").when(reduce(or_, number_faults), "number").when(~is_usable(), "key")
 
 
 def accepted_pings(parsed: DataFrame) -> DataFrame:

@@ -80,6 +80,14 @@ def test_files_are_read_by_header_name_and_bad_rows_set_aside(spark, tmp_path, r
     assert reports()["input"][1] == {"dataset": "train", "pings": 2, "set_aside": 3}
 
 
+def test_numbers_as_other_tools_export_them_cost_no_ping(spark, tmp_path):
+    lines = ["9007199254740993.0,1,nan,nan", "1,2,N/A,-inf", "1,3,4.5,1", "1,4,1.5.0,1"]
+    Path(tmp_path, "a.csv").write_text("\n".join(["TERMINALNO,TIME,TRIP_ID,SPEED", *lines]))
+    rows = csv_files.read_ping_files(spark, {"test": tmp_path}).orderBy("seq")
+    found = list(map(tuple, rows.select("driver_id", "trip_id", "speed", "reason").collect()))
+    assert found == [(9007199254740993, None, None, None), (1, None, None, None)] + [(1, None, 1.0, "number")] * 2
+
+
 def test_a_file_without_key_columns_is_refused(spark, tmp_path):
     Path(tmp_path, "a.csv").write_text("terminalno,TIME\n1,2\n")
     with pytest.raises(ValueError, match="no column TERMINALNO"):
