@@ -2,7 +2,7 @@
 
 A window gives each group to one task, and adaptive execution cannot split it. So a hot group, such
 as a terminal number that thousands of vehicles share, is cut into consecutive pieces, and each
-piece is windowed on its own. Two devices join the pieces up again:
+piece is windowed on its own. The pieces are joined up again in two ways:
 
 * To find a row's predecessor, the rows that lie on a cut also go to the next piece, as context.
 * For running totals, each piece is summarised in one row, and the summaries are carried forward.
@@ -107,7 +107,7 @@ class Cuts:
 
     def hot_pieces(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot groups, each with the number of its piece."""
-        return self._search(rows, "inner").drop("_cuts")
+        return self._search(rows, "inner").withColumn(PIECE, F.explode(F.array(PIECE))).drop("_cuts")
 
     def pieces(self, rows: DataFrame) -> Pieces:
         """Divide the very rows that were sampled into pieces."""
@@ -136,7 +136,11 @@ class Cuts:
         return self.pieces(rows).drop_repeats(same)
 
     def _search(self, rows: DataFrame, how: str) -> DataFrame:
-        """Number each row's piece by the cuts below it, found by binary search in generated code."""
+        """Number each row's piece by the cuts below it, found by binary search in generated code.
+
+        Each step names the one before three times. Callers therefore pass the result through a generator,
+        or else a join on it would have Catalyst spell the search out, at a cost exponential in its depth.
+        """
         piece, place = F.col(PIECE), _place(self.columns)
         rows = rows.join(self.lookup, list(self.keys), how).withColumn(PIECE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -116,6 +117,16 @@ def test_a_third_of_all_rows_is_spread_with_the_default_settings(spark, hot_time
     assert pieces.agg(F.max("count")).first()[0] < 60_000
 
 
+def test_a_search_among_as_many_cuts_as_are_allowed_can_be_planned(spark, rows, monkeypatch):
+    frame, sample = shuffled_frame(spark, rows), Cuts.sample
+    monkeypatch.setattr(Cuts, "sample", lambda *given: replace(sample(*given), most_cuts=ordered.MAX_CUTS))
+    with as_if_large(spark, 30):
+        medians = describe(frame, ["key"], "time").select("key", "median")
+        numbered = Cuts.sample(frame, ["key"], ["seq"]).pieces(frame).numbered(["seq"], "number").rows
+    assert sorted(medians.collect()) == sorted(frame.groupBy("key").agg(F.median("time")).collect())
+    assert sorted(numbered.groupBy("key").max("number").collect()) == sorted(frame.groupBy("key").count().collect())
+
+
 def test_pieces_grow_so_that_cuts_stay_bounded(spark):
     table_rows = 5 * 10**12
     with as_if_large(spark, 2):
