@@ -16,7 +16,7 @@ from fleetgrain.jobs import ingest, scoring, studies
 from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.jobs.ping_store import DayStore, MergedStore
 from fleetgrain.models.boosting import BATCH_BOOSTING, EXPLORE_BOOSTING, V2_BOOSTING, V3_BOOSTING, Boosting
-from fleetgrain.models.tuning import SHORTENING
+from fleetgrain.models.tuning import SHORTENING, TUNING_VALUES, grid
 from fleetgrain.reporting import LOGGER
 from fleetgrain.schema import TEST, TRAIN
 from fleetgrain.session import build_session
@@ -59,7 +59,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _boosting(full: Boosting, args: Arguments) -> Boosting:
-    given = {name: getattr(args, name) for name in ("learning_rate", "max_rounds", "patience")}
+    given = {name: getattr(args, name) for name in ("num_leaves", "learning_rate", "max_rounds", "patience")}
     overrides = {name: value for name, value in given.items() if value is not None}
     return replace(full if args.full_length else full.quick(), **overrides)
 
@@ -80,7 +80,8 @@ def _study(job: Callable[..., DataFrame], full: Boosting, spark: SparkSession, a
 
 
 def _tune(spark: SparkSession, args: Arguments) -> None:
-    studies.tune_and_score(spark, args.train, args.test, args.output, args.shortening).show()
+    candidates = grid(**{name: getattr(args, name) for name in TUNING_VALUES})
+    studies.tune_and_score(spark, args.train, args.test, args.output, candidates, args.shortening).show()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -97,6 +98,10 @@ def _score_delivery(spark: SparkSession, args: Arguments) -> None:
     scores.select("dataset", "driver_id", "missing_inputs", "pred").show()
 
 
+def _segment(spark: SparkSession, args: Arguments) -> None:
+    studies.segment(tables.read_pings(spark, args.data), args.output).show()
+
+
 def _store_days(spark: SparkSession, args: Arguments) -> None:
     DayStore(spark, args.output).load(tables.read_all_rows(spark, args.data))
 
@@ -144,6 +149,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     boosting, delivery, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     boosting.add_argument("--full-length", action="store_true", help="boost in thousands of small steps")
+    boosting.add_argument("--num-leaves", type=int)
     boosting.add_argument("--learning-rate", type=float)
     boosting.add_argument("--max-rounds", type=int)
     boosting.add_argument("--patience", type=int, help="rounds without improvement after which boosting stops")
@@ -177,9 +183,13 @@ def build_parser() -> argparse.ArgumentParser:
         command(name, summary, partial(_study, job, full), from_csv, boosting)
     tune = command("tune", "search a grid of settings, refit the best and score", _tune, from_csv)
     tune.add_argument("--shortening", type=float, default=SHORTENING, help="divides rounds and multiplies rates")
+    for name, values in TUNING_VALUES.items():
+        option = f"--{name.replace('_', '-')}"
+        tune.add_argument(option, type=type(values[0]), nargs="+", default=values, help="default: %(default)s")
     command("train", "train and store a model", _train, "train test model", boosting)
     command("ingest", "turn a dirty CSV delivery into pings and features", _ingest, "output", delivery)
     command("score-delivery", "score a CSV delivery with a stored model", _score_delivery, "model output", delivery)
+    command("segment", "group drivers who drive alike", _segment, "data output")
     command("store-days", "store cleaned pings by dataset and date", _store_days, "data output")
     command("merge", "merge feed messages into a ping store", _merge, "data feed output")
     command("refresh", "bring a feature table up to date with feed messages", _refresh, "data feed output")

@@ -10,7 +10,7 @@ from fleetgrain.operators.features import FINAL
 from fleetgrain.operators.joins import rows_sharing, unseen_rows
 from fleetgrain.schema import DRIVER, READINGS, TIME_ORDER
 from fleetgrain.sources import files
-from fleetgrain.sources.scratch import materialize
+from fleetgrain.sources.scratch import materialize, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
 _PING = (*DRIVER, *TIME_ORDER, *READINGS)
@@ -37,12 +37,14 @@ class FeatureStore:
     def _messages(self) -> StoredTable:
         return StoredTable(self.history.sparkSession, files.join(self.folder, "messages"))
 
+    @short_lived_scratch()
     def build(self) -> None:
         """Write the features of the history, unless that has been done."""
         if not self.features.exists():
             figures = F.lit("untouched").alias("status"), F.lit(0).cast("bigint").alias("feed_messages")
             self.features.replace(FINAL.build(self.history).select(*DRIVER, *figures, *FINAL.inputs))
 
+    @short_lived_scratch()
     def refresh(self, feed: DataFrame, number: int | None = None) -> DataFrame:
         """Upsert the drivers that occur in ``feed``, and return their rows. Safe to repeat.
 

@@ -11,7 +11,7 @@ from fleetgrain.reporting import report
 from fleetgrain.schema import PING_FIELDS, TEST, TRAIN, PingField
 from fleetgrain.sources import csv_lines
 from fleetgrain.sources.csv_files import read_ping_files
-from fleetgrain.sources.scratch import materialize
+from fleetgrain.sources.scratch import materialize, short_lived_scratch
 from fleetgrain.sources.stored import store
 
 TRIP_FIELDS = PING_FIELDS[:3]
@@ -28,6 +28,7 @@ def load_pings(spark: SparkSession, train_path: str, test_path: str, output: str
     return rows.where(is_valid).drop("file_name", "reason", "line")
 
 
+@short_lived_scratch()
 def ingest_delivery(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Validate every line of a delivery, and write and return the tables ``pings`` and ``quarantine``."""
     parsed = materialize(csv_lines.parse_by_name(lines))
@@ -56,6 +57,7 @@ def ingest_by_position(lines: DataFrame, output: str) -> DataFrame:
     return csv_lines.accepted_pings(parsed)
 
 
+@short_lived_scratch()
 def delivery_to_features(lines: DataFrame, output: str) -> DataFrame:
     """Ingest a delivery, and write and return its drivers' table ``features``."""
     pings, _ = ingest_delivery(lines, output)

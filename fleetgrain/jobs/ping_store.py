@@ -12,6 +12,7 @@ from fleetgrain.operators.cleaning import dedup_pings, is_usable
 from fleetgrain.operators.joins import unseen_rows
 from fleetgrain.schema import DRIVER, READINGS
 from fleetgrain.sources import files
+from fleetgrain.sources.scratch import short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
 PING_KEY = (*DRIVER, "epoch_s")
@@ -93,6 +94,7 @@ class MergedStore:
         """Whether anything has been merged yet."""
         return self._pings.exists()
 
+    @short_lived_scratch()
     def merge(self, rows: DataFrame, origin: str) -> None:
         """Insert the first row for each driver and time that the store lacks. Safe to repeat."""
         rows = rows.select(*PING_KEY, F.lit(origin).alias("origin"), "seq", *READINGS)

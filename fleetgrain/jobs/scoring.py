@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgrain.concurrency import side_by_side
 from fleetgrain.jobs.ingest import delivery_to_features, load_pings
+from fleetgrain.jobs.run import job_run
 from fleetgrain.models.boosting import BATCH_BOOSTING, Boosting
 from fleetgrain.models.design import Design
 from fleetgrain.models.scorer import Scorer
@@ -27,19 +28,21 @@ def score_drivers(
 
     Scores are on the scale of the target, the Box-Cox transformed label scaled to the unit range.
     """
-    design = Design.of(load_pings(spark, train_path, test_path, output))
-    model = train(design, settings).model
-    report_splits(model)
     path = files.join(output, SCORE_FILE)
-    write_scores(model.predict(design.test_inputs()), path)
+    with job_run(spark, output):
+        design = Design.of(load_pings(spark, train_path, test_path, output))
+        model = train(design, settings).model
+        report_splits(model)
+        write_scores(model.predict(design.test_inputs()), path)
     return path
 
 
 def train_model(pings: DataFrame, model_folder: str, settings: Boosting = QUICK_BOOSTING) -> Scorer:
     """Train the batch job's model, and store it with its settings, input order, bounds and exponent."""
-    design = Design.of(pings)
-    scorer = Scorer(train(design, settings).model, design.scaling, settings, design.targets.lam)
-    scorer.save(pings.sparkSession, model_folder)
+    with job_run(pings.sparkSession, model_folder):
+        design = Design.of(pings)
+        scorer = Scorer(train(design, settings).model, design.scaling, settings, design.targets.lam)
+        scorer.save(pings.sparkSession, model_folder)
     return scorer
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # What a label of 0 or less becomes, since the transform needs positive values.
 LABEL_FLOOR = 0.00001
 GRID_POINTS = 64
+# Enough to narrow any interval down to the precision of a double.
+MAX_PASSES = 10
 # Interpolating within an interval is off by about its squared width times the span of u; this ends the search.
 TOLERANCE = 1e-8
 # The search ends where L * u reaches this value: far beyond any optimum, far below overflow.
@@ -55,9 +57,11 @@ class BoxCox:
         # Some label lies at least span / drivers to either side of the mean, whatever rounding says.
         reach = [MAX_POWER * span / max(side, span / drivers) for side in (mean - least, greatest - mean)]
         grid = np.sinh(np.linspace(-math.asinh(reach[0]), math.asinh(reach[1]), GRID_POINTS)) / span
-        below, above = _bracket(_spreads(centred, grid))
-        while (above.lam - below.lam) ** 2 * span > TOLERANCE:
-            below, above = _bracket(_spreads(centred, np.linspace(below.lam, above.lam, GRID_POINTS)))
+        for _ in range(MAX_PASSES):
+            below, above = _bracket(_spreads(centred, grid))
+            if (above.lam - below.lam) ** 2 * span <= TOLERANCE:
+                break
+            grid = np.linspace(below.lam, above.lam, GRID_POINTS)
         # Rounded, so that the order in which partial sums were merged cannot reach the targets.
         lam = round(float(np.interp(0.0, [below.slope, above.slope], [below.lam, above.lam])), 10)
         log_likelihood = -drivers * (mean + _log_variance_at(lam, below) / 2)

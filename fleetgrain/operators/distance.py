@@ -31,7 +31,7 @@ def distance_breakdown(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
 
 
 def haversine_steps(pings: DataFrame) -> DataFrame:
-    """Every ping with the great-circle step from the driver's previous ping of the same day, if there is one."""
+    """Every ping with the great-circle step from its driver's previous ping of the same day, if there is one."""
     return steps_within_days(pings).select(
         "dataset",
         "seq",
@@ -65,7 +65,7 @@ def _fix(prefix: str) -> dict[str, Column]:
 
 
 def position_jumps(pings: DataFrame, limit_kmh: float = SPEED_LIMIT_KMH) -> DataFrame:
-    """The pings that no vehicle could have reached in time from the driver's previous position."""
+    """The pings that no vehicle could have reached in time from their driver's previous position."""
     return (
         Tracks.of(pings)
         .kept()

@@ -60,7 +60,7 @@ def with_call_ratios(counts: DataFrame) -> DataFrame:
 
 
 def with_row_features(summaries: DataFrame) -> DataFrame:
-    """Add means, call ratios, the sides of the driver's bounding box and its volume, in mixed units."""
+    """Add means, call ratios, the sides of each driver's bounding box and its volume, in mixed units."""
     sides = {axis: F.col(f"{axis}_max") - F.col(f"{axis}_min") for axis in ("lon", "lat", "heg")}
     means = {f"{prefix}_mean": F.try_divide(f"{prefix}_sum", f"{prefix}_count") for prefix in ("heg", "sp")}
     volume = sides["lon"] * sides["lat"] * sides["heg"]

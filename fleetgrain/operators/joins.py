@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.sources.scratch import materialize
 
-BROADCAST_ROWS_SETTING = "spark.fleetgrain.broadcastRows"
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES_SETTING = "spark.fleetgrain.broadcastBytes"
+BROADCAST_BYTES = 64 * 2**20
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join of ``rows`` with a narrow ``lookup`` that has one row per key.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast, measured by its size as JSON."""
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None) or BROADCAST_BYTES)
 
-    The lookup is stored and counted, and broadcast if it is small. Otherwise the join is a shuffle from
-    which the hot keys are left out: those few are looked up by broadcast, so their rows never meet in one task.
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", read_often: bool = False
+) -> DataFrame:
+    """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has one row per key.
+
+    The lookup is stored and measured, and broadcast if it is small. Otherwise the join is a shuffle from
+    which the hot keys are left out: those few are looked up by broadcast, so their rows never meet in one
+    task. A result that will be ``read_often`` is then stored, so that the shuffle isn't repeated.
     """
     lookup, keys = materialize(lookup), list(keys)
-    if lookup.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     cuts = Cuts.sample(rows.withColumn("_anywhere", F.lit(0)), keys, ["_anywhere"])
     joined = cuts.ordinary(rows).join(lookup, keys, how)
-    if not cuts.any_hot:
-        return joined
-    return joined.unionByName(cuts.hot(rows).join(F.broadcast(cuts.hot(lookup)), keys, how))
+    if cuts.any_hot:
+        joined = joined.unionByName(cuts.hot(rows).join(F.broadcast(cuts.hot(lookup)), keys, how))
+    return materialize(joined) if read_often else joined
 
 
 def rows_sharing(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

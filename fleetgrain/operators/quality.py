@@ -34,7 +34,7 @@ def head(rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _with_order_check(rows: DataFrame) -> DataFrame:
-    """Add ``is_out_of_order``: whether one of the driver's rows with a lower ``seq`` has a later time."""
+    """Add ``is_out_of_order``: whether one of its driver's rows with a lower ``seq`` has a later time."""
     walked = Cuts.sample(rows, DRIVER, ["seq"]).pieces(rows).running_max(["seq"], {"latest_s": F.col("epoch_s")})
     return walked.rows.withColumn("is_out_of_order", F.col("epoch_s") < F.col("latest_s"))
 

@@ -5,16 +5,16 @@ independent of speed and of how often the device pings. Trips are never compared
 the waypoints are snapped to several shifted grids (Driemel and Silvestri, 2017), and a trip joins
 the largest set of its driver's trips with which it shares all its cells on some grid.
 
-There is one more grid than a shape has coordinates, so two trips whose waypoints are all closer
-than one shift share their cells on at least one grid. Waypoints of one route are never more than
-a cell apart.
+Cells grow with the length of the trip, so that short errands in different directions stay apart.
+Waypoints of one route are never more than a cell apart. The converse is likely but not certain:
+two close trips stay apart if a cell border runs between them on every grid.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.clock import minutes
-from fleetgrain.functions.geo import has_valid_position
+from fleetgrain.functions.geo import EARTH_RADIUS_KM, has_valid_position
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.operators.tracks import Tracks, change
 from fleetgrain.operators.trips import driven_km, starts_trip
@@ -23,7 +23,10 @@ from fleetgrain.sources.scratch import materialize
 
 # Where along a trip its waypoints lie.
 WAYPOINT_SHARES = (0.0, 1 / 3, 2 / 3, 1.0)
-CELL_DEGREES = 0.02
+# A trip's cells are between half and all of this share of its length wide, up to a limit.
+CELL_SHARE = 0.5
+MAX_CELL_KM = 4.0
+GRIDS = 12
 # A trip shorter than this is a vehicle standing about, and follows no route.
 MIN_TRIP_KM = 0.5
 FAMILIAR_TRIPS = 2
@@ -64,19 +67,21 @@ def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     )
 
 
-def with_routes(shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+def with_routes(shapes: DataFrame, cell_share: float = CELL_SHARE) -> DataFrame:
     """Add ``route``, a value that a driver's trips share if they follow the same track in the same direction.
 
     Breaks separate trips, so the calendar bounds the windows here, whatever a driver sends.
     """
     coordinates = len(WAYPOINT_SHARES) * len(POSITION)
-    grids, grid = coordinates + 1, F.col("grid")
-    cells = [F.floor(F.col("shape")[place] / cell_degrees + grid / grids) for place in range(coordinates)]
+    shift = F.col("grid") / GRIDS
+    widest = F.degrees(F.least(F.col("km") * cell_share, F.lit(MAX_CELL_KM)) / EARTH_RADIUS_KM)
+    width = F.pow(2.0, F.floor(F.log2(widest) + shift) - shift)
+    cells = [F.floor(F.col("shape")[place] / width + shift) for place in range(coordinates)]
     best_first = Window.partitionBy(*_TRIP[::-1]).orderBy(F.desc("sharing"), "grid")
     return (
         shapes.repartition(*DRIVER)
-        .withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(grids - 1))))
-        .withColumn("route", F.xxhash64(grid, *cells))
+        .withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
+        .withColumn("route", F.xxhash64(width, *cells))
         .withColumn("sharing", F.count("*").over(Window.partitionBy("route", *DRIVER)))
         .withColumn("choice", F.row_number().over(best_first))
         .where(F.col("choice") == 1)
@@ -84,9 +89,9 @@ def with_routes(shapes: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFr
     )
 
 
-def recurring_routes(pings: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """One row per driver and route, the most driven first, with the driver's share of time on familiar ones."""
-    trips = with_routes(trip_shapes(pings).where(F.col("km") >= MIN_TRIP_KM), cell_degrees)
+def recurring_routes(pings: DataFrame, cell_share: float = CELL_SHARE) -> DataFrame:
+    """One row per driver and route, the most driven first, with that driver's share of time on familiar ones."""
+    trips = with_routes(trip_shapes(pings).where(F.col("km") >= MIN_TRIP_KM), cell_share)
     ends = {"start_lon": 1, "start_lat": 2, "end_lon": -2, "end_lat": -1}
     routes = trips.groupBy(*DRIVER, "route").agg(
         F.count("*").alias("trips"),

@@ -79,7 +79,7 @@ def steps_by_minute(pings: DataFrame) -> DataFrame:
 
 
 def steps_within_days(pings: DataFrame) -> DataFrame:
-    """Every ping, repeats too, with the ``seq`` and position of the driver's previous one of the same UTC day."""
+    """Every ping, repeats too, with the ``seq`` and position of its driver's previous one of the same UTC day."""
     carried = ("seq", *POSITION)
     steps = Cuts.sample(pings, DRIVER, TIME_ORDER).pieces(pings).previous(TIME_ORDER, ["epoch_s", *carried]).rows
     same_day = day_number(F.col("prev_epoch_s")) == day_number(F.col("epoch_s"))

@@ -127,7 +127,7 @@ def audit_trip_ids(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
 
 def sweep_cutoffs(pings: DataFrame, cutoffs_s: Sequence[int] = SWEEP_CUTOFFS_S) -> DataFrame:
     """Number and length of each dataset's trips under several cutoffs, all from one shuffle of the pings."""
-    # A trip ends at the earliest time ahead that a break follows, or else at the driver's last ping.
+    # A trip ends at the earliest time ahead that a break follows, or else at its driver's last ping.
     ahead = {f"minus_end_{cutoff}": F.when(starts_trip(cutoff), -F.col("prev_epoch_s")) for cutoff in cutoffs_s}
     times = Tracks.of(pings).by_time().running_max(["epoch_s"], {**ahead, "last_s": F.col("epoch_s")}, ahead=True).rows
 

@@ -14,7 +14,7 @@ def planar_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def haversine_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ping's great-circle step from the driver's previous ping of the same day."""
+    """Each ping's great-circle step from its driver's previous ping of the same day."""
     return distance.haversine_steps(read_pings(spark, data_dir))
 
 

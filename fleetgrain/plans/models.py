@@ -5,19 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgrain.jobs.scoring import QUICK_BOOSTING, SCORE_FILE, score_delivery, train_model
+from fleetgrain.jobs.studies import segment
 from fleetgrain.models import explain, selection, tuning
 from fleetgrain.models.boosting import STUDY_BOOSTING
 from fleetgrain.models.classifier import loss_probability
-from fleetgrain.models.design import Design, stored_features
-from fleetgrain.models.segments import segment_drivers
+from fleetgrain.models.design import Design
 from fleetgrain.models.training import Training, train
-from fleetgrain.operators.features import FINAL, V4
+from fleetgrain.operators.features import V4
 from fleetgrain.operators.splits import FOLDS, with_folds
 from fleetgrain.schema import DRIVER
 from fleetgrain.sources import files
 from fleetgrain.sources.csv_files import read_scores, write_scores
 from fleetgrain.sources.scratch import report_frame, scratch_folder
-from fleetgrain.sources.stored import store
 from fleetgrain.sources.tables import read_csv_lines, read_pings
 
 
@@ -159,7 +158,4 @@ def positive_label_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All drivers in eight segments of similar driving. The centres are written to scratch space."""
-    features, scaling = stored_features(read_pings(spark, data_dir))
-    found = segment_drivers(scaling.model_inputs(features), FINAL.inputs)
-    store(found.centres, scratch_folder(spark), "segment_centres")
-    return found.drivers
+    return segment(read_pings(spark, data_dir), scratch_folder(spark))

@@ -94,7 +94,7 @@ def _gaps(spark: SparkSession, data_dir: str, *derived: Column) -> DataFrame:
 
 
 def time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seconds since the driver's previous kept ping; 0 on its first."""
+    """Each kept ping's seconds since its driver's previous one; 0 on the first."""
     return _gaps(spark, data_dir)
 
 
@@ -113,7 +113,7 @@ def _points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def coordinate_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct point's coordinates less those of the driver's previous one."""
+    """Each distinct point's coordinates less those of its driver's previous one."""
     return _points(spark, data_dir, "difflon", "difflat")
 
 
@@ -123,7 +123,7 @@ def step_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_points_in_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ping's position beside that of the driver's previous ping of the same day."""
+    """Each ping's position beside that of its driver's previous ping of the same day."""
     steps = steps_within_days(read_pings(spark, data_dir))
     return steps.select(*_PING, *POSITION, "prev_seq", "prev_longitude", "prev_latitude")
 

@@ -2,10 +2,28 @@
 
 import json
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 LOGGER = logging.getLogger("fleetgrain")
 
+_listeners: ContextVar[tuple[list[dict], ...]] = ContextVar("listeners", default=())
+
 
 def report(topic: str, **figures: object) -> None:
     """Log named figures. Handlers also find them in the record's ``topic`` and ``figures``."""
     LOGGER.info("%s %s", topic, json.dumps(figures, ensure_ascii=False), extra={"topic": topic, "figures": figures})
+    for reports in _listeners.get():
+        reports.append({"topic": topic, "figures": figures})
+
+
+@contextmanager
+def collected_reports() -> Iterator[list[dict]]:
+    """A list that receives everything reported inside, however logging is set up."""
+    reports: list[dict] = []
+    token = _listeners.set((*_listeners.get(), reports))
+    try:
+        yield reports
+    finally:
+        _listeners.reset(token)

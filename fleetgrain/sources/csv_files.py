@@ -39,7 +39,7 @@ def in_line_order(scanned: DataFrame, first_seq: int = 1) -> DataFrame:
     splits = rows.groupBy(*_SPLIT).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
     rows_before = F.sum("_rows").over(Window.partitionBy("dataset").orderBy(*_SPLIT)) - F.col("_rows")
     shifts = splits.select(*_SPLIT, (first_seq + rows_before - F.col("_first")).alias("_shift"))
-    shifted = join_lookup(rows, shifts, _SPLIT)
+    shifted = join_lookup(rows, shifts, _SPLIT, read_often=True)
     return shifted.select((F.col("_row") + F.col("_shift")).alias("seq"), *scanned.drop("_split_start").columns)
 
 

@@ -57,7 +57,7 @@ class DailyDistance(EveryMessageJob):
     def update(self, pings: DataFrame, number: int) -> None:
         touched = unseen = self.add_messages(pings, number)
         if self.messages.exists(before=number):
-            touched = rows_sharing(self.messages.read(within=days_of(unseen)), unseen, (*DRIVER, "day"))
+            touched = materialize(rows_sharing(self.messages.read(within=days_of(unseen)), unseen, (*DRIVER, "day")))
         self.days.add(daily_distance(touched), number)
 
     def result(self) -> DataFrame:

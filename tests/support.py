@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from fleetgrain.operators.joins import BROADCAST_ROWS_SETTING
+from fleetgrain.operators.joins import BROADCAST_BYTES_SETTING
 from fleetgrain.operators.ordered import HOT_ROWS_SETTING
 from fleetgrain.sources import files
 
@@ -28,7 +28,7 @@ def with_settings(spark, settings):
 
 def as_if_large(spark, hot_rows=60):
     """Cut even small groups into pieces, and let no lookup count as small enough to broadcast."""
-    return with_settings(spark, {HOT_ROWS_SETTING: hot_rows, BROADCAST_ROWS_SETTING: 2})
+    return with_settings(spark, {HOT_ROWS_SETTING: hot_rows, BROADCAST_BYTES_SETTING: 2})
 
 
 class Stopped(Exception):

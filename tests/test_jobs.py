@@ -81,6 +81,8 @@ def test_the_batch_job_scores_every_test_driver(csv_files, tmp_path, reports):
     assert reported["holdout"] == [{"fit_drivers": 200, "validation_drivers": 50}]
     assert reported["boosting settings"][0]["max_rounds"] == 3
     assert reported["validation"][0]["rmse"] < 0.7 * reported["validation"][0]["baseline_rmse"]
+    written = json.loads(Path(tmp_path, "report.json").read_text())
+    assert {entry["topic"]: entry["figures"] for entry in written} == {key: each[-1] for key, each in reported.items()}
     splits = list(reported["splits per feature"][0].values())
     assert len(splits) == 22 and splits == sorted(splits, reverse=True)
 
@@ -202,6 +204,7 @@ def test_any_query_can_be_written_from_the_command_line(spark, data_dir, tmp_pat
     ("command", "name", "rows"),
     [
         ("ingest --test {data}/test.csv", "features", 41),
+        ("segment --data {data}", "centres", 8),
         ("store-days --data {data}", "quarantine", 4),
         ("merge --data {data} --feed {data}/ping_feed.parquet", "pings", sum(map(len, PINGS.values())) - 4 + 1),
         ("refresh --data {data} --feed {data}/ping_feed.parquet", "features", 252 + 41 + 1),
@@ -209,6 +212,6 @@ def test_any_query_can_be_written_from_the_command_line(spark, data_dir, tmp_pat
         ("stream-csv --test {data}/te*.csv", "quarantine", 2),
     ],
 )
-def test_the_store_and_stream_commands_write_their_tables(spark, data_dir, tmp_path, command, name, rows):
+def test_the_other_commands_write_their_tables(spark, data_dir, tmp_path, command, name, rows):
     cli.main([*command.format(data=data_dir).split(), "--output", str(tmp_path)])
     assert len(table(spark, tmp_path, name)) == rows

@@ -79,3 +79,9 @@ def test_trips_group_by_track_and_direction(spark, hot_rows):
     shown = routes.select("driver_id", "route_no", "trips", "is_familiar", "familiar_share")
     found = sorted(map(tuple, shown.collect()))
     assert found == [(1, 1, 5, True, 7 / 8), (1, 2, 2, True, 7 / 8), (1, 3, 1, False, 7 / 8), (2, 1, 1, False, 0)]
+
+
+def test_short_errands_in_different_directions_are_different_routes(spark):
+    shops = [(10.008, 0.1), (10.0, 0.108), (10.006, 0.106), (10.008, 0.1)]
+    pings = [ping for day, shop in enumerate(shops) for ping in drive(1, day, [HOME, shop], 9)]
+    assert sorted(route.trips for route in recurring_routes(ping_frame(spark, pings)).collect()) == [1, 1, 2]
