@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.numbers import finite
-
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The spellings of a missing value in a delivery. Case matters.
 MISSING_VALUES = ("", "NA", "NULL", "NaN")
@@ -45,7 +43,8 @@ def strict_number(text: Column, kind: str) -> Column:
 
 def is_strictly_invalid(text: Column, number: Column) -> Column:
     """Whether a text gave no finite :func:`strict_number`, although it doesn't stand for a missing value."""
-    return finite(number.cast("double")).isNull() & ~text.isin(*MISSING_VALUES)
+    is_finite = (F.abs(number.cast("double")) < float("inf")).eqNullSafe(True)
+    return ~is_finite & ~text.isin(*MISSING_VALUES)
 
 
 def exported_number(text: Column, kind: str) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(name: str) -> Column:
+    """The column's value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return F.expr(f"if(abs(`{name}`) < double('infinity'), `{name}`, NULL)")
 
 
 def known(reading: Column) -> Column:
@@ -25,29 +25,7 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("bigint")
 
 
-def unit_scaled(value: Column, low: Column, high: Column) -> Column:
-    """The value's place between two bounds, not clipped; null if the bounds are equal."""
-    return F.try_divide(value - low, high - low)
-
-
 def sample_deviation(value: Column | str) -> Column:
     """Aggregate: the sample deviation, exactly 0 for equal values however they were merged."""
     deviation = F.stddev_samp(value)
     return F.when(F.min(value) == F.max(value), deviation * 0).otherwise(deviation)
-
-
-def array_mean(values: Column) -> Column:
-    """The mean of an array of doubles; null if it is empty."""
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-
-
-def array_deviation(values: Column, mean: Column) -> Column:
-    """The sample deviation of an array of doubles around its mean; null below two values."""
-    squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-    return F.when(F.size(values) > 1, F.sqrt(squares / (F.size(values) - 1)))
-
-
-def sorted_array_median(values: Column) -> Column:
-    """The interpolated median of a sorted array; null if it is empty."""
-    size = F.size(values)
-    return F.get(values, F.shiftright(size - 1, 1)) / 2 + F.get(values, F.shiftright(size, 1)) / 2

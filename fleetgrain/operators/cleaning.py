@@ -29,7 +29,7 @@ def is_off_call() -> Column:
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null, so that aggregates skip them instead of returning them."""
-    return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
 def union_datasets(train: DataFrame, test: DataFrame) -> DataFrame:

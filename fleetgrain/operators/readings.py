@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.numbers import array_deviation, array_mean, or_zero, sorted_array_median
+from fleetgrain.functions.arrays import array_deviation, array_mean, sorted_array_median
+from fleetgrain.functions.numbers import or_zero
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.operators.statistics import describe
 from fleetgrain.sources.scratch import materialize
@@ -51,11 +52,10 @@ def reading_statistics(pings: DataFrame, cuts: Cuts, wanted: Sequence[Series] =
 def value_arrays(ordinary_pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
     """One row per group, none of them hot, with each series' ``<prefix>_values`` and whether one is missing."""
     columns = []
-    for series in wanted:
-        # Adding 0.0 turns -0.0 into 0.0, which a set would tell apart.
-        values = F.collect_set(F.col(series.reading) + 0.0) if series.is_distinct else F.collect_list(series.reading)
-        any_missing = F.bool_or(F.isnull(series.reading))
-        columns += [values.alias(f"{series.prefix}_values"), any_missing.alias(f"{series.prefix}_missing")]
+    for prefix, reading, is_distinct in wanted:
+        # Adding 0 turns -0.0 into 0.0, which a set would tell apart.
+        values = f"collect_set({reading} + 0d)" if is_distinct else f"collect_list({reading})"
+        columns += [F.expr(f"{values} AS {prefix}_values"), F.expr(f"bool_or({reading} IS NULL) AS {prefix}_missing")]
     return ordinary_pings.groupBy(*keys[::-1]).agg(*columns)
 
 
@@ -63,15 +63,15 @@ def statistics_of_arrays(arrays: DataFrame, wanted: Sequence[Series]) -> DataFra
     """Replace :func:`value_arrays` by their statistics."""
     in_order, means, others = {}, {}, {}
     for series in wanted:
-        prefix, values = series.prefix, F.col(f"{series.prefix}_values")
-        with_zero = F.when(F.col(f"{prefix}_missing"), F.concat(values, F.lit([0.0]))).otherwise(values)
-        in_order[f"{prefix}_values"] = F.sort_array(with_zero if series.counts_missing else values)
+        prefix, values = series.prefix, f"{series.prefix}_values"
+        with_zero = f"if({prefix}_missing, concat({values}, array(0d)), {values})"
+        in_order[values] = F.expr(f"sort_array({with_zero if series.counts_missing else values})")
         means[f"{prefix}_mean"] = array_mean(values)
-        others[f"{prefix}_count"] = F.size(values).cast("bigint")
-        others[f"{prefix}_max"] = F.try_element_at(values, F.lit(-1))
-        others[f"{prefix}_min"] = F.get(values, 0)
+        others[f"{prefix}_count"] = F.expr(f"bigint(size({values}))")
+        others[f"{prefix}_max"] = F.expr(f"try_element_at({values}, -1)")
+        others[f"{prefix}_min"] = F.expr(f"try_element_at({values}, 1)")
         others[f"{prefix}_50"] = sorted_array_median(values)
-        others[f"{prefix}_std"] = array_deviation(values, F.col(f"{prefix}_mean"))
+        others[f"{prefix}_std"] = array_deviation(values, f"{prefix}_mean")
     statistics = arrays.withColumns(in_order).withColumns(means).withColumns(others)
     return statistics.drop(*in_order, *[f"{series.prefix}_missing" for series in wanted])
 

@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.numbers import unit_scaled
 from fleetgrain.sources.scratch import report_frame
 
 # What a model sees for a missing input: below all scaled values, so a tree can split it off.
 MISSING_INPUT = -1.0
 
 
+def _unit_scaled(value: str, low: str, high: str) -> str:
+    return f"try_divide({value} - {low}, {high} - {low})"
+
+
 @dataclass(frozen=True)
 class MinMax:
     """The least and greatest value of each column, in column order; both None for a column of nulls."""
@@ -27,7 +30,7 @@ class MinMax:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> MinMax:
         """Find the bounds of all columns in one pass."""
-        found = rows.agg(*[F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns]).first()
+        found = rows.selectExpr(*[f"array(double(min({name})), double(max({name})))" for name in columns]).first()
         return cls({name: tuple(pair) for name, pair in zip(columns, found)})
 
     @classmethod
@@ -42,21 +45,18 @@ class MinMax:
 
     def scaled(self, name: str) -> Column:
         """A column on the unit scale, not clipped; null if it is null or its bounds are equal."""
-        return unit_scaled(F.col(name), *self._literals(name))
+        return F.expr(_unit_scaled(name, *self._literals(name)))
 
     def model_inputs(self, rows: DataFrame) -> DataFrame:
         """Replace each column by its scaled value, or by ``MISSING_INPUT`` where there is none."""
-        return rows.withColumns({name: F.coalesce(self.scaled(name), F.lit(MISSING_INPUT)) for name in self.bounds})
+        missing = F.lit(MISSING_INPUT)
+        return rows.withColumns({name: F.coalesce(self.scaled(name), missing) for name in self.bounds})
 
     def itemize(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key and column, with the raw value, the bounds and the scaled value."""
-        items = []
-        for name in self.bounds:
-            low, high = self._literals(name)
-            raw = F.col(name).cast("double").alias("raw_value")
-            items.append(F.struct(F.lit(name).alias("feature"), raw, low.alias("low"), high.alias("high")))
-        scaled = unit_scaled(F.col("raw_value"), F.col("low"), F.col("high"))
-        return rows.select(*keys, F.inline(F.array(*items))).withColumn("scaled", scaled)
-
-    def _literals(self, name: str) -> list[Column]:
-        return [F.lit(bound).cast("double") for bound in self.bounds[name]]
+        items = ", ".join(f"'{name}', double({name}), {', '.join(self._literals(name))}" for name in self.bounds)
+        stacked = rows.selectExpr(*keys, f"stack({len(self.bounds)}, {items}) AS (feature, raw_value, low, high)")
+        return stacked.withColumn("scaled", F.expr(_unit_scaled("raw_value", "low", "high")))
+
+    def _literals(self, name: str) -> list[str]:
+        return ["double(NULL)" if bound is None else f"double('{bound}')" for bound in self.bounds[name]]

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.numbers import sample_deviation, sorted_array_median
+from fleetgrain.functions.arrays import sorted_array_median
+from fleetgrain.functions.numbers import sample_deviation
 from fleetgrain.operators.ordered import PIECE, Cuts
 
 
@@ -20,8 +21,9 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.avg(value).alias("mean"),
         sample_deviation(value).alias("std"),
     ]
-    median = sorted_array_median(F.sort_array(F.collect_list(value)))
-    described = cuts.ordinary(rows).groupBy(*keys[::-1]).agg(*moments, median.alias("median"))
+    in_order = F.sort_array(F.collect_list(value)).alias("sorted")
+    collected = cuts.ordinary(rows).groupBy(*keys[::-1]).agg(*moments, in_order)
+    described = collected.withColumn("median", sorted_array_median("sorted")).drop("sorted")
     if not cuts.any_hot:
         return described
     medians = _median_of_pieces(cuts.hot_pieces(rows), keys, value)

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgrain.functions import clock, geo, numbers
+from fleetgrain.functions import arrays, clock, geo, numbers
 
 
 @pytest.fixture
@@ -17,9 +17,9 @@ def doubles(*values):
     return [F.lit(value).cast("double") for value in values]
 
 
-def test_only_finite_numbers_stay(evaluate):
-    values = doubles(1.5, math.nan, math.inf, -math.inf, None)
-    assert evaluate(*map(numbers.finite, values)) == [1.5, None, None, None, None]
+def test_only_finite_numbers_stay(spark):
+    values = spark.range(1).select(F.explode(F.array(*doubles(1.5, math.nan, math.inf, -math.inf, None))).alias("x"))
+    assert [row[0] for row in values.select(numbers.finite("x")).collect()] == [1.5, None, None, None, None]
 
 
 def test_division_rounds_down_exactly(evaluate):
@@ -31,11 +31,10 @@ def test_division_rounds_down_exactly(evaluate):
     ("values", "expected"),
     [([], [None, None, None]), ([3.0], [3, 3, None]), ([1.0, 2.0, 3.0, 10.0], [2.5, 4, math.sqrt(50 / 3)])],
 )
-def test_array_statistics(evaluate, values, expected):
-    array = F.lit(values).cast("array<double>")
-    mean = numbers.array_mean(array)
-    found = evaluate(numbers.sorted_array_median(array), mean, numbers.array_deviation(array, mean))
-    assert found == pytest.approx(expected)
+def test_array_statistics(spark, values, expected):
+    row = spark.range(1).select(F.lit(values).cast("array<double>").alias("x")).withColumn("m", arrays.array_mean("x"))
+    found = row.select(arrays.sorted_array_median("x"), "m", arrays.array_deviation("x", "m")).first()
+    assert list(found) == pytest.approx(expected)
 
 
 def test_great_circle_distances(evaluate):
