@@ -85,7 +85,12 @@ def with_trip_averages(totals: DataFrame) -> DataFrame:
 
 
 def travel_features(tracks: Tracks, break_s: int = BREAK_S) -> DataFrame:
-    """Each driver's trips, distance and driving time, with the driving time of its longest trip."""
+    """Each driver's trips, distance and driving time."""
+    return with_trip_averages(travel_totals(tracks.by_position().rows, DRIVER, break_s))
+
+
+def travel_features_by_trip(tracks: Tracks, break_s: int = BREAK_S) -> DataFrame:
+    """The same, totalled trip by trip so that the driving time of the longest comes out as well."""
     points = tracks.by_position().rows.withColumn("trip", or_zero("trip_id"))
     drivers = (
         travel_totals(points, (*DRIVER, "trip"), break_s)
@@ -118,6 +123,12 @@ def distinct_value_features(pings: DataFrame, break_s: int = BREAK_S) -> DataFra
     return travel_features(tracks, break_s).join(reading_statistics(pings, tracks.cuts), list(DRIVER))
 
 
+def longest_trip_features(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
+    """:func:`distinct_value_features` with ``dri_time_trip_max``."""
+    tracks = Tracks.of(pings)
+    return travel_features_by_trip(tracks, break_s).join(reading_statistics(pings, tracks.cuts), list(DRIVER))
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """A list of features in order, the operator that computes them, and those that no model takes."""
@@ -170,7 +181,7 @@ V3 = FeatureSet(
         "trip_max lon_max lon_min lon_50 lat_max lat_min lat_50 heg_max heg_min heg_mean heg_50 "
         "sp_max sp_mean sp_50 dis avg_dis dri_time ave_dri_time dri_time_trip_max"
     ),
-    distinct_value_features,
+    longest_trip_features,
 )
 V4 = FeatureSet(
     "v4",

@@ -32,13 +32,20 @@ HOT_ROWS_SETTING = "spark.fleetgrain.hotGroupRows"
 # Pieces grow so that no table has more cuts. This bounds all that is collected or broadcast here.
 MAX_CUTS = 1_000_000
 SAMPLES_PER_PIECE = 32
+# Below the first size a group sorts in an instant; above the second its values would strain a task's memory.
+MIN_HOT_ROWS = 60_000
+MAX_HOT_ROWS = 500_000
 
 
-def hot_group_rows(spark: SparkSession, table_rows: int) -> int:
-    """The size from which a group is cut: a quarter of a shuffle partition, within sensible limits."""
-    share = table_rows // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chosen = int(spark.conf.get(HOT_ROWS_SETTING, None) or min(max(share, 60_000), 1_000_000))
-    return max(chosen, 2 * (table_rows // MAX_CUTS + 1))
+def group_limits(spark: SparkSession, table_rows: int) -> tuple[int, int]:
+    """The size from which a group is hot, and the size of its pieces.
+
+    A group is hot once it fills a shuffle partition by itself, and so would double the work of its task.
+    """
+    partition_rows = table_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or min(max(partition_rows, MIN_HOT_ROWS), MAX_HOT_ROWS))
+    piece_rows = max(hot_rows // 8, table_rows // MAX_CUTS + 1)
+    return max(hot_rows, 2 * piece_rows), piece_rows
 
 
 def _place(columns: Sequence[str]) -> Column:
@@ -56,7 +63,7 @@ class Cuts:
     # One row per hot group, with its sorted ``_cuts``; None if no group is hot.
     lookup: DataFrame | None = None
     most_cuts: int = 0
-    # Whether rows that agree on ``columns``, and so cannot be cut apart, fill a piece by themselves.
+    # Whether rows that agree on ``columns``, and so cannot be cut apart, fill several pieces by themselves.
     has_hot_value: bool = False
 
     @classmethod
@@ -68,28 +75,33 @@ class Cuts:
         """
         table_rows = rows.count()
         uncut = cls(tuple(keys), tuple(columns), table_rows)
-        piece_rows = hot_group_rows(rows.sparkSession, table_rows) // 2
-        if table_rows < 2 * piece_rows:
+        hot_rows, piece_rows = group_limits(rows.sparkSession, table_rows)
+        if table_rows < hot_rows:
             return uncut
-        stride = min(SAMPLES_PER_PIECE, piece_rows)
+        stride, hot_strides = min(SAMPLES_PER_PIECE, piece_rows), hot_rows // piece_rows
         found = (
             rows.select(*keys, *columns)
             .sample(stride / piece_rows, seed=0)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)))
             .where(F.col("_rank") % stride == 0)
+            .groupBy(*keys, _place(columns).alias("_cut"))
+            .agg(F.count("*").alias("_strides"))
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(_place(columns))).alias("_cuts"), F.count("*").alias("_strides"))
-            .where(F.col("_strides") >= 2)
+            .agg(
+                F.sort_array(F.collect_list("_cut")).alias("_cuts"),
+                F.sum("_strides").alias("_of_group"),
+                F.max("_strides").alias("_of_one_value"),
+            )
+            .where(F.col("_of_group") >= hot_strides)
             .toArrow()
         )
         if not found.num_rows:
             return uncut
-        sizes = pc.list_value_length(found["_cuts"])
         return replace(
             uncut,
-            lookup=F.broadcast(rows.sparkSession.createDataFrame(found.drop_columns("_strides"))),
-            most_cuts=pc.max(sizes).as_py(),
-            has_hot_value=pc.any(pc.less(sizes, found["_strides"])).as_py(),
+            lookup=F.broadcast(rows.sparkSession.createDataFrame(found.select([*keys, "_cuts"]))),
+            most_cuts=pc.max(pc.list_value_length(found["_cuts"])).as_py(),
+            has_hot_value=pc.max(found["_of_one_value"]).as_py() > hot_strides // 2,
         )
 
     @property
@@ -105,9 +117,11 @@ class Cuts:
         """The rows of the hot groups."""
         return rows.join(self.lookup, list(self.keys), "left_semi")
 
-    def hot_pieces(self, rows: DataFrame) -> DataFrame:
-        """The rows of the hot groups, each with the number of its piece."""
-        return self._search(rows, "inner").withColumn(PIECE, F.explode(F.array(PIECE))).drop("_cuts")
+    def with_piece_number(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's piece, from 0 within its group."""
+        if not self.any_hot:
+            return rows.withColumn(PIECE, F.lit(0))
+        return self._search(rows).withColumn(PIECE, F.explode(F.array(PIECE))).drop("_cuts")
 
     def pieces(self, rows: DataFrame) -> Pieces:
         """Divide the very rows that were sampled into pieces."""
@@ -116,7 +130,7 @@ class Cuts:
         piece = F.col(PIECE)
         on_cut = F.get("_cuts", piece) == _place(self.columns)
         placed = (
-            self._search(rows, "left")
+            self._search(rows)
             .withColumn(_HOT, F.col("_cuts").isNotNull())
             .withColumn(_CONTEXT, F.explode(F.when(on_cut, F.lit([False, True])).otherwise(F.lit([False]))))
             .withColumn(PIECE, piece + F.col(_CONTEXT).cast("int"))
@@ -135,14 +149,14 @@ class Cuts:
             return Cuts.sample(firsts, self.keys, (*self.columns, *then_by)).pieces(firsts)
         return self.pieces(rows).drop_repeats(same)
 
-    def _search(self, rows: DataFrame, how: str) -> DataFrame:
+    def _search(self, rows: DataFrame) -> DataFrame:
         """Number each row's piece by the cuts below it, found by binary search in generated code.
 
         Each step names the one before three times. Callers therefore pass the result through a generator,
         or else a join on it would have Catalyst spell the search out, at a cost exponential in its depth.
         """
         piece, place = F.col(PIECE), _place(self.columns)
-        rows = rows.join(self.lookup, list(self.keys), how).withColumn(PIECE, F.lit(0))
+        rows = rows.join(self.lookup, list(self.keys), "left").withColumn(PIECE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = piece + (1 << bit)
             rows = rows.withColumn(PIECE, F.when(F.get("_cuts", further - 1) < place, further).otherwise(piece))

@@ -5,58 +5,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.arrays import sorted_array_median
-from fleetgrain.functions.numbers import sample_deviation
 from fleetgrain.operators.ordered import PIECE, Cuts
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``count``, ``min``, ``max``, ``mean``, ``std`` and interpolated ``median`` of each group with a value."""
-    rows = rows.select(*keys, value).where(F.col(value).isNotNull())
-    cuts = Cuts.sample(rows, keys, [value])
-    moments = [
-        F.count(value).alias("count"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-        F.avg(value).alias("mean"),
-        sample_deviation(value).alias("std"),
-    ]
-    in_order = F.sort_array(F.collect_list(value)).alias("sorted")
-    collected = cuts.ordinary(rows).groupBy(*keys[::-1]).agg(*moments, in_order)
-    described = collected.withColumn("median", sorted_array_median("sorted")).drop("sorted")
-    if not cuts.any_hot:
-        return described
-    medians = _median_of_pieces(cuts.hot_pieces(rows), keys, value)
-    return described.unionByName(cuts.hot(rows).groupBy(*keys).agg(*moments).join(medians, list(keys)))
-
-
-def _median_of_pieces(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count each piece, then sort only the one or two pieces that hold a group's middle ranks."""
-    group = Window.partitionBy(*keys)
-    size, total = F.col("size"), F.sum("size").over(group)
+    """``count``, ``min``, ``max``, ``mean``, ``std`` and interpolated ``median`` of each group with a value.
 
-    def holds(rank: str) -> Column:
-        return (F.col("offset") <= F.col(rank)) & (F.col(rank) < F.col("offset") + size)
-
-    ranks = {
-        "offset": F.sum(size).over(group.orderBy(PIECE)) - size,
-        "lower": F.shiftright(total - 1, 1),
-        "upper": F.shiftright(total, 1),
-    }
-    pieces = rows.groupBy(*keys, PIECE).agg(F.count("*").alias("size")).withColumns(ranks)
-    middle_pieces = pieces.where(holds("lower") | holds("upper")).drop("size")
-    within_piece = F.sum(size).over(Window.partitionBy(*keys, PIECE).orderBy(value)) - size
-    lower, upper = (F.max(F.when(holds(rank), F.col(value))) for rank in ("lower", "upper"))
+    The first pass summarises each piece of a group, which gives all but the median. The second sorts
+    only the one or two pieces that hold the middle ranks. Those are broadcast, so the number of groups
+    must be bounded, as that of features, days or hot drivers is. Their size may be anything.
+    """
+    rows = rows.select(*keys, value).where(F.col(value).isNotNull())
+    rows = Cuts.sample(rows, keys, [value]).with_piece_number(rows)
+    middle_pieces = _piece_summaries(rows, keys, value).where(_holds("lower") | _holds("upper")).drop("size")
+    within_piece = F.sum("size").over(Window.partitionBy(*keys, PIECE).orderBy(value)) - F.col("size")
+    lower, upper = (F.max(F.when(_holds(rank), F.col(value))) for rank in ("lower", "upper"))
     return (
         rows.join(F.broadcast(middle_pieces), [*keys, PIECE])
-        .groupBy(*keys, PIECE, *ranks, value)
+        .groupBy(*middle_pieces.columns, value)
         .agg(F.count("*").alias("size"))
         .withColumn("offset", F.col("offset") + within_piece)
-        .groupBy(*keys)
+        .groupBy(*keys, "count", "min", "max", "mean", "std")
         .agg((lower / 2 + upper / 2).alias("median"))
     )
 
 
+def _holds(rank: str) -> Column:
+    """Whether the ``size`` values that follow ``offset`` others include the one at ``rank``, counted from 0."""
+    return (F.col("offset") <= F.col(rank)) & (F.col(rank) < F.col("offset") + F.col("size"))
+
+
+def _piece_summaries(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each piece's ``size`` and ``offset``, with the moments and the two middle ranks of its whole group."""
+    pieces = rows.groupBy(*keys, PIECE).agg(
+        F.count("*").alias("size"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        F.avg(value).alias("centre"),
+        F.var_pop(value).alias("spread"),
+    )
+    group, size, count = Window.partitionBy(*keys), F.col("size"), F.col("count")
+    totals = {
+        "count": F.sum(size).over(group),
+        "min": F.min("least").over(group),
+        "max": F.max("greatest").over(group),
+        "mean": F.sum(size * F.col("centre")).over(group) / F.sum(size).over(group),
+    }
+    squares = F.sum(size * (F.col("spread") + (F.col("centre") - F.col("mean")) ** 2)).over(group)
+    # Equal values have a deviation of exactly 0, whatever rounding did to their mean.
+    squares = F.when(F.col("min") == F.col("max"), 0.0).otherwise(squares)
+    return pieces.withColumns(totals).select(
+        *keys,
+        PIECE,
+        size,
+        (F.sum(size).over(group.orderBy(PIECE)) - size).alias("offset"),
+        F.shiftright(count - 1, 1).alias("lower"),
+        F.shiftright(count, 1).alias("upper"),
+        *totals,
+        F.sqrt(F.try_divide(squares, count - 1)).alias("std"),
+    )
+
+
 def with_histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Add ``median_part`` to a histogram with few values per group. Its sum over a group is the median."""
     group = Window.partitionBy(*keys)

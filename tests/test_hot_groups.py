@@ -130,4 +130,5 @@ def test_a_search_among_as_many_cuts_as_are_allowed_can_be_planned(spark, rows,
 def test_pieces_grow_so_that_cuts_stay_bounded(spark):
     table_rows = 5 * 10**12
     with as_if_large(spark, 2):
-        assert table_rows / (ordered.hot_group_rows(spark, table_rows) // 2) <= ordered.MAX_CUTS
+        _, piece_rows = ordered.group_limits(spark, table_rows)
+    assert table_rows / piece_rows <= ordered.MAX_CUTS
