@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
@@ -13,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def literal(path: str) -> str:
+    """The glob that matches only this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = located.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +34,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob, relative to that folder."""
-    system, located = _locate(spark, join(folder, pattern))
+    system, located = _locate(spark, join(literal(folder), pattern))
     statuses = system.globStatus(located)
     if not statuses:
         return []

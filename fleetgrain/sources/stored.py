@@ -12,6 +12,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(rows, self._next_number(), _WHOLE)]).drop("commit")
+        return self._rows_of(self._write(rows, self._next_number(), _WHOLE))
 
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Append ``rows``, or upsert them if the table has keys, and return them as stored.
@@ -74,7 +75,7 @@ class StoredTable:
         # A partitioned table is read a few folders at a time, so rewriting all of it wouldn't pay.
         if self.keys and not self.partition_by and len(self._live(None)) > MAX_MERGED_COMMITS:
             self.compact()
-        return self._scan([commit]).drop("commit")
+        return self._rows_of(commit)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that readers no longer have to merge many."""
@@ -90,11 +91,8 @@ class StoredTable:
         ``within`` lists values of the first partition column; other folders aren't even listed.
         """
         commits = self._live(before, required=True)
-        folders = None
-        if within is not None:
-            wanted = {f"{self.partition_by[0]}={value}" for value in within}
-            folders = sorted(wanted.intersection(files.find(self.spark, self.path, f"{self.partition_by[0]}=*")))
-        rows = self._scan(commits, folders)
+        first_values = [] if within is None else ["{" + ",".join(map(str, within)) + "}"]
+        rows = self._scan(commits, self._folders(commits, *first_values))
         if not self.keys or len(commits) == 1:
             return rows.drop("commit")
         # The first commit is usually by far the largest, so it is only filtered, not aggregated.
@@ -106,11 +104,8 @@ class StoredTable:
     def read_newest_per_folder(self, *values: object) -> DataFrame:
         """For each partition folder, the rows of the last commit that wrote to it. ``values`` may hold ``*``."""
         commits = self._live(None, required=True)
-        live = {f"commit={commit.name}" for commit in commits}
-        pattern = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
-        found = [posixpath.split(folder) for folder in files.find(self.spark, self.path, f"{pattern}/commit=*")]
-        newest = {partition: commit for partition, commit in found if commit in live}
-        return self._scan(commits, [posixpath.join(*folder) for folder in newest.items()]).drop("commit")
+        newest = {posixpath.dirname(folder): folder for folder in self._folders(commits, *values)}
+        return self._scan(commits, list(newest.values())).drop("commit")
 
     def _commits(self) -> list[Commit]:
         return [Commit.named(name) for name in files.find(self.spark, files.join(self.path, "_commits"), "[0-9]*")]
@@ -137,12 +132,23 @@ class StoredTable:
         files.write_whole(self.spark, self._marker(commit), rows.schema.json())
         return commit
 
-    def _scan(self, commits: Sequence[Commit], folders: Sequence[str] | None = None) -> DataFrame:
+    def _folders(self, commits: Sequence[Commit], *values: object) -> list[str]:
+        """The commits' folders, oldest first within a partition. ``values`` are globs for the leading partitions."""
+        levels = [f"{name}={value}" for name, value in zip_longest(self.partition_by, values, fillvalue="*")]
+        levels.append(f"commit={commits[0].name if len(commits) == 1 else '*'}")
+        wanted = {f"commit={commit.name}" for commit in commits}
+        found = files.find(self.spark, self.path, "/".join(levels))
+        return [folder for folder in found if posixpath.basename(folder) in wanted]
+
+    def _scan(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
         marker = json.loads(files.read_text(self.spark, self._marker(commits[-1])))
         schema = StructType.fromJson(marker).add("commit", "string")
-        paths = [str(self.path)] if folders is None else [files.join(self.path, folder) for folder in folders]
-        rows = self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*paths)
-        return rows.where(F.col("commit").isin([commit.name for commit in commits])).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
+        paths = [files.literal(files.join(self.path, folder)) for folder in folders]
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _rows_of(self, commit: Commit) -> DataFrame:
+        return self._scan([commit], self._folders([commit])).drop("commit")
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import shutil
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -32,7 +34,20 @@ ODD_ROWS = [
 PINGS = {"train": learnable_pings(251, seed=1) + ODD_ROWS, "test": learnable_pings(40, seed=2) + ODD_ROWS[:3]}
 TRUE_LABELS = pd.DataFrame(PINGS["test"]).dropna(subset="epoch_s").groupby("driver_id").y.first()
 ARRIVAL = {"dataset": "test", "received_at": datetime.fromtimestamp(NOON, UTC)}
-FEW_ROUNDS = ["--max-rounds", "3"]
+CSV_FILES = "--train {data}/train.csv --test {data}/test.csv"
+FEED = "--feed {data}/ping_feed.parquet"
+# Each command's arguments, but for its output folder.
+COMMANDS = {
+    "tune": f"{CSV_FILES} --shortening 250",
+    **dict.fromkeys(["train", "score", "explore", "rank-v2", "rank-v3"], f"{CSV_FILES} --max-rounds 3"),
+    "ingest": "--test {data}/test.csv",
+    "segment": "--data {data}",
+    "store-days": "--data {data}",
+    "merge": "--data {data} " + FEED,
+    "refresh": "--data {data} " + FEED,
+    "stream": f"hours {FEED}",
+    "stream-csv": "--test {data}/te*.csv",
+}
 
 
 @pytest.fixture(scope="module")
@@ -48,15 +63,31 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def csv_files(spark, data_dir):
-    return ["--train", f"{data_dir}/train.csv", "--test", f"{data_dir}/test.csv"]
+def output_of(spark, data_dir, tmp_path_factory):
+    """A function that gives a command's output folder. The commands run side by side to save time."""
+    folders = {command: tmp_path_factory.mktemp(command) for command in COMMANDS}
+    Path(folders["score"], "test.csv").write_text("scores of an earlier run\n" * 1000)
 
+    def run(command):
+        option = "--model" if command == "train" else "--output"
+        cli.main([command, *COMMANDS[command].format(data=data_dir).split(), option, str(folders[command])])
+        return folders[command]
 
-@pytest.fixture(scope="module")
-def model_folder(csv_files, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("model")
-    cli.main(["train", *csv_files, "--model", str(folder), *FEW_ROUNDS])
-    return folder
+    with ThreadPoolExecutor(6) as pool:
+        runs = {command: pool.submit(run, command) for command in COMMANDS}
+    return lambda command: runs[command].result()
+
+
+@pytest.fixture
+def model_folder(output_of):
+    return output_of("train")
+
+
+def reports_in(folder):
+    by_topic = defaultdict(list)
+    for entry in json.loads(Path(folder, "report.json").read_text()):
+        by_topic[entry["topic"]].append(entry["figures"])
+    return by_topic
 
 
 def table(spark, folder, name):
@@ -70,48 +101,46 @@ def assert_scores_follow_unseen_labels(scores, model_facts):
     assert scores.corr(TRUE_LABELS.replace(0.0, 0.00001) ** lam / lam) > 0.9
 
 
-def test_the_batch_job_scores_every_test_driver(csv_files, tmp_path, reports):
-    Path(tmp_path, "test.csv").write_text("scores of an earlier run\n" * 1000)
-    cli.main(["score", *csv_files, "--output", str(tmp_path), *FEW_ROUNDS])
-    assert [path.name for path in tmp_path.rglob("*.csv")] == ["test.csv"]
-    reported = reports()
-    assert_scores_follow_unseen_labels(pd.read_csv(tmp_path / "test.csv", index_col="Id").Pred, reported["design"][0])
+def test_the_batch_job_scores_every_test_driver(output_of):
+    output = output_of("score")
+    assert [path.name for path in output.rglob("*.csv")] == ["test.csv"]
+    reported = reports_in(output)
+    assert_scores_follow_unseen_labels(pd.read_csv(output / "test.csv", index_col="Id").Pred, reported["design"][0])
     assert [each["set_aside"] for each in reported["input"]] == [2, 2]
     assert reported["design"][0]["drivers"] == 252 + 41 and reported["design"][0]["boxcox_exponent"] is not None
     assert reported["holdout"] == [{"fit_drivers": 200, "validation_drivers": 50}]
     assert reported["boosting settings"][0]["max_rounds"] == 3
     assert reported["validation"][0]["rmse"] < 0.7 * reported["validation"][0]["baseline_rmse"]
-    written = json.loads(Path(tmp_path, "report.json").read_text())
-    assert {entry["topic"]: entry["figures"] for entry in written} == {key: each[-1] for key, each in reported.items()}
     splits = list(reported["splits per feature"][0].values())
     assert len(splits) == 22 and splits == sorted(splits, reverse=True)
 
 
-def test_the_exploration_job_lists_first_labels_beside_predictions(spark, csv_files, tmp_path, reports):
-    cli.main(["explore", *csv_files, "--output", str(tmp_path), *FEW_ROUNDS])
-    listed = table(spark, tmp_path, "predictions").set_index("driver_id")
+def test_the_exploration_job_lists_first_labels_beside_predictions(spark, output_of):
+    output = output_of("explore")
+    listed = table(spark, output, "predictions").set_index("driver_id")
     assert len(listed) == 251 and listed.y[0] == PINGS["train"][0]["y"]
     held_out = listed[listed.role == "validation"]
     assert len(held_out) == 51 and held_out.y.corr(held_out.pred) > 0.9
-    assert set(table(spark, tmp_path, "drivers").minute_key) == {202401011200}
-    assert [(each["drivers"], each["non_null"]["vol"]) for each in reports()["driver table"]] == [(41, 40), (252, 251)]
+    assert set(table(spark, output, "drivers").minute_key) == {202401011200}
+    sizes = [(each["drivers"], each["non_null"]["vol"]) for each in reports_in(output)["driver table"]]
+    assert sizes == [(41, 40), (252, 251)]
 
 
 @pytest.mark.parametrize(("command", "inputs"), [("rank-v2", 17), ("rank-v3", 19)])
-def test_the_ranking_jobs_rank_every_input(spark, csv_files, tmp_path, command, inputs):
-    cli.main([command, *csv_files, "--output", str(tmp_path), *FEW_ROUNDS])
-    ranking = table(spark, tmp_path, "importance").sort_values("place")
+def test_the_ranking_jobs_rank_every_input(spark, output_of, command, inputs):
+    output = output_of(command)
+    ranking = table(spark, output, "importance").sort_values("place")
     assert list(ranking.place) == list(range(1, inputs + 1)) and ranking.splits.is_monotonic_decreasing
     assert ranking.feature.iloc[0].startswith("sp_")
     assert (ranking.validation_rmse < 0.7 * ranking.baseline_rmse).all()
 
 
-def test_the_tuning_job_scores_with_its_best_settings(spark, csv_files, tmp_path, reports):
-    cli.main(["tune", *csv_files, "--output", str(tmp_path), "--shortening", "250"])
-    scores = table(spark, tmp_path, "scores").set_index("driver_id")
-    assert_scores_follow_unseen_labels(scores.pred, reports()["design"][0])
+def test_the_tuning_job_scores_with_its_best_settings(spark, output_of):
+    output = output_of("tune")
+    scores = table(spark, output, "scores").set_index("driver_id")
+    assert_scores_follow_unseen_labels(scores.pred, reports_in(output)["design"][0])
     assert set(zip(scores.learning_rate, scores.n_rounds, scores.max_depth)) == {(0.002, 500, 8)}
-    assert reports()["boosting settings"][0]["drivers"] == 250
+    assert reports_in(output)["boosting settings"][0]["drivers"] == 250
 
 
 def test_a_stored_model_scores_a_later_delivery(spark, data_dir, model_folder, tmp_path):
@@ -203,15 +232,14 @@ def test_any_query_can_be_written_from_the_command_line(spark, data_dir, tmp_pat
 @pytest.mark.parametrize(
     ("command", "name", "rows"),
     [
-        ("ingest --test {data}/test.csv", "features", 41),
-        ("segment --data {data}", "centres", 8),
-        ("store-days --data {data}", "quarantine", 4),
-        ("merge --data {data} --feed {data}/ping_feed.parquet", "pings", sum(map(len, PINGS.values())) - 4 + 1),
-        ("refresh --data {data} --feed {data}/ping_feed.parquet", "features", 252 + 41 + 1),
-        ("stream hours --feed {data}/ping_feed.parquet", "hours", 1),
-        ("stream-csv --test {data}/te*.csv", "quarantine", 2),
+        ("ingest", "features", 41),
+        ("segment", "centres", 8),
+        ("store-days", "quarantine", 4),
+        ("merge", "pings", sum(map(len, PINGS.values())) - 4 + 1),
+        ("refresh", "features", 252 + 41 + 1),
+        ("stream", "hours", 1),
+        ("stream-csv", "quarantine", 2),
     ],
 )
-def test_the_other_commands_write_their_tables(spark, data_dir, tmp_path, command, name, rows):
-    cli.main([*command.format(data=data_dir).split(), "--output", str(tmp_path)])
-    assert len(table(spark, tmp_path, name)) == rows
+def test_the_other_commands_write_their_tables(spark, output_of, command, name, rows):
+    assert len(table(spark, output_of(command), name)) == rows

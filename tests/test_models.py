@@ -8,6 +8,7 @@ import pytest
 from fleetgrain.models import boosting, explain, segments, tuning
 from fleetgrain.models.boosting import Boosting
 from fleetgrain.models.training import train_by_role
+from fleetgrain.models.trees import TreeSeries
 from fleetgrain.sources.scratch import report_frame
 
 INPUTS = ("strong", "weak", "noise", "constant")
@@ -86,6 +87,23 @@ def test_importances_match_brute_force(training):
     assert importances[0].feature == "strong" and [each.place for each in importances] == [1, 2, 3, 4]
 
 
+def test_a_fit_survives_losing_its_cached_rows_and_leaves_none(spark, monkeypatch):
+    grow, cached = TreeSeries.grow, spark.sparkContext._jsc.getPersistentRDDs
+
+    def lose_cache_then_grow(trees, examples):
+        for rdd in cached().values():
+            rdd.unpersist(True)
+        return grow(trees, examples)
+
+    settings = replace(SETTINGS, max_rounds=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(TreeSeries, "grow", lose_cache_then_grow)
+        after_losses = train_by_role(frame(spark), INPUTS, settings)
+    unharmed = train_by_role(frame(spark).repartition(5), INPUTS, settings)
+    assert column(after_losses.predictions(), "pred") == column(unharmed.predictions(), "pred")
+    assert not cached()
+
+
 def test_boosting_stops_a_patience_after_its_best_round(spark):
     overfitting = Boosting(num_leaves=16, learning_rate=0.9, max_rounds=500, patience=2, min_leaf_drivers=2)
     stopped = train_by_role(frame(spark), INPUTS, overfitting)

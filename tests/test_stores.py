@@ -11,6 +11,7 @@ from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.jobs.ping_store import DayStore, MergedStore
 from fleetgrain.plans import stores_sql
 from fleetgrain.session import shared_folder
+from fleetgrain.sources import files
 from fleetgrain.sources.scratch import materialize, report_frame, scratch_folder, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.sources.tables import read_feed, read_pings
@@ -28,7 +29,7 @@ def content(rows):
 
 
 def test_a_table_is_what_its_finished_commits_say(spark, tmp_path, pairs, monkeypatch):
-    table = StoredTable(spark, tmp_path / "a table")
+    table = StoredTable(spark, tmp_path / "a table [1]")
     with pytest.raises(FileNotFoundError):
         table.read()
     table.add(pairs((1, "a")))
@@ -56,6 +57,26 @@ def test_upserts_retries_and_compaction(spark, tmp_path, pairs):
     assert content(table.read()) == [(1, "c"), *latest[1:]]
 
 
+def test_the_debris_of_a_killed_writer_is_never_read(spark, tmp_path, pairs):
+    # Made-up half-written files, where a killed task and a killed job commit would leave them.
+    for folder in ("_temporary/0/task_1_0001_m_000000/commit=000000000-adds-a", "commit=000000000-adds-b"):
+        Path(tmp_path, folder).mkdir(parents=True)
+        Path(tmp_path, folder, "part-00000.parquet").write_text("PAR1 cut short")
+    table = StoredTable(spark, tmp_path)
+    table.add(pairs((1, "a")), 0)
+    assert content(table.read()) == [(1, "a")]
+
+
+def test_tables_and_replaced_files_work_on_another_file_system(spark, tmp_path, pairs):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    table = StoredTable(spark, "viewfs://mounted/data/table", keys=("key",), partition_by=("key",))
+    for text in ("old", "new"):
+        table.add(pairs((1, text), (2, text)))
+        files.write_whole(spark, "viewfs://mounted/data/note.txt", text)
+    assert content(table.read(within=[2])) == [(2, "new")]
+    assert files.read_text(spark, "viewfs://mounted/data/note.txt") == "new"
+
+
 def test_a_table_with_keys_compacts_itself(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr("fleetgrain.sources.stored.MAX_MERGED_COMMITS", 2)
     table = StoredTable(spark, tmp_path, keys=("key",))
