@@ -25,17 +25,18 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-def _squared_distances(centres: Sequence[Sequence[float]]) -> Column:
-    def to(centre: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda own, mean: (own - mean) * (own - mean))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _literal(centres: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[F.lit(np.array(centre, float)) for centre in centres])
 
-    return F.transform(F.array(*[F.lit(np.array(centre, float)) for centre in centres]), to)
+
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("point", centre, lambda own, mean: (own - mean) * (own - mean))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
 def _with_nearest(points: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
     place = F.array_position("squares", F.array_min("squares")).cast("int") - 1
-    return points.withColumn("squares", _squared_distances(centres)).withColumn(name, place)
+    return points.withColumn("squares", F.transform(_literal(centres), _squared_distance)).withColumn(name, place)
 
 
 def _clusters(assigned: DataFrame, dimensions: int) -> list[Row]:
@@ -89,7 +90,7 @@ def segment_drivers(
 
     segment = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1
     size = F.lit([cluster.drivers for cluster in clusters])[F.col("segment")].cast("bigint")
-    distance = F.sqrt(_squared_distances([cluster.mean for cluster in clusters])[F.col("segment")])
+    distance = F.sqrt(_squared_distance(_literal([cluster.mean for cluster in clusters])[F.col("segment")]))
     members = (
         _with_nearest(points, centres, "cluster")
         .withColumn("segment", segment)

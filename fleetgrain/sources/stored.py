@@ -50,7 +50,10 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table at ``path``. If it has ``keys``, a row supersedes earlier commits' rows with its key."""
+    """A Parquet table at ``path``. If it has ``keys``, a row supersedes earlier commits' rows with its key.
+
+    Only a writer needs to give ``keys`` and ``partition_by``. Readers find them in the markers.
+    """
 
     spark: SparkSession
     path: str
@@ -79,7 +82,10 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that readers no longer have to merge many."""
-        self._write(self.read(), self._next_number() - 1, _WHOLE)
+        last = self._live(None, required=True)[-1]
+        layout = self._layout(last)
+        alike = StoredTable(self.spark, self.path, tuple(layout["keys"]), tuple(layout["partition_by"]))
+        alike._write(self.read(), last.number, _WHOLE)
 
     def live_commits(self) -> list[str]:
         """The commits that make up the table. While no job runs, all other ``commit=`` folders can be cleared away."""
@@ -93,13 +99,14 @@ class StoredTable:
         commits = self._live(before, required=True)
         first_values = [] if within is None else ["{" + ",".join(map(str, within)) + "}"]
         rows = self._scan(commits, self._folders(commits, *first_values))
-        if not self.keys or len(commits) == 1:
+        keys = self._layout(commits[-1])["keys"]
+        if not keys or len(commits) == 1:
             return rows.drop("commit")
         # The first commit is usually by far the largest, so it is only filtered, not aggregated.
         is_base = F.col("commit") == commits[0].name
         age = -F.substring_index("commit", "-", 1).cast("bigint")
-        changes = keep_first(rows.where(~is_base).withColumn("commit", age), self.keys, "commit").drop("commit")
-        return changes.unionByName(rows.where(is_base).drop("commit").join(changes, list(self.keys), "left_anti"))
+        changes = keep_first(rows.where(~is_base).withColumn("commit", age), keys, "commit").drop("commit")
+        return changes.unionByName(rows.where(is_base).drop("commit").join(changes, keys, "left_anti"))
 
     def read_newest_per_folder(self, *values: object) -> DataFrame:
         """For each partition folder, the rows of the last commit that wrote to it. ``values`` may hold ``*``."""
@@ -123,26 +130,30 @@ class StoredTable:
     def _marker(self, commit: Commit) -> str:
         return files.join(self.path, "_commits", commit.name)
 
+    def _layout(self, commit: Commit) -> dict:
+        return json.loads(files.read_text(self.spark, self._marker(commit)))
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> Commit:
         commit = Commit(number, kind, uuid.uuid4().hex[:12])
         # Rebalancing gives each folder few files, yet splits a folder that is too large for one task.
         placed = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         writer = placed.withColumn("commit", F.lit(commit.name)).write.partitionBy(*self.partition_by, "commit")
         writer.mode("append").parquet(str(self.path))
-        files.write_whole(self.spark, self._marker(commit), rows.schema.json())
+        layout = {"schema": rows.schema.jsonValue(), "keys": self.keys, "partition_by": self.partition_by}
+        files.write_whole(self.spark, self._marker(commit), json.dumps(layout))
         return commit
 
     def _folders(self, commits: Sequence[Commit], *values: object) -> list[str]:
         """The commits' folders, oldest first within a partition. ``values`` are globs for the leading partitions."""
-        levels = [f"{name}={value}" for name, value in zip_longest(self.partition_by, values, fillvalue="*")]
+        partition_by = self._layout(commits[-1])["partition_by"]
+        levels = [f"{name}={value}" for name, value in zip_longest(partition_by, values, fillvalue="*")]
         levels.append(f"commit={commits[0].name if len(commits) == 1 else '*'}")
         wanted = {f"commit={commit.name}" for commit in commits}
         found = files.find(self.spark, self.path, "/".join(levels))
         return [folder for folder in found if posixpath.basename(folder) in wanted]
 
     def _scan(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
-        marker = json.loads(files.read_text(self.spark, self._marker(commits[-1])))
-        schema = StructType.fromJson(marker).add("commit", "string")
+        schema = StructType.fromJson(self._layout(commits[-1])["schema"]).add("commit", "string")
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
         paths = [files.literal(files.join(self.path, folder)) for folder in folders]
         return reader.parquet(*paths).select(*schema.names)

@@ -50,7 +50,9 @@ def test_upserts_retries_and_compaction(spark, tmp_path, pairs):
     latest = [(1, "a"), (2, None), (3, "a"), (4, "b")]
     assert content(table.read()) == latest
     assert content(table.read(within=[])) == []
-    table.compact()
+    by_path_alone = StoredTable(spark, tmp_path)
+    assert content(by_path_alone.read()) == latest
+    by_path_alone.compact()
     assert content(table.read()) == latest
     assert content(table.read(before=2, within=[2, 3, 7])) == [(2, "b"), (3, "a")]
     table.add(pairs((1, "c")), 3)
