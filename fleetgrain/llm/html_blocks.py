@@ -101,8 +101,8 @@ class _TreeBuilder:
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self._end_text()
             if self._too_deep:
+                self._end_text()
                 self._too_deep -= 1
             else:
                 self._end_nearest(HEADINGS if tag in HEADINGS else (tag,), ())
@@ -112,7 +112,6 @@ class _TreeBuilder:
             self._in_link = False
 
     def finish(self) -> Block:
-        self._end_text()
         self._end_from(1)
         return self._open[0]
 
@@ -143,6 +142,7 @@ class _TreeBuilder:
                 break
 
     def _end_from(self, depth: int) -> None:
+        self._end_text()
         while len(self._open) > depth:
             block = self._open.pop()
             if block.children:

@@ -17,6 +17,8 @@ from fleetgrain.llm.wrappers import Wrapper
 MIN_TEMPLATE_PAGES = 3
 # Where less than this share of the text varies, the pages are copies of one article and prove no template.
 _MIN_VARYING_SHARE = 0.1
+# A fixed text that fewer of the articles have than this share belongs to an article that was copied.
+_FIXTURE_SHARE = 0.9
 _MENU_LINK_SHARE = 0.8
 
 # Elements that are part of running text, as opposed to containers that lay out a page.
@@ -40,7 +42,7 @@ def main_text(page: Block, wrapper: Wrapper | None) -> str:
     region = _widened(max((scope or root).elements(), key=_Part.running_text), headline)
 
     apart = headline and region not in headline.lineage() and parts.index(headline) < parts.index(region)
-    return "\n".join([*(headline.texts() if apart else ()), *region.texts()])
+    return "\n".join([*(headline.texts(region) if apart else ()), *region.texts(region)])
 
 
 def _widened(core: _Part, headline: _Part | None) -> _Part:
@@ -57,16 +59,14 @@ def _widened(core: _Part, headline: _Part | None) -> _Part:
 class _Part:
     """A block of one page, weighed by the text without links that its place usually holds on the site."""
 
-    __slots__ = ("article", "block", "is_template", "links", "parent", "parts", "template_weight", "weight")
-
     def __init__(self, block: Block, known: Wrapper | None, parent: _Part | None, trust_template: bool) -> None:
         self.block, self.parent, self.parts, self.is_template = block, parent, [], False
         self.article = self if block.is_content else parent and parent.article
+        self.pages, self.per_page = (known.pages, known.uses / known.pages) if known else (1, 1)
         if block.tag == TEXT:
             chars, link_chars = (known.chars, known.link_chars) if known else (len(block.text), block.link_chars)
-            pages = known.pages if known else 1
-            self.is_template = trust_template and pages >= MIN_TEMPLATE_PAGES and known.constant is not None
-            prose, self.links = (chars - link_chars) / pages, link_chars / pages
+            self.is_template = trust_template and self.pages >= MIN_TEMPLATE_PAGES and known.constant is not None
+            prose, self.links = (chars - link_chars) / self.pages, link_chars / self.pages
             self.weight, self.template_weight = (0.0, prose) if self.is_template else (prose, 0.0)
             return
         partners, counted = known.match(block.children) if known else [None] * len(block.children), set()
@@ -89,8 +89,8 @@ class _Part:
         return self.block.tag in _FLOW_TAGS or len(self.parts) < 2 and all(not part.parts for part in self.parts)
 
     def running_text(self) -> float:
-        """The weight of the running text that stands directly in this element."""
-        return sum([part.weight for part in self.parts if part.is_flow])
+        """The weight of the running text that stands directly in this element, or in one of its kind if it repeats."""
+        return sum([part.weight for part in self.parts if part.is_flow]) / self.per_page
 
     def lineage(self) -> list[_Part]:
         """This part and all that it lies in, from the inside out."""
@@ -103,12 +103,13 @@ class _Part:
             if part.parts:
                 yield from part.elements()
 
-    def texts(self) -> Iterator[str]:
-        """The texts below that aren't the template's."""
+    def texts(self, region: _Part) -> Iterator[str]:
+        """The texts below, but for those that the template puts into the ``region`` on page after page."""
         for part in self.parts:
+            is_fixture = part.is_template and part.pages >= _FIXTURE_SHARE * region.pages
             if part.block.tag != TEXT:
-                yield from part.texts()
-            elif not part.is_template or self.block.tag in _LABEL_TAGS:
+                yield from part.texts(region)
+            elif not is_fixture or self.block.tag in _LABEL_TAGS:
                 yield part.block.text
 
     def clear_figures(self) -> None:

@@ -30,7 +30,7 @@ class Wrapper:
     """The expression for one block, with what has been seen there.
 
     ``groups`` are the ranges of ``children`` that repeat together. A text counts its ``chars`` and ``link_chars``
-    over all ``pages``, and has a ``constant`` checksum until a mismatch makes it a slot.
+    over all its ``uses`` on so many ``pages``, and has a ``constant`` checksum until two pages differ there.
     """
 
     key: str
@@ -38,6 +38,7 @@ class Wrapper:
     link_chars: int = 0
     constant: int | None = None
     pages: int = 1
+    uses: int = 1
     optional: bool = False
     repeated: bool = False
     groups: Sequence[Span] = ()
@@ -63,12 +64,16 @@ class Wrapper:
     def generalise(self, other: Wrapper, same_pages: bool = False) -> Wrapper:
         """Widen this wrapper to accept what another one does, which is used up."""
         self.pages = max(self.pages, other.pages) if same_pages else self.pages + other.pages
+        self.uses += other.uses
         self.optional |= other.optional
         self.repeated |= other.repeated
         if self.key == TEXT:
             self.chars += other.chars
             self.link_chars += other.link_chars
-            self.constant = self.constant if self.constant == other.constant else None
+            if same_pages and None not in (self.constant, other.constant):
+                self.constant = crc32(other.constant.to_bytes(4), self.constant)
+            elif self.constant != other.constant:
+                self.constant = None
             return self
 
         merged, own_places, other_places = [], [], []
@@ -131,8 +136,8 @@ class Wrapper:
 
     def to_lists(self) -> list:
         """The wrapper as nested lists, fit for JSON."""
-        figures = [self.key, self.chars, self.link_chars, self.constant, self.pages, self.optional, self.repeated]
-        return [*figures, self.groups, [child.to_lists() for child in self.children]]
+        figures = [self.key, self.chars, self.link_chars, self.constant, self.pages, self.uses]
+        return [*figures, self.optional, self.repeated, self.groups, [child.to_lists() for child in self.children]]
 
     @classmethod
     def from_lists(cls, lists: list) -> Wrapper:
