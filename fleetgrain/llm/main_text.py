@@ -42,7 +42,8 @@ def main_text(page: Block, wrapper: Wrapper | None) -> str:
     region = _widened(max((scope or root).elements(), key=_Part.running_text), headline)
 
     apart = headline and region not in headline.lineage() and parts.index(headline) < parts.index(region)
-    return "\n".join([*(headline.texts(region) if apart else ()), *region.texts(region)])
+    articles_seen = max((part.pages for part in region.parts if part.weight), default=region.pages)
+    return "\n".join([*(headline.texts(articles_seen) if apart else ()), *region.texts(articles_seen)])
 
 
 def _widened(core: _Part, headline: _Part | None) -> _Part:
@@ -103,12 +104,12 @@ class _Part:
             if part.parts:
                 yield from part.elements()
 
-    def texts(self, region: _Part) -> Iterator[str]:
-        """The texts below, but for those that the template puts into the ``region`` on page after page."""
+    def texts(self, articles_seen: int) -> Iterator[str]:
+        """The texts below, but for those that the template has put into nearly all articles."""
         for part in self.parts:
-            is_fixture = part.is_template and part.pages >= _FIXTURE_SHARE * region.pages
+            is_fixture = part.is_template and part.pages >= _FIXTURE_SHARE * articles_seen
             if part.block.tag != TEXT:
-                yield from part.texts(region)
+                yield from part.texts(articles_seen)
             elif not is_fixture or self.block.tag in _LABEL_TAGS:
                 yield part.block.text
 
