@@ -1,10 +1,13 @@
 """Connected components of a graph of any size, and spanning forests of the part that one task sees."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.sources.scratch import LoopState
+from fleetgrain.llm.frames import store, with_totals
+from fleetgrain.llm.tasks import map_batches
+from fleetgrain.sources.scratch import LoopState, short_lived_scratch
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -20,20 +23,28 @@ def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between two integer columns to the ``root``, the least node, of each other linked ``node``.
+    """From links between two bigint columns to the ``root``, the least node, of each other linked ``node``.
 
     The large-star and small-star steps of Kiveris et al. (2014) alternate until only stars are left. Each is
     an aggregate and a join, so a node with very many links never has them gathered in one place.
     """
     first, second = links.columns
     links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    links, state = links.where("node != root").distinct(), LoopState()
-    while True:
-        (links,) = state.store([links])
-        if _are_stars(links):
-            return links
-        (links,) = state.store([_large_star(links)])
-        links = _small_star(links)
+    state = LoopState()
+    (links,) = state.store([links.where("node != root").distinct()])
+    while not _are_stars(links):
+        with short_lived_scratch():
+            (links,) = state.store([_small_star(store(_large_star(_contracted(links))))])
+    return links
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Flatten what each batch sees of the graph, which costs no shuffle and saves rounds."""
+
+    def flattened(batch: pa.RecordBatch) -> tuple:
+        return spanning_links(batch["node"].to_numpy(), batch["root"].to_numpy())
+
+    return store(map_batches(links, flattened, "node bigint, root bigint"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -48,7 +59,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of its neighbourhood."""
     least = links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
-    moved = links.withColumnRenamed("root", "centre").join(least, "centre", "left")
+    moved = with_totals(links.withColumnRenamed("root", "centre"), least, "centre", "left")
     return moved.select("node", F.coalesce("least", "centre").alias("root")).distinct()
 
 
@@ -56,4 +67,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(node.alias("node"), F.col("least").alias("root")).distinct()
+    return with_totals(links, least, "node").select(node.alias("node"), F.col("least").alias("root")).distinct()

@@ -71,6 +71,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.drop(*added).withColumns({name: F.col(found)[name] for name in added}).drop(found)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of them by ``key``, however many rows one key has.
+
+    The aggregate is stored first. Joined as it is, it would pin the partitioning, and adaptive execution could
+    then not split the partition of a hot key.
+    """
+    return rows.join(store(totals), key, how)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the cluster's shared folder, where they outlive any executor, and read them back."""
     return _written(rows, scratch_folder(rows.sparkSession))

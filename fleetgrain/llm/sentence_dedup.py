@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from fleetgrain.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, document_key, join_findings, or_empty, store
+from fleetgrain.llm.frames import (
+    DOCUMENT,
+    DOCUMENT_SCHEMA,
+    document_key,
+    join_findings,
+    or_empty,
+    store_outcome,
+    with_totals,
+)
 from fleetgrain.llm.tasks import map_batches, with_computed
 
 # A sentence ends at a line break, at an ideographic stop, or at a stop that closing marks and a space follow.
@@ -74,10 +82,12 @@ def remove_repeated_sentences(docs: DataFrame, passage: Passage = Passage()) ->
     spans = map_batches(texts, partial(_hashed_spans, passage=passage), schema)
     place = F.struct(*DOCUMENT, "start")
     firsts = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    repeats = spans.join(firsts, "span").where(place != F.col("first"))
-    by_document = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "stop")).alias("repeats"))
 
-    joined, found = join_findings(docs, store(by_document))
+    def by_document() -> DataFrame:
+        repeats = with_totals(spans, firsts, "span").where(place != F.col("first"))
+        return repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "stop")).alias("repeats"))
+
+    joined, found = join_findings(docs, store_outcome(docs.sparkSession, by_document))
     inputs = {"text": F.col("text").cast("string"), "repeats": F.col(found)["repeats"]}
     schema = "text string, n_sentences int, removed_sentences array<int>"
     return with_computed(joined, inputs, _without_repeats, schema, drop=[found])

@@ -25,6 +25,7 @@ from fleetgrain.llm.frames import (
     store,
     store_outcome,
     with_findings,
+    with_totals,
 )
 from fleetgrain.llm.tasks import map_batches, with_computed
 
@@ -94,7 +95,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: i
         return [values.view(np.int64) for values in found]
 
     keyed = map_batches(fingerprints.select("fingerprint").distinct(), keys_of, "key bigint, fingerprint bigint")
-    candidates = store(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
+    candidates = store(with_totals(keyed, keyed.groupBy("key").count().where("count > 1"), "key"))
     is_crowded = F.col("count") > bucket_size
     buckets = candidates.where(~is_crowded).groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
     links = map_batches(buckets, partial(_verified_links, max_distance=max_distance), "first bigint, second bigint")
@@ -118,7 +119,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size:
         roots = connected_components(fingerprint_links(hashed, max_distance, bucket_size))
         placed = hashed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         placed = store(placed.withColumn("root", F.coalesce("root", "fingerprint")))
-        return placed.join(placed.groupBy("root").agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("leader")), "root")
+        leaders = placed.groupBy("root").agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("leader"))
+        return with_totals(placed, leaders, "root")
 
     return store_outcome(docs.sparkSession, grouped)
 
