@@ -18,6 +18,12 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None) or BROADCAST_BYTES)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Store and measure a table, and mark it for broadcasting only if it fits."""
+    lookup = materialize(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", read_often: bool = False
 ) -> DataFrame:

@@ -5,7 +5,8 @@ as a terminal number that thousands of vehicles share, is cut into consecutive p
 piece is windowed on its own. The pieces are joined up again in two ways:
 
 * To find a row's predecessor, the rows that lie on a cut also go to the next piece, as context.
-* For running totals, each piece is summarised in one row, and the summaries are carried forward.
+* For running totals, each piece is summarised in one row, and the summaries are carried forward. They
+  come from a stored copy of the hot groups' rows, however many totals there are.
 
 A sample decides which groups are hot and where they are cut. It only steers the balance: every
 sample gives the same result. Without a hot group the plan is that of a plain window.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -29,23 +31,37 @@ _HOT = "_hot"
 _CONTEXT = "_context"
 
 HOT_ROWS_SETTING = "spark.fleetgrain.hotGroupRows"
-# Pieces grow so that no table has more cuts. This bounds all that is collected or broadcast here.
-MAX_CUTS = 1_000_000
-SAMPLES_PER_PIECE = 32
 # Below the first size a group sorts in an instant; above the second its values would strain a task's memory.
 MIN_HOT_ROWS = 60_000
 MAX_HOT_ROWS = 500_000
+# Pieces grow so that no table has more cuts. This bounds all that is collected or broadcast here.
+MAX_CUTS = 1_000_000
+PIECES_PER_HOT_SIZE = 8
+SAMPLES_PER_PIECE = 32
+
+
+class Limits(NamedTuple):
+    """The size from which a group is hot, and the size of its pieces."""
 
+    hot_rows: int
+    piece_rows: int
 
-def group_limits(spark: SparkSession, table_rows: int) -> tuple[int, int]:
-    """The size from which a group is hot, and the size of its pieces.
 
-    A group is hot once it fills a shuffle partition by itself, and so would double the work of its task.
+def group_limits(spark: SparkSession, table_rows: int, crowded_rows: int = 0) -> Limits:
+    """A group is hot once it fills a shuffle partition by itself, and so would double the work of its task.
+
+    Only the ``crowded_rows``, those of groups that may be hot, make pieces grow.
     """
     partition_rows = table_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or min(max(partition_rows, MIN_HOT_ROWS), MAX_HOT_ROWS))
-    piece_rows = max(hot_rows // 8, table_rows // MAX_CUTS + 1)
-    return max(hot_rows, 2 * piece_rows), piece_rows
+    return Limits(hot_rows, max(hot_rows // PIECES_PER_HOT_SIZE, crowded_rows // MAX_CUTS + 1))
+
+
+def _look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table of at most ``MAX_CUTS`` entries by broadcast. A null key is a key like any other."""
+    names = {key: f"_key{place}" for place, key in enumerate(keys)}
+    same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), same, how).drop(*names.values())
 
 
 def _place(columns: Sequence[str]) -> Column:
@@ -59,49 +75,60 @@ class Cuts:
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
-    table_rows: int
-    # One row per hot group, with its sorted ``_cuts``; None if no group is hot.
+    # One row per hot group, with its sorted ``_cuts`` and its estimated ``_rows``; None if no group is hot.
     lookup: DataFrame | None = None
     most_cuts: int = 0
     # Whether rows that agree on ``columns``, and so cannot be cut apart, fill several pieces by themselves.
     has_hot_value: bool = False
+    # False if hot groups are too many to list. Then only the largest are cut, and others rely on spilling.
+    ordinary_are_small: bool = True
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Cuts:
-        """Find the cuts of ``rows``, whose ``keys`` and ``columns`` hold no nulls.
+        """Find the cuts of ``rows``, whose ``columns`` hold no nulls, in one pass over those and the ``keys``.
 
-        This reads those columns twice, to count and to sample, so materialize costly rows first.
         The cuts are then fixed, so a task that is run again puts each row in the same piece.
         """
-        table_rows = rows.count()
-        uncut = cls(tuple(keys), tuple(columns), table_rows)
-        hot_rows, piece_rows = group_limits(rows.sparkSession, table_rows)
-        if table_rows < hot_rows:
-            return uncut
-        stride, hot_strides = min(SAMPLES_PER_PIECE, piece_rows), hot_rows // piece_rows
+        rate = min(SAMPLES_PER_PIECE / group_limits(rows.sparkSession, 0).piece_rows, 1.0)
+        sample = rows.select(*keys, *columns).sample(rate, seed=0).persist()
+        try:
+            return cls(tuple(keys), tuple(columns))._found_in(sample, rate)
+        finally:
+            sample.unpersist()
+
+    def _found_in(self, sample: DataFrame, rate: float) -> Cuts:
+        spark, size = sample.sparkSession, F.col("_rows")
+        sizes = sample.groupBy(*self.keys).agg((F.count("*") / rate).cast("bigint").alias("_rows"))
+        crowded = F.when(size >= group_limits(spark, 0).hot_rows, size)
+        totals = sizes.agg(F.max(size), F.count(crowded), F.sum(size), F.sum(crowded)).first()
+        largest, crowded_groups, table_rows, crowded_rows = (total or 0 for total in totals)
+        hot_rows, piece_rows = group_limits(spark, table_rows, crowded_rows)
+        if largest < hot_rows:
+            return self
+        listed_from = hot_rows if crowded_groups <= MAX_CUTS else max(hot_rows, piece_rows)
+        known = replace(self, ordinary_are_small=listed_from == hot_rows)
+
+        # The larger the pieces, the thinner the sample, so that no task sorts more than four rows for each cut.
+        stride = min(SAMPLES_PER_PIECE, round(piece_rows * rate), max(4 * MAX_CUTS * piece_rows // crowded_rows, 4))
         found = (
-            rows.select(*keys, *columns)
-            .sample(stride / piece_rows, seed=0)
-            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)))
+            _look_up(sample, sizes.where(size >= listed_from), self.keys, "inner")
+            .sample(min(stride / (piece_rows * rate), 1.0), seed=1)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.columns)))
             .where(F.col("_rank") % stride == 0)
-            .groupBy(*keys, _place(columns).alias("_cut"))
+            .groupBy(*self.keys, "_rows", _place(self.columns).alias("_cut"))
             .agg(F.count("*").alias("_strides"))
-            .groupBy(*keys)
-            .agg(
-                F.sort_array(F.collect_list("_cut")).alias("_cuts"),
-                F.sum("_strides").alias("_of_group"),
-                F.max("_strides").alias("_of_one_value"),
-            )
-            .where(F.col("_of_group") >= hot_strides)
+            .unionByName(sizes.where(size >= listed_from), allowMissingColumns=True)
+            .groupBy(*self.keys, "_rows")
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), or_zero(F.max("_strides")).alias("_of_one_value"))
             .toArrow()
         )
         if not found.num_rows:
-            return uncut
+            return known
         return replace(
-            uncut,
-            lookup=F.broadcast(rows.sparkSession.createDataFrame(found.select([*keys, "_cuts"]))),
+            known,
+            lookup=spark.createDataFrame(found.drop_columns("_of_one_value")),
             most_cuts=pc.max(pc.list_value_length(found["_cuts"])).as_py(),
-            has_hot_value=pc.max(found["_of_one_value"]).as_py() > hot_strides // 2,
+            has_hot_value=pc.max(found["_of_one_value"]).as_py() > max(hot_rows // piece_rows // 2, 1),
         )
 
     @property
@@ -110,12 +137,18 @@ class Cuts:
         return self.lookup is not None
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are small enough for one task."""
-        return rows.join(self.lookup, list(self.keys), "left_anti") if self.any_hot else rows
+        """The rows of the groups that one task takes whole."""
+        return _look_up(rows, self.lookup, self.keys, "left_anti") if self.any_hot else rows
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot groups."""
-        return rows.join(self.lookup, list(self.keys), "left_semi")
+        return _look_up(rows, self.lookup, self.keys, "left_semi")
+
+    def with_salt(self, rows: DataFrame, name: str, unique: str) -> DataFrame:
+        """Add a number that deals a hot group's rows into lots of fixed size by a ``unique`` column; else null."""
+        lots = F.ceil(F.col("_rows") / group_limits(rows.sparkSession, 0).piece_rows)
+        sized = _look_up(rows, self.lookup.drop("_cuts"), self.keys, "left")
+        return sized.withColumn(name, F.pmod(F.xxhash64(unique), lots)).drop("_rows")
 
     def with_piece_number(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's piece, from 0 within its group."""
@@ -156,7 +189,7 @@ class Cuts:
         or else a join on it would have Catalyst spell the search out, at a cost exponential in its depth.
         """
         piece, place = F.col(PIECE), _place(self.columns)
-        rows = rows.join(self.lookup, list(self.keys), "left").withColumn(PIECE, F.lit(0))
+        rows = _look_up(rows, self.lookup.drop("_rows"), self.keys, "left").withColumn(PIECE, F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = piece + (1 << bit)
             rows = rows.withColumn(PIECE, F.when(F.get("_cuts", further - 1) < place, further).otherwise(piece))
@@ -170,6 +203,8 @@ class Pieces:
     placed: DataFrame
     keys: tuple[str, ...]
     is_cut: bool
+    # The hot groups' share of ``placed`` once more, from a stored copy; None until a running total needs it.
+    hot_copy: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -178,7 +213,8 @@ class Pieces:
 
     def with_columns(self, columns: Mapping[str, Column]) -> Pieces:
         """Add or replace columns."""
-        return replace(self, placed=self.placed.withColumns(dict(columns)))
+        hot_copy = self.hot_copy and self.hot_copy.withColumns(dict(columns))
+        return replace(self, placed=self.placed.withColumns(dict(columns)), hot_copy=hot_copy)
 
     def drop_repeats(self, same: Sequence[str]) -> Pieces:
         """Of a piece's rows that agree on ``same``, nulls being equal, keep the one with the least ``seq``."""
@@ -187,7 +223,7 @@ class Pieces:
         # keys are left out: Catalyst drops a constant one from windows, which would then shuffle again.
         shuffled = self.placed.repartition(*[name for name in self._partition if name not in self.keys[:-1]])
         flagged = shuffled.withColumn("_copy_of", F.lag("seq").over(copies))
-        return replace(self, placed=flagged.where(F.col("_copy_of").isNull()).drop("_copy_of"))
+        return replace(self, placed=flagged.where(F.col("_copy_of").isNull()).drop("_copy_of"), hot_copy=None)
 
     def possible_repeats(self, column: str) -> DataFrame:
         """A small superset of the rows that share their ``column`` with another row of their group.
@@ -246,22 +282,23 @@ class Pieces:
 
         own = {name: F.when(self._is_own, value) for name, value in values.items()}
         by_row = self._window(order, descending)
-        in_piece = self.with_columns({name: before(value, by_row) for name, value in own.items()})
+        in_piece = {name: before(value, by_row) for name, value in own.items()}
         if not self.is_cut:
-            return in_piece
+            return self.with_columns(in_piece)
+        hot_copy = self.hot_copy or materialize(self.placed.where(_HOT))
         by_piece = Window.partitionBy(*self.keys).orderBy(F.desc(PIECE) if descending else PIECE)
-        carries = (
-            self.placed.where(_HOT)
-            .groupBy(*self._partition)
+        carries = materialize(
+            hot_copy.groupBy(*self._partition)
             .agg(*[over_piece(value).alias(name) for name, value in own.items()])
             .select(*self._partition, *[before(F.col(name), by_piece).alias(f"_carried_{name}") for name in own])
         )
-        carried = (
-            in_piece.placed.join(F.broadcast(carries), list(self._partition), "left")
-            .withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in own})
-            .select(*in_piece.placed.columns)
-        )
-        return replace(self, placed=carried)
+
+        def carried(rows: DataFrame) -> DataFrame:
+            joined = _look_up(rows.withColumns(in_piece), carries, self._partition, "left")
+            combined = joined.withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in own})
+            return combined.drop(*[f"_carried_{name}" for name in own])
+
+        return replace(self, placed=carried(self.placed), hot_copy=carried(hot_copy))
 
     def _window(self, order: Sequence[str], descending: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._partition).orderBy(*map(F.desc if descending else F.asc, order))

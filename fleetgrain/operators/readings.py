@@ -1,11 +1,11 @@
 """Exact statistics of each driver's readings, over its rows or over its distinct values.
 
 An ordinary driver is small enough to hold its values in sorted arrays, so all its statistics come
-from one aggregate. A hot driver's values stay spread over the cluster as rows.
+from one aggregate. In the same pass, a hot driver's values are gathered in lots of fixed size, and then
+go on as rows. No array therefore grows with the table.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +43,22 @@ DISTINCT = tuple(Series(prefix, reading, is_distinct=True) for reading, prefix i
 
 def reading_statistics(pings: DataFrame, cuts: Cuts, wanted: Sequence[Series] = DISTINCT) -> DataFrame:
     """One row per group of ``cuts``, with columns such as ``sp_mean`` and ``lon_50`` for every series."""
-    statistics = statistics_of_arrays(value_arrays(cuts.ordinary(pings), cuts.keys, wanted), wanted)
+    keys = cuts.keys
+    if not cuts.ordinary_are_small:
+        return statistics_of_rows(value_rows(pings, keys, wanted), keys, wanted)
     if not cuts.any_hot:
-        return statistics
-    return statistics.unionByName(statistics_of_rows(value_rows(cuts.hot(pings), cuts.keys, wanted), cuts.keys, wanted))
+        return statistics_of_arrays(value_arrays(pings, keys, wanted), wanted)
+
+    # What is stored is an ordinary group's statistics, or the values of one lot of a hot group.
+    arrays = value_arrays(cuts.with_salt(pings, "lot", unique="seq"), ("lot", *keys), wanted)
+    with_null = "if({0}_missing AND {1}, array_append({0}_values, double(NULL)), {0}_values)"
+    listed = ", ".join(with_null.format(series.prefix, series.counts_missing) for series in wanted)
+    arrays = arrays.withColumn("listed", F.expr(f"if(lot IS NULL, NULL, array({listed}))"))
+    lots = materialize(statistics_of_arrays(arrays, wanted))
+    by_series = lots.select(*keys, F.posexplode("listed").alias("series", "values"))
+    stacked = by_series.select(*keys, "series", F.explode("values").alias("value"))
+    hot = statistics_of_rows(_counted_values(stacked, wanted), keys, wanted)
+    return lots.where("lot IS NULL").drop("lot", "listed").unionByName(hot)
 
 
 def value_arrays(ordinary_pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
@@ -86,13 +98,14 @@ def stacked_readings(pings: DataFrame, keys: Sequence[str], wanted: Mapping[int,
 
 def value_rows(pings: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:
     """One row for each ``value`` of each group and ``series``, which is the position in ``wanted``."""
+    return _counted_values(stacked_readings(pings, keys, dict(enumerate(wanted))), wanted)
 
-    def values(is_distinct: bool) -> DataFrame:
-        alike = {number: series for number, series in enumerate(wanted) if series.is_distinct == is_distinct}
-        stacked = stacked_readings(pings, keys, alike)
-        return stacked.distinct().withColumn("value", or_zero("value")) if is_distinct else stacked
 
-    return reduce(DataFrame.unionByName, map(values, sorted({series.is_distinct for series in wanted})))
+def _counted_values(stacked: DataFrame, wanted: Sequence[Series]) -> DataFrame:
+    """Of a distinct series each value once, with 0 for the missing ones; of any other series all values."""
+    distinct = [number for number, series in enumerate(wanted) if series.is_distinct]
+    once = stacked.where(F.col("series").isin(distinct)).distinct().withColumn("value", or_zero("value"))
+    return once if len(distinct) == len(wanted) else once.unionByName(stacked.where(~F.col("series").isin(distinct)))
 
 
 def statistics_of_rows(values: DataFrame, keys: Sequence[str], wanted: Sequence[Series]) -> DataFrame:

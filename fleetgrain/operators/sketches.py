@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgrain.functions.clock import ping_date_key, utc_hour
 from fleetgrain.functions.numbers import floor_div
-from fleetgrain.operators.readings import DISTINCT, statistics_of_arrays, value_arrays, value_rows, widen
-from fleetgrain.operators.tracks import Tracks
+from fleetgrain.operators.readings import DISTINCT, value_rows, widen
 from fleetgrain.schema import DRIVER
 
 # A quantile's rank is off by at most one part in this many.
@@ -18,15 +17,10 @@ HEAVY_ONE_IN = 1000
 
 
 def driver_medians(pings: DataFrame) -> DataFrame:
-    """The medians of each driver's distinct readings: exact for ordinary drivers, sketched for hot ones."""
-    cuts, columns = Tracks.of(pings).cuts, [f"{series.prefix}_50" for series in DISTINCT]
-    arrays = value_arrays(cuts.ordinary(pings), DRIVER, DISTINCT)
-    medians = statistics_of_arrays(arrays, DISTINCT).select(*DRIVER, *columns)
-    if not cuts.any_hot:
-        return medians
-    values = value_rows(cuts.hot(pings), DRIVER, DISTINCT).groupBy(*DRIVER, "series")
+    """The medians of each driver's distinct readings, from a sketch of bounded size for every driver alike."""
+    values = value_rows(pings, DRIVER, DISTINCT).groupBy(*DRIVER, "series")
     sketched = values.agg(F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("median"))
-    return medians.unionByName(widen(sketched, DRIVER, DISTINCT, {"50": "median"}))
+    return widen(sketched, DRIVER, DISTINCT, {"50": "median"})
 
 
 def speed_quantiles(pings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.numbers import floor_div
-from fleetgrain.operators.ordered import Cuts
+from fleetgrain.operators.ordered import Cuts, group_limits
 
 FIT = "fit"
 VALIDATION = "validation"
@@ -19,8 +19,10 @@ FOLDS = 5
 
 def _ranked(drivers: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """The drivers of one dataset with their ``_rank`` from 1, found without a sort in one task, and their number."""
-    cuts = Cuts.sample(drivers, ["dataset"], order)
-    return cuts.pieces(drivers).numbered(order, "_rank").rows, cuts.table_rows
+    count = drivers.count()
+    is_small = count < group_limits(drivers.sparkSession, count).hot_rows
+    cuts = Cuts(("dataset",), tuple(order)) if is_small else Cuts.sample(drivers, ["dataset"], order)
+    return cuts.pieces(drivers).numbered(order, "_rank").rows, count
 
 
 def holdout(drivers: DataFrame, seed: int = SEED, one_in: int = 5) -> DataFrame:

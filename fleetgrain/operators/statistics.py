@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrain.operators.joins import broadcast_if_small
 from fleetgrain.operators.ordered import PIECE, Cuts
 
 
@@ -12,8 +13,7 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``count``, ``min``, ``max``, ``mean``, ``std`` and interpolated ``median`` of each group with a value.
 
     The first pass summarises each piece of a group, which gives all but the median. The second sorts
-    only the one or two pieces that hold the middle ranks. Those are broadcast, so the number of groups
-    must be bounded, as that of features, days or hot drivers is. Their size may be anything.
+    only the one or two pieces that hold the middle ranks. Groups may be of any number and size.
     """
     rows = rows.select(*keys, value).where(F.col(value).isNotNull())
     rows = Cuts.sample(rows, keys, [value]).with_piece_number(rows)
@@ -21,7 +21,7 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     within_piece = F.sum("size").over(Window.partitionBy(*keys, PIECE).orderBy(value)) - F.col("size")
     lower, upper = (F.max(F.when(_holds(rank), F.col(value))) for rank in ("lower", "upper"))
     return (
-        rows.join(F.broadcast(middle_pieces), [*keys, PIECE])
+        rows.join(broadcast_if_small(middle_pieces), [*keys, PIECE])
         .groupBy(*middle_pieces.columns, value)
         .agg(F.count("*").alias("size"))
         .withColumn("offset", F.col("offset") + within_piece)

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgrain.operators import ordered
+from fleetgrain.operators.features import FINAL
 from fleetgrain.operators.joins import join_lookup
 from fleetgrain.operators.ordered import PIECE, Cuts
 from fleetgrain.operators.statistics import describe
 from fleetgrain.operators.tracks import Tracks
+from fleetgrain.plans import features_sql
 from fleetgrain.sources.scratch import report_frame
-from tests.support import as_if_large
+from fleetgrain.sources.tables import read_pings
+from tests.support import as_if_large, assert_same_rows, run_sql
 
 UNCUT = 10**6
 
@@ -127,8 +130,16 @@ def test_a_search_among_as_many_cuts_as_are_allowed_can_be_planned(spark, rows,
     assert sorted(numbered.groupBy("key").max("number").collect()) == sorted(frame.groupBy("key").count().collect())
 
 
-def test_pieces_grow_so_that_cuts_stay_bounded(spark):
+def test_pieces_grow_so_that_cuts_stay_bounded_but_the_size_of_an_ordinary_group_does_not(spark):
     table_rows = 5 * 10**12
-    with as_if_large(spark, 2):
-        _, piece_rows = ordered.group_limits(spark, table_rows)
-    assert table_rows / piece_rows <= ordered.MAX_CUTS
+    hot_rows, piece_rows = ordered.group_limits(spark, table_rows, crowded_rows=table_rows)
+    assert table_rows / piece_rows <= ordered.MAX_CUTS and hot_rows == ordered.MAX_HOT_ROWS
+
+
+def test_with_too_many_hot_drivers_to_list_no_values_are_held_in_arrays(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 5)
+    with as_if_large(spark, 4):
+        features = FINAL.build(read_pings(spark, odd_dir))
+    features.explain()
+    assert "collect_set" not in capsys.readouterr().out
+    assert_same_rows(features.toArrow(), run_sql(features_sql.FEATURES_FINAL, odd_dir))
