@@ -1,4 +1,8 @@
-"""Calendar parts of Unix seconds, and the gap rule. Nothing here reads the session's time zone."""
+"""Calendar parts of Unix seconds, and the gap rule. Nothing here reads the session's time zone.
+
+A device's clock can say anything, such as milliseconds or nanoseconds. A time outside the years 1 to 9999 has
+a day number, an hour and a minute like any other, but its date and the keys made from that are null.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,13 +12,21 @@ from fleetgrain.schema import BREAK_S
 
 HOUR_S = 3600
 DAY_S = 86400
+# The first and last second of the years 1 to 9999.
+_CALENDAR_S = (-62_135_596_800, 253_402_300_799)
+
+
+def has_date(epoch_s: Column) -> Column:
+    """Whether an instant lies in a year of at most four digits."""
+    return epoch_s.between(*_CALENDAR_S)
 
 
 def wall_clock_s(epoch_s: Column, zone: str = "UTC") -> Column:
     """The seconds at which a clock in UTC shows what a clock in ``zone`` shows at ``epoch_s``."""
     if zone == "UTC":
         return epoch_s
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), zone))
+    instant = F.timestamp_seconds(F.when(has_date(epoch_s), epoch_s))
+    return F.coalesce(F.unix_seconds(F.from_utc_timestamp(instant, zone)), epoch_s)
 
 
 def day_number(epoch_s: Column) -> Column:
@@ -23,8 +35,13 @@ def day_number(epoch_s: Column) -> Column:
 
 
 def utc_date(epoch_s: Column) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(day_number(epoch_s).cast("int"))
+    """The UTC date of an instant, if it has one."""
+    return date_of_day(day_number(epoch_s))
+
+
+def date_of_day(day: Column) -> Column:
+    """The date of a :func:`day_number`, if it has one."""
+    return F.when(day.between(*(second // DAY_S for second in _CALENDAR_S)), F.date_from_unix_date(day.try_cast("int")))
 
 
 def utc_hour(epoch_s: Column) -> Column:
@@ -42,6 +59,12 @@ def date_key(date: Column) -> Column:
     return month_key(date) * 100 + F.dayofmonth(date)
 
 
+def midnight_of(key: Column) -> Column:
+    """The instant at which the UTC date with this :func:`date_key` begins."""
+    year, month, day = (part.cast("int") for part in (floor_div(key, 10000), floor_div(key, 100) % 100, key % 100))
+    return F.unix_date(F.make_date(year, month, day)).cast("bigint") * DAY_S
+
+
 def time_parts(epoch_s: Column, zone: str = "UTC") -> dict[str, Column]:
     """An instant in ``zone`` by column name: as yyyyMMddHHmm, as yyyyMMdd, and its hour and minute."""
     local_s = wall_clock_s(epoch_s, zone)

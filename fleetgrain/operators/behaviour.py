@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.clock import date_key, driven_seconds, minutes, utc_date, utc_hour, wall_clock_s
+from fleetgrain.functions.clock import (
+    date_key,
+    date_of_day,
+    day_number,
+    driven_seconds,
+    minutes,
+    utc_hour,
+    wall_clock_s,
+)
 from fleetgrain.functions.numbers import known
 from fleetgrain.operators.cleaning import dedup_pings, is_on_call
 from fleetgrain.operators.features import row_summaries, with_call_ratios
@@ -90,13 +98,13 @@ def rolling_exposure(pings: DataFrame, days: int = WEEK_DAYS, break_s: int = BRE
     daily = (
         Tracks.of(pings)
         .by_time(*POSITION)
-        .rows.groupBy(*DRIVER, utc_date(F.col("epoch_s")).alias("date"))
+        .rows.groupBy(*DRIVER, day_number(F.col("epoch_s")).alias("day"))
         .agg(F.sum(driven_seconds(F.col("gap_s"), break_s)).alias("driven_s"), F.sum(driven_km(break_s)).alias("km"))
     )
-    week = Window.partitionBy(*DRIVER).orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    week = Window.partitionBy(*DRIVER).orderBy("day").rangeBetween(1 - days, 0)
     return daily.select(
         *DRIVER,
-        date_key(F.col("date")).alias("date_key"),
+        date_key(date_of_day(F.col("day"))).alias("date_key"),
         minutes(F.col("driven_s")).alias("day_minutes"),
         F.col("km").alias("day_km"),
         minutes(F.sum("driven_s").over(week)).alias("week_minutes"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.clock import HOUR_S, ping_date_key
+from fleetgrain.functions.clock import HOUR_S, date_key, date_of_day, day_number, ping_date_key
 from fleetgrain.functions.geo import has_position, haversine_m
 from fleetgrain.functions.numbers import or_zero
 from fleetgrain.operators.tracks import Tracks, change, step_ends, step_km, steps_within_days
@@ -46,8 +46,9 @@ def haversine_steps(pings: DataFrame) -> DataFrame:
 
 def daily_distance(pings: DataFrame) -> DataFrame:
     """Pings and kilometres per driver and UTC day. Steps across midnight count for neither day."""
-    days = haversine_steps(pings).groupBy(*DRIVER, "date_key")
-    return days.agg(F.count("*").alias("pings"), or_zero(F.sum("step_km")).alias("km"))
+    days = steps_within_days(pings).groupBy(*DRIVER, day_number(F.col("epoch_s")).alias("day"))
+    totals = days.agg(F.count("*").alias("pings"), or_zero(F.sum(step_km())).alias("km"))
+    return totals.select(*DRIVER, date_key(date_of_day(F.col("day"))).alias("date_key"), "pings", "km")
 
 
 def total_distance(pings: DataFrame) -> DataFrame:

@@ -20,14 +20,21 @@ _SNAPSHOT = ("month_key", *DRIVER)
 
 
 def monthly_snapshots(pings: DataFrame) -> DataFrame:
-    """The batch job's features per driver and month with a ping, from all its pings up to that month's end."""
-    tracks = Tracks.of(pings.withColumn("month_key", month_key(utc_date(F.col("epoch_s")))))
+    """The batch job's features per driver and month with a ping, from all its pings up to that month's end.
+
+    Times without a date count as the month 0 if they lie before the calendar, and as 999999 if after it.
+    """
+    epoch_s = F.col("epoch_s")
+    month = F.coalesce(month_key(utc_date(epoch_s)), F.when(epoch_s < 0, 0).otherwise(999999))
+    tracks = Tracks.of(pings.withColumn("month_key", month))
     merges = {"trip_max": F.max, "dis": F.sum, "driven_s": F.sum}
     monthly = travel_totals(tracks.by_position().rows, _SNAPSHOT)
     travel = monthly.withColumns({name: merge(name).over(_months_so_far()) for name, merge in merges.items()})
 
     statistics = _ordinary_statistics(tracks.cuts.ordinary(tracks.pings))
-    if tracks.cuts.any_hot:
+    if not tracks.cuts.ordinary_are_small:
+        statistics = _hot_statistics(tracks.pings)
+    elif tracks.cuts.any_hot:
         statistics = statistics.unionByName(_hot_statistics(tracks.cuts.hot(tracks.pings)))
     return with_trip_averages(travel).join(statistics, list(_SNAPSHOT)).select(*DRIVER, "month_key", *FINAL.inputs)
 
@@ -48,6 +55,7 @@ def _ordinary_statistics(pings: DataFrame) -> DataFrame:
 
 def _hot_statistics(pings: DataFrame) -> DataFrame:
     """Count each distinct value towards the snapshots from the month in which it first occurs."""
+    pings = materialize(pings.select(*_SNAPSHOT, *[series.reading for series in DISTINCT]))
     first_seen = (
         readings.stacked_readings(pings, _SNAPSHOT, dict(enumerate(DISTINCT)))
         .groupBy(*DRIVER, "series", "value")
