@@ -2,22 +2,26 @@
 
 Each trip is reduced to a few waypoints at equal shares of its length, which makes its shape
 independent of speed and of how often the device pings. Trips are never compared in pairs. Instead
-the waypoints are snapped to several shifted grids (Driemel and Silvestri, 2017), and a trip joins
-the largest set of its driver's trips with which it shares all its cells on some grid.
+the waypoints are snapped to several shifted grids (Driemel and Silvestri, 2017). The largest set
+of a driver's trips that share all their cells on some grid is a route, then the largest among the rest,
+and so on.
 
 Cells grow with the length of the trip, so that short errands in different directions stay apart.
 Waypoints of one route are never more than a cell apart. The converse is likely but not certain:
 two close trips stay apart if a cell border runs between them on every grid.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.clock import minutes
 from fleetgrain.functions.geo import EARTH_RADIUS_KM, has_valid_position
+from fleetgrain.functions.numbers import or_zero
 from fleetgrain.operators.ordered import Cuts
-from fleetgrain.operators.tracks import Tracks, change
-from fleetgrain.operators.trips import driven_km, starts_trip
+from fleetgrain.operators.tracks import Tracks, change, step_km
+from fleetgrain.operators.trips import starts_trip
 from fleetgrain.schema import BREAK_S, DRIVER, POSITION
 from fleetgrain.sources.scratch import materialize
 
@@ -35,16 +39,19 @@ _TRIP = (*DRIVER, "start_s")
 
 
 def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
-    """One row per trip between valid positions, with its time, length and ``shape``: lon, lat, lon, lat, ..."""
-    own_start = F.when(starts_trip(break_s), F.col("epoch_s"))
+    """One row per trip, with its time, and the length and ``shape`` (lon, lat, lon, ...) of its valid positions."""
+    own_start, fix = F.when(starts_trip(break_s), F.col("epoch_s")), ("fix_s", *POSITION)
+    valid = pings.withColumns({name: F.when(has_valid_position(), F.col(name)) for name in POSITION})
     steps = (
-        Tracks.of(pings.where(has_valid_position()))
-        .by_time(*POSITION)
+        Tracks.of(valid.withColumn("fix_s", F.when(has_valid_position(), F.col("epoch_s"))))
+        .by_time()
         .running_max(["epoch_s"], {"start_s": own_start})
-        .rows.withColumns({"start_s": F.coalesce(own_start, "start_s"), "km": driven_km(break_s)})
+        .nearest("epoch_s", {f"prev_{name}": F.col(name) for name in fix})
+        .rows.withColumn("start_s", F.coalesce(own_start, "start_s"))
+        .withColumn("km", or_zero(F.when(F.col("prev_fix_s") >= F.col("start_s"), step_km())))
     )
     moves = [change(axis).alias(f"{axis}_change") for axis in POSITION]
-    steps = materialize(steps.select(*_TRIP, "epoch_s", "km", *POSITION, *moves))
+    steps = materialize(steps.select(*_TRIP, "epoch_s", "km", *fix, *moves))
     km = F.col("km")
     measured = (
         Cuts.sample(steps, _TRIP, ["epoch_s"])
@@ -58,7 +65,7 @@ def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
         to_go = share * (F.col("km_before") + km + F.col("km_after")) - F.col("km_before")
         left_over = 1 - F.least(F.try_divide(to_go, km), F.lit(1.0))
         place = F.col(axis) - left_over * F.coalesce(F.when(km > 0, F.col(f"{axis}_change")), F.lit(0.0))
-        return F.max_by(place, F.when(to_go >= 0, F.col("epoch_s")))
+        return F.max_by(place, F.when(to_go >= 0, F.col("fix_s")))
 
     return measured.rows.groupBy(*_TRIP).agg(
         (F.max("epoch_s") - F.col("start_s")).alias("driven_s"),
@@ -67,49 +74,62 @@ def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     )
 
 
-def with_routes(shapes: DataFrame, cell_share: float = CELL_SHARE) -> DataFrame:
-    """Add ``route``, a value that a driver's trips share if they follow the same track in the same direction.
+def assign_routes(shapes: DataFrame, cell_share: float = CELL_SHARE) -> DataFrame:
+    """Each trip's ``route``, a value that a driver's trips share if they follow one track in one direction.
 
-    Breaks separate trips, so the calendar bounds the windows here, whatever a driver sends.
+    In each round, a set becomes a route if it is the largest that every one of its remaining trips is in.
+    Breaks separate trips, so a driver has at most 72 a day, which bounds the windows here.
     """
     coordinates = len(WAYPOINT_SHARES) * len(POSITION)
     shift = F.col("grid") / GRIDS
     widest = F.degrees(F.least(F.col("km") * cell_share, F.lit(MAX_CELL_KM)) / EARTH_RADIUS_KM)
     width = F.pow(2.0, F.floor(F.log2(widest) + shift) - shift)
     cells = [F.floor(F.col("shape")[place] / width + shift) for place in range(coordinates)]
-    best_first = Window.partitionBy(*_TRIP[::-1]).orderBy(F.desc("sharing"), "grid")
-    return (
-        shapes.repartition(*DRIVER)
-        .withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
-        .withColumn("route", F.xxhash64(width, *cells))
-        .withColumn("sharing", F.count("*").over(Window.partitionBy("route", *DRIVER)))
-        .withColumn("choice", F.row_number().over(best_first))
-        .where(F.col("choice") == 1)
-        .select(*shapes.columns, "route")
-    )
+    options = shapes.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
+    waiting, assigned = options.select(*_TRIP, F.xxhash64(width, *cells).alias("route")), []
+    of_route, of_trip, route = Window.partitionBy("route", *DRIVER), Window.partitionBy(*_TRIP[::-1]), F.col("route")
+    while not assigned or not waiting.isEmpty():
+        judged = (
+            waiting.repartition(*DRIVER)
+            .withColumn("sharing", F.count("*").over(of_route))
+            .withColumn("is_choice", F.max(F.struct("sharing", route)).over(of_trip)["route"] == route)
+            .withColumn("is_agreed", F.bool_and("is_choice").over(of_route))
+            .withColumn("is_settled", F.bool_or("is_agreed").over(of_trip))
+        )
+        judged = materialize(judged.where("is_agreed OR NOT is_settled").select(*_TRIP, route, "is_agreed"))
+        assigned.append(judged.where("is_agreed").drop("is_agreed"))
+        waiting = judged.where("NOT is_agreed").drop("is_agreed")
+    return reduce(DataFrame.unionByName, assigned)
 
 
-def recurring_routes(pings: DataFrame, cell_share: float = CELL_SHARE) -> DataFrame:
-    """One row per driver and route, the most driven first, with that driver's share of time on familiar ones."""
-    trips = with_routes(trip_shapes(pings).where(F.col("km") >= MIN_TRIP_KM), cell_share)
+def recurring_routes(pings: DataFrame, cell_share: float = CELL_SHARE, min_trip_km: float = MIN_TRIP_KM) -> DataFrame:
+    """One row per driver and route, the most driven first, with that driver's share of time on familiar ones.
+
+    Trips shorter than ``min_trip_km``, or without two valid positions, follow no route. They make up the row
+    with ``route_no`` 0, which is never familiar, so a driver's rows add up to all its driving time.
+    """
+    shapes, km, has_route = materialize(trip_shapes(pings)), F.col("km"), F.col("route").isNotNull()
+    trips = shapes.join(assign_routes(shapes.where((km > 0) & (km >= min_trip_km)), cell_share), list(_TRIP), "left")
     ends = {"start_lon": 1, "start_lat": 2, "end_lon": -2, "end_lat": -1}
     routes = trips.groupBy(*DRIVER, "route").agg(
         F.count("*").alias("trips"),
         F.min("start_s").alias("first_start_s"),
         F.sum("driven_s").alias("driven_s"),
         F.avg("km").alias("mean_km"),
-        *[F.avg(F.element_at("shape", place)).alias(name) for name, place in ends.items()],
+        *[F.avg(F.when(has_route, F.element_at("shape", place))).alias(name) for name, place in ends.items()],
     )
-    driver, driven_s, is_familiar = Window.partitionBy(*DRIVER), F.col("driven_s"), F.col("trips") >= FAMILIAR_TRIPS
+    driver, driven_s = Window.partitionBy(*DRIVER), F.col("driven_s")
+    is_familiar = has_route & (F.col("trips") >= FAMILIAR_TRIPS)
+    place = F.row_number().over(driver.orderBy(~has_route, F.desc("trips"), "first_start_s"))
     familiar_s = F.sum(F.when(is_familiar, driven_s).otherwise(0)).over(driver)
     return routes.select(
         *DRIVER,
-        F.row_number().over(driver.orderBy(F.desc("trips"), "first_start_s")).alias("route_no"),
+        F.when(has_route, place).otherwise(0).alias("route_no"),
         "trips",
         "first_start_s",
         minutes(driven_s).alias("driving_minutes"),
         "mean_km",
         *ends,
         is_familiar.alias("is_familiar"),
-        (familiar_s / F.sum(driven_s).over(driver)).alias("familiar_share"),
+        F.try_divide(familiar_s, F.sum(driven_s).over(driver)).alias("familiar_share"),
     )

@@ -5,13 +5,16 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgrain.operators.areas import home_area_label_rate
 from fleetgrain.operators.regions import with_regions
 from fleetgrain.operators.routes import recurring_routes, trip_shapes
+from fleetgrain.operators.trips import driving_time
 from fleetgrain.sources.scratch import report_frame
+from fleetgrain.sources.tables import read_pings
 from tests.made_up import NOON, ping_frame
-from tests.support import as_if_large
+from tests.support import as_if_large, assert_same_rows
 
 HOME, WORK = (10.0, 0.1), (10.3, 0.1)
 MAIN_ROAD, BYPASS = [HOME, WORK], [HOME, (10.15, 0.25), WORK]
@@ -78,7 +81,14 @@ def test_trips_group_by_track_and_direction(spark, hot_rows):
         routes = recurring_routes(ping_frame(spark, pings))
     shown = routes.select("driver_id", "route_no", "trips", "is_familiar", "familiar_share")
     found = sorted(map(tuple, shown.collect()))
-    assert found == [(1, 1, 5, True, 7 / 8), (1, 2, 2, True, 7 / 8), (1, 3, 1, False, 7 / 8), (2, 1, 1, False, 0)]
+    assert found[:3] == [(1, 1, 5, True, 7 / 8), (1, 2, 2, True, 7 / 8), (1, 3, 1, False, 7 / 8)]
+    assert found[3:] == [(2, 0, 1, False, 0), (2, 1, 1, False, 0)]
+
+
+def test_a_drivers_routes_add_up_to_all_its_driving_time(spark, odd_dir):
+    pings = read_pings(spark, odd_dir)
+    totals = recurring_routes(pings).groupBy("dataset", "driver_id").agg(F.sum("driving_minutes").alias("dri_time"))
+    assert_same_rows(totals.toArrow(), driving_time(pings).select(*totals.columns).toArrow())
 
 
 def test_short_errands_in_different_directions_are_different_routes(spark):
