@@ -16,7 +16,7 @@ from fleetgrain.jobs import ingest, scoring, studies
 from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.jobs.ping_store import DayStore, MergedStore
 from fleetgrain.models.boosting import BATCH_BOOSTING, EXPLORE_BOOSTING, V2_BOOSTING, V3_BOOSTING, Boosting
-from fleetgrain.models.tuning import SHORTENING, TUNING_VALUES, grid
+from fleetgrain.models.tuning import TUNING_VALUES, grid
 from fleetgrain.reporting import LOGGER
 from fleetgrain.schema import TEST, TRAIN
 from fleetgrain.session import build_session
@@ -59,9 +59,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _boosting(full: Boosting, args: Arguments) -> Boosting:
-    given = {name: getattr(args, name) for name in ("num_leaves", "learning_rate", "max_rounds", "patience")}
-    overrides = {name: value for name, value in given.items() if value is not None}
-    return replace(full if args.full_length else full.quick(), **overrides)
+    names = ("num_leaves", "max_depth", "learning_rate", "max_rounds", "patience")
+    overrides = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    return replace(full.hurried() if args.hurried else full, **overrides)
 
 
 def _delivery_paths(args: Arguments) -> dict[str, str]:
@@ -148,7 +148,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     boosting, delivery, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    boosting.add_argument("--full-length", action="store_true", help="boost in thousands of small steps")
+    boosting.add_argument("--hurried", action="store_true", help="boost in large steps, for a first look")
+    boosting.add_argument("--max-depth", type=int)
     boosting.add_argument("--num-leaves", type=int)
     boosting.add_argument("--learning-rate", type=float)
     boosting.add_argument("--max-rounds", type=int)
@@ -182,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         command(name, summary, partial(_study, job, full), from_csv, boosting)
     tune = command("tune", "search a grid of settings, refit the best and score", _tune, from_csv)
-    tune.add_argument("--shortening", type=float, default=SHORTENING, help="divides rounds and multiplies rates")
+    tune.add_argument("--shortening", type=float, default=1.0, help="divides rounds and multiplies rates")
     for name, values in TUNING_VALUES.items():
         option = f"--{name.replace('_', '-')}"
         tune.add_argument(option, type=type(values[0]), nargs="+", default=values, help="default: %(default)s")

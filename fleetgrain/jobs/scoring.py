@@ -18,11 +18,10 @@ from fleetgrain.sources.csv_files import write_scores
 from fleetgrain.sources.stored import StoredTable, store
 
 SCORE_FILE = "test.csv"
-QUICK_BOOSTING = BATCH_BOOSTING.quick()
 
 
 def score_drivers(
-    spark: SparkSession, train_path: str, test_path: str, output: str, settings: Boosting = QUICK_BOOSTING
+    spark: SparkSession, train_path: str, test_path: str, output: str, settings: Boosting = BATCH_BOOSTING
 ) -> str:
     """From train and test ping CSV files to one CSV file with a score per test driver. Returns its path.
 
@@ -37,7 +36,7 @@ def score_drivers(
     return path
 
 
-def train_model(pings: DataFrame, model_folder: str, settings: Boosting = QUICK_BOOSTING) -> Scorer:
+def train_model(pings: DataFrame, model_folder: str, settings: Boosting = BATCH_BOOSTING) -> Scorer:
     """Train the batch job's model, and store it with its settings, input order, bounds and exponent."""
     with job_run(pings.sparkSession, model_folder):
         design = Design.of(pings)

@@ -9,24 +9,22 @@ grown by MLlib across the cluster, and the result is an ordinary ``GBTRegression
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgrain.models.trees import BoostedTrees, TreeSeries, input_vector
+from fleetgrain.models.held import MAX_BINS, Held, cached_by_lot
+from fleetgrain.models.trees import BoostedTrees, Node, TreeSeries
 from fleetgrain.operators.splits import SEED
-from fleetgrain.schema import DRIVER
 from fleetgrain.sources.scratch import LoopState
 
-# Below this many rows a task's start-up costs more than its share of a tree.
-MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 1_000_000
-# After this many rounds the residuals are stored, so that later rounds don't apply those trees again.
-ROUNDS_PER_STORE = 50
+# After this many rounds the residuals are stored and cached, so that later rounds don't apply those trees again.
+ROUNDS_PER_STORE = 16
 
 
 @dataclass(frozen=True)
@@ -40,22 +38,14 @@ class Boosting:
     patience: int | None = None
     seed: int = SEED
     min_leaf_drivers: int = 20
-    # MLlib samples the square of this many rows for every tree, to place the candidate splits.
-    max_bins: int = 64
 
     def __post_init__(self) -> None:
         if self.num_leaves < 2 or self.max_rounds < 1 or not 0 < self.learning_rate <= 1:
             raise ValueError(f"boosting needs two leaves, one round and a rate in (0, 1], not {self}")
 
-    @property
-    def depth(self) -> int:
-        """MLlib grows trees level by level, so the leaf budget becomes the least depth that holds it."""
-        needed = math.ceil(math.log2(self.num_leaves))
-        return min(needed, self.max_depth or needed)
-
-    def quick(self) -> Boosting:
-        """The same trees in a few large steps. Each level of a tree is a Spark job, so rounds are dear."""
-        return replace(self, learning_rate=0.4, max_rounds=12, patience=2)
+    def hurried(self) -> Boosting:
+        """The same trees in large steps, for a first look. It is still the patience that ends the fit."""
+        return replace(self, learning_rate=0.4, patience=2)
 
     def last_round(self, validation_mse: Sequence[float]) -> int:
         """The round after which boosting stops, unless a round that is yet to come improves."""
@@ -64,13 +54,13 @@ class Boosting:
         return min(self.max_rounds, best_round(validation_mse) + self.patience)
 
 
-# Each job's full-length settings.
+# Each job's settings.
 BATCH_BOOSTING = Boosting(num_leaves=31, max_depth=16, learning_rate=0.001, max_rounds=20000, patience=200)
 EXPLORE_BOOSTING = Boosting(num_leaves=3, learning_rate=0.1, max_rounds=2000, patience=200)
 V2_BOOSTING = Boosting(num_leaves=127, max_depth=8, learning_rate=0.05, max_rounds=20000, patience=500, seed=2018)
 V3_BOOSTING = Boosting(num_leaves=63, max_depth=8, learning_rate=0.05, max_rounds=20000, patience=200)
-# For studies that compare many fits: a fixed length, so that no held-out driver steers a fit.
-STUDY_BOOSTING = Boosting(num_leaves=15, learning_rate=0.4, max_rounds=5)
+# For studies that compare many fits.
+STUDY_BOOSTING = Boosting(num_leaves=15, learning_rate=0.05, max_rounds=20000, patience=50)
 
 
 def best_round(validation_mse: Sequence[float]) -> int:
@@ -80,9 +70,10 @@ def best_round(validation_mse: Sequence[float]) -> int:
 
 @dataclass(frozen=True)
 class BoostingRun:
-    """A kept model, and the errors after every round that was run."""
+    """A kept model, and the tree and errors of every round that was run."""
 
     model: BoostedTrees
+    roots: list[Node]
     fit_mse: list[float]
     validation_mse: list[float]
 
@@ -92,49 +83,37 @@ class BoostingRun:
         return math.sqrt(self.validation_mse[self.model.size - 1])
 
 
-@contextmanager
-def held_for_training(drivers: DataFrame, inputs: Sequence[str], count: int) -> Iterator[DataFrame]:
-    """Cache about ``count`` drivers for many passes, with their inputs as the vector ``features``.
-
-    The rows are put in an order of their own, so that fits don't depend on how the pings were stored.
-    """
-    cores = drivers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(count // MIN_TASK_ROWS, cores), count // MAX_TASK_ROWS, 1)
-    vectors = drivers.withColumn("features", input_vector(inputs)).drop(*inputs)
-    held = vectors.repartition(tasks, *DRIVER).sortWithinPartitions(*DRIVER).persist()
-    try:
-        yield held
-    finally:
-        held.unpersist()
-
-
-def boost(fit: DataFrame, validation: DataFrame | None, inputs: Sequence[str], settings: Boosting) -> BoostingRun:
-    """Fit trees to the ``target`` of held rows. With a patience, keep those up to the best validation round."""
-    if validation is None and settings.patience is not None:
+def boost(held: Held, is_fit: Column, is_validation: Column | None, settings: Boosting) -> BoostingRun:
+    """Fit trees to the ``target`` of some held rows. With a patience, keep those up to the best validation round."""
+    if is_validation is None and settings.patience is not None:
         raise ValueError("early stopping needs validation rows")
-    learner = DecisionTreeRegressor(
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_drivers,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    )
-    trees = TreeSeries(learner, settings.learning_rate)
-
-    def examples(rows: DataFrame, offset: float) -> DataFrame:
-        return rows.select("features", (F.col("target") - offset).alias("label"))
-
-    # A tree doesn't mind a shifted label, so the first one is fitted to the target and yields its mean.
-    intercept = (1 - settings.learning_rate) * trees.grow(examples(fit, 0.0))
-    sets = [examples(rows, intercept) for rows in (fit, validation) if rows is not None]
-    fit_mse, validation_mse, stored, state = [], [], 0, LoopState()
-
-    while len(fit_mse) < (last_round := settings.last_round(validation_mse)):
-        if len(fit_mse) == stored + ROUNDS_PER_STORE:
-            sets, stored = state.store([trees.residuals(rows, stored) for rows in sets]), len(trees)
-        while len(trees) < min(last_round, stored + ROUNDS_PER_STORE):
-            trees.grow(trees.residuals(sets[0], stored))
-        for rows, curve in zip(sets, (fit_mse, validation_mse)):
-            curve.extend(trees.errors(rows, stored)[len(curve) - stored :])
+    learner = DecisionTreeRegressor(minInstancesPerNode=settings.min_leaf_drivers, maxBins=MAX_BINS, seed=settings.seed)
+    trees = TreeSeries(learner, settings.learning_rate, settings.num_leaves, settings.max_depth)
+    mean = held.rows.where(is_fit).agg(F.avg("target")).first()[0]
+    sets = [
+        held.rows.where(chosen).select("lot", F.col(vector).alias("features"), (F.col("target") - mean).alias("label"))
+        for chosen, vector in ((is_fit, "binned"), (is_validation, "features"))
+        if chosen is not None
+    ]
+    roots, validation_mse, stored, state = [], [], 0, LoopState()
+
+    with ExitStack() as caches:
+        while len(trees) < (last_round := settings.last_round(validation_mse)):
+            if len(trees) == stored + ROUNDS_PER_STORE:
+                sets, stored = state.store([trees.residuals(rows, stored) for rows in sets]), len(trees)
+                caches.close()
+                sets = [caches.enter_context(cached_by_lot(rows, held.tasks)) for rows in sets]
+            while len(trees) < min(last_round, stored + ROUNDS_PER_STORE):
+                roots.append(trees.grow(trees.residuals(sets[0], stored)))
+            if is_validation is not None:
+                validation_mse[stored:] = trees.errors(sets[1], stored)
 
     kept = len(trees) if settings.patience is None else best_round(validation_mse)
-    return BoostingRun(BoostedTrees(tuple(inputs), intercept, trees.ensemble(kept)), fit_mse, validation_mse)
+    fit_mse = list(accumulate((_error_after(root, settings.learning_rate) for root in roots), min))
+    return BoostingRun(BoostedTrees(held.inputs, mean, trees.ensemble(kept)), roots, fit_mse, validation_mse)
+
+
+def _error_after(root: Node, rate: float) -> float:
+    """The mean squared residual that a tree leaves on its own rows, which follows from its nodes without a pass."""
+    explained = sum(leaf.drivers * leaf.value**2 for _, leaf in root.leaves()) / root.drivers
+    return root.variance + root.value**2 - rate * (2 - rate) * explained

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrain.concurrency import side_by_side
-from fleetgrain.models.boosting import held_for_training
 from fleetgrain.models.design import stored_features
+from fleetgrain.models.held import held_as_vectors
 from fleetgrain.models.trees import input_vector
 from fleetgrain.operators.labels import labelled_drivers
 from fleetgrain.operators.splits import FIT, SEED, holdout
@@ -33,7 +33,7 @@ def loss_probability(pings: DataFrame) -> DataFrame:
     )
     label = F.col("is_positive").cast("double").alias("label", metadata=_TWO_CLASSES)
     report("forest settings", **FOREST)
-    with held_for_training(drivers.where(F.col("role") == FIT).select("*", label), inputs, labels.count()) as held:
+    with held_as_vectors(drivers.where(F.col("role") == FIT).select("*", label), inputs, labels.count()) as held:
         forest = RandomForestClassifier(**FOREST).fit(held)
     classified = forest.transform(drivers.withColumn("features", input_vector(inputs)))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")

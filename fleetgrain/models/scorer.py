@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -62,7 +62,8 @@ class Scorer:
             ensemble = GBTRegressionModel.load(files.join(folder, manifest["trees"]))
             model = BoostedTrees(tuple(manifest["inputs"]), manifest["intercept"], ensemble)
             scaling = MinMax({name: tuple(manifest["bounds"][name]) for name in model.inputs})
-            scorer = cls(model, scaling, Boosting(**manifest["settings"]), manifest["boxcox_exponent"])
+            settings = Boosting(**{field.name: manifest["settings"][field.name] for field in fields(Boosting)})
+            scorer = cls(model, scaling, settings, manifest["boxcox_exponent"])
             is_whole = ensemble.totalNumNodes == manifest["nodes"]
         except (KeyError, TypeError, ValueError, Py4JJavaError, PySparkException) as error:
             raise UnusableModelError(f"the model in {folder} is incomplete") from error

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetgrain.models.boosting import held_for_training
+from fleetgrain.models.held import held_as_vectors
 from fleetgrain.operators.splits import SEED
 from fleetgrain.schema import DRIVER
 from fleetgrain.sources.scratch import report_frame
@@ -85,7 +85,7 @@ def segment_drivers(
     points, count = drivers.withColumn("point", F.array(*inputs)), drivers.count()
     if not count:
         raise ValueError("there are no drivers to segment")
-    with held_for_training(points, inputs, count) as held:
+    with held_as_vectors(points, inputs, count) as held:
         centres, clusters = _settle(held, _rough_centres(held, segments, seed), count, segments)
 
     segment = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int") - 1

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.models.boosting import Boosting, BoostingRun, boost, held_for_training
+from fleetgrain.models.boosting import Boosting, BoostingRun, boost
 from fleetgrain.models.design import Design
+from fleetgrain.models.held import Held, held_for_training
 from fleetgrain.models.trees import BoostedTrees
 from fleetgrain.operators.splits import FIT, VALIDATION, holdout
 from fleetgrain.reporting import report
@@ -38,15 +39,14 @@ def baseline_rmse(roles: dict[object, Part]) -> float:
     return math.sqrt(roles[VALIDATION].variance + (roles[VALIDATION].mean - roles[FIT].mean) ** 2)
 
 
-def boost_by_role(labelled: DataFrame, inputs: Sequence[str], settings: Boosting) -> BoostingRun:
+def boost_by_role(held: Held, settings: Boosting) -> BoostingRun:
     """Fit on the drivers whose ``role`` is to fit, and validate on the others."""
-    role = F.col("role")
-    return boost(labelled.where(role == FIT), labelled.where(role == VALIDATION), inputs, settings)
+    return boost(held, F.col("role") == FIT, F.col("role") == VALIDATION, settings)
 
 
 def report_settings(settings: Boosting, **more: object) -> None:
-    """Report the settings of a fit, with the depth that its leaf budget comes to."""
-    report("boosting settings", **asdict(settings), tree_depth=settings.depth, **more)
+    """Report the settings of a fit."""
+    report("boosting settings", **asdict(settings), **more)
 
 
 def report_splits(model: BoostedTrees) -> None:
@@ -82,11 +82,12 @@ def train_by_role(labelled: DataFrame, inputs: Sequence[str], settings: Boosting
     report("holdout", fit_drivers=roles[FIT].drivers, validation_drivers=roles[VALIDATION].drivers)
     report_settings(settings)
     with held_for_training(labelled, inputs, roles[FIT].drivers) as held:
-        run = boost_by_role(held, inputs, settings)
+        run = boost_by_role(held, settings)
     training = Training(run, labelled, baseline_rmse(roles))
     report(
         "validation",
         best_round=run.model.size,
+        ended_by="max_rounds" if len(run.roots) == settings.max_rounds else "patience",
         rmse=run.validation_rmse,
         baseline_rmse=training.baseline_rmse,
         mse_per_round=run.validation_mse,

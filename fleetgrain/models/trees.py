@@ -1,7 +1,9 @@
-"""A fitted ensemble of regression trees: predicting with it, and reading how it decides."""
+"""Regression trees: growing them with MLlib, pruning them best-first, predicting, and reading how they decide."""
 
 from __future__ import annotations
 
+import heapq
+import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,40 +17,150 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MLLIB_MAX_DEPTH = 30
+# MLlib first grows so many levels more than a balanced tree has, and then as many more as often as needed.
+_SPARE_LEVELS = 4
+_AS_LEAF = {
+    "gain": -1.0,
+    "leftChild": -1,
+    "rightChild": -1,
+    "split": {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1},
+}
+
 
 def input_vector(inputs: Sequence[str]) -> Column:
     """The input columns, none of them null, as the vector that MLlib takes."""
     return array_to_vector(F.array(*inputs).cast("array<double>"))
 
 
+class _NodeRecords:
+    """Moves whole trees out of the JVM and back, as one JSON list of the records in which MLlib stores nodes."""
+
+    def __init__(self) -> None:
+        jvm = SparkContext._gateway.jvm
+        jackson, storage = jvm.com.fasterxml.jackson, "org.apache.spark.ml.tree.DecisionTreeModelReadWrite"
+        self._json = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+        self._json.configure(jackson.databind.MapperFeature.AUTO_DETECT_GETTERS, False)
+        annotation = jackson.annotation
+        self._json.setVisibility(annotation.PropertyAccessor.FIELD, annotation.JsonAutoDetect.Visibility.ANY)
+        self._storage, self._records = (getattr(getattr(jvm, storage + end), "MODULE$") for end in ("$", "$NodeData$"))
+        self._list_class = jvm.java.lang.Class.forName(f"[L{storage}$NodeData;")
+        self.tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+
+    def read(self, tree: JavaObject) -> list[dict]:
+        """A tree's nodes, each at the place that its ``id`` gives; parents come before their children."""
+        return json.loads(self._json.writeValueAsString(self._records.build(tree.rootNode(), 0)._1()))
+
+    def tree(self, records: list[dict], features: int) -> JavaObject:
+        """The inverse of :meth:`read`."""
+        root = self._storage.buildTreeFromNodes(self._json.readValue(json.dumps(records), self._list_class), "variance")
+        return self.tree_class("pruned_tree", root, features)
+
+
+def _pruned(records: list[dict], leaves: int) -> list[dict]:
+    """The tree that arises if, from the root on, the split that lowers the squared error most always comes next."""
+    chosen, frontier = set(), [(0.0, 0)]
+    while frontier and len(chosen) < leaves - 1:
+        node = records[heapq.heappop(frontier)[1]]
+        if node["leftChild"] >= 0:
+            chosen.add(node["id"])
+            for child in (records[node["leftChild"]], records[node["rightChild"]]):
+                heapq.heappush(frontier, (-child["gain"] * child["rawCount"], child["id"]))
+    kept = []
+
+    def keep(node: dict) -> int:
+        kept.append(copy := {**node, "id": len(kept)})
+        sides = ("leftChild", "rightChild") if node["id"] in chosen else ()
+        copy |= {side: keep(records[node[side]]) for side in sides} or _AS_LEAF
+        return copy["id"]
+
+    keep(records[0])
+    return kept
+
+
+class Node(NamedTuple):
+    """A tree node with the mean and variance of its ``drivers``. A split lowers that variance by ``gain``."""
+
+    value: float
+    variance: float
+    drivers: int
+    feature: int | None = None
+    gain: float = 0.0
+    children: tuple[Node, ...] = ()
+
+    @classmethod
+    def of(cls, records: list[dict], place: int = 0) -> Node:
+        """One of MLlib's nodes and everything below it."""
+        node = records[place]
+        figures = node["prediction"], node["impurity"], node["rawCount"]
+        if node["leftChild"] < 0:
+            return cls(*figures)
+        children = (cls.of(records, node["leftChild"]), cls.of(records, node["rightChild"]))
+        return cls(*figures, node["split"]["featureIndex"], node["gain"], children)
+
+    @property
+    def depth(self) -> int:
+        """The most splits on the way to a leaf."""
+        return max(depth for depth, _ in self.leaves())
+
+    def leaves(self, depth: int = 0) -> list[tuple[int, Node]]:
+        """Each leaf with its depth, left to right."""
+        return [leaf for child in self.children for leaf in child.leaves(depth + 1)] or [(depth, self)]
+
+    def splits(self) -> Iterator[tuple[int, float]]:
+        """Each split's feature, and by how much it lowers the sum of squared errors."""
+        if self.children:
+            yield self.feature, self.gain * self.drivers
+        for child in self.children:
+            yield from child.splits()
+
+    def paths(self) -> Iterator[list[tuple[int, float]]]:
+        """For each leaf, left to right, the features split on the way there and how each moved the value."""
+        if not self.children:
+            yield []
+        for child in self.children:
+            for rest in child.paths():
+                yield [(self.feature, child.value - self.value), *rest]
+
+
 class TreeSeries:
-    """Equally weighted MLlib trees, grown one after another on rows of ``features`` and ``label``.
+    """Equally weighted trees of at most so many leaves and levels, grown on rows of ``features`` and ``label``.
+
+    MLlib grows level by level and knows no leaf limit. A node's best split doesn't depend on the rest of the
+    tree, though, so the tree that best-first growth would give lies within MLlib's, if that is deep enough.
 
     This holds MLlib's JVM objects. Only they can assemble trees into a ``GBTRegressionModel``, and the
     Python wrappers copy every parameter on every call, which takes longer than growing a small tree.
     """
 
-    def __init__(self, learner: DecisionTreeRegressor, weight: float) -> None:
+    def __init__(self, learner: DecisionTreeRegressor, weight: float, leaves: int, max_depth: int | None) -> None:
         learner._transfer_params_to_java()
-        self._learner, self._weight, self._trees = learner, float(weight), []
-        self._gateway = SparkContext._gateway
-        regression = self._gateway.jvm.org.apache.spark.ml.regression
-        self._tree_class, self._ensemble_class = regression.DecisionTreeRegressionModel, regression.GBTRegressionModel
+        self._learner, self._weight, self._leaves, self._trees = learner, float(weight), leaves, []
+        self._depth_limit = min(max_depth or MLLIB_MAX_DEPTH, leaves - 1, MLLIB_MAX_DEPTH)
+        self._depth = min((leaves - 1).bit_length() + _SPARE_LEVELS, self._depth_limit)
+        self._gateway, self._records = SparkContext._gateway, _NodeRecords()
+        self._ensemble_class = self._gateway.jvm.org.apache.spark.ml.regression.GBTRegressionModel
 
     def __len__(self) -> int:
         return len(self._trees)
 
-    def grow(self, examples: DataFrame) -> float:
-        """Fit one more tree, and return the mean label of its examples."""
-        self._trees.append(self._learner._java_obj.fit(examples._jdf))
-        return self._trees[-1].rootNode().prediction()
+    def grow(self, examples: DataFrame) -> Node:
+        """Fit one more tree, and return its root."""
+        grown = self._learner._java_obj.setMaxDepth(self._depth).fit(examples._jdf)
+        records = _pruned(self._records.read(grown), self._leaves)
+        root = Node.of(records)
+        if root.depth == self._depth < self._depth_limit:
+            self._depth = min(self._depth + _SPARE_LEVELS, self._depth_limit)
+            return self.grow(examples)
+        self._trees.append(self._records.tree(records, grown.numFeatures()))
+        return root
 
     def residuals(self, examples: DataFrame, start: int) -> DataFrame:
         """The examples, with what the trees from ``start`` on predict taken off their labels."""
         if start == len(self):
             return examples
         predicted = DataFrame(self._assemble(self._trees[start:]).transform(examples._jdf), examples.sparkSession)
-        return predicted.selectExpr("features", "label - prediction AS label")
+        return predicted.selectExpr("lot", "features", "label - prediction AS label")
 
     def errors(self, examples: DataFrame, start: int) -> list[float]:
         """The mean squared error after each tree from ``start`` on, all in one pass."""
@@ -59,49 +171,13 @@ class TreeSeries:
         return GBTRegressionModel(self._assemble(self._trees[:size]))
 
     def _assemble(self, trees: Sequence[JavaObject]) -> JavaObject:
-        members = self._gateway.new_array(self._tree_class, len(trees))
+        members = self._gateway.new_array(self._records.tree_class, len(trees))
         weights = self._gateway.new_array(self._gateway.jvm.double, len(trees))
         for place, tree in enumerate(trees):
             members[place], weights[place] = tree, self._weight
         return self._ensemble_class("boosted_trees", members, weights, trees[0].numFeatures())
 
 
-class Node(NamedTuple):
-    """A tree node. A leaf has only a ``value``; a split lowers the variance of its rows by ``gain``."""
-
-    value: float
-    feature: int | None = None
-    gain: float = 0.0
-    children: tuple[Node, ...] = ()
-
-    @classmethod
-    def from_java(cls, node: JavaObject) -> Node:
-        """Copy an MLlib node and everything below it."""
-        if node.toString().startswith("LeafNode"):
-            return cls(node.prediction())
-        children = (cls.from_java(node.leftChild()), cls.from_java(node.rightChild()))
-        return cls(node.prediction(), node.split().featureIndex(), node.gain(), children)
-
-    def splits(self, share: float = 1.0) -> Iterator[tuple[int, float]]:
-        """Each split's feature, and its gain weighted by the ``share`` of all rows that reach it."""
-        if self.children:
-            left, right = self.children
-            # A node's value is the weighted mean of its children's, which gives away the weights.
-            to_left = (self.value - right.value) / (left.value - right.value) if left.value != right.value else 0.5
-            to_left = min(max(to_left, 0.0), 1.0)
-            yield self.feature, self.gain * share
-            yield from left.splits(share * to_left)
-            yield from right.splits(share * (1 - to_left))
-
-    def paths(self) -> Iterator[list[tuple[int, float]]]:
-        """For each leaf, left to right, the features split on the way there and how each moved the value."""
-        if not self.children:
-            yield []
-        for child in self.children:
-            for rest in child.paths():
-                yield [(self.feature, child.value - self.value), *rest]
-
-
 class Importance(NamedTuple):
     """How much a model relies on one input."""
 
@@ -127,7 +203,8 @@ class BoostedTrees:
     @cached_property
     def roots(self) -> list[Node]:
         """The structure of each tree."""
-        return [Node.from_java(tree.rootNode()) for tree in self.ensemble._java_obj.trees()]
+        records = _NodeRecords()
+        return [Node.of(records.read(tree)) for tree in self.ensemble._java_obj.trees()]
 
     def predict(self, rows: DataFrame, name: str = "pred") -> DataFrame:
         """Add the prediction to rows that hold the inputs."""

@@ -1,13 +1,15 @@
-"""Queries that train models on the ping tables and show how they fit, rank, generalise and decide."""
+"""Queries that train models on the ping tables and show how they fit, rank, generalise and decide.
 
-from dataclasses import replace
+They are meant to answer within minutes, so they boost in larger steps than the jobs do, and report the settings.
+No number of rounds cuts them short: each fit runs until its validation error stops improving.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgrain.jobs.scoring import QUICK_BOOSTING, SCORE_FILE, score_delivery, train_model
+from fleetgrain.jobs.scoring import SCORE_FILE, score_delivery, train_model
 from fleetgrain.jobs.studies import segment
 from fleetgrain.models import explain, selection, tuning
-from fleetgrain.models.boosting import STUDY_BOOSTING
+from fleetgrain.models.boosting import BATCH_BOOSTING, STUDY_BOOSTING
 from fleetgrain.models.classifier import loss_probability
 from fleetgrain.models.design import Design
 from fleetgrain.models.training import Training, train
@@ -19,10 +21,15 @@ from fleetgrain.sources.csv_files import read_scores, write_scores
 from fleetgrain.sources.scratch import report_frame, scratch_folder
 from fleetgrain.sources.tables import read_csv_lines, read_pings
 
+HURRIED_BATCH = BATCH_BOOSTING.hurried()
+HURRIED_STUDY = STUDY_BOOSTING.hurried()
+# Divides the rounds of the tuning grid, and multiplies its rates.
+GRID_SHORTENING = 50.0
+
 
 def _batch_model(spark: SparkSession, data_dir: str) -> tuple[Design, Training]:
     design = Design.of(read_pings(spark, data_dir))
-    return design, train(design, QUICK_BOOSTING)
+    return design, train(design, HURRIED_BATCH)
 
 
 def driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +52,19 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trees of a short fit without early stopping: their size, first split and the error that they leave."""
-    design = Design.of(read_pings(spark, data_dir))
-    run = train(design, replace(STUDY_BOOSTING, num_leaves=QUICK_BOOSTING.num_leaves)).run
+    """Every tree that the batch model's fit grew: its leaves, depth, first split and the error that it leaves."""
+    design, training = _batch_model(spark, data_dir)
     rows = [
-        (number, len(list(root.paths())), design.inputs[root.feature] if root.children else None, error)
-        for number, (root, error) in enumerate(zip(run.model.roots, run.fit_mse), 1)
+        (number, len(root.leaves()), root.depth, design.inputs[root.feature] if root.children else None, error)
+        for number, (root, error) in enumerate(zip(training.run.roots, training.run.fit_mse), 1)
     ]
-    return report_frame(spark, rows, "tree int, leaves int, first_split string, fit_mse double")
+    return report_frame(spark, rows, "tree int, leaves int, depth int, first_split string, fit_mse double")
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch model's fit and validation error round by round, until validation stops improving."""
     run = _batch_model(spark, data_dir)[1].run
-    limits = QUICK_BOOSTING.learning_rate, QUICK_BOOSTING.max_rounds, QUICK_BOOSTING.patience
+    limits = HURRIED_BATCH.learning_rate, HURRIED_BATCH.max_rounds, HURRIED_BATCH.patience
     return report_frame(
         spark,
         [
@@ -104,7 +110,7 @@ def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV delivery's drivers scored by a stored model, beside that model's scores before it was stored."""
     model_folder = scratch_folder(spark)
-    original = train_model(read_pings(spark, data_dir), model_folder)
+    original = train_model(read_pings(spark, data_dir), model_folder, HURRIED_BATCH)
     scored = score_delivery(read_csv_lines(spark, data_dir), model_folder, scratch_folder(spark))
     return original.score(scored, "pred_before_saving").select(*DRIVER, "missing_inputs", "pred", "pred_before_saving")
 
@@ -112,7 +118,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning job's 16 settings cross-validated on five folds, with the best marked."""
     design = Design.of(read_pings(spark, data_dir), V4)
-    found = tuning.search(design.labelled(with_folds), design.inputs)
+    found = tuning.search(design.labelled(with_folds), design.inputs, shortening=GRID_SHORTENING)
     sizes = {fold: part.drivers for fold, part in found.folds.items()}
     return report_frame(
         spark,
@@ -130,25 +136,25 @@ def refitted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the grid search's winner, once it is refitted on all labelled drivers."""
     design = Design.of(read_pings(spark, data_dir), V4)
     folded = design.labelled(with_folds)
-    model = tuning.refit(folded, design.inputs, tuning.search(folded, design.inputs))
+    model = tuning.refit(folded, design.inputs, tuning.search(folded, design.inputs, shortening=GRID_SHORTENING))
     return report_frame(spark, model.importances(), "feature string, splits bigint, gain_share double, place int")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled driver scored by a model that never saw it."""
     design = Design.of(read_pings(spark, data_dir))
-    scored = tuning.out_of_fold_scores(design.labelled(with_folds), design.inputs)
+    scored = tuning.out_of_fold_scores(design.labelled(with_folds), design.inputs, HURRIED_STUDY)
     return scored.select("driver_id", "fold", "target", "baseline", "pred")
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five feature sets ranked by validation error on the same drivers, target, split and settings."""
-    return selection.compare_feature_sets(read_pings(spark, data_dir))
+    return selection.compare_feature_sets(read_pings(spark, data_dir), settings=HURRIED_STUDY)
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ever smaller feature sets, each without the four features that the trees before used least."""
-    return selection.eliminate_features(Design.of(read_pings(spark, data_dir)))
+    return selection.eliminate_features(Design.of(read_pings(spark, data_dir)), settings=HURRIED_STUDY)
 
 
 def positive_label_probability(spark: SparkSession, data_dir: str) -> DataFrame:

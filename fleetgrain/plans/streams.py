@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgrain.jobs.scoring import train_model
+from fleetgrain.plans.models import HURRIED_BATCH
 from fleetgrain.sources.scratch import scratch_folder
 from fleetgrain.sources.tables import read_pings, table_path
 from fleetgrain.streaming import feed
@@ -49,5 +50,5 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test driver's score before and after the feed, from a model stored before the stream starts."""
     history, model_folder = read_pings(spark, data_dir), scratch_folder(spark)
-    train_model(history, model_folder)
+    train_model(history, model_folder, HURRIED_BATCH)
     return DriverScores(history, model_folder, scratch_folder(spark)).catch_up(_feed(spark, data_dir))

@@ -39,7 +39,7 @@ FEED = "--feed {data}/ping_feed.parquet"
 # Each command's arguments, but for its output folder.
 COMMANDS = {
     "tune": f"{CSV_FILES} --shortening 250",
-    **dict.fromkeys(["train", "score", "explore", "rank-v2", "rank-v3"], f"{CSV_FILES} --max-rounds 3"),
+    **dict.fromkeys(["train", "score", "explore", "rank-v2", "rank-v3"], f"{CSV_FILES} --hurried --max-rounds 3"),
     "ingest": "--test {data}/test.csv",
     "segment": "--data {data}",
     "store-days": "--data {data}",

@@ -1,19 +1,23 @@
 """Boosting against a brute-force version, and what is built on it, on small made-up drivers."""
 
+import inspect
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fleetgrain.models import boosting, explain, segments, tuning
-from fleetgrain.models.boosting import Boosting
+from fleetgrain import cli
+from fleetgrain.jobs import scoring, studies
+from fleetgrain.models import boosting, explain, held, segments, tuning
+from fleetgrain.models.boosting import BATCH_BOOSTING, Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
 from fleetgrain.sources.scratch import report_frame
 
 INPUTS = ("strong", "weak", "noise", "constant")
 DRIVERS = 300
-SETTINGS = Boosting(num_leaves=4, learning_rate=0.5, max_rounds=5)
+SETTINGS = Boosting(num_leaves=5, learning_rate=0.5, max_rounds=5)
 
 RNG = np.random.default_rng(0)
 X = np.column_stack([RNG.integers(0, 6, (DRIVERS, 3)) / 5, np.full(DRIVERS, -1.0)])
@@ -36,25 +40,33 @@ def brute_force(is_fit, settings):
     def squared_error(values):
         return values.var() * len(values)
 
-    def tree(residual, members, depth):
+    def best_split(residual, members):
         fitted, candidates = members & is_fit, []
-        for feature in range(len(INPUTS)) if depth else ():
+        for feature in range(len(INPUTS)):
             values = np.unique(X[is_fit, feature])
             for threshold in (values[1:] + values[:-1]) / 2:
                 sides = [residual[fitted & side] for side in (X[:, feature] <= threshold, X[:, feature] > threshold)]
                 if min(map(len, sides)) >= settings.min_leaf_drivers:
-                    candidates.append((sum(map(squared_error, sides)), feature, threshold))
-        if not candidates:
-            return members * residual[fitted].mean()
-        error, feature, threshold = min(candidates)
-        splits.append((INPUTS[feature], squared_error(residual[fitted]) - error))
-        left = X[:, feature] <= threshold
-        return tree(residual, members & left, depth - 1) + tree(residual, members & ~left, depth - 1)
+                    change = sum(map(squared_error, sides)) - squared_error(residual[fitted])
+                    candidates.append((change, feature, threshold))
+        return min(candidates, default=(0.0,))
+
+    def tree(residual):
+        leaves = [(np.full(DRIVERS, True), 0)]
+        while len(leaves) < settings.num_leaves:
+            open_leaves = [at for at, (_, depth) in enumerate(leaves) if depth != settings.max_depth]
+            change, *split = min([(*best_split(residual, leaves[at][0]), at) for at in open_leaves], default=(0.0,))
+            if change >= 0:
+                break
+            feature, threshold, at = split
+            splits.append((INPUTS[feature], -change))
+            (members, depth), left = leaves.pop(at), X[:, feature] <= threshold
+            leaves += [(members & left, depth + 1), (members & ~left, depth + 1)]
+        return sum(members * residual[members & is_fit].mean() for members, _ in leaves)
 
     rounds = [np.full(DRIVERS, TARGET[is_fit].mean())]
     for _ in range(settings.max_rounds):
-        step = tree(TARGET - rounds[-1], np.full(DRIVERS, True), settings.depth)
-        rounds.append(rounds[-1] + settings.learning_rate * step)
+        rounds.append(rounds[-1] + settings.learning_rate * tree(TARGET - rounds[-1]))
     return np.array(rounds[1:]), splits
 
 
@@ -117,8 +129,59 @@ def test_the_stopping_rule():
     patient = Boosting(max_rounds=6, patience=2)
     curves = [[], [3, 4, 3], [3, 4, 2], [5, 4, 3, 2, 1]]
     assert [patient.last_round(curve) for curve in curves] == [3, 3, 5, 6]
-    limits = [(3, None), (31, 16), (127, 8), (255, 5)]
-    assert [Boosting(leaves, depth).depth for leaves, depth in limits] == [2, 5, 7, 5]
+
+
+def test_jobs_and_commands_default_to_their_whole_schedule():
+    jobs = [scoring.score_drivers, scoring.train_model, studies.explore, studies.rank_v2_features, studies.rank_v3_features]
+    defaults = [inspect.signature(job).parameters["settings"].default for job in jobs]
+    expected = [(0.001, 20000, 200)] * 2 + [(0.1, 2000, 200), (0.05, 20000, 500), (0.05, 20000, 200)]
+    assert [(each.learning_rate, each.max_rounds, each.patience) for each in defaults] == expected
+    score, tune = (cli.build_parser().parse_args([name, "--train=a", "--test=b", "--output=c"]) for name in ("score", "tune"))
+    assert cli._boosting(BATCH_BOOSTING, score) == defaults[0] and tune.shortening == 1
+    assert BATCH_BOOSTING.hurried().max_rounds == 20000
+
+
+def many_drivers(spark, count, target):
+    """Made-up drivers with uniform inputs."""
+    inputs = [f"pmod(xxhash64(id, '{name}'), 100003) / 100003d AS {name}" for name in INPUTS]
+    drivers = spark.range(count).selectExpr("'train' AS dataset", "id AS driver_id", "int(id % 2) AS fold", *inputs)
+    return drivers.selectExpr("*", f"{target} AS target", "if(driver_id % 5 = 0, 'validation', 'fit') AS role")
+
+
+# Each of many narrow steps is worth more than all below it, so the best tree is a chain.
+LOPSIDED = "pow(3, floor(strong * 16)) / 1e7"
+
+
+@pytest.mark.parametrize(("leaves", "max_depth", "shape"), [(3, None, (3, 2)), (12, 16, (12, 11)), (31, 4, (5, 4))])
+def test_leaves_and_depth_are_limited_separately(spark, leaves, max_depth, shape):
+    drivers = many_drivers(spark, 2000, LOPSIDED).withColumn("strong", F.expr("floor(strong * 16) / 16"))
+    (root,) = train_by_role(drivers, ["strong"], Boosting(leaves, max_depth, max_rounds=1)).model.roots
+    real_splits = sum(gain > 1e-12 for _, gain in root.splits())
+    assert (real_splits + 1, root.depth) == shape and len(root.leaves()) <= leaves
+
+
+def test_the_depth_limit_matters_to_a_search(spark):
+    drivers = many_drivers(spark, 2000, LOPSIDED).withColumn("strong", F.expr("floor(strong * 16) / 16"))
+    found = tuning.search(drivers, ["strong"], tuning.grid([1.0], max_depth=[8, 16], n_rounds=[1], num_leaves=[31]))
+    shallow, deep = map(found.mean_r2, found.r2)
+    assert shallow < deep and found.best.max_depth == 16
+
+
+def test_a_large_fit_runs_until_its_patience_ends_it(spark, reports):
+    drivers = many_drivers(spark, 50_000, "sin(6 * strong) + weak * weak + noise")
+    run = train_by_role(drivers, ["strong", "weak"], replace(BATCH_BOOSTING.hurried(), max_depth=6)).run
+    assert run.model.size > 12 and len(run.roots) == run.model.size + 2
+    assert reports()["validation"][0]["ended_by"] == "patience"
+    assert all(len(root.leaves()) <= 31 for root in run.roots)
+
+
+def test_a_fit_does_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    drivers, predictions = many_drivers(spark, 30_000, "sin(6 * strong) + weak * noise"), []
+    for task_rows in (12_000, 4_000):
+        monkeypatch.setattr(held, "MIN_TASK_ROWS", task_rows)
+        model = train_by_role(drivers, INPUTS, Boosting(num_leaves=6, max_rounds=2)).model
+        predictions.append(column(model.predict(drivers).select("driver_id", "pred"), "pred"))
+    np.testing.assert_allclose(*predictions, rtol=0, atol=1e-12)
 
 
 def test_too_few_drivers_give_the_mean_or_a_clear_refusal(spark):
