@@ -1,10 +1,16 @@
-"""The stored feature table, kept current by recomputing only the drivers that the feed touches."""
+"""The stored feature table, kept current by recomputing only the drivers that the feed touches.
+
+History, messages and features all lie in folders by a hash bucket of the driver. A refresh opens, and in time
+compacts, only the buckets of its own drivers.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrain.concurrency import side_by_side
 from fleetgrain.operators.cleaning import is_usable
 from fleetgrain.operators.features import FINAL
 from fleetgrain.operators.joins import rows_sharing, unseen_rows
@@ -13,16 +19,26 @@ from fleetgrain.sources import files
 from fleetgrain.sources.scratch import materialize, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
+BY_BUCKET = ("bucket",)
+# A store gets one bucket for so many pings of its history, within these limits.
+BUCKET_PINGS = 5_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+
 _PING = (*DRIVER, *TIME_ORDER, *READINGS)
 _LARGEST_BIGINT = 2**63 - 1
 
 
+def buckets_of(rows: DataFrame) -> list[int]:
+    """The distinct values of ``bucket``; ``MAX_BUCKETS`` bounds them."""
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
+
 @dataclass(frozen=True)
 class FeatureStore:
     """Features over a fixed ``history`` of pings, followed by every feed message applied so far.
 
-    Medians and distances cannot be patched when a late ping arrives, so the messages are kept, and a
-    touched driver's features are computed afresh from all its pings.
+    Medians and distances cannot be patched when a late ping arrives, so the pings are kept, and a
+    touched driver's features are computed afresh from all of its own.
     """
 
     folder: str
@@ -30,19 +46,20 @@ class FeatureStore:
 
     @property
     def features(self) -> StoredTable:
-        """One row per driver: its ``status``, its number of ``feed_messages`` and its features."""
-        return StoredTable(self.history.sparkSession, files.join(self.folder, "features"), keys=DRIVER)
-
-    @property
-    def _messages(self) -> StoredTable:
-        return StoredTable(self.history.sparkSession, files.join(self.folder, "messages"))
+        """One row per driver: its ``status``, its number of ``feed_messages``, its features and its ``bucket``."""
+        return self._table("features", DRIVER)
 
     @short_lived_scratch()
     def build(self) -> None:
-        """Write the features of the history, unless that has been done."""
-        if not self.features.exists():
-            figures = F.lit("untouched").alias("status"), F.lit(0).cast("bigint").alias("feed_messages")
-            self.features.replace(FINAL.build(self.history).select(*DRIVER, *figures, *FINAL.inputs))
+        """Store the history by bucket, and its features, unless that has been done."""
+        figures = F.lit("untouched").alias("status"), F.lit(0).cast("bigint").alias("feed_messages")
+        pings = self._with_bucket(self.history.select(*_PING))
+        makers = {
+            self._table("history"): lambda: pings,
+            self.features: lambda: self._with_bucket(FINAL.build(pings).select(*DRIVER, *figures, *FINAL.inputs)),
+        }
+        missing = [table for table in makers if not table.exists()]
+        side_by_side(pings.sparkSession, [lambda table=table: table.replace(makers[table]()) for table in missing])
 
     @short_lived_scratch()
     def refresh(self, feed: DataFrame, number: int | None = None) -> DataFrame:
@@ -50,24 +67,40 @@ class FeatureStore:
 
         A stream passes a rising ``number`` from 1, so that a retried batch isn't written twice.
         """
-        messages = feed.where(is_usable()).select(*_PING)
-        unseen = messages.distinct()
-        if self._messages.exists(before=number):
-            unseen = unseen_rows(unseen, self._messages.read(before=number), ["seq"])
-        self._messages.add(unseen, number)
+        messages, stored = self._with_bucket(feed.where(is_usable()).select(*_PING)), self._table("messages")
+        unseen, buckets = messages.distinct(), buckets_of(messages)
+        if stored.exists(before=number):
+            unseen = unseen_rows(unseen, stored.read(before=number, within=buckets), ["seq"])
+        stored.add(unseen, number)
 
-        pings = self._all_pings_of_senders(messages)
+        pings = self._all_pings_of_senders(messages, buckets)
         sources = pings.groupBy(*DRIVER).agg(
             F.when(F.bool_and("from_feed"), "new").otherwise("refreshed").alias("status"),
             F.count_if("from_feed").alias("feed_messages"),
         )
-        return self.features.add(sources.join(FINAL.build(pings), list(DRIVER)), number)
+        return self.features.add(self._with_bucket(sources.join(FINAL.build(pings), list(DRIVER))), number)
+
+    def _table(self, name: str, keys: tuple[str, ...] = ()) -> StoredTable:
+        return StoredTable(self.history.sparkSession, files.join(self.folder, name), keys, BY_BUCKET, ("driver_id",))
+
+    @cached_property
+    def _buckets(self) -> int:
+        """The number of buckets, which is settled when the store is first used."""
+        spark, path = self.history.sparkSession, files.join(self.folder, "buckets.txt")
+        if not files.is_file(spark, path):
+            files.write_whole(spark, path, str(min(max(self.history.count() // BUCKET_PINGS, MIN_BUCKETS), MAX_BUCKETS)))
+        return int(files.read_text(spark, path))
 
-    def _all_pings_of_senders(self, messages: DataFrame) -> DataFrame:
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col("driver_id").cast("bigint")), F.lit(self._buckets)))
+
+    def _all_pings_of_senders(self, messages: DataFrame, buckets: list[int]) -> DataFrame:
         """Their drivers' history and messages, under one ``seq`` that puts every message after all history."""
-        history = self.history.select(*_PING, F.lit(False).alias("from_feed"))
-        both = history.unionByName(self._messages.read().withColumn("from_feed", F.lit(True)))
-        pings = materialize(rows_sharing(both, messages, DRIVER))
+        history, feed = (
+            self._table(name).read(within=buckets).select(*_PING, F.lit(name == "messages").alias("from_feed"))
+            for name in ("history", "messages")
+        )
+        pings = materialize(rows_sharing(history.unionByName(feed), messages, DRIVER))
         least, greatest = (bound or 0 for bound in pings.agg(F.min("seq"), F.max("seq")).first())
         span = greatest - least + 1
         kind = "bigint" if max(span, greatest + span) <= _LARGEST_BIGINT else "decimal(21, 0)"

@@ -9,10 +9,10 @@ from fleetgrain.concurrency import side_by_side
 from fleetgrain.operators.features import FINAL
 from fleetgrain.reporting import report
 from fleetgrain.schema import PING_FIELDS, TEST, TRAIN, PingField
-from fleetgrain.sources import csv_lines
+from fleetgrain.sources import csv_lines, files
 from fleetgrain.sources.csv_files import read_ping_files
 from fleetgrain.sources.scratch import materialize, short_lived_scratch
-from fleetgrain.sources.stored import store
+from fleetgrain.sources.stored import StoredTable, store
 
 TRIP_FIELDS = PING_FIELDS[:3]
 
@@ -31,13 +31,9 @@ def load_pings(spark: SparkSession, train_path: str, test_path: str, output: str
 @short_lived_scratch()
 def ingest_delivery(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Validate every line of a delivery, and write and return the tables ``pings`` and ``quarantine``."""
-    parsed = materialize(csv_lines.parse_by_name(lines))
-    tasks = [
-        lambda: store(csv_lines.accepted_pings(parsed), output, "pings"),
-        lambda: store(csv_lines.rejected_lines(parsed), output, "quarantine"),
-    ]
-    pings, quarantine = side_by_side(lines.sparkSession, tasks)
-    return pings, quarantine
+    pings = StoredTable(lines.sparkSession, files.join(output, "pings"), only=csv_lines.IS_ACCEPTED)
+    parsed = pings.replace(csv_lines.parse_by_name(lines))
+    return csv_lines.accepted_pings(parsed), store(csv_lines.rejected_lines(parsed), output, "quarantine")
 
 
 def ingest_columns(lines: DataFrame, output: str, fields: Sequence[PingField] = TRIP_FIELDS) -> DataFrame:
@@ -45,7 +41,7 @@ def ingest_columns(lines: DataFrame, output: str, fields: Sequence[PingField] =
     headers = materialize(csv_lines.file_headers(lines, fields))
     lacking = headers.select("file_name", csv_lines.missing_columns(fields).alias("missing_columns"))
     skipped = store(lacking.where(F.col("missing_columns") != ""), output, "skipped_files")
-    _report_files("files without a requested column", skipped)
+    _report_files("files without a requested column", skipped, files.join(output, "skipped_files"))
     return csv_lines.accepted_pings(csv_lines.parse_columns(lines, headers, fields)).drop("file_name")
 
 
@@ -53,7 +49,7 @@ def ingest_by_position(lines: DataFrame, output: str) -> DataFrame:
     """The pings of a delivery whose headers cannot be trusted. ``rejections`` counts each file's bad lines."""
     parsed = materialize(csv_lines.parse_by_position(lines))
     rejections = store(parsed.groupBy("file_name").agg(F.count("reason").alias("rejected_lines")), output, "rejections")
-    _report_files("rejected lines per file", rejections.where(F.col("rejected_lines") > 0))
+    _report_files("rejected lines per file", rejections.where("rejected_lines > 0"), files.join(output, "rejections"))
     return csv_lines.accepted_pings(parsed)
 
 
@@ -64,7 +60,6 @@ def delivery_to_features(lines: DataFrame, output: str) -> DataFrame:
     return store(FINAL.build(pings), output, "features")
 
 
-def _report_files(topic: str, findings: DataFrame, shown: int = 100) -> None:
-    """Log the start of a stored table with one finding per file."""
-    first = findings.orderBy("file_name").head(shown + 1)
-    report(topic, files=dict(first[:shown]), more_in_table=len(first) > shown)
+def _report_files(topic: str, findings: DataFrame, table: str, shown: int = 100) -> None:
+    """Log how many files have a finding, the first of them, and the stored table that lists them all."""
+    report(topic, total=findings.count(), table=table, files=dict(findings.orderBy("file_name").head(shown)))

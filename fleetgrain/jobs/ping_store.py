@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrain.concurrency import side_by_side
-from fleetgrain.functions.clock import day_number, ping_date_key
+from fleetgrain.functions.clock import day_number, has_date, ping_date_key
 from fleetgrain.functions.geo import has_position
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
 from fleetgrain.operators.joins import unseen_rows
@@ -17,21 +17,24 @@ from fleetgrain.sources.stored import StoredTable
 
 PING_KEY = (*DRIVER, "epoch_s")
 BY_DAY = ("day",)
+# The days of 2000 to 2099 have a folder each. All earlier times share one, and so do all later ones.
+_FIRST_DAY, _LAST_DAY = 10957, 47481
 
 
-def with_day(pings: DataFrame) -> DataFrame:
-    """Add ``day``, the number of the UTC day whose folder holds the ping."""
-    return pings.withColumn("day", day_number(F.col("epoch_s")))
+def with_day(pings: DataFrame, time: str = "epoch_s") -> DataFrame:
+    """Add ``day``, the number of the UTC day whose folder holds the row with this ``time``."""
+    day = F.greatest(day_number(F.col(time)), F.lit(_FIRST_DAY - 1))
+    return pings.withColumn("day", F.least(day, F.lit(_LAST_DAY + 1)))
 
 
 def days_of(pings: DataFrame) -> list[int]:
-    """The days on which the pings fall. The calendar bounds this list, not the number of pings."""
+    """The days whose folders hold the pings: a century's at most, whatever the devices' clocks say."""
     return [row.day for row in with_day(pings).select("day").distinct().collect()]
 
 
-def unusable(rows: DataFrame) -> DataFrame:
-    """The rows without a driver or time, each once."""
-    return rows.where(~is_usable()).distinct()
+def is_dated() -> Column:
+    """Whether a row is usable and its time has a date key."""
+    return is_usable() & has_date(F.col("epoch_s"))
 
 
 @dataclass(frozen=True)
@@ -47,17 +50,18 @@ class DayStore:
 
     @property
     def quarantine(self) -> StoredTable:
-        """The rows without a driver or time, once however often they were loaded."""
+        """The rows without a driver or a time that has a date, once however often they were loaded."""
         return StoredTable(self.spark, files.join(self.folder, "quarantine"), keys=("dataset", "seq"))
 
     def load(self, rows: DataFrame) -> None:
         """Store raw rows, which must hold all there is for each of their days."""
-        kept = dedup_pings(rows.where(is_usable())).withColumn("date_key", ping_date_key())
-        side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(kept)])
+        kept = dedup_pings(rows.where(is_dated())).withColumn("date_key", ping_date_key())
+        refused = rows.where(~is_dated()).distinct()
+        side_by_side(self.spark, [lambda: self.quarantine.add(refused), lambda: self._pings.replace_partitions(kept)])
 
     def read(self, dataset: str = "*", date_key: int | str = "*") -> DataFrame:
         """The stored pings; of one dataset or date if given, without opening the others."""
-        return self._pings.read_newest_per_folder(dataset, date_key)
+        return self._pings.read_partitions(dataset, date_key)
 
     def summary(self) -> DataFrame:
         """What the store holds for each dataset and date."""
@@ -103,7 +107,8 @@ class MergedStore:
         unseen = with_day(dedup_pings(pings).withColumn("origin", F.lit(origin)))
         if self.exists():
             unseen = unseen_rows(unseen, self._pings.read(within=days_of(pings)), PING_KEY)
-        side_by_side(self.spark, [lambda: self.quarantine.add(unusable(rows)), lambda: self._pings.add(unseen)])
+        refused = rows.where(~is_usable()).distinct()
+        side_by_side(self.spark, [lambda: self.quarantine.add(refused), lambda: self._pings.add(unseen)])
 
     def read(self) -> DataFrame:
         """All stored pings, each with the ``origin`` that brought it."""

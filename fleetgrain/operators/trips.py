@@ -68,17 +68,20 @@ def slot_summaries(kept_pings: DataFrame, *more: Column, break_s: int = BREAK_S)
 
 
 def join_slots(
-    slots: DataFrame, more: Mapping[str, Callable[[str], Column]] | None = None, break_s: int = BREAK_S
+    slots: DataFrame,
+    more: Mapping[str, Callable[[str], Column]] | None = None,
+    break_s: int = BREAK_S,
+    keys: Sequence[str] = DRIVER,
 ) -> DataFrame:
     """Join slots that no break separates into trips. ``more`` says how further columns merge.
 
     The calendar bounds this window, whatever a driver sends: 72 slots a day at the usual break.
     """
-    in_time = Window.partitionBy(*DRIVER).orderBy("slot")
+    in_time = Window.partitionBy(*keys).orderBy("slot")
     return (
         slots.withColumn("gap_s", F.try_subtract("start_s", F.lag("end_s").over(in_time)))
         .withColumn("trip_no", F.count_if(starts_trip(break_s)).over(in_time))
-        .groupBy(*DRIVER, "trip_no")
+        .groupBy(*keys, "trip_no")
         .agg(
             F.min("start_s").alias("start_s"),
             F.max("end_s").alias("end_s"),

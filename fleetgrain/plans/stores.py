@@ -28,4 +28,4 @@ def refresh_features_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = FeatureStore(scratch_folder(spark), read_pings(spark, data_dir))
     stored.build()
     stored.refresh(read_feed(spark, data_dir))
-    return stored.features.read().drop("feed_messages")
+    return stored.features.read().drop("feed_messages", "bucket")

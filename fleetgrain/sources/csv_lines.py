@@ -20,15 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.csv_fields import field_text, is_strictly_invalid, line_content, split_fields, strict_number
-from fleetgrain.operators.cleaning import is_usable, keep_first
-from fleetgrain.operators.joins import join_lookup
+from fleetgrain.operators.cleaning import is_usable
+from fleetgrain.operators.joins import broadcast_if_small, join_lookup
 from fleetgrain.operators.ordered import Cuts
 from fleetgrain.schema import PING_FIELDS, TRAIN, UNLABELLED_FIELDS, PingField
+from fleetgrain.sources.scratch import materialize
 
 HEADER = "header"
 BLANK = "blank"
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+IS_ACCEPTED = f"status = '{ACCEPTED}'"
 
 _LINE = ("seq", "file_name", "dataset")
 
@@ -40,8 +42,10 @@ def file_headers(lines: DataFrame, fields: Sequence[PingField] = PING_FIELDS) ->
         (F.nullif(F.array_position(names, field.header), F.lit(0)) - 1).cast("int").alias(f"{field.name}_at")
         for field in fields
     ]
+    firsts = lines.groupBy("file_name").agg(F.min("seq").alias("seq")).select("seq")
     return (
-        keep_first(lines, ["file_name"])
+        lines.join(broadcast_if_small(firsts), "seq", "left_semi")
+        .distinct()
         .withColumn("names", F.transform(split_fields(line_content(F.col("raw_line"))), field_text))
         .select("file_name", "dataset", F.col("seq").alias("header_seq"), F.array_size(names).alias("width"), *places)
     )
@@ -116,14 +120,22 @@ def rejection_reason(is_misshapen: Column, number_faults: Sequence[Column]) -> C
 
 def accepted_pings(parsed: DataFrame) -> DataFrame:
     """The typed pings among parsed lines."""
-    return parsed.where(F.col("status") == ACCEPTED).drop("status", "reason", "raw_line")
+    return parsed.where(IS_ACCEPTED).drop("status", "reason", "raw_line")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected among stored parsed lines, each with its ``line_no`` in its file."""
-    lines = parsed.select("seq", "file_name", "reason", "raw_line")
-    numbered = Cuts.sample(lines, ["file_name"], ["seq"]).pieces(lines).numbered(["seq"], "line_no").rows
-    return numbered.where(F.col("reason").isNotNull()).select("seq", "file_name", "line_no", "reason", "raw_line")
+    """The rejected among stored parsed lines, each with its ``line_no`` in its file.
+
+    Only the rejected lines are shuffled. Of the others it is enough to know, as one bit each, which of every 64
+    consecutive ``seq`` a file holds.
+    """
+    block, bit = F.expr("shiftright(seq, 6) AS block"), "int(seq & 63)"
+    blocks = materialize(parsed.groupBy("file_name", block).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS held")))
+    pieces = Cuts.sample(blocks, ["file_name"], ["block"]).pieces(blocks)
+    counted = pieces.running_sum(["block"], {"lines_before": F.bit_count("held")}).rows
+    line_no = F.expr(f"lines_before + bit_count(shiftleft(held, 63 - {bit})) AS line_no")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("*", block).join(counted, ["file_name", "block"])
+    return rejected.select("seq", "file_name", line_no, "reason", "raw_line")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

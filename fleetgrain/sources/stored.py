@@ -3,6 +3,9 @@
 Each write goes to new ``commit=<name>`` Parquet folders, and counts only once its marker lies in
 ``_commits``. Nothing is overwritten or removed, so a reader never sees a half-replaced table, and
 the same code serves local disks, HDFS and object stores. A table has one writer at a time.
+
+A partition that has gathered many commits is rewritten as one by the next write that touches it. Reading and
+compacting therefore cost what a job touches, not what the table holds.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -22,15 +26,17 @@ from pyspark.sql.types import StructType
 from fleetgrain.operators.cleaning import keep_first
 from fleetgrain.sources import files
 
-# Readers of a table with keys merge its commits, so it is compacted when it has more than these.
+# A partition, or a table that has keys and no partitions, is compacted when it has more commits than these.
 MAX_MERGED_COMMITS = 20
 
+# The kinds of commit. Of two with one number, the kind that sorts last is the later.
 _ADDS = "adds"
+_FOLDS = "folds"
 _WHOLE = "whole"
 
 
 class Commit(NamedTuple):
-    """One finished write. It either adds to the commits before it, or is the whole table."""
+    """One finished write. It adds to the commits before it, stands for them in its partitions, or is the table."""
 
     number: int
     kind: str
@@ -47,18 +53,27 @@ class Commit(NamedTuple):
         """The name of the commit's marker and folders."""
         return f"{self.number:09d}-{self.kind}-{self.attempt}"
 
+    @property
+    def others(self) -> Commit:
+        """Where the rows go that are written with this commit but don't count. It never gets a marker."""
+        return self._replace(attempt=f"{self.attempt}others")
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table at ``path``. If it has ``keys``, a row supersedes earlier commits' rows with its key.
 
-    Only a writer needs to give ``keys`` and ``partition_by``. Readers find them in the markers.
+    Only a writer needs to give ``keys`` and ``partition_by``. Readers find them in the markers. The keys must
+    determine the partition. Files are sorted by ``sort_by``, so that a filter on those skips most of each.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    # A condition in SQL. Other rows are written and returned with their commit, but are no part of the table.
+    only: str = "true"
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been committed, or was before the commit with that number."""
@@ -75,8 +90,11 @@ class StoredTable:
         """
         done = [commit for commit in self._commits() if (commit.number, commit.kind) == (number, _ADDS)]
         commit = done[0] if done else self._write(rows, self._next_number() if number is None else number, _ADDS)
-        # A partitioned table is read a few folders at a time, so rewriting all of it wouldn't pay.
-        if self.keys and not self.partition_by and len(self._live(None)) > MAX_MERGED_COMMITS:
+        # No partition can have more commits than the table has.
+        is_crowded = len(self._live(None)) > MAX_MERGED_COMMITS
+        if is_crowded and self.partition_by:
+            self._compact_partitions_of(commit)
+        elif is_crowded and self.keys:
             self.compact()
         return self._rows_of(commit)
 
@@ -84,12 +102,12 @@ class StoredTable:
         """Rewrite the table as one commit, so that readers no longer have to merge many."""
         last = self._live(None, required=True)[-1]
         layout = self._layout(last)
-        alike = StoredTable(self.spark, self.path, tuple(layout["keys"]), tuple(layout["partition_by"]))
+        alike = StoredTable(self.spark, self.path, tuple(layout["keys"]), tuple(layout["partition_by"]), self.sort_by)
         alike._write(self.read(), last.number, _WHOLE)
 
-    def live_commits(self) -> list[str]:
-        """The commits that make up the table. While no job runs, all other ``commit=`` folders can be cleared away."""
-        return [commit.name for commit in self._live(None)]
+    def live_folders(self) -> list[str]:
+        """The folders that make up the table. While no job runs, all other ``commit=`` folders can be cleared away."""
+        return self._folders(self._live(None, required=True))
 
     def read(self, before: int | None = None, within: Iterable[object] | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a commit number.
@@ -98,21 +116,36 @@ class StoredTable:
         """
         commits = self._live(before, required=True)
         first_values = [] if within is None else ["{" + ",".join(map(str, within)) + "}"]
-        rows = self._scan(commits, self._folders(commits, *first_values))
-        keys = self._layout(commits[-1])["keys"]
-        if not keys or len(commits) == 1:
-            return rows.drop("commit")
-        # The first commit is usually by far the largest, so it is only filtered, not aggregated.
-        is_base = F.col("commit") == commits[0].name
-        age = -F.substring_index("commit", "-", 1).cast("bigint")
-        changes = keep_first(rows.where(~is_base).withColumn("commit", age), keys, "commit").drop("commit")
-        return changes.unionByName(rows.where(is_base).drop("commit").join(changes, keys, "left_anti"))
+        return self._merged(commits, self._folders(commits, *first_values))
 
-    def read_newest_per_folder(self, *values: object) -> DataFrame:
-        """For each partition folder, the rows of the last commit that wrote to it. ``values`` may hold ``*``."""
+    def read_partitions(self, *values: object) -> DataFrame:
+        """The partitions with these leading values, any of which may be ``*``."""
         commits = self._live(None, required=True)
-        newest = {posixpath.dirname(folder): folder for folder in self._folders(commits, *values)}
-        return self._scan(commits, list(newest.values())).drop("commit")
+        return self._merged(commits, self._folders(commits, *values))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` all there is in the partitions that they fall in, and leave the others."""
+        self._write(rows, self._next_number(), _FOLDS)
+
+    def _merged(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
+        keys, partitions = self._layout(commits[-1])["keys"], _by_partition(folders).values()
+        if not keys or len(partitions) == len(folders):
+            return self._scan(commits, folders).drop("commit")
+        # A partition's first commit is usually by far its largest, so it is only filtered, not aggregated.
+        base = self._scan(commits, [own[0] for own in partitions]).drop("commit")
+        later = self._scan(commits, [folder for own in partitions for folder in own[1:]])
+        age = -F.substring_index("commit", "-", 1).cast("bigint")
+        changes = keep_first(later.withColumn("commit", age), keys, "commit").drop("commit")
+        return changes.unionByName(base.join(changes, keys, "left_anti"))
+
+    def _compact_partitions_of(self, commit: Commit) -> None:
+        """Rewrite those of a commit's partitions that have too many commits."""
+        commits, touched = self._live(commit.number + 1), _by_partition(self._folders([commit]))
+        values = ",".join({files.literal(partition.split("/")[0].partition("=")[2]) for partition in touched})
+        partitions = _by_partition(self._folders(commits, f"{{{values}}}"))
+        crowded = [own for name, own in partitions.items() if name in touched and len(own) > MAX_MERGED_COMMITS]
+        if crowded:
+            self._write(self._merged(commits, [folder for own in crowded for folder in own]), commit.number, _FOLDS)
 
     def _commits(self) -> list[Commit]:
         return [Commit.named(name) for name in files.find(self.spark, files.join(self.path, "_commits"), "[0-9]*")]
@@ -137,20 +170,25 @@ class StoredTable:
         commit = Commit(number, kind, uuid.uuid4().hex[:12])
         # Rebalancing gives each folder few files, yet splits a folder that is too large for one task.
         placed = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        writer = placed.withColumn("commit", F.lit(commit.name)).write.partitionBy(*self.partition_by, "commit")
-        writer.mode("append").parquet(str(self.path))
+        placed = placed.withColumn("commit", F.when(F.expr(self.only), commit.name).otherwise(commit.others.name))
+        placed = placed.sortWithinPartitions(*self.partition_by, "commit", *self.sort_by) if self.sort_by else placed
+        placed.write.partitionBy(*self.partition_by, "commit").mode("append").parquet(str(self.path))
         layout = {"schema": rows.schema.jsonValue(), "keys": self.keys, "partition_by": self.partition_by}
         files.write_whole(self.spark, self._marker(commit), json.dumps(layout))
         return commit
 
     def _folders(self, commits: Sequence[Commit], *values: object) -> list[str]:
-        """The commits' folders, oldest first within a partition. ``values`` are globs for the leading partitions."""
+        """The commits' live folders, oldest first in a partition. ``values`` are globs for leading partitions."""
         partition_by = self._layout(commits[-1])["partition_by"]
         levels = [f"{name}={value}" for name, value in zip_longest(partition_by, values, fillvalue="*")]
-        levels.append(f"commit={commits[0].name if len(commits) == 1 else '*'}")
+        levels.append(f"commit={posixpath.commonprefix([commit.name for commit in commits])}*")
         wanted = {f"commit={commit.name}" for commit in commits}
         found = files.find(self.spark, self.path, "/".join(levels))
-        return [folder for folder in found if posixpath.basename(folder) in wanted]
+        live = []
+        for own in _by_partition(folder for folder in found if posixpath.basename(folder) in wanted).values():
+            folds = [place for place, folder in enumerate(own) if f"-{_FOLDS}-" in posixpath.basename(folder)]
+            live += own[max(folds, default=0) :]
+        return live
 
     def _scan(self, commits: Sequence[Commit], folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._layout(commits[-1])["schema"]).add("commit", "string")
@@ -159,7 +197,14 @@ class StoredTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def _rows_of(self, commit: Commit) -> DataFrame:
-        return self._scan([commit], self._folders([commit])).drop("commit")
+        return self._scan([commit], self._folders([commit.others, commit])).drop("commit")
+
+
+def _by_partition(folders: Iterable[str]) -> dict[str, list[str]]:
+    partitions = defaultdict(list)
+    for folder in folders:
+        partitions[posixpath.dirname(folder)].append(folder)
+    return partitions
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:

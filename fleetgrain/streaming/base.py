@@ -9,38 +9,50 @@ that is run again after a stop finishes what is missing and repeats nothing.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgrain.concurrency import side_by_side
-from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, unusable, with_day
+from fleetgrain.jobs.ping_store import BY_DAY, PING_KEY, days_of, with_day
 from fleetgrain.operators.cleaning import dedup_pings, is_usable
 from fleetgrain.operators.joins import rows_sharing, unseen_rows
 from fleetgrain.schema import READINGS
 from fleetgrain.sources import files
-from fleetgrain.sources.scratch import short_lived_scratch
+from fleetgrain.sources.scratch import report_frame, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie in ``folder``."""
 
+    # The columns of the job's main table.
+    schema: str
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder)
 
-    def table(self, name: str, keys: tuple[str, ...] = (), partition_by: tuple[str, ...] = ()) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, files.join(self.folder, name), keys, partition_by)
+    def table(self, name: str, **layout: object) -> StoredTable:
+        """One of the job's tables, with the options of :class:`StoredTable`."""
+        return StoredTable(self.spark, files.join(self.folder, name), **layout)
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Apply one micro-batch. It may be called again with the same batch and number."""
 
     @abstractmethod
+    def main_table(self) -> StoredTable:
+        """The table that holds the result."""
+
     def result(self) -> DataFrame:
-        """The job's main table, as of the last finished batch."""
+        """The job's result as of the last finished batch; empty before the first."""
+        empty = report_frame(self.spark, [], self.schema)
+        return self.presented(self.main_table().read()).select(*empty.columns) if self.main_table().exists() else empty
+
+    def presented(self, stored: DataFrame) -> DataFrame:
+        """The result, from the rows of the main table."""
+        return stored
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="10 minutes"``."""
@@ -54,7 +66,7 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job on the ping feed. Rows without a driver or time go to ``quarantine``, and late ones to ``late``."""
+    """A job on the ping feed. Rows that it cannot use go to ``quarantine``, and late ones to ``late``."""
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int | None = None) -> None:
         super().__init__(spark, folder)
@@ -66,9 +78,13 @@ class FeedJob(StreamJob):
     def update(self, pings: DataFrame, number: int) -> None:
         """Bring the job's tables up to date with a batch's usable pings."""
 
+    def accepts(self) -> Column:
+        """Whether the job can use a row."""
+        return is_usable()
+
     def process(self, batch: DataFrame, number: int) -> None:
-        pings = batch.where(is_usable())
-        tasks = [lambda: self.quarantine.add(unusable(batch), number)]
+        pings = batch.where(self.accepts())
+        tasks = [lambda: self.quarantine.add(batch.where(~self.accepts()).distinct(), number)]
         if self.max_delay_s is not None:
             is_late = F.col("epoch_s") < F.unix_seconds("received_at") - self.max_delay_s
             late, pings = pings.where(is_late), pings.where(~is_late)

@@ -3,31 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrain.concurrency import side_by_side
+from fleetgrain.schema import PING_FIELDS, declare
 from fleetgrain.sources import csv_lines
 from fleetgrain.sources.csv_files import in_line_order
-from fleetgrain.sources.scratch import materialize
+from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import StreamJob
 
 
 class LineIngest(StreamJob):
     """Appends each accepted line to ``pings``, and each rejected one to ``quarantine``, exactly once."""
 
+    schema = f"seq bigint, file_name string, dataset string, {declare(PING_FIELDS)}"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.pings = self.table("pings")
+        self.pings = self.table("pings", only=csv_lines.IS_ACCEPTED)
         self.quarantine = self.table("quarantine")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(csv_lines.parse_by_name(batch))
-        tasks = [
-            lambda: self.pings.add(csv_lines.accepted_pings(parsed), number),
-            lambda: self.quarantine.add(csv_lines.rejected_lines(parsed), number),
-        ]
-        side_by_side(self.spark, tasks)
-
-    def result(self) -> DataFrame:
-        return self.pings.read()
+        self.quarantine.add(csv_lines.rejected_lines(self.pings.add(csv_lines.parse_by_name(batch), number)), number)
+
+    def main_table(self) -> StoredTable:
+        return self.pings
+
+    def presented(self, stored: DataFrame) -> DataFrame:
+        return csv_lines.accepted_pings(stored)
 
 
 class FileIngest(LineIngest):

@@ -1,35 +1,43 @@
 """Tables kept current from the ping feed. No result depends on batch boundaries, their order or restarts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgrain.functions.clock import DAY_S, HOUR_S
+from fleetgrain.functions.clock import DAY_S, HOUR_S, day_number, midnight_of
 from fleetgrain.functions.numbers import floor_div, known
-from fleetgrain.jobs.ping_store import days_of
+from fleetgrain.jobs.ping_store import BY_DAY, days_of, is_dated, with_day
 from fleetgrain.operators.cleaning import is_on_call
 from fleetgrain.operators.distance import daily_distance
 from fleetgrain.operators.features import EXPLORE, merge_summaries, row_summaries, with_row_features
 from fleetgrain.operators.joins import rows_sharing
-from fleetgrain.operators.trips import join_slots, slot_summaries, trip_slot
-from fleetgrain.schema import DRIVER
+from fleetgrain.operators.trips import join_slots, slot_summaries
+from fleetgrain.schema import DRIVER, UNLABELLED_FIELDS, declare
 from fleetgrain.sources.scratch import materialize
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import EveryMessageJob, FirstPingJob
 
+_DRIVER = "dataset string, driver_id bigint"
+
 
 class KeptPings(FirstPingJob):
     """One ping per driver and time, however long after the first a repeat comes."""
 
+    schema = f"{_DRIVER}, epoch_s bigint, seq bigint, {declare(UNLABELLED_FIELDS[2:])}"
+
     def update(self, pings: DataFrame, number: int) -> None:
         self.add_first_pings(pings, number)
 
-    def result(self) -> DataFrame:
-        return self.kept.read().drop("day")
+    def main_table(self) -> StoredTable:
+        return self.kept
 
 
 class DriverStatistics(EveryMessageJob):
     """Each driver's exploration features. Its stored sums and bounds absorb each batch's new messages."""
 
+    schema = f"{_DRIVER}, " + ", ".join(
+        f"{name} {'bigint' if name in ('trip_max', 'call0', 'call1') else 'double'}" for name in EXPLORE.features
+    )
+
     @property
     def summaries(self) -> StoredTable:
         """One row of mergeable aggregates per driver."""
@@ -42,31 +50,45 @@ class DriverStatistics(EveryMessageJob):
             changes = merge_summaries(changes.unionByName(earlier))
         self.summaries.add(changes, number)
 
-    def result(self) -> DataFrame:
-        return with_row_features(self.summaries.read()).select(*EXPLORE.columns)
+    def main_table(self) -> StoredTable:
+        return self.summaries
+
+    def presented(self, stored: DataFrame) -> DataFrame:
+        return with_row_features(stored)
 
 
 class DailyDistance(EveryMessageJob):
     """Each driver's kilometres per day. A day that gets a ping, however late, is measured again."""
 
+    schema = f"{_DRIVER}, date_key int, pings bigint, km double"
+
     @property
     def days(self) -> StoredTable:
         """One row per driver and date."""
-        return self.table("days", keys=(*DRIVER, "date_key"))
+        return self.table("days", keys=(*DRIVER, "date_key"), partition_by=BY_DAY)
+
+    def accepts(self) -> Column:
+        return is_dated()
 
     def update(self, pings: DataFrame, number: int) -> None:
         touched = unseen = self.add_messages(pings, number)
         if self.messages.exists(before=number):
             touched = materialize(rows_sharing(self.messages.read(within=days_of(unseen)), unseen, (*DRIVER, "day")))
-        self.days.add(daily_distance(touched), number)
+        midnight = midnight_of(F.col("date_key"))
+        self.days.add(with_day(daily_distance(touched).withColumn("epoch_s", midnight)).drop("epoch_s"), number)
 
-    def result(self) -> DataFrame:
-        return self.days.read()
+    def main_table(self) -> StoredTable:
+        return self.days
 
 
 class HourlyActivity(FirstPingJob):
     """The fleet's pings, drivers, phone use and speed by hour. An hour that gets a ping is counted again."""
 
+    schema = (
+        "dataset string, hour_start_s bigint, pings bigint, drivers bigint, call_pings bigint, "
+        "sp_mean double, sp_max double"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = DAY_S) -> None:
         super().__init__(spark, folder, max_delay_s)
         self.hours = self.table("hours", keys=("dataset", "hour_start_s"))
@@ -86,37 +108,34 @@ class HourlyActivity(FirstPingJob):
         )
         self.hours.add(hours, number)
 
-    def result(self) -> DataFrame:
-        return self.hours.read()
+    def main_table(self) -> StoredTable:
+        return self.hours
 
 
 class GapTrips(FirstPingJob):
     """Trips by the gap rule, open ones too. A delayed ping can lengthen a trip or join two.
 
-    Only the 20-minute slots that get a ping are summarised again. Their drivers' slots are then joined
-    into trips, and the trips that differ from the stored ones are upserted or marked as gone.
+    Trips are stored by driver and day, cut at midnight, and a day that gets a ping is worked out again. So a
+    batch reads no other day, however long a trip lasts. The result joins the parts that no break separates.
     """
 
+    schema = f"{_DRIVER}, start_s bigint, end_s bigint, pings bigint, driving_minutes double, sp_max double"
+
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int = DAY_S) -> None:
         super().__init__(spark, folder, max_delay_s)
-        self.slots = self.table("slots", keys=(*DRIVER, "slot"))
-        self.trips = self.table("trips", keys=(*DRIVER, "start_s"))
+        self.trips = self.table("trips", keys=(*DRIVER, "day_number"), partition_by=BY_DAY)
 
     def update(self, pings: DataFrame, number: int) -> None:
-        changed = self.add_first_pings(pings, number).withColumn("slot", trip_slot())
-        if not self.trips.exists(before=number):
-            self.trips.add(self._trips_of(self.slots.add(slot_summaries(changed), number)), number)
-            return
-        stored = self.kept.read(within=days_of(changed)).withColumn("slot", trip_slot())
-        slots = self.slots.add(slot_summaries(rows_sharing(stored, changed, self.slots.keys)), number)
-        now = materialize(self._trips_of(rows_sharing(self.slots.read(), slots, DRIVER)))
-        before = materialize(rows_sharing(self.trips.read(before=number), slots, DRIVER).where(~F.col("is_gone")))
-        gone = before.join(now, list(self.trips.keys), "left_anti").withColumn("is_gone", F.lit(True))
-        self.trips.add(now.subtract(before.select(*now.columns)).unionByName(gone), number)
-
-    @staticmethod
-    def _trips_of(slots: DataFrame) -> DataFrame:
-        return join_slots(slots).drop("trip_no").withColumn("is_gone", F.lit(False))
-
-    def result(self) -> DataFrame:
-        return self.trips.read().where(~F.col("is_gone")).drop("is_gone")
+        touched = changed = self.add_first_pings(pings, number)
+        if self.kept.exists(before=number):
+            touched = rows_sharing(self.kept.read(within=days_of(changed)), changed, (*DRIVER, "day"))
+        slots = slot_summaries(touched).withColumn("day_number", day_number(F.col("start_s")))
+        parts = with_day(join_slots(slots, keys=self.trips.keys), "start_s")
+        listed = F.collect_list(F.struct("start_s", "end_s", "pings", "sp_max")).alias("trips")
+        self.trips.add(parts.groupBy(*self.trips.keys, "day").agg(listed), number)
+
+    def main_table(self) -> StoredTable:
+        return self.trips
+
+    def presented(self, stored: DataFrame) -> DataFrame:
+        return join_slots(stored.select(*DRIVER, F.inline("trips")).withColumn("slot", F.col("start_s")))

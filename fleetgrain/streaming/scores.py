@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgrain.jobs.feature_store import FeatureStore
+from fleetgrain.jobs.feature_store import BY_BUCKET, FeatureStore, buckets_of
 from fleetgrain.models.scorer import Scorer
 from fleetgrain.operators.features import FINAL
 from fleetgrain.schema import TEST
+from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import FeedJob
 
-_FIGURES = ("driver_id", "feed_messages", "dis", "dri_time")
+_FIGURES = ("bucket", "driver_id", "feed_messages", "dis", "dri_time")
 
 
 class DriverScores(FeedJob):
     """Each test driver's current score, beside the one that it had before the feed."""
 
+    schema = "driver_id bigint, feed_messages bigint, dis double, dri_time double, first_pred double, pred double"
+
     def __init__(self, history: DataFrame, model_folder: str, folder: str) -> None:
         super().__init__(history.sparkSession, folder)
         self.scorer = Scorer.load(self.spark, model_folder, FINAL.inputs)
         self.store = FeatureStore(self.folder, history.where(F.col("dataset") == TEST))
-        self.scores = self.table("scores", keys=("driver_id",))
+        self.scores = self.table("scores", keys=("driver_id",), partition_by=BY_BUCKET)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Score the history, unless that has been done, and start or resume the job."""
@@ -34,8 +37,8 @@ class DriverScores(FeedJob):
         # Commit 0 of these tables is the history.
         commit = number + 1
         rescored = self.scorer.score(self.store.refresh(pings.where(F.col("dataset") == TEST), commit))
-        first = self.scores.read(before=commit).select("driver_id", "first_pred")
+        first = self.scores.read(before=commit, within=buckets_of(rescored)).select("driver_id", "first_pred")
         self.scores.add(rescored.join(first, "driver_id", "left").select(*_FIGURES, "first_pred", "pred"), commit)
 
-    def result(self) -> DataFrame:
-        return self.scores.read()
+    def main_table(self) -> StoredTable:
+        return self.scores

@@ -64,6 +64,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def messages_at(spark, *times):
+    """Feed messages of one driver that all arrive at noon."""
+    pings = [{"driver_id": 1, "seq": epoch_s, "epoch_s": epoch_s, "longitude": 9.0, "latitude": 9.0} for epoch_s in times]
+    return ping_frame(spark, pings).selectExpr("*", f"timestamp_seconds({NOON}) AS received_at")
+
+
 def ping_frame(spark, pings: list[dict]):
     """Pings as a DataFrame, in the train dataset and in list order unless they say otherwise."""
     rows = [{"dataset": "train", "seq": seq, **ping} for seq, ping in enumerate(pings, 1)]

@@ -1,11 +1,14 @@
 """Helpers: comparing Spark results with DuckDB's, and making small data take the paths of large data."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrameReader
 
 from fleetgrain.operators.joins import BROADCAST_BYTES_SETTING
 from fleetgrain.operators.ordered import HOT_ROWS_SETTING
@@ -50,6 +53,19 @@ def stopping_before(monkeypatch, *path_parts):
         yield
 
 
+@contextmanager
+def opened_partitions(folder):
+    """A set that receives the partitions, such as ``day=3``, that are opened below a folder."""
+    opened, read = set(), DataFrameReader.parquet
+
+    def recording(reader, *paths):
+        opened.update(part for path in paths if str(folder) in path for part in re.findall(r"(\w+=[^/]*)/commit=", path))
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", recording):
+        yield opened
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,13 +1,22 @@
 """The physical plans that the design promises: few shuffles, pruned scans, no cross joins and no Python."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetgrain.cli import named_queries
+from fleetgrain.jobs.ingest import ingest_delivery
+from fleetgrain.operators.behaviour import call_episodes
+from fleetgrain.operators.distance import fill_positions
+from fleetgrain.operators.features import FINAL
+from fleetgrain.operators.ordered import HOT_ROWS_SETTING
+from fleetgrain.operators.tracks import Tracks
 from fleetgrain.operators.trips import driving_time
-from fleetgrain.sources.tables import read_train_pings
-from tests.support import as_if_large
+from fleetgrain.sources.csv_lines import file_headers
+from fleetgrain.sources.tables import read_csv_lines, read_train_pings
+from tests.support import as_if_large, with_settings
 
 QUERIES = named_queries()
 
@@ -61,6 +70,30 @@ def test_a_hot_driver_costs_no_second_scan(spark, plan_of):
     assert (count("Scan parquet", plan), count("Exchange", plan)) == (2, 2)
 
 
+@pytest.mark.parametrize("operator", [FINAL.build, fill_positions, call_episodes])
+def test_with_a_hot_driver_the_pings_are_read_three_times_in_all(spark, data_root, operator):
+    pings, rows_read = read_train_pings(spark, data_root / "sf0.001"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with with_settings(spark, {HOT_ROWS_SETTING: 200}):
+        assert Tracks.of(pings).cuts.any_hot
+        operator(pings.mapInArrow(counting, pings.schema)).collect()
+    assert rows_read.value <= 3 * pings.count()
+
+
+def test_csv_headers_are_found_without_sorting_lines_and_pings_are_written_once(spark, data_root, tmp_path, capsys):
+    lines = read_csv_lines(spark, data_root / "sf0.001")
+    file_headers(lines).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        ingest_delivery(lines, tmp_path)
+    assert sum("speed" in call.args[0]._df.columns for call in write.call_args_list) == 1
+
+
 def test_scans_are_pruned_and_filtered(plan_of):
     plan = plan_of("driving_time")
     needed = "struct<seq:bigint,driver_id:bigint,epoch_s:bigint,trip_id:bigint>"

@@ -16,7 +16,7 @@ from fleetgrain.sources.scratch import materialize, report_frame, scratch_folder
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.sources.tables import read_feed, read_pings
 from tests.made_up import NOON, ping_frame
-from tests.support import Stopped, assert_same_rows, run_sql, stopping_before
+from tests.support import Stopped, assert_same_rows, opened_partitions, run_sql, stopping_before
 
 
 @pytest.fixture
@@ -84,7 +84,7 @@ def test_a_table_with_keys_compacts_itself(spark, tmp_path, pairs, monkeypatch):
     table = StoredTable(spark, tmp_path, keys=("key",))
     for number in range(4):
         assert content(table.add(pairs((number % 3, str(number))), number)) == [(number % 3, str(number))]
-    assert len(table.live_commits()) == 2
+    assert len(table.live_folders()) == 2
     assert content(table.read()) == [(0, "3"), (1, "1"), (2, "2")]
 
 
@@ -150,7 +150,20 @@ def test_a_refresh_can_be_stopped_repeated_and_portioned(spark, odd_dir, tmp_pat
     stored.refresh(feed.where(F.col("seq") > 300))
     stored.refresh(feed.where(F.col("seq") < 500))
     expected = run_sql(stores_sql.REFRESH_FEATURES_FROM_FEED, odd_dir)
-    assert_same_rows(stored.features.read().drop("feed_messages").toArrow(), expected)
+    assert_same_rows(stored.features.read().drop("feed_messages", "bucket").toArrow(), expected)
+
+
+def test_small_refreshes_open_and_compact_only_their_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fleetgrain.sources.stored.MAX_MERGED_COMMITS", 2)
+    stored = FeatureStore(tmp_path, ping_frame(spark, [{"driver_id": number, "epoch_s": NOON} for number in range(60)]))
+    stored.build()
+    with opened_partitions(tmp_path) as opened:
+        for number in range(1, 5):
+            stored.refresh(ping_frame(spark, [{"driver_id": 7, "seq": number, "epoch_s": NOON + 60 * number}]), number)
+    assert len(opened) == 1 and len(list(tmp_path.glob("history/bucket=*"))) == 8
+    assert {folder.parent.name for folder in tmp_path.glob("*/*/commit=*-folds-*")} == opened
+    assert len(stored.features.live_folders()) == 8
+    assert content(stored.features.read().select("driver_id", "dri_time")) == [(at, 4 * (at == 7)) for at in range(60)]
 
 
 def test_messages_follow_history_even_if_their_numbers_span_64_bits(spark, tmp_path):

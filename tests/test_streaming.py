@@ -13,7 +13,8 @@ from fleetgrain.plans.common_sql import MESSAGES
 from fleetgrain.streaming import feed
 from fleetgrain.streaming.csv_ingest import FileIngest, LineIngest
 from fleetgrain.streaming.sources import csv_file_stream, feed_stream, lines_stream
-from tests.support import assert_same_rows, run_sql, stopping_before
+from tests.made_up import NOON, messages_at
+from tests.support import assert_same_rows, opened_partitions, run_sql, stopping_before
 
 # Each job, the last table that one of its batches commits, and the SQL for its result.
 JOBS = {
@@ -69,8 +70,21 @@ def test_late_and_unusable_messages_are_kept_once(finished_jobs, odd_dir):
     assert_same_rows(job.quarantine.read().select("seq").toArrow(), run_sql(unusable, odd_dir))
 
 
-def test_delayed_pings_really_joined_trips(finished_jobs):
-    assert finished_jobs[feed.GapTrips].result().trips.read().where("is_gone").count() > 0
+def test_a_delayed_ping_joins_trips_across_midnight_and_opens_only_its_own_day(spark, tmp_path):
+    job, midnight = feed.GapTrips(spark, tmp_path, max_delay_s=10**6), NOON + 43_200
+    job.process(messages_at(spark, NOON - 86_400, midnight - 900, midnight + 900), 0)
+    assert job.result().count() == 3
+    with opened_partitions(tmp_path) as opened:
+        job.process(messages_at(spark, midnight + 1), 1)
+    assert opened == {f"day={midnight // 86_400}"}
+    assert sorted(job.result().select("pings", "driving_minutes").collect()) == [(1, 0), (3, 30)]
+
+
+@pytest.mark.parametrize("kind", JOBS)
+def test_a_stream_without_a_file_yet_gives_an_empty_table(spark, finished_jobs, tmp_path, kind):
+    (tmp_path / "landing").mkdir()
+    result = kind(spark, tmp_path / "out").catch_up(feed_stream(spark, tmp_path / "landing"))
+    assert result.dtypes == finished_jobs[kind].result().result().dtypes and result.count() == 0
 
 
 def test_csv_lines_are_ingested_once_despite_a_crash(spark, odd_dir, tmp_path, monkeypatch):
