@@ -28,10 +28,11 @@ _ENDS = {
 # Tags, and words of classes, ids and roles, by which a page calls something furniture or content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot "
+    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond responses search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar trending widget".split()
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 
@@ -156,8 +157,8 @@ class _TreeBuilder:
 def _described(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's key, from its tag and its names without their numbers, and whether it is called furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = {name: [word.lower() for word in _NAME_WORD.findall(values.get(name, ""))] for name in ("class", "id", "role")}
+    names = [[word.lower() for word in _NAME_WORD.findall(values.get(name, ""))] for name in ("class", "id", "role")]
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    is_named = any(word in _FURNITURE_WORDS for some in words.values() for word in some)
+    is_named = any(word in _FURNITURE_WORDS for words in names for word in words)
     is_furniture = tag in _FURNITURE_TAGS or is_hidden or is_named and tag not in ("html", "body", "code", *HEADINGS)
-    return ".".join([tag, *(words["class"] or words["id"] or words["role"])[:4]])[:80], is_furniture
+    return ".".join([tag, *next(filter(None, names), [])[:4]])[:80], is_furniture

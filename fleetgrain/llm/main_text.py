@@ -1,9 +1,9 @@
 """Picking a page's article out of its blocks, with the help of its site's wrapper.
 
 The wrapper knows what no single page shows: which texts are the same everywhere and so belong to the template,
-and which slots usually hold much text that isn't links. The article is where those slots are, even on a page
-whose article is shorter than its adverts. What a page itself calls furniture is left out as well, since adverts
-and comments vary from page to page just as articles do.
+which slots usually hold much text that isn't links, and which elements are records that repeat. The article is
+where the heavy slots are, even on a page whose article is shorter than its adverts. What a page itself calls
+furniture is left out as well, since adverts and comments vary from page to page just as articles do.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ _MENU_LINK_SHARE = 0.8
 _FLOW_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # Elements in which an article may well say the same on every page, as in a heading "Ingredients".
 _LABEL_TAGS = HEADINGS | frozenset(("caption", "dt", "th"))
+_MENU_TAGS = frozenset(("div", "ol", "section", "td", "ul"))
 
 
 def main_text(page: Block, wrapper: Wrapper | None) -> str:
@@ -35,17 +36,23 @@ def main_text(page: Block, wrapper: Wrapper | None) -> str:
     root.drop_furniture(root.weight)
 
     parts = list(root.elements())
-    headline = next((part for part in parts if part.is_headline and part.article), None)
-    headline = headline or next((part for part in parts if part.is_headline), None)
-    articles = [part for part in parts if part.block.is_content and part.weight]
-    scope = headline.article if headline else max(articles, key=lambda part: part.weight, default=None)
-    region = _widened(max((scope or root).elements(), key=_Part.running_text), headline)
+    core = max(_scope(root, parts).elements(), key=_Part.running_text)
+    nearest_first = [*core.elements(), *reversed(parts[: parts.index(core)])]
+    headline = next((part for part in nearest_first if part.is_headline), None)
+    region = _widened(core, headline)
 
     apart = headline and region not in headline.lineage() and parts.index(headline) < parts.index(region)
     articles_seen = max((part.pages for part in region.parts if part.weight), default=region.pages)
     return "\n".join([*(headline.texts(articles_seen) if apart else ()), *region.texts(articles_seen)])
 
 
+def _scope(root: _Part, parts: list[_Part]) -> _Part:
+    """What the page calls its content, if that has a headline or most of the weight; else the whole page."""
+    titled = next((part.article for part in parts if part.is_headline and part.article), None)
+    heavy = (part for part in parts if part.block.is_content and 2 * part.weight > root.weight)
+    return titled or next(heavy, root)
+
+
 def _widened(core: _Part, headline: _Part | None) -> _Part:
     """From the container with most running text to the whole article, of which it may be one section."""
     while core.parent and (core.is_flow or sum(part.block.key == core.block.key for part in core.parent.parts) > 1):
@@ -53,36 +60,40 @@ def _widened(core: _Part, headline: _Part | None) -> _Part:
     if core.article and core.article.block.tag == "article":
         return core.article
     if headline and core not in headline.lineage() and core.parent.parent and core.parent in headline.lineage()[:3]:
-        return core.parent.without_records(core)
+        return core.parent.cut_to(headline, core)
     return core
 
 
 class _Part:
-    """A block of one page, weighed by the text without links that its place usually holds on the site."""
+    """A block of one page, with the characters that its place holds on an average page of the site.
+
+    Those are its ``weight`` if they vary, its ``template_weight`` if they don't, or its ``links``.
+    """
 
     def __init__(self, block: Block, known: Wrapper | None, parent: _Part | None, trust_template: bool) -> None:
-        self.block, self.parent, self.parts, self.is_template = block, parent, [], False
+        self.block, self.parent, self.parts = block, parent, []
         self.article = self if block.is_content else parent and parent.article
         self.pages, self.per_page = (known.pages, known.uses / known.pages) if known else (1, 1)
+        self.is_template = self.is_slot = self.is_headline = self.has_headline = self.was_in_furniture = False
         if block.tag == TEXT:
             chars, link_chars = (known.chars, known.link_chars) if known else (len(block.text), block.link_chars)
-            self.is_template = trust_template and self.pages >= MIN_TEMPLATE_PAGES and known.constant is not None
+            self.is_slot = bool(known) and known.constant is None
+            self.is_template = trust_template and self.pages >= MIN_TEMPLATE_PAGES and not self.is_slot
             prose, self.links = (chars - link_chars) / self.pages, link_chars / self.pages
             self.weight, self.template_weight = (0.0, prose) if self.is_template else (prose, 0.0)
             return
+
         partners, counted = known.match(block.children) if known else [None] * len(block.children), set()
         for child, partner in zip(block.children, partners):
             self.parts.append(part := _Part(child, partner, self, trust_template))
             # The figures of a repeated place are those of all its blocks together, so only the first has them.
             if partner and id(partner) in counted:
-                part.clear_figures()
+                part.weight = part.template_weight = part.links = 0.0
             counted.add(id(partner))
-        self.template_weight = sum([part.template_weight for part in self.parts if not part.block.is_furniture])
+        self.is_headline = block.tag == "h1" and not all(part.is_template for part in self.parts)
+        self.has_headline = self.is_headline or any([part.has_headline for part in self.parts])
         self._sum_up()
-
-    @property
-    def is_headline(self) -> bool:
-        return self.block.tag == "h1" and not all(part.is_template for part in self.parts)
+        self.is_menu = self.links > _MENU_LINK_SHARE * (self.links + self.weight + self.template_weight)
 
     @property
     def is_flow(self) -> bool:
@@ -113,41 +124,39 @@ class _Part:
             elif not is_fixture or self.block.tag in _LABEL_TAGS:
                 yield part.block.text
 
-    def clear_figures(self) -> None:
-        """Make this part count for nothing in its parent."""
-        self.weight = self.template_weight = self.links = 0.0
-
     def drop_furniture(self, page_weight: float) -> None:
-        """Remove menus and what is called furniture, unless it holds both the headline and most of the page.
-
-        Of the header of an article, the headline stays.
-        """
+        """Remove menus and what is called furniture, unless it holds both a headline and most of the page."""
         kept = []
         for part in self.parts:
-            is_menu = part.links > _MENU_LINK_SHARE * (part.links + part.weight + part.template_weight)
-            if part.block.is_furniture or is_menu and part.block.tag in ("div", "ol", "section", "td", "ul"):
-                headlines = [each for each in part.elements() if each.is_headline]
-                if not headlines or 2 * part.weight <= page_weight:
-                    kept += [each.moved_to(self) for each in headlines if self.article or self.running_text()][:1]
-                    continue
-            if part.parts:
-                part.drop_furniture(page_weight)
-            kept.append(part)
+            is_furniture = part.block.is_furniture or part.block.tag in _MENU_TAGS and part.is_menu
+            if not is_furniture or part.has_headline and 2 * part.weight > page_weight:
+                kept.append(part)
+                if part.parts:
+                    part.drop_furniture(page_weight)
+            elif part.has_headline:
+                kept += self._rescued_headline(part)
         self.parts = kept
         if self.weight:
             self._sum_up()
 
-    def moved_to(self, parent: _Part) -> _Part:
-        """This part, as a child of another."""
-        self.parent = parent
-        return self
-
-    def without_records(self, core: _Part) -> _Part:
-        """This container without the containers that follow the article's ``core``, such as lists of comments."""
+    def cut_to(self, headline: _Part, core: _Part) -> _Part:
+        """This container from the ``headline`` on, without the containers that follow the ``core``, like comments."""
+        first = next(place for place, part in enumerate(self.parts) if part is core or part in headline.lineage())
         after = self.parts.index(core) + 1
-        self.parts[after:] = [part for part in self.parts[after:] if part.block.tag in _FLOW_TAGS]
+        self.parts = self.parts[first:after] + [part for part in self.parts[after:] if part.block.tag in _FLOW_TAGS]
         return self
 
+    def _rescued_headline(self, header: _Part) -> list[_Part]:
+        """The headline in a header, unless it is likely to be the site's name. An article's differs between pages."""
+        headline = next(part for part in header.elements() if part.is_headline)
+        stands_alone = headline.pages == 1 and self.parent and not header.links
+        if not (self.article or stands_alone or any(part.is_slot for part in headline.parts)):
+            return []
+        headline.parent, headline.was_in_furniture = self, True
+        return [headline]
+
     def _sum_up(self) -> None:
-        self.weight = sum([part.weight for part in self.parts])
-        self.links = sum([part.links for part in self.parts])
+        counted = [part for part in self.parts if part.has_headline or not part.block.is_furniture]
+        self.weight = sum([part.weight for part in counted])
+        self.template_weight = sum([part.template_weight for part in counted])
+        self.links = sum([part.links for part in counted])

@@ -28,6 +28,9 @@ LAYOUTS = {
     "obscure": "<div class=xa>{menu}</div><div class=xb><div class=xc>{title}</div><div class=xd>{body}"
     "<div class=xe>Tell a friend</div><div class=xf>{menu}</div></div><div class=xg>{comments}</div></div>"
     "<div class=xh>{legal}</div>",
+    "headline in a header": "<form><div id=header><h1>Site</h1></div><div class=post><div class=post-header>{title}"
+    "</div><div class=post-body>{body}</div></div><div id=comments>{comments}{legal}</div></form>",
+    "sections": "<div class=top>{menu}</div><div class=story>{title}<section class=part>{body}</section></div>",
     "table": "<table><tr><td>{menu}<td>{title}{body}<td>{advert}<tr><td>{legal}</table>",
     "flat": "{menu}{title}{body}<div>{legal}</div>",
     "comments as articles": "<main><article>{title}{body}</article><section><article><p>{advert}</article>"
@@ -53,7 +56,8 @@ def page(layout, number):
         legal=LEGAL,
         number=number,
     )
-    return f"<html><head><title>{title}</title></head><body>{html}</body></html>", "\n".join([title, *(b[1] for b in blocks)])
+    article = "\n".join([title, *(text for _, text in blocks)])
+    return f"<html><head><title>{title}</title></head><body>{html}</body></html>", article
 
 
 def wrapper_of(*sources):
@@ -114,6 +118,12 @@ def test_a_wrapper_finds_the_articles_of_seen_and_unseen_pages(layout):
         assert main_text(parse_blocks(html), wrapper) == article
 
 
+@pytest.mark.parametrize("layout", ["semantic", "named", "headline in a header", "comments as articles", "sections"])
+def test_a_page_that_names_its_parts_needs_no_other_pages(layout):
+    for html, article in (page(layout, number) for number in range(1, 9)):
+        assert main_text(parse_blocks(html), wrapper_of(html)) == article
+
+
 @pytest.mark.parametrize("others", [0, 1, 6])
 def test_copies_of_an_article_are_not_taken_for_the_template(others):
     html, article = page("semantic", 3)
@@ -133,7 +143,8 @@ def test_one_host_may_use_several_layouts(left_out):
 
 
 def test_sites_are_extracted_alike_however_they_are_partitioned_and_joined(spark):
-    made = [(layout, number, *page(layout, number)) for layout in LAYOUTS for number in range(90 if layout == "flat" else 8)]
+    sizes = dict.fromkeys(LAYOUTS, 8) | {"flat": 90}
+    made = [(layout, number, *page(layout, number)) for layout, size in sizes.items() for number in range(size)]
     rows = [(at, f"http://{layout}.test/{number}", html) for at, (layout, number, html, _) in enumerate(made)]
     pages = report_frame(spark, rows, SCHEMA)
     assert sorted(infer_wrappers(pages.coalesce(1)).collect()) == sorted(infer_wrappers(pages.repartition(5)).collect())
@@ -144,7 +155,8 @@ def test_sites_are_extracted_alike_however_they_are_partitioned_and_joined(spark
 
 def test_odd_rows_and_columns(spark):
     (html, article), long = page("semantic", 3), prose(1, 100_000)
-    cases = [(1, "http://copies.test/", html, article)] * 4 + [(None, None, html, article), (2, "no host", html, article)]
+    cases = [(1, "http://copies.test/", html, article)] * 4
+    cases += [(None, None, html, article), (2, "no host", html, article)]
     cases += [(3, "http://a.test/", None, ""), (4, "http://a.test/", "", "")]
     cases += [(5, "http://a.test/", "<p>" + long.replace("\n", "<p>"), long)]
     pages = with_clashing_columns(report_frame(spark, [case[:3] for case in cases], SCHEMA), "text", "_host", "wrapper")
