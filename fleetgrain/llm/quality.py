@@ -8,7 +8,7 @@ runs as Spark expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.llm.frames import document_key, spare_name, store, store_outcome
+from fleetgrain.llm.frames import document_key, spare_name, store, store_outcome, with_totals
 from fleetgrain.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from fleetgrain.llm.text_statistics import STATISTICS, text_statistics
 
@@ -89,7 +89,8 @@ def _estimates(rows: DataFrame, min_group_texts: int) -> DataFrame:
     points = store(scoped.select("scope", "point").distinct())
     is_widest = F.col("width") == F.size("scopes") - 1
     options = scoped.select(F.col("scopes")[0].alias("group"), "width", "scope", is_widest.alias("widest")).distinct()
-    usable = options.join(points.groupBy("scope").count(), "scope").where(f"widest OR count >= {min_group_texts}")
+    sized = with_totals(options, points.groupBy("scope").count(), "scope")
+    usable = sized.where(f"widest OR count >= {min_group_texts}")
     chosen = store(usable.groupBy("group").agg(F.min_by("scope", "width").alias("scope")))
     estimates = robust_estimates(store(points.join(chosen, "scope", "left_semi")), list(FEATURES.values()))
     return store(chosen.join(estimates, "scope").select("group", "centre", "precision"))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrain.llm.frames import with_totals
 from fleetgrain.sources.scratch import LoopState
 
 MAX_STEPS = 30
@@ -66,7 +67,7 @@ def robust_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     least = F.min_by(F.struct("centre", "precision"), F.struct("log_determinant", "start"))
     best = estimates.groupBy("scope").agg(least.alias("best")).select("scope", "best.*")
     inside = squared_distance(dimensions) <= chi_square_quantile(_REWEIGHTING_QUANTILE, dimensions)
-    sums = points.join(best, "scope").where(inside).groupBy("scope").agg(*_sums(dimensions))
+    sums = with_totals(points, best, "scope").where(inside).groupBy("scope").agg(*_sums(dimensions))
     return state.store([_estimated(sums, ["scope"], floors, _consistency(_REWEIGHTING_QUANTILE, dimensions))])[0]
 
 
