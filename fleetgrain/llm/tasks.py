@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from itertools import islice
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ _OUTPUT_ROWS = 256
 # Takes a batch, and returns one sequence of values for each output column.
 BatchFunction = Callable[[pa.RecordBatch], Sequence[Sequence]]
 
-_supplied_contexts = WeakSet()
+_supplied_contexts, _supplying = WeakSet(), Lock()
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str | StructType) -> DataFrame:
@@ -82,18 +83,22 @@ def _record_batch(columns: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBa
 
 def _supply_package(spark: SparkSession) -> None:
     """Hand this package to the executors through the shared folder, once, so that they need not install it."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    # A package that was imported from an archive has been handed over with --py-files.
-    if package.is_dir():
-        with zipfile.ZipFile(archive, "w") as writer:
-            for source in sorted(package.rglob("*.py")):
-                writer.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.join(files.PrivateFolder(spark, shared_folder(spark)).path, f"{package.name}-tasks.zip")
-        located = spark._jvm.org.apache.hadoop.fs.Path(path)
-        system = located.getFileSystem(spark._jsc.hadoopConfiguration())
-        with closing(system.create(located)) as stream:
-            stream.write(bytearray(archive.getvalue()))
-        spark.sparkContext.addPyFile(system.makeQualified(located).toString())
-    _supplied_contexts.add(spark.sparkContext)
+    package = Path(__file__).parents[1]
+    with _supplying:
+        # A package that was imported from an archive has been handed over with --py-files.
+        if package.is_dir() and spark.sparkContext not in _supplied_contexts:
+            spark.sparkContext.addPyFile(_archived(spark, package))
+            _supplied_contexts.add(spark.sparkContext)
+
+
+def _archived(spark: SparkSession, package: Path) -> str:
+    """The address of a new ZIP file of a package's modules."""
+    with zipfile.ZipFile(archive := io.BytesIO(), "w") as writer:
+        for source in sorted(package.rglob("*.py")):
+            writer.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = files.PrivateFolder(spark, shared_folder(spark)).path
+    located = spark._jvm.org.apache.hadoop.fs.Path(files.join(folder, f"{Path(folder).name}.zip"))
+    system = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    with closing(system.create(located)) as stream:
+        stream.write(bytearray(archive.getvalue()))
+    return system.makeQualified(located).toString()
