@@ -30,7 +30,7 @@ def join_lookup(
     """Inner, left, semi or anti join of ``rows`` with a ``lookup`` that has one row per key.
 
     The lookup is stored and measured, and broadcast if it is small. Otherwise the join is a shuffle from
-    which the hot keys are left out: those few are looked up by broadcast, so their rows never meet in one
+    which the hot keys are left out: those few are measured and broadcast, so their rows never meet in one
     task. A result that will be ``read_often`` is then stored, so that the shuffle isn't repeated.
     """
     lookup, keys = materialize(lookup), list(keys)
@@ -39,7 +39,7 @@ def join_lookup(
     cuts = Cuts.sample(rows.withColumn("_anywhere", F.lit(0)), keys, ["_anywhere"])
     joined = cuts.ordinary(rows).join(lookup, keys, how)
     if cuts.any_hot:
-        joined = joined.unionByName(cuts.hot(rows).join(F.broadcast(cuts.hot(lookup)), keys, how))
+        joined = joined.unionByName(cuts.hot(rows).join(broadcast_if_small(cuts.hot(lookup)), keys, how))
     return materialize(joined) if read_often else joined
 
 
