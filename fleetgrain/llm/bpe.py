@@ -28,7 +28,8 @@ from fleetgrain.llm.tasks import with_computed
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 64 * 2**20
-_REMEMBERED = 2**18
+# A worker remembers the encodings of so many words of at most this length.
+_REMEMBERED, _REMEMBERED_CHARS = 2**18, 48
 _ID = np.dtype("<u4")
 
 # Unicode's White_Space property.
@@ -137,7 +138,7 @@ class Vocabulary:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         words, packed = _word_pattern(sys.maxunicode if _BEYOND_BASIC_PLANE.search(text) else 0xFFFF), []
         for place, part in enumerate(self._around_added.split(text)):
-            packed += [self._added[part]] if place % 2 else map(self._encoded_word, words.findall(part))
+            packed += [self._added[part]] if place % 2 else self._encode_words(words.findall(part))
         return b"".join(packed)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -145,6 +146,10 @@ class Vocabulary:
         known = np.where((ids >= 0) & (ids < len(self._bytes)), ids, len(self._bytes) - 1)
         return b"".join(self._bytes[known].tolist()).decode(errors="replace")
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        short, long = self._encoded_word, self._encode_word
+        return [short(word) if len(word) <= _REMEMBERED_CHARS else long(word) for word in words]
+
     def _encode_word(self, word: str) -> bytes:
         fits, last_tokens = self._fits, []
         for end, token in self._suffixes.iter(word.encode().decode("latin-1")):

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from functools import lru_cache
+
+from fleetgrain.llm.memo import remembered_if_short
 
 TEXT = "#text"
 MAX_DEPTH = 64
@@ -153,7 +154,7 @@ class _TreeBuilder:
                 self._open[-1].children.append(block)
 
 
-@lru_cache(2**12)
+@remembered_if_short
 def _described(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's key, from its tag and its names without their numbers, and whether it is called furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

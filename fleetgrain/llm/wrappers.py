@@ -11,11 +11,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import count, groupby
 from zlib import crc32
 
 from fleetgrain.llm.html_blocks import TEXT, Block
+from fleetgrain.llm.memo import remembered_if_short
 
 # These bound a wrapper whatever a site holds. Blocks that it leaves out are still extracted, on their own evidence.
 MAX_CHILDREN = 64
@@ -169,7 +169,7 @@ class Wrapper:
         self.groups = [(0, len(self.children))]
 
 
-@lru_cache(2**10)
+@remembered_if_short
 def _folded(keys: tuple[str, ...]) -> tuple[list[int], set[Span]]:
     """The place of each key once stretches that come twice in a row are laid over each other, and those stretches."""
     runs = [(key, len(list(run))) for key, run in groupby(keys)]
@@ -186,7 +186,7 @@ def _folded(keys: tuple[str, ...]) -> tuple[list[int], set[Span]]:
     return [place for place, (_, size) in zip(places, runs) for _ in range(size)], groups
 
 
-@lru_cache(2**10)
+@remembered_if_short
 def _aligned(first: tuple[str, ...], second: tuple[str, ...]) -> list[tuple[int | None, int | None]]:
     """Two sequences side by side, as places, with as many equal keys facing each other as can be."""
     common = [[0] * (len(second) + 1) for _ in range(len(first) + 1)]
