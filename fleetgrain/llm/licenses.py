@@ -133,7 +133,8 @@ def _inherited(matched: DataFrame) -> DataFrame:
     licensed = store(licensed.agg(F.max(F.struct("own", "path")).alias("above")))
     ancestors = F.transform("folder", lambda _, depth: F.slice("folder", 1, depth + 1))
     lineage = matched.select("folder").distinct().withColumn("ancestor", F.explode(ancestors))
-    nearest = lineage.join(licensed, "ancestor").groupBy("folder").agg(F.max_by("above", F.size("ancestor")).alias("above"))
+    deepest = F.max_by("above", F.size("ancestor")).alias("above")
+    nearest = lineage.join(licensed, "ancestor").groupBy("folder").agg(deepest)
     return matched.join(store(nearest), "folder", "left").selectExpr(
         "doc_id",
         "repo",

@@ -60,8 +60,8 @@ class UrlModel:
         Rows with a null in either are ignored, and repeated rows count once. With only blocked URLs the model
         blocks everything; with only others, or no rows at all, nothing.
         """
-        url = F.col("url")
-        distinct = labelled.select(url.cast("string"), F.col("blocked").cast("double").alias("label")).dropna().distinct()
+        url, label = F.col("url"), F.col("blocked").cast("double").alias("label")
+        distinct = labelled.select(url.cast("string"), label).dropna().distinct()
         sample = distinct.orderBy(F.xxhash64(url), url, "label").limit(max_examples)
         labels = {row.label for row in sample.select("label").distinct().collect()}
         if len(labels) < 2:

@@ -82,7 +82,7 @@ def test_a_very_long_conversation_is_formatted_in_pieces(spark, conv_id, capsys)
 
 def test_odd_rows_and_columns(spark):
     long = prose(1, 100_000)
-    turns = [(1, 0, None, None), (1, 1, "assistant", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, None, "user", long)]
+    turns = [(1, 0, None, None), (1, 1, "assistant", "b"), *[(1, 1, "user", "a")] * 2, (1, None, "user", long)]
     formatted = format_turns(with_clashing_columns(report_frame(spark, turns[::-1], SCHEMA), "position", "prev_role"))
     text = "".join(each.text for each in conversations(formatted)[1])
     assert list(INSTRUCT.parse([text])) == [("", ""), *(turn[2:] for turn in turns[1:])]

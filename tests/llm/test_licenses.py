@@ -11,6 +11,7 @@ from fleetgrain.sources.scratch import report_frame
 from tests.llm.made_up import in_any_order, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, repo string, path string, text string"
+TEMPLATES = "license string, text string"
 
 
 def commented(text):
@@ -27,7 +28,8 @@ def test_similarities_match_plain_python(spark):
 
     def vector(text):
         spread = {term: len({key for key, known in templates if term in terms(known)}) for term in terms(text)}
-        weights = {term: (1 + math.log(uses)) * (1 + math.log(3 / (1 + spread[term]))) for term, uses in terms(text).items()}
+        rarity = {term: 1 + math.log(3 / (1 + licenses)) for term, licenses in spread.items()}
+        weights = {term: (1 + math.log(uses)) * rarity[term] for term, uses in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     expected = {}
@@ -35,8 +37,9 @@ def test_similarities_match_plain_python(spark):
         for key, known in templates:
             cosine = sum(weight * vector(known).get(term, 0) for term, weight in vector(text).items())
             expected[text, key] = max(cosine, expected.get((text, key), 0))
-    notices = report_frame(spark, [(text,) for text in texts], "text string").selectExpr("text", "xxhash64(text) text_hash")
-    found = template_similarities(notices, report_frame(spark, templates * 2 + [(None, None)], "license string, text string"))
+    notices = report_frame(spark, [(text,) for text in texts], "text string")
+    notices = notices.selectExpr("text", "xxhash64(text) AS text_hash")
+    found = template_similarities(notices, report_frame(spark, templates * 2 + [(None, None)], TEMPLATES))
     similarities = {(row.text, row.license): row.similarity for row in found.join(notices, "text_hash").collect()}
     assert similarities == pytest.approx(expected, abs=1e-6)
 
@@ -64,10 +67,11 @@ def test_notices_and_inheritance_with_odd_rows_and_columns(spark):
         (None, "i.py", code, "ISC", "LICENCE-A"),
     ]
     rows = [(number or None, *file) for number, file in enumerate(files)] * 2
-    found = scan_licenses(with_clashing_columns(report_frame(spark, [row[:4] for row in rows], SCHEMA), "license", "folder"))
+    table = report_frame(spark, [row[:4] for row in rows], SCHEMA)
+    found = scan_licenses(with_clashing_columns(table, "license", "folder"))
     expected = [(doc_id, path, key, origin) for doc_id, _, path, _, key, origin in rows]
     assert in_any_order(found.select("doc_id", "path", "license", "inherited_from").collect()) == in_any_order(expected)
 
 
 def test_empty_tables(spark):
-    assert scan_licenses(report_frame(spark, [], SCHEMA), report_frame(spark, [], "license string, text string")).count() == 0
+    assert scan_licenses(report_frame(spark, [], SCHEMA), report_frame(spark, [], TEMPLATES)).count() == 0

@@ -67,7 +67,8 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     rows += [(at, table(at), "xx", "tables") for at in range(100, 140)]
     strangers = {200: (table(1), "books"), 201: (prose(1, 90), "tables"), 202: (prose(2, 90).upper(), "books")}
     # The copies outnumber the clean texts of their group, and the last group is too small to judge itself.
-    strangers |= {at: (prose(3, 90).replace(" ", "$$$ "), "books") for at in range(300, 400)} | {203: (table(2), "tiny")}
+    strangers |= {at: (prose(3, 90).replace(" ", "$$$ "), "books") for at in range(300, 400)}
+    strangers[203] = table(2), "tiny"
     rows += [(at, text, "xx", source) for at, (text, source) in strangers.items()] + [(204, prose(4, 90), "xx", "tiny")]
     found = judge_quality(report_frame(spark, rows, SCHEMA)).collect()
     assert len(found) == len(rows) and not any(row.base_failed for row in found)
@@ -77,7 +78,8 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
 def test_odd_rows_and_columns(spark):
     kept = [(at, prose(at, 50 + at), None, None) for at in range(8)]
     kept += [kept[0], (None, prose(9, 70), "xx", None), (10, prose(10, 50_000), None, "long")]
-    dropped = [(0, prose(0, 49), None, None), (None, None, None, None), (11, "", "xx", "a"), (12, "a b c " * 40, "yy", "a")]
+    dropped = [(0, prose(0, 49), None, None), (None, None, None, None), (11, "", "xx", "a")]
+    dropped.append((12, "a b c " * 40, "yy", "a"))
     docs = with_clashing_columns(report_frame(spark, kept + dropped, SCHEMA), "kept", "point", "n_words")
     found = drop_low_quality(docs)
     assert found.columns == docs.columns

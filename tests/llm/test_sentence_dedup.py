@@ -25,7 +25,8 @@ def brute_force(rows, passage):
             for stop in range(start + 1, len(sentences) + 1):
                 run = tuple(sentences[start:stop])
                 count = len(" ".join(run).split())
-                if run in seen and (len(run) >= passage.sentences and count >= passage.words or count >= passage.words_alone):
+                is_usual = len(run) >= passage.sentences and count >= passage.words
+                if run in seen and (is_usual or count >= passage.words_alone):
                     removed[doc_id].update(range(start, stop))
                 seen.add(run)
     return {doc_id: sorted(numbers) for doc_id, numbers in removed.items()}

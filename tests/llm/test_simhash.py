@@ -1,6 +1,7 @@
 """Golay keys, components and near duplicates against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -17,8 +18,7 @@ from tests.llm.made_up import assert_clashing_columns_survive, documents, in_any
 
 
 def plain_fingerprint(text):
-    spaced = "".join(" " if letter in " \t\n\v\f\r" else letter.lower() if letter.isascii() else letter for letter in text)
-    words = [word for word in spaced.split(" ") if word]
+    words = re.findall("[^ \t-\r]+", "".join(letter.lower() if letter.isascii() else letter for letter in text))
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -32,7 +32,7 @@ def least_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a\tB", "É É\xa0x Q\x1cr\x0bs\x85t", "a b c a b c a b", prose(1, 99)])
+@pytest.mark.parametrize("text", ["", " \n", "One", "a\tB", "É É\xa0x Q\x1cr\x0bs\x85t", "a b c " * 3, prose(1, 99)])
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
@@ -101,6 +101,7 @@ def test_an_empty_table(spark):
 def test_the_query_matches_brute_force(spark, data_root):
     table = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
     prints = dict(zip(table["doc_id"], map(plain_fingerprint, table["text"])))
-    least = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    least = least_reachable(prints, close)
     found = queries.simhash_components(spark, str(data_root / "sf0.001")).collect()
     assert sorted(map(tuple, found)) == [(doc_id, f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in sorted(prints)]

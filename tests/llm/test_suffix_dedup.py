@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetgrain.llm import queries, suffix_dedup
 from fleetgrain.llm.anchors import anchor_runs
@@ -63,7 +64,8 @@ def test_runs_cover_every_window_and_equal_windows_share_an_anchor():
 @pytest.mark.parametrize(("window", "block_bytes"), [(100, suffix_dedup.BLOCK_BYTES), (100, 150), (13, 60)])
 def test_removal_matches_brute_force_whatever_the_block_size(spark, window, block_bytes):
     rng, shared, digits = random.Random(2), prose(0, 300), "".join(f"{number:03d}" for number in range(200))
-    texts = [prose(seed, 30) + shared[rng.randrange(900) :][: rng.randrange(400)] + prose(-seed, 9) for seed in range(60)]
+    excerpts = [shared[rng.randrange(900) :][: rng.randrange(400)] for _ in range(60)]
+    texts = [prose(seed, 30) + excerpt + prose(-seed, 9) for seed, excerpt in enumerate(excerpts)]
     texts += [shared, shared, None, "", "é" * 400, "xyz" * 34 + "x", "".join(rng.choices("ab", k=3000))]
     texts += [digits, f"<{digits[:100]}>", f"<{digits[200:299]}>", digits[400:460], digits[460:520]]
     rows = list(enumerate(texts, -5))
@@ -75,7 +77,7 @@ def test_a_passage_in_every_document_leaves_no_large_block(spark, monkeypatch):
     map_stream = suffix_dedup.map_stream
 
     def measuring(pieces, *rest):
-        sizes.extend(row[1] for row in pieces.selectExpr("block", "length(piece) n").groupBy("block").sum("n").collect())
+        sizes.extend(row[1] for row in pieces.groupBy("block").agg(F.sum(F.length("piece"))).collect())
         return map_stream(pieces, *rest)
 
     monkeypatch.setattr(suffix_dedup, "map_stream", measuring)

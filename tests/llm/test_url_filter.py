@@ -57,10 +57,12 @@ def test_odd_rows_and_columns(spark, model):
     assert_clashing_columns_survive(judged)
     assert [row.verdict for row in judged[:3]] == [BLOCK] * 3 and 0 < judged[3].block_probability < 1
     assert judge_urls(pages.limit(0), model).count() == 0
-    assert {row.verdict for row in judge_urls(pages, UrlModel.fit(report_frame(spark, [], LABELLED))).collect()} == {ALLOW}
+    untrained = UrlModel.fit(report_frame(spark, [], LABELLED))
+    assert {row.verdict for row in judge_urls(pages, untrained).collect()} == {ALLOW}
 
 
 def test_judging_needs_no_shuffle_and_no_python(spark, model, data_root, capsys):
-    judge_urls(spark.read.parquet(str(data_root / "sf0.001" / "pages.parquet")), model, RULES).select("verdict").explain()
+    pages = spark.read.parquet(str(data_root / "sf0.001" / "pages.parquet"))
+    judge_urls(pages, model, RULES).select("verdict").explain()
     plan = capsys.readouterr().out
     assert "struct<url:string>" in plan and not any(word in plan for word in ("Exchange", "Python", "Arrow", "UDF"))
