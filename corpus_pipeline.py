@@ -1,8 +1,12 @@
 """From raw documents to token ids: filter, drop near copies, cut repeats, drop benchmark leaks, encode.
 
 Every stage takes all that the one before it kept. All but the last return the columns of ``documents``.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from fleetgrain.llm.frames import column, read_table, store_in_turn
 from fleetgrain.llm.quality import drop_low_quality
 from fleetgrain.llm.simhash import drop_near_duplicates
 from fleetgrain.llm.suffix_dedup import remove_repeated_bytes
+from fleetgrain.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's output is written as Parquet and read by the next."""
     steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
     return store_in_turn(read_table(spark, sf_dir, "documents"), steps)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
