@@ -88,7 +88,8 @@ class FeatureStore:
         """The number of buckets, which is settled when the store is first used."""
         spark, path = self.history.sparkSession, files.join(self.folder, "buckets.txt")
         if not files.is_file(spark, path):
-            files.write_whole(spark, path, str(min(max(self.history.count() // BUCKET_PINGS, MIN_BUCKETS), MAX_BUCKETS)))
+            buckets = min(max(self.history.count() // BUCKET_PINGS, MIN_BUCKETS), MAX_BUCKETS)
+            files.write_whole(spark, path, str(buckets))
         return int(files.read_text(spark, path))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:

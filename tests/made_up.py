@@ -66,7 +66,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def messages_at(spark, *times):
     """Feed messages of one driver that all arrive at noon."""
-    pings = [{"driver_id": 1, "seq": epoch_s, "epoch_s": epoch_s, "longitude": 9.0, "latitude": 9.0} for epoch_s in times]
+    pings = [{"driver_id": 1, "seq": time, "epoch_s": time, "longitude": 9.0, "latitude": 9.0} for time in times]
     return ping_frame(spark, pings).selectExpr("*", f"timestamp_seconds({NOON}) AS received_at")
 
 

@@ -59,7 +59,7 @@ def opened_partitions(folder):
     opened, read = set(), DataFrameReader.parquet
 
     def recording(reader, *paths):
-        opened.update(part for path in paths if str(folder) in path for part in re.findall(r"(\w+=[^/]*)/commit=", path))
+        opened.update(re.findall(r"(\w+=[^/]*)/commit=", "/".join(path for path in paths if str(folder) in path)))
         return read(reader, *paths)
 
     with mock.patch.object(DataFrameReader, "parquet", recording):

@@ -132,11 +132,13 @@ def test_the_stopping_rule():
 
 
 def test_jobs_and_commands_default_to_their_whole_schedule():
-    jobs = [scoring.score_drivers, scoring.train_model, studies.explore, studies.rank_v2_features, studies.rank_v3_features]
+    jobs = [scoring.score_drivers, scoring.train_model]
+    jobs += [studies.explore, studies.rank_v2_features, studies.rank_v3_features]
     defaults = [inspect.signature(job).parameters["settings"].default for job in jobs]
     expected = [(0.001, 20000, 200)] * 2 + [(0.1, 2000, 200), (0.05, 20000, 500), (0.05, 20000, 200)]
     assert [(each.learning_rate, each.max_rounds, each.patience) for each in defaults] == expected
-    score, tune = (cli.build_parser().parse_args([name, "--train=a", "--test=b", "--output=c"]) for name in ("score", "tune"))
+    paths = ["--train=a", "--test=b", "--output=c"]
+    score, tune = (cli.build_parser().parse_args([name, *paths]) for name in ("score", "tune"))
     assert cli._boosting(BATCH_BOOSTING, score) == defaults[0] and tune.shortening == 1
     assert BATCH_BOOSTING.hurried().max_rounds == 20000
 

@@ -33,12 +33,17 @@ SOME_ROWS = ["ping_time_parts", "hourly_driving_profile"]
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     readings = {"driver_id": 1, "longitude": 9.0, "call_state": 1}
-    pings = [{**readings, "seq": at, "epoch_s": time, "latitude": None if at % 2 else 9.0} for at, time in enumerate(TIMES)]
+    pings = [
+        {**readings, "seq": at, "epoch_s": time, "latitude": None if at % 2 else 9.0} for at, time in enumerate(TIMES)
+    ]
     messages = [{**ping, "dataset": "train", "received_at": datetime.fromtimestamp(NOON, UTC)} for ping in pings]
     data_dir = write_tables(tmp_path_factory.mktemp("wild"), train_pings=pings, test_pings=[], ping_feed=messages)
-    queries = named_queries()
+
+    def rows(name):
+        return named_queries()[name](spark, data_dir).collect()
+
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).collect(), queries[name]) for name in [*ROWS, *SOME_ROWS]}
+        return {name: pool.submit(rows, name) for name in [*ROWS, *SOME_ROWS]}
 
 
 @pytest.mark.parametrize("name", [*ROWS, *SOME_ROWS])
