@@ -29,8 +29,8 @@ from fleetgrain.llm.frames import (
 )
 from fleetgrain.llm.tasks import map_batches, with_computed
 
-# A sentence ends at a line break, at an ideographic stop, or at a stop that closing marks and a space follow.
-_SENTENCE = re.compile(r"""(?=\S)(?:[^.!?。！？\n]++|[.!?]++(?!["')\]”’»]*+\s))*+(?:[.!?。！？]++["')\]”’»」]*+)?\s*+""")
+# A sentence ends at a line break, at an ideographic stop, or at a stop that only marks separate from a space.
+_SENTENCE = re.compile(r"(?=\S)(?:[^.!?。！？\n]++|[.!?][^\w\s]*+(?!\s))*+(?:[.!?。！？][^\w\s]*+)?\s*+")
 
 
 @dataclass(frozen=True)
