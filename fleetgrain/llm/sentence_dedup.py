@@ -112,7 +112,16 @@ def _without_repeats(batch: pa.RecordBatch) -> list:
     for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
         sentences = split_sentences(text or "")
         removed = {number for start, stop in repeats or () for number in range(start, stop)}
-        if removed:
-            text = "".join(sentence for number, sentence in enumerate(sentences) if number not in removed).rstrip()
-        results.append((text, len(sentences), sorted(removed)))
+        results.append((_joined(sentences, removed) if removed else text, len(sentences), sorted(removed)))
     return list(zip(*results))
+
+
+def _joined(sentences: list[str], removed: set[int]) -> str:
+    """The other sentences. A line that loses its last one keeps its line break."""
+    kept = []
+    for number, sentence in enumerate(sentences):
+        if number not in removed:
+            kept.append(sentence)
+        elif kept and "\n" in sentence and "\n" not in kept[-1]:
+            kept[-1] = kept[-1].rstrip() + sentence[sentence.index("\n") :]
+    return "".join(kept).rstrip()

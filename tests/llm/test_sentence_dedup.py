@@ -58,9 +58,9 @@ def test_removal_matches_brute_force(spark, passage):
 
 def test_a_passage_in_every_document_stays_in_the_first_and_a_short_notice_in_all(spark):
     passage, notice = prose("hot", 60, sentence_words=60), "Sign up. It is free. Thanks."
-    rows = [(number, f"{prose(number, 30)}\n{passage}\n{prose(-number, 30)}\n{notice}") for number in range(1, 200)]
+    rows = [(number, f"{prose(number, 30)} {passage}\n{prose(-number, 30)}\n{notice}") for number in range(1, 200)]
     found = dict(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text").collect())
-    assert found == {number: text.replace(f"{passage}\n", "") if number > 1 else text for number, text in rows}
+    assert found == {number: text.replace(f" {passage}", "") if number > 1 else text for number, text in rows}
 
 
 def test_odd_rows_and_columns(spark):
