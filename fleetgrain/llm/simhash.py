@@ -99,7 +99,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: i
     is_crowded = F.col("count") > bucket_size
     buckets = candidates.where(~is_crowded).groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
     links = map_batches(buckets, partial(_verified_links, max_distance=max_distance), "first bigint, second bigint")
-    return links.union(_links_by_midpoint(candidates.where(is_crowded).select("fingerprint").distinct(), max_distance))
+    crowded = candidates.where(is_crowded).select("fingerprint").distinct()
+    # A task that is run again may choose other links. They are stored at once, so that no shuffle mixes two attempts.
+    return store(links).union(_links_by_midpoint(crowded, max_distance))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
