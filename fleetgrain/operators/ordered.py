@@ -50,7 +50,7 @@ class Limits(NamedTuple):
 def group_limits(spark: SparkSession, table_rows: int, crowded_rows: int = 0) -> Limits:
     """A group is hot once it fills a shuffle partition by itself, and so would double the work of its task.
 
-    Only the ``crowded_rows``, those of groups that may be hot, make pieces grow.
+    Only the ``crowded_rows``, those of hot groups, make pieces grow.
     """
     partition_rows = table_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or min(max(partition_rows, MIN_HOT_ROWS), MAX_HOT_ROWS))
@@ -99,17 +99,18 @@ class Cuts:
     def _found_in(self, sample: DataFrame, rate: float) -> Cuts:
         spark, size = sample.sparkSession, F.col("_rows")
         sizes = sample.groupBy(*self.keys).agg((F.count("*") / rate).cast("bigint").alias("_rows"))
-        crowded = F.when(size >= group_limits(spark, 0).hot_rows, size)
-        totals = sizes.agg(F.max(size), F.count(crowded), F.sum(size), F.sum(crowded)).first()
-        largest, crowded_groups, table_rows, crowded_rows = (total or 0 for total in totals)
-        hot_rows, piece_rows = group_limits(spark, table_rows, crowded_rows)
+        largest, table_rows = (total or 0 for total in sizes.agg(F.max(size), F.sum(size)).first())
+        hot_rows = group_limits(spark, table_rows).hot_rows
         if largest < hot_rows:
             return self
-        listed_from = hot_rows if crowded_groups <= MAX_CUTS else max(hot_rows, piece_rows)
+        hot_groups, crowded_rows = sizes.where(size >= hot_rows).agg(F.count("*"), or_zero(F.sum(size))).first()
+        piece_rows = group_limits(spark, table_rows, crowded_rows).piece_rows
+        listed_from = hot_rows if hot_groups <= MAX_CUTS else max(hot_rows, piece_rows)
         known = replace(self, ordinary_are_small=listed_from == hot_rows)
 
-        # The larger the pieces, the thinner the sample, so that no task sorts more than four rows for each cut.
-        stride = min(SAMPLES_PER_PIECE, round(piece_rows * rate), max(4 * MAX_CUTS * piece_rows // crowded_rows, 4))
+        # Many cuts get fewer samples each, so that no task sorts more than a few times MAX_CUTS rows.
+        cuts = crowded_rows // piece_rows
+        stride = min(SAMPLES_PER_PIECE, round(piece_rows * rate), max(4 * MAX_CUTS // (cuts + 1), 4))
         found = (
             _look_up(sample, sizes.where(size >= listed_from), self.keys, "inner")
             .sample(min(stride / (piece_rows * rate), 1.0), seed=1)
