@@ -55,13 +55,17 @@ def _scope(root: _Part, parts: list[_Part]) -> _Part:
 
 def _widened(core: _Part, headline: _Part | None) -> _Part:
     """From the container with most running text to the whole article, of which it may be one section."""
-    while core.parent and (core.is_flow or sum(part.block.key == core.block.key for part in core.parent.parts) > 1):
+    while core.parent and (core.is_flow or sum(part.kind == core.kind for part in core.parent.parts) > 1):
         core = core.parent
     if core.article and core.article.block.tag == "article":
         return core.article
-    if headline and core not in headline.lineage() and core.parent.parent and core.parent in headline.lineage()[:3]:
-        return core.parent.cut_to(headline, core)
-    return core
+    if not (core.parent and core.parent.parent):
+        return core
+    # Without a headline nearby, any heading that stands just before the text is its title.
+    if not (headline and core.parent in headline.lineage()[:3]):
+        before = core.parent.parts[: core.parent.parts.index(core)]
+        headline = next((part for part in before if part.block.tag in HEADINGS and part.weight), None)
+    return core.parent.cut_to(headline, core) if headline and core not in headline.lineage() else core
 
 
 class _Part:
@@ -95,6 +99,11 @@ class _Part:
         self._sum_up()
         self.is_menu = self.links > _MENU_LINK_SHARE * (self.links + self.weight + self.template_weight)
 
+    @property
+    def kind(self) -> str:
+        """What siblings have in common if they are sections of one text."""
+        return "section" if self.block.key.startswith("section>") else self.block.key
+
     @property
     def is_flow(self) -> bool:
         """Whether this is running text: a text, a paragraph or the like, or a container of a single text."""

@@ -76,10 +76,12 @@ def tokens(block):
         ("<P title='a > b'>1 < 2</i></div> <span class=ad>buy <span>it</span> now</span>yes<p hidden>no", "1 < 2 yes"),
         ("<p><a href=x>only a link</a><p>and more<img class=ad> text<b", "only a link\nand more text"),
         ("just text", "just text"),
+        ("<div><h2>T</h2><section><h3>a</h3><p>b</section><section><p>long text</section>", "T\na\nb\nlong text"),
+        ("<div class=x><h2>Title</h2><div class=y><p>long text<p>more</div></div>", "Title\nlong text\nmore"),
         ("<div>" * 5000 + "deep<p>er" + "</div>" * 5000, "deep\ner"),
         ("<nav>menu</nav><footer>end</footer>", ""),
     ],
-    ids=["white space", "scripts", "inline", "links", "plain", "deep", "no article"],
+    ids=["white space", "scripts", "inline", "links", "plain", "sections", "lesser title", "deep", "no article"],
 )
 def test_a_page_by_itself(html, text):
     assert main_text(parse_blocks(html), None) == main_text(parse_blocks(html), wrapper_of(html)) == text
