@@ -41,6 +41,8 @@ def test_files_that_cannot_be_used_are_reported(delivery, tmp_path, reports):
     assert ingest.ingest_by_position(lines, tmp_path / "out").count() == 1
     assert reports()["files without a requested column"][0]["files"] == {"train_a": "TIME,TRIP_ID"}
     assert reports()["rejected lines per file"][0]["files"] == {"train_a": 1, "test_b": 1}
+    in_full = reports()["rejected lines per file"][0]
+    assert in_full["total"] == StoredTable(lines.sparkSession, in_full["table"]).read().count() == 2
 
 
 def test_a_stopped_feature_run_leaves_nothing_partial_or_doubled(spark, delivery, tmp_path, monkeypatch):

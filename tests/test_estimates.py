@@ -9,7 +9,7 @@ from fleetgrain.operators.readings import PREFIXES
 from fleetgrain.plans import estimates
 from fleetgrain.plans.common_sql import PINGS, date_key
 from fleetgrain.plans.features_sql import distinct_values
-from tests.support import run_sql
+from tests.support import as_if_large, assert_same_rows, run_sql
 
 
 def by_key(sql, data_dir):
@@ -31,6 +31,12 @@ def test_medians_lie_within_a_hundredth_of_the_middle_rank(spark, odd_dir, large
                 assert estimate is None
 
 
+def test_medians_do_not_depend_on_which_drivers_count_as_hot(spark, odd_dir):
+    with as_if_large(spark, 4):
+        all_hot = estimates.approx_driver_medians(spark, odd_dir).toArrow()
+    assert_same_rows(estimates.approx_driver_medians(spark, odd_dir).toArrow(), all_hot, tolerance=0)
+
+
 def test_speed_quantiles_have_the_right_ranks(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     hour = date_key(pattern="%H")
