@@ -19,10 +19,10 @@ from functools import cache, partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.llm.arrays import bits_of, from_bits, masks_within, ranges, scrambled
+from fleetgrain.llm.arrays import masks_within, ranges, scrambled
 from fleetgrain.llm.frames import (
     DOCUMENT,
     DOCUMENT_SCHEMA,
@@ -38,7 +38,7 @@ from fleetgrain.llm.tasks import map_batches
 # The estimated memory of one block of the benchmark, with its index, in a task.
 BLOCK_BYTES = 128 * 2**20
 _BLOCKS, _BLOCK_BITS = 4, 16
-_CHUNK = 2**12
+_CHUNK = 2**14
 # Stands before and after each text, so that a window can overhang a copy that the text's edge cuts short.
 _MARGIN = " ".join(f"0margin{number}" for number in range(8))
 # Scripts without spaces, in which each character counts as a word: kana, and the blocks of Han ideographs.
@@ -101,11 +101,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_by
 
     def by_document() -> DataFrame:
         items = store(_weighted_items(benchmark, matching.shingle_words))
-        index_bytes = 32 * _BLOCKS * len(masks_within(matching.radius // _BLOCKS, _BLOCK_BITS))
-        size = items.agg(F.sum(4 * F.octet_length(F.to_json("shingles")) + index_bytes)).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "fingerprint"), F.lit(blocks))
-        found = reduce(DataFrame.union, [search(items.where(block == number)) for number in range(blocks)])
+        item_bytes = 4 * F.octet_length(F.to_json("shingles")) + HammingIndex.item_bytes(matching.radius)
+        sizes = items.groupBy("n_words").agg(F.sum(item_bytes) + HammingIndex.TABLE_BYTES).collect()
+        found = reduce(DataFrame.union, [search(items.where(block)) for block in _blocks(dict(sizes), block_bytes)])
         best = found.groupBy(*DOCUMENT, "item_id").agg(F.max("similarity").alias("similarity"))
         matches = F.sort_array(F.collect_list(F.struct("similarity", "item_id")), asc=False)
         return best.groupBy(*DOCUMENT).agg(matches.alias("matches"))
@@ -113,6 +111,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_by
     return store_outcome(docs.sparkSession, by_document)
 
 
+def _blocks(bytes_by_length: dict[int, int], block_bytes: int) -> Iterator[Column]:
+    """Conditions that divide the items. Those of one length stay together if they fit, and so share their windows."""
+    lengths, total = [], 0
+    for length, size in sorted(bytes_by_length.items()):
+        if (parts := math.ceil(size / block_bytes)) > 1:
+            part = F.pmod(F.xxhash64("item_id", "fingerprint"), F.lit(parts))
+            yield from ((F.col("n_words") == length) & (part == number) for number in range(parts))
+            continue
+        if total + size > block_bytes:
+            yield F.col("n_words").isin(lengths)
+            lengths, total = [], 0
+        lengths, total = [*lengths, length], total + size
+    yield F.col("n_words").isin(lengths)
+
+
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's ``n_words``, ``fingerprint`` and ``shingles``, with their counts and weights."""
 
@@ -121,7 +134,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         for item_id, text_hash, text in zip(*batch.to_pydict().values()):
             words = Words([text])
             if len(words) >= shingle_words:
-                fingerprint = window_fingerprints(running_bit_counts(words.pair_hashes(), len(words)), len(words))
+                (fingerprint,) = window_fingerprints(words.pair_hashes(), [len(words) - 1], 1)
                 item = (item_id, text_hash, len(words), fingerprint.view(np.int64)[0])
                 rows += [(*item, *counted) for counted in words.shingles(0, len(words), shingle_words).items()]
         return list(zip(*rows)) or [[]] * 6
@@ -176,45 +189,82 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def running_bit_counts(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """How often each bit is set before each hash, in counters that are wide enough for windows up to ``longest``.
+def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int], starts: int) -> Iterator[np.ndarray]:
+    """For each of the rising ``sizes``, the SimHash of every window of so many hashes at the first ``starts``.
 
-    Several counters are summed as one 64-bit number. What overflows from one into the next cancels out again in
-    the difference of two rows.
+    The 64 counters of a window are bit-sliced: digit ``k`` is one array that holds bit ``k`` of them all. A few
+    logical operations then lengthen all windows, and a few more tell where the count is a majority.
     """
-    counts = np.zeros((len(hashes) + 1, 64), np.min_scalar_type(longest))
-    counts[1:] = bits_of(hashes)
-    return counts.view(np.uint64).cumsum(axis=0).view(counts.dtype)
-
-
-def window_fingerprints(counts: np.ndarray, n_words: int) -> np.ndarray:
-    """The SimHash of every window of ``n_words``, from the running counts of its pairs' bits."""
-    pairs, packed = n_words - 1, counts.view(np.uint64)
-    return from_bits((packed[pairs:] - packed[:-pairs]).view(counts.dtype) > pairs // 2)
+    digits, covered = [], 0
+    for size in sizes:
+        count = max(min(starts, len(hashes) - size + 1), 0)
+        further = _window_counts(hashes[covered : size + count - 1], size - covered)
+        digits, covered = _added([digit[:count] for digit in digits], further, size), size
+        # A count is compared with the least majority digit by digit, from the lowest one that is set in that.
+        least = size // 2 + 1
+        lowest = (least & -least).bit_length() - 1
+        majority = digits[lowest].copy()
+        for place in range(lowest + 1, len(digits)):
+            (np.bitwise_and if least >> place & 1 else np.bitwise_or)(majority, digits[place], majority)
+        yield majority
+
+
+def _window_counts(hashes: np.ndarray, size: int) -> list[np.ndarray]:
+    """The bit-sliced counts of all windows of one size, by doubling."""
+    count = max(len(hashes) - size + 1, 0)
+    if size == 1:
+        return [hashes.copy()]
+    if size % 2:
+        return _added(_window_counts(hashes[:-1], size - 1), [hashes[size - 1 :]], size)
+    halves = _window_counts(hashes, size // 2)
+    return _added([digit[:count].copy() for digit in halves], [digit[size // 2 :] for digit in halves], size)
+
+
+def _added(digits: list[np.ndarray], others: list[np.ndarray], most: int) -> list[np.ndarray]:
+    """The bit-sliced sum, which is known to be at ``most`` so much. It is written over ``digits``."""
+    digits = digits + [np.zeros_like(others[0]) for _ in range(len(digits), most.bit_length())]
+    carry = digits[0] & others[0]
+    digits[0] ^= others[0]
+    for place, digit in enumerate(digits[1:], 1):
+        onward = digit & carry
+        digit ^= carry
+        if place < len(others):
+            onward |= digit & others[place]
+            digit ^= others[place]
+        carry = onward
+    return digits
 
 
 class HammingIndex:
     """Finds all of its fingerprints within a radius of a query. Each block is filed under all values near it."""
 
+    TABLE_BYTES = 3 * 2**_BLOCK_BITS
+
+    @staticmethod
+    def item_bytes(radius: int) -> int:
+        """The most memory that a fingerprint takes, beside the ``TABLE_BYTES`` of every index."""
+        return 24 * _BLOCKS * len(masks_within(radius // _BLOCKS, _BLOCK_BITS))
+
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        masks = masks_within(radius // _BLOCKS, _BLOCK_BITS).astype(np.int32)
+        masks = masks_within(radius // _BLOCKS, _BLOCK_BITS).astype(np.uint16)
         values = fingerprints.view(np.uint16).reshape(-1, _BLOCKS, 1) ^ masks
-        keys = (values * _BLOCKS + np.arange(_BLOCKS, dtype=np.int32)[:, None]).ravel()
-        order = keys.argsort()
-        self._keys, self._firsts, self._sizes = np.unique(keys[order].astype(np.intp), True, return_counts=True)
-        self._owners = order // (_BLOCKS * len(masks))
-        # For each value, one bit per block that has it on file.
-        self._filed = np.zeros(2**_BLOCK_BITS, np.uint8)
-        np.bitwise_or.at(self._filed, keys // _BLOCKS, (1 << keys % _BLOCKS).astype(np.uint8))
+        # For each value, one bit per block that has it on file, and its entry in the list of owners.
+        self._filed, self._entry = np.zeros(2**_BLOCK_BITS, np.uint8), np.zeros(2**_BLOCK_BITS, np.uint16)
+        for block in range(_BLOCKS):
+            self._filed[values[:, block]] |= 1 << block
         self._own_bits = (1 << np.arange(_BLOCKS, dtype=np.uint8)).view(np.uint32)[0]
+        order = values.argsort(axis=None)
+        distinct, self._firsts, self._sizes = np.unique(values.ravel()[order], return_index=True, return_counts=True)
+        self._entry[distinct], self._owners = np.arange(len(distinct)), order // (_BLOCKS * len(masks))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the queries and fingerprints that are close. A pair may come once for each block."""
+        """The places of the queries and fingerprints that are close. A pair may come more than once."""
         values = queries.view(np.uint16)
-        filed = self._filed.take(values, mode="wrap").view(np.uint32) & self._own_bits
-        hits = (filed.view(np.uint8) != 0).nonzero()[0]
-        entries = self._keys.searchsorted(values[hits] * np.intp(_BLOCKS) + hits % _BLOCKS)
+        filed = self._filed.take(values, mode="wrap").view(np.uint32)
+        filed &= self._own_bits
+        hits = filed.view(np.uint8).astype(bool).nonzero()[0]
+        entries = self._entry.take(values[hits]).astype(np.intp)
         sizes = self._sizes[entries]
         asked, owners = (hits // _BLOCKS).repeat(sizes), self._owners[ranges(self._firsts[entries], sizes)]
         close = np.bitwise_count(queries[asked] ^ self._fingerprints[owners]) <= self._radius
@@ -234,11 +284,11 @@ class _Benchmark:
 
     def candidates(self, words: Words) -> Iterator[tuple[int, dict]]:
         """The start of each window whose fingerprint is close to that of an item of its length, and the item."""
-        longest = max(self._items, default=0)
+        lengths = sorted(self._items)
         for first in range(0, len(words), _CHUNK):
-            counts = running_bit_counts(words.pair_hashes(first, first + _CHUNK + longest), longest)
-            for length, index in self._indexes.items():
-                starts, owners = index.search(window_fingerprints(counts[: _CHUNK + length - 1], length))
+            pairs = words.pair_hashes(first, first + _CHUNK + max(lengths, default=0))
+            for length, windows in zip(lengths, window_fingerprints(pairs, [each - 1 for each in lengths], _CHUNK)):
+                starts, owners = self._indexes[length].search(windows)
                 for start, owner in set(zip(starts.tolist(), owners.tolist())):
                     yield first + start, self._items[length][owner]
 
