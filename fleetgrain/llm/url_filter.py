@@ -77,13 +77,17 @@ class UrlModel:
         weights = F.split(F.lit(",".join(f"{weight:.8g}" for weight in self.weights)), ",").cast("array<double>")
         # The same hash and remainder by which HashingTF files a long.
         buckets = F.transform(_gram_hashes(host, path), lambda gram: F.pmod(F.hash(gram), F.lit(len(self.weights))))
-        margin = F.aggregate(
-            F.array_distinct(buckets),
-            F.array(F.lit(0.0), F.lit(0.0)),
-            lambda sums, bucket: F.array(sums[0] + weights[bucket], sums[1] + 1),
-            lambda sums: sums[0] / F.sqrt(F.greatest(sums[1], F.lit(1.0))),
-        )
-        return 1 / (1 + F.exp(-margin - self.intercept))
+
+        def margin(by_bucket: Column) -> Column:
+            return F.aggregate(
+                F.array_distinct(buckets),
+                F.array(F.lit(0.0), F.lit(0.0)),
+                lambda sums, bucket: F.array(sums[0] + by_bucket[bucket], sums[1] + 1),
+                lambda sums: sums[0] / F.sqrt(F.greatest(sums[1], F.lit(1.0))),
+            )
+
+        # Over local rows Spark doesn't fold constants first. A list of one keeps it from parsing them for each n-gram.
+        return 1 / (1 + F.exp(-F.transform(F.array(weights), margin)[0] - self.intercept))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
