@@ -109,18 +109,22 @@ class Cuts:
         known = replace(self, ordinary_are_small=listed_from == hot_rows)
 
         # Many cuts get fewer samples each, so that no task sorts more than a few times MAX_CUTS rows.
-        cuts = crowded_rows // piece_rows
+        listed, cuts = sizes.where(size >= listed_from), crowded_rows // piece_rows
         stride = min(SAMPLES_PER_PIECE, round(piece_rows * rate), max(4 * MAX_CUTS // (cuts + 1), 4))
         found = (
-            _look_up(sample, sizes.where(size >= listed_from), self.keys, "inner")
+            _look_up(sample, listed, self.keys, "left_semi")
             .sample(min(stride / (piece_rows * rate), 1.0), seed=1)
             .withColumn("_rank", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.columns)))
             .where(F.col("_rank") % stride == 0)
-            .groupBy(*self.keys, "_rows", _place(self.columns).alias("_cut"))
+            .groupBy(*self.keys, _place(self.columns).alias("_cut"))
             .agg(F.count("*").alias("_strides"))
-            .unionByName(sizes.where(size >= listed_from), allowMissingColumns=True)
-            .groupBy(*self.keys, "_rows")
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), or_zero(F.max("_strides")).alias("_of_one_value"))
+            .unionByName(listed, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(
+                F.sort_array(F.collect_list("_cut")).alias("_cuts"),
+                F.coalesce(F.max(size), F.lit(hot_rows)).alias("_rows"),
+                or_zero(F.max("_strides")).alias("_of_one_value"),
+            )
             .toArrow()
         )
         if not found.num_rows:
