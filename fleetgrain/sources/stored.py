@@ -106,7 +106,7 @@ class StoredTable:
         alike._write(self.read(), last.number, _WHOLE)
 
     def live_folders(self) -> list[str]:
-        """The folders that make up the table. While no job runs, all other ``commit=`` folders can be cleared away."""
+        """The folders that make up the table. After a finished job, all other ``commit=`` folders can go."""
         return self._folders(self._live(None, required=True))
 
     def read(self, before: int | None = None, within: Iterable[object] | None = None) -> DataFrame:
