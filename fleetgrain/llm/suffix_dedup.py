@@ -26,7 +26,16 @@ from pyspark.sql import functions as F
 
 from fleetgrain.llm.anchors import SHORTEST_ANCHOR, Runs, anchor_runs
 from fleetgrain.llm.arrays import eight_bytes_at, flat_bytes, ranges, run_bounds, true_runs
-from fleetgrain.llm.frames import DOCUMENT, DOCUMENT_SCHEMA, document_key, join_findings, or_empty, store, store_outcome
+from fleetgrain.llm.frames import (
+    DOCUMENT,
+    DOCUMENT_SCHEMA,
+    document_key,
+    join_findings,
+    or_empty,
+    store,
+    store_outcome,
+    with_totals,
+)
 from fleetgrain.llm.suffix_array import suffix_arrays
 from fleetgrain.llm.tasks import map_batches, map_stream, with_computed
 
@@ -108,7 +117,7 @@ def _shared_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
         .agg(F.min(place).alias("home"), F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
         .where(F.col("uses") > 1)
     )
-    shared = runs.drop("recurs").join(homes, "anchor").groupBy(*DOCUMENT)
+    shared = with_totals(runs.drop("recurs"), homes, "anchor").groupBy(*DOCUMENT)
     return shared.agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("shared"))
 
 
@@ -140,7 +149,8 @@ def _with_block_sizes(pieces: DataFrame) -> DataFrame:
     def sized() -> DataFrame:
         earliest = pieces.groupBy("block", "piece").agg(F.min(F.struct(*DOCUMENT, "start")).alias("place"))
         distinct = store(earliest.select("block", "place.*", "piece"))
-        return distinct.join(distinct.groupBy("block").agg(F.sum(F.length("piece")).alias("block_bytes")), "block")
+        sizes = distinct.groupBy("block").agg(F.sum(F.length("piece")).alias("block_bytes"))
+        return with_totals(distinct, sizes, "block")
 
     return store_outcome(pieces.sparkSession, sized)
 
