@@ -8,6 +8,8 @@ Both phases are sequential within a text. To get NumPy's speed, many short texts
 each pass of a loop takes one step in every text that isn't finished.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from fleetgrain.llm.arrays import ranges, run_bounds
@@ -22,12 +24,19 @@ def suffix_arrays(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     starts, ends = sentinels[:-1][sizes > 0] + 1, sentinels[1:][sizes > 0]
 
     groups = _Groups(text_number * 257 + symbols)
-    previous_smaller = _group_by_lyndon_prefix(groups, symbols > 0, starts, ends)
-    order = _emit_in_order(groups.of, previous_smaller, symbols > 0, starts, ends)
+    smaller = _group_by_lyndon_prefix(groups, symbols > 0, starts, ends)
+    order = _emit_in_order(groups.of, smaller, symbols > 0, starts, ends)
     order = order[symbols[order] > 0]
     return order - text_number[order]
 
 
+class _Smaller(NamedTuple):
+    """For each suffix, where the nearest smaller one starts on either side."""
+
+    previous: np.ndarray
+    next: np.ndarray
+
+
 class _Groups:
     """An ordered partition of the suffixes. A group is named by the first of the ranks that it will fill."""
 
@@ -74,13 +83,13 @@ class _Groups:
         self._listed += len(members)
 
 
-def _group_by_lyndon_prefix(groups: _Groups, is_byte: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Refine the groups from the highest down, and return each suffix's previous smaller suffix.
+def _group_by_lyndon_prefix(groups: _Groups, is_byte: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Smaller:
+    """Refine the groups from the highest down, which also reveals each suffix's nearest smaller ones.
 
     When a group's turn comes, its members share their whole Lyndon prefix. That prefix extends the known
     prefix of the suffix that each member points back to, which so rises above the rest of its own group.
     """
-    # A linked list of the suffixes whose turn is still to come. On leaving it, a suffix keeps its link back.
+    # A linked list of the suffixes whose turn is still to come. On leaving it, a suffix keeps its links.
     before, after = np.arange(len(is_byte)) - 1, np.arange(len(is_byte)) + 1
     current, lowest = groups.ending_at.take(ends + 1, mode="wrap"), starts
     while len(current):
@@ -97,29 +106,37 @@ def _group_by_lyndon_prefix(groups: _Groups, is_byte: np.ndarray, starts: np.nda
         current = groups.ending_at[current]
         if not (unfinished := current > lowest).all():
             current, lowest = current[unfinished], lowest[unfinished]
-    return before
+    return _Smaller(before, after)
 
 
 def _emit_in_order(
-    group_of: np.ndarray, previous_smaller: np.ndarray, waiting: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    group_of: np.ndarray, smaller: _Smaller, is_byte: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
     """Fill the groups. Suffixes with equal Lyndon prefixes are in the order of the suffixes that follow those.
 
     So for each suffix, from the smallest up, those whose prefix ends just before it take the next free
     rank of their group. They are its left neighbour and the chain of previous smaller ones from there.
     """
-    order, free = np.zeros(len(group_of), np.intp), np.arange(len(group_of))
+    # Position 0, the first sentinel, stands for the end of a chain. Placing it, at rank 0, does no harm.
+    places, parent = np.arange(len(group_of)), smaller.previous
+    chain_start = np.where(np.roll(is_byte & (smaller.next == places + 1), 1), places - 1, 0)
+    chain_next = np.where(is_byte & is_byte[parent] & (smaller.next[parent] == smaller.next), parent, 0)
+    # A text takes a step for each of its suffixes and for each empty chain. Those that take most come first.
+    empty_chains = (chain_start == 0).cumsum()
+    steps = ends - starts + empty_chains[ends] - empty_chains[starts - 1]
+    longest_first = np.argsort(-steps)
+
+    order, free, done = np.zeros(len(group_of) + 1, np.intp), places, 0
     order[starts] = ends
-    rank, last_rank, candidate = starts.copy(), ends, ends - 1
-    while len(rank):
-        fits = waiting[candidate]
-        placed = candidate[fits]
-        group = group_of[placed]
-        slot = free[group]
-        order[slot], free[group], waiting[placed] = placed, slot + 1, False
-        rank += ~fits
-        candidate = order[rank] - 1
-        candidate[fits] = previous_smaller[placed]
-        if not (unfinished := rank < last_rank).all():
-            rank, last_rank, candidate = rank[unfinished], last_rank[unfinished], candidate[unfinished]
-    return order
+    rank, suffix = starts[longest_first], chain_start[ends[longest_first]]
+    for until, finishing in zip(*np.unique(steps, return_counts=True)):
+        for _ in range(until - done):
+            group = group_of[suffix]
+            slot = free[group]
+            order[slot], free[group], free[0] = suffix, slot + 1, 0
+            suffix = chain_next[suffix]
+            moves_on = suffix == 0
+            rank += moves_on
+            suffix += chain_start[order[rank]] * moves_on
+        rank, suffix, done = rank[:-finishing], suffix[:-finishing], until
+    return order[:-1]
