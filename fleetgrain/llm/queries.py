@@ -28,10 +28,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the sentences of passages that stand earlier, and how many those were."""
-    cleaned = remove_repeated_sentences(_texts(spark, data_dir))
-    n_removed = F.size("removed_sentences").cast("bigint")
-    return cleaned.select("doc_id", F.col("n_sentences").cast("bigint"), n_removed.alias("n_removed"), "text")
+    """Each document's text without the passages that stand earlier, and how many sentences and words it lost."""
+    return remove_repeated_sentences(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_sentences").cast("bigint"),
+        F.size("removed_sentences").cast("bigint").alias("n_removed_sentences"),
+        F.col("n_removed_words").cast("bigint"),
+        "text",
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

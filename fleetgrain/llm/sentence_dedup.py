@@ -2,15 +2,20 @@
 
 A run of sentences counts as a passage if it has three sentences and twenty words. Without the second
 condition, three curt sentences would match by chance all over a large corpus. One or two sentences count
-as well once they reach fifty words, so that a repeat can't hide behind sparse punctuation.
+as well once they reach fifty words.
 
 It is enough to hash the shortest passage that starts at each sentence and the shortest that ends at it:
 together these cover every sentence of any longer passage.
+
+Among long sentences, a quotation can start and end in mid-sentence and hold no whole passage. So where fifty
+words in a row hold none, an excerpt of forty of them is hashed as a span too. The fifty words alone decide
+which excerpt, so all their copies agree on it, and no repeat of fifty words is left intact.
 """
 
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,8 @@ from fleetgrain.llm.tasks import map_batches, with_computed
 
 # A sentence ends at a line break, at an ideographic stop, or at a stop that only marks separate from a space.
 _SENTENCE = re.compile(r"(?=\S)(?:[^.!?。！？\n]++|[.!?][^\w\s]*+(?!\s))*+(?:[.!?。！？][^\w\s]*+)?\s*+")
+_SPACED_WORD = re.compile(r"\S+\s*")
+_RESULT_SCHEMA = "text string, n_sentences int, removed_sentences array<int>, n_removed_words int"
 
 
 @dataclass(frozen=True)
@@ -45,12 +52,29 @@ class Passage:
         if min(self.sentences, self.words, self.words_alone) < 1:
             raise ValueError(f"all sizes must be positive, unlike in {self}")
 
+    @property
+    def excerpt_words(self) -> int:
+        """The length of an excerpt. It is short of ``words_alone``, so that overlapping stretches can share one."""
+        return self.words_alone - self.words_alone // 5
+
+    @property
+    def least_cut_words(self) -> int:
+        """Fewer words than these may border on a repeat by chance, and aren't cut out of a longer sentence."""
+        return self.excerpt_words // 8
+
     def shortest_runs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and exclusive stops of the shortest passages that start or end at each sentence."""
+        """The starts and exclusive stops of the shortest passages that start or end at each sentence, in order."""
         count = len(words)
         (starts, stops), (ends, beginnings) = self._from_each(words), self._from_each(words[::-1])
         codes = np.concatenate([starts * (count + 1) + stops, (count - beginnings) * (count + 1) + count - ends])
-        return np.divmod(np.unique(codes), count + 1)
+        return np.divmod(_distinct(np.sort(codes)), count + 1)
+
+    def excerpt_starts(self, word_hashes: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        """Where the excerpts of the ``words_alone`` from each of ``stretches`` start: at the least hash that fits."""
+        starts = stretches
+        for shift in range(1, self.words_alone - self.excerpt_words + 1):
+            starts = np.where(word_hashes[stretches + shift] < word_hashes[starts], stretches + shift, starts)
+        return _distinct(starts)
 
     def _from_each(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, through = np.arange(len(words)), words.cumsum()
@@ -68,9 +92,10 @@ def split_sentences(text: str) -> list[str]:
 def remove_repeated_sentences(docs: DataFrame, passage: Passage = Passage()) -> DataFrame:
     """Remove each sentence of ``text`` that lies in a passage that also starts earlier, white space aside.
 
-    Earlier is in a document with a smaller ``doc_id``, or further up in the same one. Passages are judged on the
-    input and compared by a 64-bit hash. Every row comes back with the remaining ``text``, its former
-    ``n_sentences`` and the numbers, from 0, of its ``removed_sentences``.
+    A repeated excerpt loses its words in the same way, and the rest of its sentences stays. Earlier is in a
+    document with a smaller ``doc_id``, or further up in the same one. Spans are judged on the input and compared
+    by a 64-bit hash. Every row comes back with the remaining ``text``, its former ``n_sentences``, the numbers,
+    from 0, of the wholly ``removed_sentences``, and ``n_removed_words``.
 
     Null and empty texts have no sentences and stay as they are. A text of any length is processed whole.
     Repeated rows are one document and don't remove each other; different texts under one id are ordered by a
@@ -89,39 +114,70 @@ def remove_repeated_sentences(docs: DataFrame, passage: Passage = Passage()) ->
 
     joined, found = join_findings(docs, store_outcome(docs.sparkSession, by_document))
     inputs = {"text": F.col("text").cast("string"), "repeats": F.col(found)["repeats"]}
-    schema = "text string, n_sentences int, removed_sentences array<int>"
-    return with_computed(joined, inputs, _without_repeats, schema, drop=[found])
+    return with_computed(joined, inputs, partial(_without_repeats, passage=passage), _RESULT_SCHEMA, drop=[found])
+
+
+def _distinct(rising: np.ndarray) -> np.ndarray:
+    return rising[np.diff(rising, prepend=-1) != 0]
 
 
 def _hashed_spans(batch: pa.RecordBatch, passage: Passage) -> list:
-    hashes, starts, stops = [], [], []
-    for text in batch["text"].to_pylist():
-        sentences = [sentence.split() for sentence in split_sentences(text)]
-        digests = b"".join([xxh3_64_digest(" ".join(words).encode()) for words in sentences])
-        start, stop = passage.shortest_runs(np.fromiter(map(len, sentences), np.int64))
-        hashes += [xxh3_64_digest(digests[8 * a : 8 * b]) for a, b in zip(start.tolist(), stop.tolist())]
-        starts.append(start)
-        stops.append(stop)
-    rows = np.arange(batch.num_rows).repeat([len(start) for start in starts])
+    """The passages and excerpts of each text, as ranges of its words. The two kinds never match each other."""
+    texts = [split_sentences(text) for text in batch["text"].to_pylist()]
+    sentences = [b"".join(map(xxh3_64_digest, map(str.encode, each.split()))) for each in chain.from_iterable(texts)]
+    digests, sizes = b"".join(sentences), np.fromiter(map(len, sentences), np.int64) // 8
+    row_of_word = np.arange(len(texts)).repeat([len(text) for text in texts]).repeat(sizes)
+    passages = _passages(sizes, row_of_word, passage)
+    kinds = (passages, _excerpts(np.frombuffer(digests, "<u8"), passages, row_of_word, passage))
+    hashes = [xxh3_64_digest(digests[a:b], seed) for seed, own in enumerate(kinds) for a, b in zip(*(8 * own).tolist())]
+    spans = np.hstack(kinds)
+    rows = row_of_word[spans[0]]
     documents = [batch[name].take(rows) for name in DOCUMENT]
-    return [np.frombuffer(b"".join(hashes), "<i8"), *documents, np.concatenate(starts), np.concatenate(stops)]
+    return [np.frombuffer(b"".join(hashes), "<i8"), *documents, *(spans - row_of_word.searchsorted(rows))]
+
+
+def _passages(sentence_sizes: np.ndarray, row_of_word: np.ndarray, passage: Passage) -> np.ndarray:
+    """The starts and stops of the shortest passages among the words of several texts. None crosses into another."""
+    spans = np.append(0, sentence_sizes.cumsum())[np.stack(passage.shortest_runs(sentence_sizes))]
+    return spans[:, row_of_word[spans[0]] == row_of_word[spans[1] - 1]]
+
+
+def _excerpts(word_hashes: np.ndarray, passages: np.ndarray, row_of_word: np.ndarray, passage: Passage) -> np.ndarray:
+    """The starts and stops of the excerpts of all stretches that hold none of the ``passages``."""
+    row_of_last = row_of_word[passage.words_alone - 1 :]
+    stretches = np.flatnonzero(row_of_word[: len(row_of_last)] == row_of_last)
+    # A passage must lie clear of both ends of a stretch, where another copy may have no sentence boundary.
+    next_stop = np.append(passages[1], len(word_hashes))[passages[0].searchsorted(stretches, "right")]
+    starts = passage.excerpt_starts(word_hashes, stretches[next_stop >= stretches + passage.words_alone])
+    return np.stack([starts, starts + passage.excerpt_words])
+
+
+def _without_repeats(batch: pa.RecordBatch, passage: Passage) -> list:
+    return list(zip(*map(partial(_cut, passage=passage), batch["text"].to_pylist(), batch["repeats"].to_pylist())))
 
 
-def _without_repeats(batch: pa.RecordBatch) -> list:
-    results = []
-    for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist()):
-        sentences = split_sentences(text or "")
-        removed = {number for start, stop in repeats or () for number in range(start, stop)}
-        results.append((_joined(sentences, removed) if removed else text, len(sentences), sorted(removed)))
-    return list(zip(*results))
+def _cut(text: str | None, repeats: list[list[int]] | None, passage: Passage) -> tuple:
+    """One row of the result, from a text and the ranges of its words that repeat."""
+    sentences = split_sentences(text or "")
+    if not repeats:
+        return text, len(sentences), [], 0
+    words = [_SPACED_WORD.findall(sentence) for sentence in sentences]
+    sizes = np.fromiter(map(len, words), np.int64)
+    covered = np.zeros(sizes.sum(), bool)
+    for start, stop in repeats:
+        covered[start:stop] = True
+    lost = np.add.reduceat(covered, sizes.cumsum() - sizes)
+    removed = covered & (lost >= np.minimum(sizes, passage.least_cut_words)).repeat(sizes)
+    emptied = np.flatnonzero(lost == sizes).tolist()
+    return _joined(list(chain.from_iterable(words)), removed), len(sentences), emptied, int(removed.sum())
 
 
-def _joined(sentences: list[str], removed: set[int]) -> str:
-    """The other sentences. A line that loses its last one keeps its line break."""
+def _joined(words: list[str], removed: np.ndarray) -> str:
+    """The other words, with their white space. A line that loses its last one keeps its line break."""
     kept = []
-    for number, sentence in enumerate(sentences):
-        if number not in removed:
-            kept.append(sentence)
-        elif kept and "\n" in sentence and "\n" not in kept[-1]:
-            kept[-1] = kept[-1].rstrip() + sentence[sentence.index("\n") :]
+    for word, is_removed in zip(words, removed.tolist()):
+        if not is_removed:
+            kept.append(word)
+        elif kept and "\n" in word and "\n" not in kept[-1]:
+            kept[-1] = kept[-1].rstrip() + word[word.index("\n") :]
     return "".join(kept).rstrip()

@@ -1,10 +1,12 @@
 """Sentence splitting, and the removal of repeated passages against a set of all runs of sentences."""
 
 import random
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh3_64_digest
 
 from fleetgrain.llm.sentence_dedup import Passage, remove_repeated_sentences, split_sentences
 from tests.llm.made_up import (
@@ -17,19 +19,41 @@ from tests.llm.made_up import (
 )
 
 
+def all_spans(sentences, passage):
+    """Every run of sentences that is a passage, and the excerpt of every stretch without one, as ranges of words."""
+    edges, text = [0, *accumulate(len(each.split()) for each in sentences)], " ".join(sentences).split()
+    runs = [
+        (start, stop)
+        for (first, start), (last, stop) in combinations(enumerate(edges), 2)
+        if last - first >= passage.sentences and stop - start >= passage.words or stop - start >= passage.words_alone
+    ]
+    excerpts = set()
+    for at in range(len(text) - passage.words_alone + 1):
+        if not any(at < start and stop < at + passage.words_alone for start, stop in runs):
+            fitting = range(at, at + passage.words_alone - passage.excerpt_words + 1)
+            start = min(fitting, key=lambda place: xxh3_64_digest(text[place].encode())[::-1])
+            excerpts.add((start, start + passage.excerpt_words))
+    return {"run": runs, "excerpt": sorted(excerpts)}
+
+
 def brute_force(rows, passage):
-    seen, removed = set(), {}
+    """Each document's wholly removed sentences, its remaining words and the number of the others."""
+    seen, results = set(), {}
     for doc_id, sentences in rows:
-        removed[doc_id] = set()
-        for start in range(len(sentences)):
-            for stop in range(start + 1, len(sentences) + 1):
-                run = tuple(sentences[start:stop])
-                count = len(" ".join(run).split())
-                is_usual = len(run) >= passage.sentences and count >= passage.words
-                if run in seen and (is_usual or count >= passage.words_alone):
-                    removed[doc_id].update(range(start, stop))
-                seen.add(run)
-    return {doc_id: sorted(numbers) for doc_id, numbers in removed.items()}
+        text, covered, removed, kept = " ".join(sentences).split(), set(), [], []
+        for kind, spans in all_spans(sentences, passage).items():
+            for start, stop in spans:
+                if (span := (kind, *text[start:stop])) in seen:
+                    covered.update(range(start, stop))
+                seen.add(span)
+        for number, (start, stop) in enumerate(pairwise([0, *accumulate(len(each.split()) for each in sentences)])):
+            left = [text[place] for place in range(start, stop) if place not in covered]
+            if not left:
+                removed.append(number)
+            else:
+                kept += left if stop - start - len(left) >= passage.least_cut_words else text[start:stop]
+        results[doc_id] = (removed, kept, len(text) - len(kept))
+    return results
 
 
 def test_sentences_end_at_stops_and_line_breaks():
@@ -50,10 +74,19 @@ def test_removal_matches_brute_force(spark, passage):
     rows = [(number, rng.choices(stock, [6, 6, 4, 3, 2, 1, 0.3], k=rng.randrange(25))) for number in range(60)]
     texts = [(number, "".join(each + rng.choice([" ", "\n", "  "]) for each in some)) for number, some in rows]
     found = remove_repeated_sentences(documents(spark, texts), passage).collect()
-    assert {row.doc_id: row.removed_sentences for row in found} == brute_force(rows, passage)
-    for row in found:
-        kept = [each for number, each in enumerate(rows[row.doc_id][1]) if number not in row.removed_sentences]
-        assert row.text.split() == " ".join(kept).split()
+    results = {row.doc_id: (row.removed_sentences, row.text.split(), row.n_removed_words) for row in found}
+    assert results == brute_force(rows, passage)
+
+
+def test_fifty_words_quoted_in_mid_sentence_are_cut_however_few_stops_they_have(spark):
+    quotes = [prose(f"quote {size}", 50, sentence_words=size).rstrip(".") for size in range(2, 52)]
+    sides = {number: [" ".join(words((side, number), 30)) for side in "<>"] for number in range(100)}
+    rows = [(number, f"{before} {quotes[number % 50]} {after}") for number, (before, after) in sides.items()]
+    found = dict(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text").collect())
+    assert [(number, found[number]) for number in range(50)] == rows[:50]
+    for number, text in rows[50:]:
+        assert found[number].startswith(sides[number][0]) and found[number].endswith(sides[number][1])
+        assert len(text.split()) - len(found[number].split()) >= Passage().words
 
 
 def test_a_passage_in_every_document_stays_in_the_first_and_a_short_notice_in_all(spark):
@@ -71,3 +104,4 @@ def test_odd_rows_and_columns(spark):
     expected = [(1, text, 6), (1, text, 6), (None, "", 6), (2, None, 0), (3, long, 20_000), (4, "", 0), (5, " \n", 0)]
     assert in_any_order((row.doc_id, row.text, row.n_sentences) for row in found) == in_any_order(expected)
     assert remove_repeated_sentences(documents(spark, [])).count() == 0
+    assert remove_repeated_sentences(documents(spark, [(1, None), (2, " ")])).where("n_removed_words = 0").count() == 2
