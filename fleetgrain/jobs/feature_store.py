@@ -16,23 +16,17 @@ from fleetgrain.operators.features import FINAL
 from fleetgrain.operators.joins import rows_sharing, unseen_rows
 from fleetgrain.schema import DRIVER, READINGS, TIME_ORDER
 from fleetgrain.sources import files
+from fleetgrain.sources.buckets import BY_BUCKET, buckets_of, settled_buckets, with_bucket
 from fleetgrain.sources.scratch import materialize, short_lived_scratch
 from fleetgrain.sources.stored import StoredTable
 
-BY_BUCKET = ("bucket",)
-# A store gets one bucket for so many pings of its history, within these limits.
+# A store gets one bucket for so many pings of its history.
 BUCKET_PINGS = 5_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 
 _PING = (*DRIVER, *TIME_ORDER, *READINGS)
 _LARGEST_BIGINT = 2**63 - 1
 
 
-def buckets_of(rows: DataFrame) -> list[int]:
-    """The distinct values of ``bucket``; ``MAX_BUCKETS`` bounds them."""
-    return [row.bucket for row in rows.select("bucket").distinct().collect()]
-
-
 @dataclass(frozen=True)
 class FeatureStore:
     """Features over a fixed ``history`` of pings, followed by every feed message applied so far.
@@ -85,15 +79,10 @@ class FeatureStore:
 
     @cached_property
     def _buckets(self) -> int:
-        """The number of buckets, which is settled when the store is first used."""
-        spark, path = self.history.sparkSession, files.join(self.folder, "buckets.txt")
-        if not files.is_file(spark, path):
-            buckets = min(max(self.history.count() // BUCKET_PINGS, MIN_BUCKETS), MAX_BUCKETS)
-            files.write_whole(spark, path, str(buckets))
-        return int(files.read_text(spark, path))
+        return settled_buckets(self.history.sparkSession, self.folder, lambda: self.history.count() // BUCKET_PINGS)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col("driver_id").cast("bigint")), F.lit(self._buckets)))
+        return with_bucket(rows, self._buckets)
 
     def _all_pings_of_senders(self, messages: DataFrame, buckets: list[int]) -> DataFrame:
         """Their drivers' history and messages, under one ``seq`` that puts every message after all history."""

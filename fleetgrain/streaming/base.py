@@ -66,13 +66,16 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job on the ping feed. Rows that it cannot use go to ``quarantine``, and late ones to ``late``."""
+    """A job on the ping feed. Rows that it cannot use go to ``quarantine``, and late ones to ``late``.
+
+    Both lie in folders by day of arrival, so that a long-running job never rewrites them whole.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_s: int | None = None) -> None:
         super().__init__(spark, folder)
         self.max_delay_s = max_delay_s
-        self.quarantine = self.table("quarantine", keys=("seq",))
-        self.late = self.table("late", keys=("seq",))
+        self.quarantine = self.table("quarantine", keys=("seq",), partition_by=BY_DAY)
+        self.late = self.table("late", keys=("seq",), partition_by=BY_DAY)
 
     @abstractmethod
     def update(self, pings: DataFrame, number: int) -> None:
@@ -84,14 +87,20 @@ class FeedJob(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         pings = batch.where(self.accepts())
-        tasks = [lambda: self.quarantine.add(batch.where(~self.accepts()).distinct(), number)]
+        tasks = [lambda: self.quarantine.add(_by_arrival(batch.where(~self.accepts())), number)]
         if self.max_delay_s is not None:
             is_late = F.col("epoch_s") < F.unix_seconds("received_at") - self.max_delay_s
             late, pings = pings.where(is_late), pings.where(~is_late)
-            tasks.append(lambda: self.late.add(late.distinct(), number))
+            tasks.append(lambda: self.late.add(_by_arrival(late), number))
         side_by_side(self.spark, [lambda: self.update(pings.select(*PING_KEY, "seq", *READINGS), number), *tasks])
 
 
+def _by_arrival(messages: DataFrame) -> DataFrame:
+    """Each message once, with the ``day`` on which it was received."""
+    timed = messages.distinct().withColumn("received_s", F.unix_seconds("received_at"))
+    return with_day(timed, "received_s").drop("received_s")
+
+
 class EveryMessageJob(FeedJob):
     """A feed job to which a redelivered message counts once, and every other repeat counts."""
 

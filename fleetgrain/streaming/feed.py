@@ -12,6 +12,7 @@ from fleetgrain.operators.features import EXPLORE, merge_summaries, row_summarie
 from fleetgrain.operators.joins import rows_sharing
 from fleetgrain.operators.trips import join_slots, slot_summaries
 from fleetgrain.schema import DRIVER, UNLABELLED_FIELDS, declare
+from fleetgrain.sources.buckets import BY_BUCKET, buckets_of, settled_buckets, with_bucket
 from fleetgrain.sources.scratch import materialize
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import EveryMessageJob, FirstPingJob
@@ -32,23 +33,28 @@ class KeptPings(FirstPingJob):
 
 
 class DriverStatistics(EveryMessageJob):
-    """Each driver's exploration features. Its stored sums and bounds absorb each batch's new messages."""
+    """Each driver's exploration features. Its stored sums and bounds absorb each batch's new messages.
+
+    They lie in so many ``buckets`` of drivers, a number that the job's first batch settles for good.
+    """
 
     schema = f"{_DRIVER}, " + ", ".join(
         f"{name} {'bigint' if name in ('trip_max', 'call0', 'call1') else 'double'}" for name in EXPLORE.features
     )
 
-    @property
-    def summaries(self) -> StoredTable:
-        """One row of mergeable aggregates per driver."""
-        return self.table("summaries", keys=DRIVER)
+    def __init__(self, spark: SparkSession, folder: str, max_delay_s: int | None = None, buckets: int = 32) -> None:
+        super().__init__(spark, folder, max_delay_s)
+        self.buckets = buckets
+        self.summaries = self.table("summaries", keys=DRIVER, partition_by=BY_BUCKET)
 
     def update(self, pings: DataFrame, number: int) -> None:
-        changes = row_summaries(self.add_messages(pings, number))
+        buckets = settled_buckets(self.spark, self.folder, lambda: self.buckets)
+        unseen = self.add_messages(pings, number)
+        changes = row_summaries(unseen)
         if self.summaries.exists(before=number):
-            earlier = self.summaries.read(before=number).join(changes, list(DRIVER), "left_semi")
-            changes = merge_summaries(changes.unionByName(earlier))
-        self.summaries.add(changes, number)
+            earlier = self.summaries.read(before=number, within=buckets_of(with_bucket(unseen, buckets))).drop("bucket")
+            changes = merge_summaries(changes.unionByName(earlier.join(changes, list(DRIVER), "left_semi")))
+        self.summaries.add(with_bucket(changes, buckets), number)
 
     def main_table(self) -> StoredTable:
         return self.summaries

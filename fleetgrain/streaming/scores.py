@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgrain.jobs.feature_store import BY_BUCKET, FeatureStore, buckets_of
+from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.models.scorer import Scorer
 from fleetgrain.operators.features import FINAL
 from fleetgrain.schema import TEST
+from fleetgrain.sources.buckets import BY_BUCKET, buckets_of
 from fleetgrain.sources.stored import StoredTable
 from fleetgrain.streaming.base import FeedJob
 

@@ -13,7 +13,7 @@ from fleetgrain.plans.common_sql import MESSAGES
 from fleetgrain.streaming import feed
 from fleetgrain.streaming.csv_ingest import FileIngest, LineIngest
 from fleetgrain.streaming.sources import csv_file_stream, feed_stream, lines_stream
-from tests.made_up import NOON, messages_at
+from tests.made_up import NOON, messages_at, ping_frame
 from tests.support import assert_same_rows, opened_partitions, run_sql, stopping_before
 
 # Each job, the last table that one of its batches commits, and the SQL for its result.
@@ -80,6 +80,26 @@ def test_a_delayed_ping_joins_trips_across_midnight_and_opens_only_its_own_day(s
     assert sorted(job.result().select("pings", "driving_minutes").collect()) == [(1, 0), (3, 30)]
 
 
+def test_small_batches_open_and_compact_only_their_own_bucket_and_day(spark, tmp_path, monkeypatch):
+    def batch(time, drivers):
+        pings = [{"driver_id": each, "seq": time + place, "epoch_s": time} for place, each in enumerate(drivers)]
+        received = ping_frame(spark, [{**ping, "call_state": 0} for ping in pings])
+        return received.selectExpr("*", f"timestamp_seconds({time}) AS received_at")
+
+    monkeypatch.setattr("fleetgrain.sources.stored.MAX_MERGED_COMMITS", 1)
+    feed.DriverStatistics(spark, tmp_path, buckets=8).process(batch(NOON - 86_400, [*range(60), None]), 0)
+    resumed = feed.DriverStatistics(spark, tmp_path, buckets=99)
+    with opened_partitions(tmp_path) as opened:
+        for number in (1, 2):
+            resumed.process(batch(NOON + 60 * number, [7, None]), number)
+    assert len(opened) == 2 and f"day={NOON // 86_400}" in opened
+    assert {folder.parent.name for folder in tmp_path.glob("*/*/commit=*-folds-*")} == opened
+    assert not list(tmp_path.glob("*/_commits/*-whole-*")) and len(list(tmp_path.glob("summaries/bucket=*"))) == 8
+    counts = sorted(resumed.result().select("driver_id", "call0").collect())
+    assert counts == [(number, 3 if number == 7 else 1) for number in range(60)]
+    assert resumed.quarantine.read().count() == 3
+
+
 @pytest.mark.parametrize("kind", JOBS)
 def test_a_stream_without_a_file_yet_gives_an_empty_table(spark, finished_jobs, tmp_path, kind):
     (tmp_path / "landing").mkdir()
