@@ -29,6 +29,7 @@ from fleetgrain.llm.frames import (
     document_key,
     join_findings,
     or_empty,
+    store,
     store_outcome,
     with_totals,
 )
@@ -104,11 +105,11 @@ def remove_repeated_sentences(docs: DataFrame, passage: Passage = Passage()) ->
     """
     texts = docs.select(*document_key(), or_empty("text").alias("text"))
     schema = f"span bigint, {DOCUMENT_SCHEMA}, start int, stop int"
-    spans = map_batches(texts, partial(_hashed_spans, passage=passage), schema)
     place = F.struct(*DOCUMENT, "start")
-    firsts = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
 
     def by_document() -> DataFrame:
+        spans = store(map_batches(texts, partial(_hashed_spans, passage=passage), schema))
+        firsts = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
         repeats = with_totals(spans, firsts, "span").where(place != F.col("first"))
         return repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "stop")).alias("repeats"))
 
@@ -153,31 +154,37 @@ def _excerpts(word_hashes: np.ndarray, passages: np.ndarray, row_of_word: np.nda
 
 
 def _without_repeats(batch: pa.RecordBatch, passage: Passage) -> list:
-    return list(zip(*map(partial(_cut, passage=passage), batch["text"].to_pylist(), batch["repeats"].to_pylist())))
+    repeats = [spans.values.flatten().to_numpy() if spans.is_valid else None for spans in batch["repeats"]]
+    return list(zip(*map(partial(_cut, passage=passage), batch["text"].to_pylist(), repeats)))
 
 
-def _cut(text: str | None, repeats: list[list[int]] | None, passage: Passage) -> tuple:
-    """One row of the result, from a text and the ranges of its words that repeat."""
+def _cut(text: str | None, repeats: np.ndarray | None, passage: Passage) -> tuple:
+    """One row of the result, from a text and the starts and stops, in turn, of its repeated spans."""
     sentences = split_sentences(text or "")
-    if not repeats:
+    if repeats is None:
         return text, len(sentences), [], 0
-    words = [_SPACED_WORD.findall(sentence) for sentence in sentences]
-    sizes = np.fromiter(map(len, words), np.int64)
-    covered = np.zeros(sizes.sum(), bool)
-    for start, stop in repeats:
-        covered[start:stop] = True
-    lost = np.add.reduceat(covered, sizes.cumsum() - sizes)
-    removed = covered & (lost >= np.minimum(sizes, passage.least_cut_words)).repeat(sizes)
-    emptied = np.flatnonzero(lost == sizes).tolist()
-    return _joined(list(chain.from_iterable(words)), removed), len(sentences), emptied, int(removed.sum())
-
-
-def _joined(words: list[str], removed: np.ndarray) -> str:
-    """The other words, with their white space. A line that loses its last one keeps its line break."""
+    sizes = np.fromiter(map(len, map(str.split, sentences)), np.int64)
+    firsts = sizes.cumsum() - sizes
+    opened, closed = (np.bincount(repeats[side::2], minlength=sizes.sum() + 1) for side in (0, 1))
+    covered = (opened - closed).cumsum() > 0
+    lost = np.add.reduceat(covered, firsts)
+    lost *= lost >= np.minimum(sizes, passage.least_cut_words)
+
+    pieces = []
+    for sentence, first, size, n_lost in zip(sentences, firsts.tolist(), sizes.tolist(), lost.tolist()):
+        if 0 < n_lost < size:
+            pieces += zip(_SPACED_WORD.findall(sentence), covered[first : first + size].tolist())
+        else:
+            pieces.append((sentence, n_lost > 0))
+    return _joined(pieces), len(sentences), np.flatnonzero(lost == sizes).tolist(), int(lost.sum())
+
+
+def _joined(pieces: list[tuple[str, bool]]) -> str:
+    """The sentences and words that aren't marked as removed. A line that loses its last one keeps its line break."""
     kept = []
-    for word, is_removed in zip(words, removed.tolist()):
+    for piece, is_removed in pieces:
         if not is_removed:
-            kept.append(word)
-        elif kept and "\n" in word and "\n" not in kept[-1]:
-            kept[-1] = kept[-1].rstrip() + word[word.index("\n") :]
+            kept.append(piece)
+        elif kept and "\n" in piece and "\n" not in kept[-1]:
+            kept[-1] = kept[-1].rstrip() + piece[piece.index("\n") :]
     return "".join(kept).rstrip()
