@@ -5,6 +5,9 @@ multi-index of the items' fingerprints (Norouzi, Punjani and Fleet, 2012) finds
 radius of it: if 64 bits differ in at most ``r`` places, one of four 16-bit blocks differs in at most
 ``r // 4``. Each such candidate is then verified on its words.
 
+An edited or shortened copy can be similar enough and still lie outside the radius. But it cannot lack all of
+the item's heaviest shingles, so the windows around each use of those are verified too, and no copy is missed.
+
 The benchmark is the query set. It goes to the executors in blocks of bounded size, and the search shuffles
 no text. Its cost is the number of words in the corpus times the number of different item lengths.
 """
@@ -22,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.llm.arrays import masks_within, ranges, scrambled
+from fleetgrain.llm.arrays import masks_within, ranges, run_bounds, scrambled
 from fleetgrain.llm.frames import (
     DOCUMENT,
     DOCUMENT_SCHEMA,
@@ -39,8 +42,8 @@ from fleetgrain.llm.tasks import map_batches
 BLOCK_BYTES = 128 * 2**20
 _BLOCKS, _BLOCK_BITS = 4, 16
 _CHUNK = 2**14
-# Stands before and after each text, so that a window can overhang a copy that the text's edge cuts short.
-_MARGIN = " ".join(f"0margin{number}" for number in range(8))
+# Similarities are rounded to so many decimals.
+_DIGITS = 9
 # Scripts without spaces, in which each character counts as a word: kana, and the blocks of Han ideographs.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 _GAP, _LETTER, _WHOLE_WORD = range(3)
@@ -50,9 +53,10 @@ _GAP, _LETTER, _WHOLE_WORD = range(3)
 class Matching:
     """When a window counts as a copy of an item.
 
-    Its fingerprint, taken over pairs of words so that an edit moves it little, is within ``radius`` bits of the
-    item's. And it holds at least ``min_similarity`` of the weight of the item's shingles of ``shingle_words``.
-    A shingle weighs ``ln(1 + items / items that have it)``, so that stock phrases count for less.
+    It holds at least ``min_similarity`` of the weight of the item's shingles of ``shingle_words``. A shingle weighs
+    ``ln(1 + items / items that have it)``, so that stock phrases count for less. A text that is shorter than the
+    item is one window. Copies whose fingerprint, taken over pairs of words, is within ``radius`` bits of the item's
+    are found by that and the others by their shingles, so the radius doesn't affect the result.
     """
 
     shingle_words: int = 5
@@ -136,7 +140,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
             if len(words) >= shingle_words:
                 (fingerprint,) = window_fingerprints(words.pair_hashes(), [len(words) - 1], 1)
                 item = (item_id, text_hash, len(words), fingerprint.view(np.int64)[0])
-                rows += [(*item, *counted) for counted in words.shingles(0, len(words), shingle_words).items()]
+                rows += [(*item, *counted) for counted in Counter(words.shingles(0, len(words), shingle_words)).items()]
         return list(zip(*rows)) or [[]] * 6
 
     item = ["item_id", "text_hash", "n_words", "fingerprint"]
@@ -175,10 +179,10 @@ class Words:
         hashes = np.add.reduceat(scrambled(scrambled(letters)), sizes.cumsum() - sizes)
         return scrambled(scrambled(hashes[:-1]) + hashes[1:])
 
-    def shingles(self, start: int, stop: int, length: int) -> Counter[str]:
-        """How often each shingle occurs among the words from ``start`` to before ``stop``."""
+    def shingles(self, start: int, stop: int, length: int) -> list[str]:
+        """The shingles of the words from ``start`` to before ``stop``, in order."""
         words = [self._text[a:b] for a, b in zip(self._starts[start:stop].tolist(), self._stops[start:stop].tolist())]
-        return Counter(map(" ".join, zip(*(words[shift:] for shift in range(length)))))
+        return list(map(" ".join, zip(*(words[shift:] for shift in range(length)))))
 
 
 @cache
@@ -271,8 +275,62 @@ class HammingIndex:
         return asked[close], owners[close]
 
 
+class _ShingleIndex:
+    """Finds the stretches of text around the items' key shingles. Every copy of an item lies within one."""
+
+    _FILTER_BITS = 20
+
+    def __init__(self, items: list[dict], matching: Matching) -> None:
+        self._items, self._length = items, matching.shingle_words
+        self._item_words = np.array([item["n_words"] for item in items], np.int64)
+        pairs = (Words(_key_shingles(item, matching.min_similarity)).pair_hashes() for item in items)
+        keys = [self._shingle_hashes(own)[:: self._length] for own in pairs]
+        hashes = np.concatenate([np.empty(0, np.uint64), *keys])
+        order = hashes.argsort()
+        self._hashes, self._owners = hashes[order], np.arange(len(items)).repeat([len(own) for own in keys])[order]
+        # The leading bits of the hashes on file, which spare nearly all shingles of a text the binary search.
+        self._filed = np.zeros(2**self._FILTER_BITS, bool)
+        self._filed[hashes >> (64 - self._FILTER_BITS)] = True
+
+    def stretches(self, pairs: np.ndarray, first: int, text_stops: np.ndarray) -> Iterator[tuple[int, int, dict]]:
+        """The start, stop and item of each stretch for the chunk whose ``pairs`` begin at the word ``first``."""
+        hashes = self._shingle_hashes(pairs)[:_CHUNK]
+        hits = np.flatnonzero(self._filed.take((hashes >> (64 - self._FILTER_BITS)).view(np.int64)))
+        lows, highs = (self._hashes.searchsorted(hashes[hits], side) for side in ("left", "right"))
+        places, owners = first + hits.repeat(highs - lows), self._owners[ranges(lows, highs - lows)]
+        if not len(places):
+            return
+        order = owners.argsort(kind="stable")
+        places, owners = places[order], owners[order]
+        rows, reach = text_stops.searchsorted(places, "right"), self._item_words[owners]
+        starts = np.maximum(places + self._length - reach, np.append(0, text_stops)[rows])
+        stops = np.minimum(places + reach, text_stops[rows])
+        # An item's stretches are merged where they overlap, so that no window is weighed twice.
+        bounds = run_bounds((owners[1:] != owners[:-1]) | (starts[1:] >= stops[:-1]))
+        items = [self._items[owner] for owner in owners[bounds[:-1]].tolist()]
+        yield from zip(starts[bounds[:-1]].tolist(), stops[bounds[1:] - 1].tolist(), items)
+
+    def _shingle_hashes(self, pairs: np.ndarray) -> np.ndarray:
+        hashes = pairs
+        for shift in range(1, self._length - 1):
+            hashes = scrambled(hashes[:-1]) + pairs[shift:]
+        return hashes
+
+
+def _key_shingles(item: dict, min_similarity: float) -> list[str]:
+    """So many of an item's heaviest shingles that all the others together fall short of ``min_similarity``."""
+    rest = total = _weight(item)
+    keys = []
+    for each in sorted(item["shingles"], key=lambda each: (each["weight"], len(each["shingle"])), reverse=True):
+        if rest / total < min_similarity - 10**-_DIGITS:
+            break
+        keys.append(each["shingle"])
+        rest -= each["weight"] * each["uses"]
+    return keys
+
+
 class _Benchmark:
-    """A block of weighted items, with an index for each length."""
+    """A block of weighted items, with an index of fingerprints for each length and one of key shingles."""
 
     def __init__(self, items: list[dict], matching: Matching) -> None:
         self.matching, self._items, self._indexes = matching, defaultdict(list), {}
@@ -281,28 +339,45 @@ class _Benchmark:
         for length, alike in self._items.items():
             fingerprints = np.array([item["fingerprint"] for item in alike], np.int64).view(np.uint64)
             self._indexes[length] = HammingIndex(fingerprints, matching.radius)
+        self._shingles = _ShingleIndex(items, matching)
 
-    def candidates(self, words: Words) -> Iterator[tuple[int, dict]]:
-        """The start of each window whose fingerprint is close to that of an item of its length, and the item."""
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, dict]]:
+        """The start, stop and item of each window with a close fingerprint, and each stretch around key shingles."""
         lengths = sorted(self._items)
         for first in range(0, len(words), _CHUNK):
             pairs = words.pair_hashes(first, first + _CHUNK + max(lengths, default=0))
             for length, windows in zip(lengths, window_fingerprints(pairs, [each - 1 for each in lengths], _CHUNK)):
                 starts, owners = self._indexes[length].search(windows)
                 for start, owner in set(zip(starts.tolist(), owners.tolist())):
-                    yield first + start, self._items[length][owner]
+                    yield first + start, first + start + length, self._items[length][owner]
+            yield from self._shingles.stretches(pairs, first, words.text_stops)
+
+
+def _weight(item: dict) -> float:
+    return sum(each["weight"] * each["uses"] for each in item["shingles"])
 
 
-def _similarity(item: dict, window: Counter[str]) -> float:
-    shared = sum(each["weight"] * min(each["uses"], window[each["shingle"]]) for each in item["shingles"])
-    return round(shared / sum(each["weight"] * each["uses"] for each in item["shingles"]), 9)
+def _similarity(item: dict, shingles: list[str]) -> float:
+    """The greatest share of an item's weight that a window of its length holds among consecutive ``shingles``."""
+    weights = {each["shingle"]: each["weight"] for each in item["shingles"]}
+    missing = {each["shingle"]: each["uses"] for each in item["shingles"]}
+    width, shared, most = sum(missing.values()), 0.0, 0.0
+    for leaving, entering in zip([None] * width + shingles, shingles):
+        if leaving in missing:
+            missing[leaving] += 1
+            shared -= weights[leaving] * (missing[leaving] > 0)
+        if entering in missing:
+            shared += weights[entering] * (missing[entering] > 0)
+            missing[entering] -= 1
+            most = max(most, shared)
+    return round(most / _weight(item), _DIGITS)
 
 
 def _search_batch(batch: pa.RecordBatch, benchmark: Broadcast) -> list:
-    words = Words([f"{_MARGIN} {text} {_MARGIN}" for text in batch["text"].to_pylist()])
+    words = Words(batch["text"].to_pylist())
     matching, best = benchmark.value.matching, {}
-    for start, item in benchmark.value.candidates(words):
-        row, stop = int(words.text_stops.searchsorted(start, "right")), start + item["n_words"]
+    for start, stop, item in benchmark.value.candidates(words):
+        row = int(words.text_stops.searchsorted(start, "right"))
         so_far = best.get((row, item["item_id"]), 0.0)
         if stop <= words.text_stops[row] and so_far < 1:
             similarity = _similarity(item, words.shingles(start, stop, matching.shingle_words))

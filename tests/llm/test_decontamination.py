@@ -1,6 +1,8 @@
 """Window fingerprints and the Hamming index against brute force, and planted benchmark items."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -67,6 +69,31 @@ def test_copies_are_found_and_look_alikes_left_alone(spark, block_bytes):
     }
 
 
+def test_edited_and_shortened_copies_match_brute_force(spark):
+    def shingles(some):
+        return Counter(zip(*(some[shift:] for shift in range(5))))
+
+    # No two items share a shingle, so all shingles weigh the same. The last item repeats its own.
+    rng, items = random.Random(0), [*(words(size, size) for size in (15, 30, 45, 60, 200)), words("twice", 20) * 2]
+    texts = []
+    for item in items * 20:
+        edited, cut = list(item), rng.randrange(len(item) // 4)
+        for place in rng.sample(range(len(item)), rng.randint(1, 2)):
+            edited[place : place + rng.randint(0, 1)] = ["other"]
+        around = [words(len(texts) + side, rng.choice([0, 30])) for side in (0.1, 0.2)]
+        texts += [around[0] + copy + around[1] for copy in (edited, item[cut:], item[: len(item) - cut])]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        item = items[item_id := doc_id // 3 % len(items)]
+        shared = max((shingles(text[at : at + len(item)]) & shingles(item)).total() for at in range(len(text)))
+        if (similarity := round(shared / (len(item) - 4), 9)) >= 0.8:
+            expected[doc_id, item_id] = similarity
+    docs, known = (list(enumerate(map(" ".join, some))) for some in (texts, items))
+    found = flag_contaminated(documents(spark, docs), benchmark(spark, known)).collect()
+    assert 0 < len(expected) < len(texts)
+    assert {(row.doc_id, match.item_id): match.similarity for row in found for match in row.matches} == expected
+
+
 def test_odd_rows_and_columns(spark):
     item = " ".join(some := words("item", 30))
     known = benchmark(spark, [(None, item), (None, item), (2, None), (3, "")])
