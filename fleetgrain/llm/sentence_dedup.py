@@ -1,19 +1,19 @@
 """Removing passages that repeat, by hashing sliding spans of consecutive sentences.
 
-A run of sentences counts as a passage if it has three sentences and twenty words. Without the second
-condition, three curt sentences would match by chance all over a large corpus. One or two sentences count
-as well once they reach fifty words.
+Any run of three sentences counts as a passage, however few words it has. One or two sentences count as well
+once they reach fifty words.
 
 It is enough to hash the shortest passage that starts at each sentence and the shortest that ends at it:
 together these cover every sentence of any longer passage.
 
-Among long sentences, a quotation can start and end in mid-sentence and hold no whole passage. So where fifty
-words in a row hold none, an excerpt of forty of them is hashed as a span too. The fifty words alone decide
-which excerpt, so all their copies agree on it, and no repeat of fifty words is left intact.
+Among long sentences, a quotation can start and end in mid-sentence and hold no whole passage, or only a curt
+one. So where fifty words in a row hold no passage of twenty, an excerpt of forty of them is hashed as a span too.
+The fifty words alone decide which excerpt, so all their copies agree on it, and no repeat of fifty words is left
+intact.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 
@@ -43,7 +43,10 @@ _RESULT_SCHEMA = "text string, n_sentences int, removed_sentences array<int>, n_
 
 @dataclass(frozen=True)
 class Passage:
-    """What makes a run of sentences a passage: ``sentences`` and ``words`` at least, or ``words_alone``."""
+    """What makes a run of sentences a passage: so many ``sentences`` at least, or ``words_alone``.
+
+    A passage of fewer than ``words`` is removed like any other, but doesn't stand in for an excerpt around it.
+    """
 
     sentences: int = 3
     words: int = 20
@@ -64,7 +67,7 @@ class Passage:
         return self.excerpt_words // 8
 
     def shortest_runs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and exclusive stops of the shortest passages that start or end at each sentence, in order."""
+        """The starts and exclusive stops of the shortest passages with enough words from and to each sentence."""
         count = len(words)
         (starts, stops), (ends, beginnings) = self._from_each(words), self._from_each(words[::-1])
         codes = np.concatenate([starts * (count + 1) + stops, (count - beginnings) * (count + 1) + count - ends])
@@ -128,8 +131,8 @@ def _hashed_spans(batch: pa.RecordBatch, passage: Passage) -> list:
     sentences = [b"".join(map(xxh3_64_digest, map(str.encode, each.split()))) for each in chain.from_iterable(texts)]
     digests, sizes = b"".join(sentences), np.fromiter(map(len, sentences), np.int64) // 8
     row_of_word = np.arange(len(texts)).repeat([len(text) for text in texts]).repeat(sizes)
-    passages = _passages(sizes, row_of_word, passage)
-    kinds = (passages, _excerpts(np.frombuffer(digests, "<u8"), passages, row_of_word, passage))
+    excerpts = _excerpts(np.frombuffer(digests, "<u8"), _passages(sizes, row_of_word, passage), row_of_word, passage)
+    kinds = (_passages(sizes, row_of_word, replace(passage, words=1)), excerpts)
     hashes = [xxh3_64_digest(digests[a:b], seed) for seed, own in enumerate(kinds) for a, b in zip(*(8 * own).tolist())]
     spans = np.hstack(kinds)
     rows = row_of_word[spans[0]]

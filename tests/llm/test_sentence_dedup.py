@@ -20,16 +20,17 @@ from tests.llm.made_up import (
 
 
 def all_spans(sentences, passage):
-    """Every run of sentences that is a passage, and the excerpt of every stretch without one, as ranges of words."""
+    """Every run of sentences that is a passage, and the excerpt of every stretch without a long one, as word ranges."""
     edges, text = [0, *accumulate(len(each.split()) for each in sentences)], " ".join(sentences).split()
     runs = [
         (start, stop)
         for (first, start), (last, stop) in combinations(enumerate(edges), 2)
-        if last - first >= passage.sentences and stop - start >= passage.words or stop - start >= passage.words_alone
+        if last - first >= passage.sentences or stop - start >= passage.words_alone
     ]
+    long_runs = [(start, stop) for start, stop in runs if stop - start >= passage.words]
     excerpts = set()
     for at in range(len(text) - passage.words_alone + 1):
-        if not any(at < start and stop < at + passage.words_alone for start, stop in runs):
+        if not any(at < start and stop < at + passage.words_alone for start, stop in long_runs):
             fitting = range(at, at + passage.words_alone - passage.excerpt_words + 1)
             start = min(fitting, key=lambda place: xxh3_64_digest(text[place].encode())[::-1])
             excerpts.add((start, start + passage.excerpt_words))
@@ -89,11 +90,19 @@ def test_fifty_words_quoted_in_mid_sentence_are_cut_however_few_stops_they_have(
         assert len(text.split()) - len(found[number].split()) >= Passage().words
 
 
-def test_a_passage_in_every_document_stays_in_the_first_and_a_short_notice_in_all(spark):
+def test_a_passage_and_a_short_notice_in_every_document_stay_only_in_the_first(spark):
     passage, notice = prose("hot", 60, sentence_words=60), "Sign up. It is free. Thanks."
     rows = [(number, f"{prose(number, 30)} {passage}\n{prose(-number, 30)}\n{notice}") for number in range(1, 200)]
     found = dict(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text").collect())
-    assert found == {number: text.replace(f" {passage}", "") if number > 1 else text for number, text in rows}
+    later = {number: text.replace(f" {passage}", "").removesuffix(f"\n{notice}") for number, text in rows[1:]}
+    assert found == dict(rows[:1]) | later
+
+
+def test_curt_sentences_within_a_quotation_do_not_shield_the_rest_of_it(spark):
+    quote = f"{' '.join(words('opening', 24))}. Yes. No. Maybe. {' '.join(words('closing', 24))}"
+    rows = [(number, " ".join([*words(number, 30), quote, *words(-number, 30)])) for number in (1, 2)]
+    lost = dict(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "n_removed_words").collect())
+    assert lost[1] == 0 and lost[2] >= Passage().excerpt_words
 
 
 def test_odd_rows_and_columns(spark):
