@@ -19,14 +19,15 @@ CONFIDENCE = 0.9999
 MIN_GROUP_TEXTS = 30
 
 # Each statistic, transformed to be roughly normal, and the least deviation that is granted to it. Length is not
-# among them: a text is not junk for being long.
+# among them: a text is not junk for being long. Where a group's bulk repeats nothing, the last two deviations let a
+# text repeat two fifths of its lines or words: sound texts repeat up to one line in three.
 FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.06,
     "sqrt(n_non_letters / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
+    "sqrt(n_dup_lines / n_lines)": 0.12,
+    "sqrt(n_repeat_words / n_words)": 0.12,
 }
 # Features are rounded to this fraction of one. Their sums are then exact, in whatever order they are taken.
 _GRID = 1024

@@ -75,6 +75,20 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     assert {row.doc_id for row in found if not row.kept} == set(strangers)
 
 
+def test_repetition_alone_rejects_a_text_unless_its_source_is_like_that(spark):
+    def with_refrain(seed, count):
+        lines = prose(seed, count).split("\n")
+        return "\n".join(f"{line}\n{prose('refrain', 2)}" for line in lines)
+
+    rows = [(at, prose(at, 60 + 9 * at), "xx", "books") for at in range(60)]
+    rows += [(at, with_refrain(at, 3 * at), "xx", "songs") for at in range(100, 140)]
+    strangers = {200: with_refrain(200, 360), 201: " ".join([prose(201, 300), *prose(201, 80).split()])}
+    rows += [(at, text, "xx", "books") for at, text in strangers.items()]
+    found = judge_quality(report_frame(spark, rows, SCHEMA)).collect()
+    assert not any(row.base_failed for row in found)
+    assert {row.doc_id for row in found if not row.kept} == set(strangers)
+
+
 def test_odd_rows_and_columns(spark):
     kept = [(at, prose(at, 50 + at), None, None) for at in range(8)]
     kept += [kept[0], (None, prose(9, 70), "xx", None), (10, prose(10, 50_000), None, "long")]
