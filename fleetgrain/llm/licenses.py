@@ -3,9 +3,15 @@
 Notices are compared with templates by the cosine of their TF-IDF vectors over words and pairs of words. The
 vectors are sparse rows, so the comparison is a join on terms, and a notice that a million files carry is
 compared once. Everything runs as Spark expressions.
+
+Most text need not be compared. Each template gives so many of its terms as cues that a text with none of them
+cannot reach the least similarity, whatever else it says. Nor can one in which unknown terms weigh too much.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgrain.llm.frames import or_empty, store, store_outcome
@@ -14,11 +20,9 @@ from fleetgrain.llm.license_templates import RESERVED, built_in_templates
 MIN_SIMILARITY = 0.6
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-._].*)?$"
-# Only text that speaks of these is taken for a notice, wherever in a file it stands.
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|(?:released|distributed) under|redistribut"
 # A line that is empty but for comment marks ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!<>-]*+\n"
-_SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]++(?=\p{Lu})"
+_SENTENCE_BREAK = r"(?<=[.!?])[ \t]++(?=\p{Lu})"
 # A notice may run over so many paragraphs.
 _NOTICE_PARAGRAPHS = 4
 
@@ -28,10 +32,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each row of ``doc_id``, ``repo``, ``path`` and ``text``.
 
-    ``templates`` has a ``license`` and a ``text``, and defaults to the built-in ones. Sentences and runs of
+    ``templates`` has a ``license`` and a ``text``, and defaults to the built-in ones. Sentences, lines and runs of
     paragraphs anywhere in a file are compared with them, and so is the whole of a licence file (LICENSE, COPYING
     and the like). The most similar template wins, then the last name, but any grant beats a bare "all rights
     reserved". A file without a notice takes the best licence file of the nearest folder above it that has one.
+    Outside licence files, a lone word is a notice only if it is a whole template or has "license" in it.
 
     Returns ``doc_id``, ``repo``, ``path``, the file's ``own_license``, the ``license`` in force with its
     ``similarity``, and the path that it was ``inherited_from``; each is null where there is none.
@@ -43,6 +48,7 @@ def scan_licenses(
     spark = files.sparkSession
 
     def scanned() -> DataFrame:
+        known = _Templates(built_in_templates(spark) if templates is None else templates)
         parts = F.array_remove(F.array_remove(F.split(or_empty("path"), "/"), ""), ".")
         is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
         top = F.to_json(F.array(F.col("repo").cast("string")))
@@ -53,10 +59,9 @@ def scan_licenses(
                 "path",
                 F.array_prepend(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), top).alias("folder"),
                 is_license_file.alias("is_license_file"),
-                _notices(or_empty("text"), is_license_file).alias("notices"),
+                _notices(or_empty("text"), is_license_file, known, min_similarity).alias("notices"),
             )
         ).withColumn("notices_hash", F.xxhash64("notices"))
-        known = built_in_templates(spark) if templates is None else templates
         matches = store(_best_matches(located, known, min_similarity))
         return _inherited(store(located.drop("notices").join(matches, "notices_hash", "left")))
 
@@ -69,31 +74,89 @@ def template_similarities(notices: DataFrame, templates: DataFrame) -> DataFrame
     A term weighs ``1 + ln(uses)`` times ``1 + ln((1 + licences) / (1 + licences that have it))``. Texts that share
     no term have no row.
     """
-    templates = templates.dropna(subset=["license", "text"]).select("license", "text").distinct()
-    owners = templates.select("license", F.xxhash64("text").alias("text_hash"))
-    known = store(_term_counts(templates).join(owners, "text_hash"))
-    licenses = known.select("license").distinct().count()
-    spread = store(known.groupBy("term").agg(F.count_distinct("license").alias("licenses")))
-
-    def unit_vectors(counts: DataFrame, *keys: str) -> DataFrame:
-        rarity = 1 + F.ln((1 + licenses) / (1 + F.coalesce("licenses", F.lit(0))))
-        weighted = store(counts.join(spread, "term", "left").withColumn("weight", (1 + F.ln("count")) * rarity))
+    return _Templates(templates).similarities(notices)
+
+
+class _Templates:
+    """The templates as unit vectors, and the rarity of their terms."""
+
+    def __init__(self, templates: DataFrame) -> None:
+        templates = templates.dropna(subset=["license", "text"]).select("license", "text").distinct()
+        owners = templates.select("license", F.xxhash64("text").alias("text_hash"))
+        known = store(_term_counts(templates).join(owners, "text_hash"))
+        self._licenses = known.select("license").distinct().count()
+        self._spread = store(known.groupBy("term").agg(F.count_distinct("license").alias("licenses")))
+        vectors = self._unit_vectors(known, "license", "text_hash")
+        self._vectors = store(vectors.toDF("license", "template", "term", "template_weight"))
+
+    def cues(self, min_similarity: float) -> list[str]:
+        """Terms of which a text needs one to be so similar to any template. Long and rare ones are preferred.
+
+        The cosine of a text without a template's cues is at most the norm of that template's other terms.
+        """
+        common_first = Window.partitionBy("license", "template").orderBy(F.length("term") * self._rarity(), "term")
+        reach = F.round(F.sqrt(F.sum(F.col("template_weight") ** 2).over(common_first)), 6)
+        needed = self._vectors.join(self._spread, "term").select("term", (reach >= min_similarity).alias("is_cue"))
+        return sorted(row.term for row in needed.where("is_cue").distinct().collect())
+
+    def lone_names(self) -> list[str]:
+        """The words that name a licence all alone: templates of one word, and such as "Unlicense"."""
+        alone = self._vectors.where("template_weight = 1 OR term RLIKE '^[^ ]*licens[^ ]*$'")
+        return sorted(row.term for row in alone.select("term").distinct().collect())
+
+    def within_reach(self, text: Column, min_similarity: float) -> Column:
+        """False only for a text whose known terms are too small a part of its norm to make it so similar.
+
+        A known term is at most as rare as one of a single licence, and ``(1 + ln(uses))**2 <= 4 / e * uses``.
+        """
+        known = sorted(row.term for row in self._spread.collect())
+        most_per_use = 4 / math.e * (1 + math.log((1 + self._licenses) / 2)) ** 2
+        least_per_unknown = (1 + math.log(1 + self._licenses)) ** 2
+
+        def greatest_cosine(terms: Column, unknown: Column) -> Column:
+            shared = most_per_use * (F.size(terms) - F.size(unknown))
+            return F.sqrt(F.try_divide(shared, shared + least_per_unknown * F.size(F.array_distinct(unknown))))
+
+        def of_terms(terms: Column) -> Column:
+            return _once(F.filter(terms, lambda term: ~term.isin(known)), lambda some: greatest_cosine(terms, some))
+
+        return F.round(_once(_terms(text), of_terms), 6) >= min_similarity
+
+    def similarities(self, notices: DataFrame) -> DataFrame:
+        """See :func:`template_similarities`."""
+        products = self._unit_vectors(_term_counts(notices), "text_hash").join(self._vectors, "term")
+        cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
+        by_template = products.groupBy("text_hash", "license", "template").agg(cosine.alias("similarity"))
+        return by_template.groupBy("text_hash", "license").agg(F.max("similarity").alias("similarity"))
+
+    def _rarity(self) -> Column:
+        return 1 + F.ln((1 + self._licenses) / (1 + F.coalesce("licenses", F.lit(0))))
+
+    def _unit_vectors(self, counts: DataFrame, *keys: str) -> DataFrame:
+        weight = (1 + F.ln("count")) * self._rarity()
+        weighted = store(counts.join(self._spread, "term", "left").withColumn("weight", weight))
         norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
         shared = weighted.where(F.isnotnull("licenses")).join(norms, list(keys))
         return shared.select(*keys, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
-    wanted = unit_vectors(known, "license", "text_hash").toDF("license", "template", "term", "template_weight")
-    products = unit_vectors(_term_counts(notices), "text_hash").join(store(wanted), "term")
-    cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6)
-    by_template = products.groupBy("text_hash", "license", "template").agg(cosine.alias("similarity"))
-    return by_template.groupBy("text_hash", "license").agg(F.max("similarity").alias("similarity"))
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Passing the value through a list of one has it computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
+def _notices(text: Column, is_license_file: Column, templates: _Templates, min_similarity: float) -> Column:
     """The distinct stretches of a text that may state its licence."""
+    cues, names = templates.cues(min_similarity), templates.lone_names()
 
-    def with_cue(separator: str) -> Column:
-        return F.filter(F.split(text, separator), lambda part: part.rlike(_CUE))
+    def has_cue(part: Column) -> Column:
+        return F.exists(_terms(part), lambda term: term.isin(cues))
+
+    def with_cue(part: Column, separator: str) -> Column:
+        return F.filter(F.split(part, separator), has_cue)
+
+    def with_sentences(line: Column) -> Column:
+        return F.array_append(with_cue(line, _SENTENCE_BREAK), line)
 
     def runs_of(paragraphs: Column) -> Column:
         def starting_at(_: Column, place: Column) -> Column:
@@ -102,26 +165,41 @@ def _notices(text: Column, is_license_file: Column) -> Column:
 
         return F.flatten(F.transform(paragraphs, starting_at))
 
-    # Passing the paragraphs through a list of one has them computed once, not once for each run.
-    runs = F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), runs_of)[0]
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    return F.when(text.rlike(_CUE), F.array_distinct(F.concat(with_cue(_SENTENCE_BREAK), runs, whole)))
+    def stretches_of(paragraphs: Column) -> Column:
+        lines = F.flatten(F.transform(with_cue(F.array_join(paragraphs, "\n"), "\n"), with_sentences))
+        return F.concat(lines, runs_of(paragraphs), F.when(is_license_file, F.array(text)).otherwise(F.array()))
+
+    def may_match(stretch: Column) -> Column:
+        # In prose, a lone word resembles a template by chance, as the German "Mit." does.
+        is_telling = F.exists(_terms(stretch), lambda term: term.contains(" ") | term.isin(names))
+        return templates.within_reach(stretch, min_similarity) & (is_license_file | is_telling)
+
+    return F.filter(F.array_distinct(_once(with_cue(text, _PARAGRAPH_BREAK), stretches_of)), may_match)
+
+
+def _terms(text: Column) -> Column:
+    """The words and pairs of words of a text, and a null. Version 2.0 is version 2, and a licence a license."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(words, pairs)
+
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"\.(?<=\d\.)0\b", "")
+    return _once(F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0), with_pairs)
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each ``term`` in each distinct ``text``. Version 2.0 is version 2, and a licence a license."""
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    split = texts.select("text").distinct().select(F.xxhash64("text").alias("text_hash"), words.alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = split.select("text_hash", F.explode(F.concat("words", pairs)).alias("term")).dropna()
+    """The ``count`` of each ``term`` in each distinct ``text``."""
+    # Once the texts are dealt out by their hash, counting their terms takes no further shuffle.
+    distinct = texts.select(F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["text_hash"])
+    terms = distinct.select("text_hash", F.explode(_terms(F.col("text"))).alias("term")).dropna()
     return terms.groupBy("text_hash", "term").count()
 
 
-def _best_matches(located: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _best_matches(located: DataFrame, templates: _Templates, min_similarity: float) -> DataFrame:
     """The ``own`` match of each distinct list of notices. Of two matches, the greater is the better."""
     notices = located.select("notices_hash", F.explode("notices").alias("text"))
-    similar = template_similarities(notices, templates).where(F.col("similarity") >= min_similarity)
+    similar = templates.similarities(notices).where(F.col("similarity") >= min_similarity)
     listed = notices.select("notices_hash", F.xxhash64("text").alias("text_hash")).distinct()
     match = F.struct((F.col("license") != RESERVED).alias("grants"), "similarity", "license")
     return listed.join(store(similar), "text_hash").groupBy("notices_hash").agg(F.max(match).alias("own"))

@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from fleetgrain.llm.license_templates import RESERVED, STANDARD_TEXTS
-from fleetgrain.llm.licenses import scan_licenses, template_similarities
+from fleetgrain.llm.license_templates import RESERVED, STANDARD_TEXTS, built_in_templates, template_texts
+from fleetgrain.llm.licenses import MIN_SIMILARITY, scan_licenses, template_similarities
 from fleetgrain.sources.scratch import report_frame
 from tests.llm.made_up import in_any_order, prose, with_clashing_columns
 
@@ -73,5 +73,32 @@ def test_notices_and_inheritance_with_odd_rows_and_columns(spark):
     assert in_any_order(found.select("doc_id", "path", "license", "inherited_from").collect()) == in_any_order(expected)
 
 
+def test_every_template_is_found_as_a_license_file_and_as_a_line(spark):
+    files = [("LICENSE", "Released under the ISC License.", "ISC"), ("short/LICENSE", "MIT", "MIT")]
+    files += [("german.txt", "Mit oder ohne? Mit.", None), ("name.txt", "Unlicense", "Unlicense")]
+    for number, (key, text) in enumerate(template_texts()):
+        files += [(f"{number}/LICENSE", text, key), (f"{number}.txt", f"{prose(number, 40)}\n{text}", key)]
+    rows = [(number, "r", path, text) for number, (path, text, _) in enumerate(files)]
+    found = scan_licenses(report_frame(spark, rows, SCHEMA))
+    assert dict(found.select("path", "own_license").collect()) == {path: key for path, _, key in files}
+
+
+def test_cues_lose_no_fragment_that_is_similar_enough(spark):
+    split = [text.lower().split() for _, text in template_texts()]
+    texts = sorted({" ".join(part) for some in split for at in range(len(some)) for part in (some[:at], some[at:])})
+    files = report_frame(spark, [(number, "r", text, text) for number, text in enumerate(texts)], SCHEMA)
+    similar = template_similarities(files, built_in_templates(spark)).where(f"similarity >= {MIN_SIMILARITY}")
+    expected = files.selectExpr("doc_id", "xxhash64(text) AS text_hash").join(similar, "text_hash", "left_semi")
+    found = scan_licenses(files).where("own_license IS NOT NULL")
+    assert sorted(found.select("doc_id").collect()) == sorted(expected.select("doc_id").collect())
+
+
+def test_given_templates_bring_their_own_cues(spark):
+    # A made-up licence.
+    templates = report_frame(spark, [("Cake", "Take it and bake us a cake.")], TEMPLATES)
+    files = report_frame(spark, [(1, "r", "a.txt", f"{prose(1, 40)} Take it and bake a cake.")], SCHEMA)
+    assert scan_licenses(files, templates).first().license == "Cake"
+
+
 def test_empty_tables(spark):
     assert scan_licenses(report_frame(spark, [], SCHEMA), report_frame(spark, [], TEMPLATES)).count() == 0
