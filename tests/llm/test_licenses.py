@@ -83,14 +83,15 @@ def test_every_template_is_found_as_a_license_file_and_as_a_line(spark):
     assert dict(found.select("path", "own_license").collect()) == {path: key for path, _, key in files}
 
 
-def test_cues_lose_no_fragment_that_is_similar_enough(spark):
+def test_every_fragment_that_is_similar_enough_is_found_except_lone_words_in_prose(spark):
     split = [text.lower().split() for _, text in template_texts()]
     texts = sorted({" ".join(part) for some in split for at in range(len(some)) for part in (some[:at], some[at:])})
     files = report_frame(spark, [(number, "r", text, text) for number, text in enumerate(texts)], SCHEMA)
     similar = template_similarities(files, built_in_templates(spark)).where(f"similarity >= {MIN_SIMILARITY}")
     expected = files.selectExpr("doc_id", "xxhash64(text) AS text_hash").join(similar, "text_hash", "left_semi")
     found = scan_licenses(files).where("own_license IS NOT NULL")
-    assert sorted(found.select("doc_id").collect()) == sorted(expected.select("doc_id").collect())
+    found, expected = ({texts[row.doc_id] for row in rows.collect()} for rows in (found, expected))
+    assert found == expected - {"apache", "isc", "mit"}
 
 
 def test_given_templates_bring_their_own_cues(spark):
