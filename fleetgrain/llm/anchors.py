@@ -57,6 +57,17 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int)
     return Runs(*(values[inside] for values in runs)), np.logical_or.reduceat(recurs, starts)[inside]
 
 
+def may_recur(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """Flags at those ``starts`` whose whole window shares its hash with another's. The others surely equal none."""
+    # Each start takes the place of its hash's lowest bits, since sorting values is far faster than ranking them.
+    place_bits = np.uint64((1 << len(data).bit_length()) - 1)
+    keys = np.sort(_substring_hashes(data, window)[starts] & ~place_bits | starts.astype(np.uint64))
+    is_like_next, places = (keys[1:] ^ keys[:-1]) <= place_bits, (keys & place_bits).astype(np.intp)
+    flags = np.zeros(len(data), bool)
+    flags[places[:-1][is_like_next]], flags[places[1:][is_like_next]] = True, True
+    return flags
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     hashes, covered = scrambled(eight_bytes_at(data)), SHORTEST_ANCHOR
     while covered < length:

@@ -10,8 +10,9 @@ in the same small block. Blocks are formed in three steps.
 3. Identical pieces are combined before they are shuffled. A block that is still too large is divided again
    by longer anchors, down to the whole window if need be, so that no block grows with the corpus.
 
-Each block's suffix array then brings equal windows side by side and names the earliest of each kind.
-Every other window that was sent to a block is a repeat. Hashes only route; bytes decide.
+The larger the corpus, the more windows share an anchor and nothing else. Those whose whole hash is alone are
+not sorted. Each block's suffix array brings the rest side by side with their equals and names the earliest of each
+kind. Every other window that was sorted is a repeat. Hashes only route; bytes decide.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrain.llm.anchors import SHORTEST_ANCHOR, Runs, anchor_runs
+from fleetgrain.llm.anchors import SHORTEST_ANCHOR, Runs, anchor_runs, may_recur
 from fleetgrain.llm.arrays import eight_bytes_at, flat_bytes, ranges, run_bounds, true_runs
 from fleetgrain.llm.frames import (
     DOCUMENT,
@@ -174,17 +175,11 @@ def _earliest_in_blocks(pieces: list[tuple], block_sizes: list[int], window: int
     data = np.frombuffer(b"".join(row[-1] for row in pieces), np.uint8)
     sizes = np.array([len(row[-1]) for row in pieces])
     offsets = sizes.cumsum() - sizes
-    starts_window = np.zeros(len(data), bool)
-    starts_window[ranges(offsets, sizes - window + 1)] = True
-
-    suffixes = suffix_arrays(data, np.array(block_sizes))
-    suffixes = suffixes[starts_window[suffixes]]
-    words, differs = eight_bytes_at(data).copy(), np.zeros(len(suffixes) - 1, bool)
-    for shift in (*range(0, window - 8, 8), window - 8):
-        compared = words[shift:][suffixes]
-        differs |= compared[1:] != compared[:-1]
-    is_earliest = np.zeros(len(data), bool)
-    is_earliest[np.minimum.reduceat(suffixes, run_bounds(differs)[:-1])] = True
+    windows = ranges(offsets, sizes - window + 1)
+    is_contested, is_earliest = may_recur(data, windows, window), np.zeros(len(data), bool)
+    is_earliest[windows] = ~is_contested[windows]
+    if is_contested.any():
+        is_earliest[_earliest_of_each_kind(data, is_contested, block_sizes, window)] = True
 
     starts, stops = true_runs(is_earliest)
     owners = offsets.searchsorted(starts, "right") - 1
@@ -193,6 +188,20 @@ def _earliest_in_blocks(pieces: list[tuple], block_sizes: list[int], window: int
         yield *document, start + skipped, start + skipped + size
 
 
+def _earliest_of_each_kind(data: np.ndarray, is_start: np.ndarray, block_sizes: list[int], window: int) -> np.ndarray:
+    """Of the windows at the flagged starts, those that equal no earlier one. Only their bytes are sorted."""
+    (starts, stops), is_covered = true_runs(is_start), np.zeros(len(data), bool)
+    is_covered[ranges(starts, stops - starts + window - 1)] = True
+    covered = np.flatnonzero(is_covered)
+    suffixes = covered[suffix_arrays(data[covered], np.diff(covered.searchsorted(np.cumsum(block_sizes)), prepend=0))]
+    suffixes = suffixes[is_start[suffixes]]
+    words, differs = eight_bytes_at(data).copy(), np.zeros(len(suffixes) - 1, bool)
+    for shift in (*range(0, window - 8, 8), window - 8):
+        compared = words[shift:][suffixes]
+        differs |= compared[1:] != compared[:-1]
+    return np.minimum.reduceat(suffixes, run_bounds(differs)[:-1])
+
+
 def _without_repeats(batch: pa.RecordBatch, window: int) -> list:
     results = []
     for text, shared, earliest in zip(batch["text"].to_pylist(), _spans(batch["shared"]), _spans(batch["earliest"])):

@@ -85,6 +85,22 @@ def test_a_passage_in_every_document_leaves_no_large_block(spark, monkeypatch):
     assert max(sizes) <= 2000
 
 
+def test_windows_that_share_only_a_phrase_are_not_sorted(monkeypatch):
+    rng, phrase, sorted_bytes = random.Random(3), b"a common phrase that is far shorter than a window", []
+    texts = [rng.randbytes(60) + phrase + rng.randbytes(60) for _ in range(50)]
+    pieces = [(0, number, 0, 0, text) for number, text in enumerate([*texts, texts[7][20:130]])]
+
+    def measuring(data, sizes):
+        sorted_bytes.append(len(data))
+        return suffix_arrays(data, sizes)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_arrays", measuring)
+    whole_texts = [(number, 0, 0, len(text) - 99) for number, text in enumerate(texts)]
+    assert list(suffix_dedup._earliest_windows(iter(pieces), 100)) == whole_texts
+    assert list(suffix_dedup._earliest_windows(iter(pieces[:-1]), 100)) == whole_texts
+    assert sorted_bytes == [2 * 110]
+
+
 def test_odd_rows_and_columns(spark):
     text, long, tied = prose(1, 60), prose(2, 100_000), prose(3, 60)
     rows = [(1, text), (1, text), (None, text), (2, None), (3, long + "!" + long), (4, "a" * 500_000)]
