@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgrain import cli
 from fleetgrain.jobs import scoring, studies
-from fleetgrain.models import boosting, explain, held, segments, tuning
+from fleetgrain.models import boosting, explain, held, segments, trees, tuning
 from fleetgrain.models.boosting import BATCH_BOOSTING, Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
@@ -162,6 +162,34 @@ def test_leaves_and_depth_are_limited_separately(spark, leaves, max_depth, shape
     assert (real_splits + 1, root.depth) == shape and len(root.leaves()) <= leaves
 
 
+def test_a_deep_tree_is_found_without_deepening_its_pruned_branches(spark, monkeypatch):
+    drivers = many_drivers(spark, 6000, f"{LOPSIDED} + noise / 1e7")
+    drivers = drivers.withColumn("strong", F.expr("floor(strong * 16) / 16"))
+    settings, read, sizes = Boosting(14, 16, max_rounds=1, min_leaf_drivers=2), trees._NodeRecords.read, []
+
+    def counting(records, tree):
+        sizes.append(tree.numNodes())
+        return read(records, tree)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(trees._NodeRecords, "read", counting)
+        by_branch = train_by_role(drivers, INPUTS, settings)
+    assert by_branch.run.roots[0].depth > 8 and max(sizes) < 2**9
+
+    monkeypatch.setattr(trees, "_SPARE_LEVELS", 16)
+    at_once = train_by_role(drivers, INPUTS, settings)
+    shapes = [[(depth, leaf.drivers) for depth, leaf in fit.model.roots[0].leaves()] for fit in (by_branch, at_once)]
+    assert shapes[0] == shapes[1]
+    assert column(by_branch.predictions(), "pred") == pytest.approx(column(at_once.predictions(), "pred"), rel=1e-12)
+
+
+def test_trees_grown_branch_by_branch_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(trees, "_SPARE_LEVELS", -1)
+    settings = replace(SETTINGS, num_leaves=8, max_rounds=2)
+    predicted = column(train_by_role(frame(spark), INPUTS, settings).predictions(), "pred")
+    assert predicted == pytest.approx(brute_force(IS_FIT, settings)[0][-1])
+
+
 def test_the_depth_limit_matters_to_a_search(spark):
     drivers = many_drivers(spark, 2000, LOPSIDED).withColumn("strong", F.expr("floor(strong * 16) / 16"))
     found = tuning.search(drivers, ["strong"], tuning.grid([1.0], max_depth=[8, 16], n_rounds=[1], num_leaves=[31]))
