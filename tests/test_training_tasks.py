@@ -11,3 +11,7 @@ def tasks_for(spark, count, *fits):
 
 def test_a_fit_gets_more_tasks_only_once_they_are_full(spark):
     assert [tasks_for(spark, count) for count in (40_000, 400_000, 2_500_000, 25_000_000)] == [4, 4, 10, 100]
+
+
+def test_fits_side_by_side_share_their_tasks_up_to_a_limit_of_rows(spark):
+    assert [tasks_for(spark, count, 5) for count in (2_500_000, 25_000_000)] == [4, 25]
