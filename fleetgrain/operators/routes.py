@@ -13,7 +13,7 @@ two close trips stay apart if a cell border runs between them on every grid.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgrain.functions.clock import minutes
@@ -34,10 +34,16 @@ GRIDS = 12
 # A trip shorter than this is a vehicle standing about, and follows no route.
 MIN_TRIP_KM = 0.5
 FAMILIAR_TRIPS = 2
+# A task here sorts its rows several times over. Spark would size it by their compressed bytes, which are far fewer.
+TASK_ROWS = 250_000
 
 _TRIP = (*DRIVER, "start_s")
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(-(-rows // TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
 def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     """One row per trip, with its time, and the length and ``shape`` (lon, lat, lon, ...) of its valid positions."""
     own_start, fix = F.when(starts_trip(break_s), F.col("epoch_s")), ("fix_s", *POSITION)
@@ -56,6 +62,7 @@ def trip_shapes(pings: DataFrame, break_s: int = BREAK_S) -> DataFrame:
     measured = (
         Cuts.sample(steps, _TRIP, ["epoch_s"])
         .pieces(steps)
+        .spread(_tasks_for(steps.sparkSession, steps.count()))
         .running_sum(["epoch_s"], {"km_before": km})
         .running_sum(["epoch_s"], {"km_after": km}, ahead=True)
     )
@@ -88,9 +95,9 @@ def assign_routes(shapes: DataFrame, cell_share: float = CELL_SHARE) -> DataFram
     options = shapes.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
     waiting, assigned = options.select(*_TRIP, F.xxhash64(width, *cells).alias("route")), []
     of_route, of_trip, route = Window.partitionBy("route", *DRIVER), Window.partitionBy(*_TRIP[::-1]), F.col("route")
-    while not assigned or not waiting.isEmpty():
+    while (rows := waiting.count()) or not assigned:
         judged = (
-            waiting.repartition(*DRIVER)
+            waiting.repartition(_tasks_for(shapes.sparkSession, rows), *DRIVER)
             .withColumn("sharing", F.count("*").over(of_route))
             .withColumn("is_choice", F.max(F.struct("sharing", route)).over(of_trip)["route"] == route)
             .withColumn("is_agreed", F.bool_and("is_choice").over(of_route))

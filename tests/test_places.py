@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgrain.operators.areas import home_area_label_rate
 from fleetgrain.operators.regions import with_regions
-from fleetgrain.operators.routes import recurring_routes, trip_shapes
+from fleetgrain.operators.routes import GRIDS, assign_routes, recurring_routes, trip_shapes
 from fleetgrain.operators.trips import driving_time
 from fleetgrain.sources.scratch import report_frame
 from fleetgrain.sources.tables import read_pings
@@ -91,6 +91,14 @@ def test_a_drivers_routes_add_up_to_all_its_driving_time(spark, odd_dir):
     assert_same_rows(totals.toArrow(), driving_time(pings).select(*totals.columns).toArrow())
 
 
+def test_more_pings_and_trips_make_more_tasks_and_not_fuller_ones(spark, monkeypatch):
+    monkeypatch.setattr("fleetgrain.operators.routes.TASK_ROWS", 10 * GRIDS, raising=False)
+    shapes = trip_shapes(ping_frame(spark, [ping for at in range(300) for ping in drive(at, 0, MAIN_ROAD, GRIDS)]))
+    for trips, task in ((shapes, F.spark_partition_id()), (assign_routes(shapes), F.input_file_name())):
+        trips_per_task = trips.withColumn("task", task).toPandas()["task"].value_counts()
+        assert trips_per_task.sum() == 300 and trips_per_task.max() <= 25
+
+
 def test_short_errands_in_different_directions_are_different_routes(spark):
     shops = [(10.008, 0.1), (10.0, 0.108), (10.006, 0.106), (10.008, 0.1)]
     pings = [ping for day, shop in enumerate(shops) for ping in drive(1, day, [HOME, shop], 9)]
