@@ -165,16 +165,18 @@ def test_leaves_and_depth_are_limited_separately(spark, leaves, max_depth, shape
 def test_a_deep_tree_is_found_without_deepening_its_pruned_branches(spark, monkeypatch):
     drivers = many_drivers(spark, 6000, f"{LOPSIDED} + noise / 1e7")
     drivers = drivers.withColumn("strong", F.expr("floor(strong * 16) / 16"))
-    settings, read, sizes = Boosting(14, 16, max_rounds=1, min_leaf_drivers=2), trees._NodeRecords.read, []
+    settings, read = Boosting(14, 16, max_rounds=1, min_leaf_drivers=2), trees._NodeRecords.read
+    sizes, levels = [], []
 
     def counting(records, tree):
         sizes.append(tree.numNodes())
+        levels.append(tree.depth())
         return read(records, tree)
 
     with monkeypatch.context() as patch:
         patch.setattr(trees._NodeRecords, "read", counting)
         by_branch = train_by_role(drivers, INPUTS, settings)
-    assert by_branch.run.roots[0].depth > 8 and max(sizes) < 2**9
+    assert by_branch.run.roots[0].depth > 8 >= max(levels) and max(sizes) < 2**9
 
     monkeypatch.setattr(trees, "_SPARE_LEVELS", 16)
     at_once = train_by_role(drivers, INPUTS, settings)
