@@ -1,5 +1,6 @@
 """The number of tasks of a boosted fit, each of which shuffles histograms and sends a result for every level."""
 
+from fleetgrain.models import tuning
 from fleetgrain.models.held import held_for_training
 from tests.test_models import INPUTS, frame
 
@@ -15,3 +16,16 @@ def test_a_fit_gets_more_tasks_only_once_they_are_full(spark):
 
 def test_fits_side_by_side_share_their_tasks_up_to_a_limit_of_rows(spark):
     assert [tasks_for(spark, count, 5) for count in (2_500_000, 25_000_000)] == [4, 25]
+
+
+def test_the_folds_of_a_search_share_their_tasks(spark, monkeypatch):
+    boost, tasks = tuning.boost, []
+
+    def counting(held, *rest):
+        tasks.append(held.tasks)
+        return boost(held, *rest)
+
+    monkeypatch.setattr(tuning, "boost", counting)
+    monkeypatch.setattr("fleetgrain.models.held._BOOSTING_TASK_ROWS", 50, raising=False)
+    tuning.search(frame(spark), INPUTS, tuning.grid([1.0], max_depth=[1], n_rounds=[1], num_leaves=[2]))
+    assert tasks == [2, 2, 2]
