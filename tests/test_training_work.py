@@ -10,7 +10,7 @@ from fleetgrain.models.boosting import Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
 from fleetgrain.sources.scratch import materialize
-from tests.test_models import INPUTS, IS_FIT, brute_force, column, frame
+from tests.test_models import FOLD, INPUTS, IS_FIT, TARGET, brute_force, column, frame
 
 
 def watching(owner, name):
@@ -30,3 +30,17 @@ def test_a_search_and_its_refit_do_not_write_stored_drivers_again(spark):
     with watching(DataFrameWriter, "parquet") as write:
         model = tuning.refit(folded, INPUTS, tuning.search(folded, INPUTS, candidates))
     assert (model.size, write.call_count) == (1, 0)
+
+
+def test_a_search_grows_the_first_trees_that_two_settings_share_only_once(spark):
+    candidates = tuning.grid([0.5], max_depth=[2, 3], n_rounds=[3], num_leaves=[4])
+    with watching(TreeSeries, "grow") as grow:
+        found = tuning.search(frame(spark), INPUTS, candidates)
+    shared = []
+    for fold in range(3):
+        tight, loose = (brute_force(FOLD != fold, each.boosting(1))[0] for each in candidates)
+        shared.append(sum(one == pytest.approx(other) for one, other in zip(tight, loose)))
+        r2 = 1 - ((tight[-1] - TARGET)[FOLD == fold] ** 2).mean() / TARGET[FOLD == fold].var()
+        assert found.r2[candidates[0]][fold] == pytest.approx(r2)
+    assert any(0 < rounds < 3 for rounds in shared)
+    assert grow.call_count == sum(2 * 3 - rounds for rounds in shared)
