@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgrain.concurrency import side_by_side
 from fleetgrain.jobs.scoring import train_model
 from fleetgrain.plans.models import HURRIED_BATCH
 from fleetgrain.sources.scratch import scratch_folder
 from fleetgrain.sources.tables import read_pings, table_path
 from fleetgrain.streaming import feed
 from fleetgrain.streaming.csv_ingest import LineIngest
-from fleetgrain.streaming.scores import DriverScores
+from fleetgrain.streaming.scores import DriverScores, history_store
 from fleetgrain.streaming.sources import feed_stream, lines_stream
 
 
@@ -49,6 +50,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_driver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test driver's score before and after the feed, from a model stored before the stream starts."""
-    history, model_folder = read_pings(spark, data_dir), scratch_folder(spark)
-    train_model(history, model_folder, HURRIED_BATCH)
-    return DriverScores(history, model_folder, scratch_folder(spark)).catch_up(_feed(spark, data_dir))
+    history, model_folder, folder = read_pings(spark, data_dir), scratch_folder(spark), scratch_folder(spark)
+    store = history_store(history, folder)
+    side_by_side(spark, [lambda: train_model(history, model_folder, HURRIED_BATCH), store.build])
+    return DriverScores(history, model_folder, folder).catch_up(_feed(spark, data_dir))

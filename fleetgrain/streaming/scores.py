@@ -15,6 +15,11 @@ from fleetgrain.streaming.base import FeedJob
 _FIGURES = ("bucket", "driver_id", "feed_messages", "dis", "dri_time")
 
 
+def history_store(history: DataFrame, folder: str) -> FeatureStore:
+    """The test drivers' features as :class:`DriverScores` keeps them. They can be built before there is a model."""
+    return FeatureStore(folder, history.where(F.col("dataset") == TEST))
+
+
 class DriverScores(FeedJob):
     """Each test driver's current score, beside the one that it had before the feed."""
 
@@ -23,7 +28,7 @@ class DriverScores(FeedJob):
     def __init__(self, history: DataFrame, model_folder: str, folder: str) -> None:
         super().__init__(history.sparkSession, folder)
         self.scorer = Scorer.load(self.spark, model_folder, FINAL.inputs)
-        self.store = FeatureStore(self.folder, history.where(F.col("dataset") == TEST))
+        self.store = history_store(history, self.folder)
         self.scores = self.table("scores", keys=("driver_id",), partition_by=BY_BUCKET)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:

@@ -1,15 +1,19 @@
 """Work that training spares itself, for the same trees. All drivers are made up for the tests."""
 
+from threading import Barrier
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fleetgrain.jobs.feature_store import FeatureStore
 from fleetgrain.models import tuning
 from fleetgrain.models.boosting import Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
+from fleetgrain.plans import streams
 from fleetgrain.sources.scratch import materialize
+from tests.support import Stopped
 from tests.test_models import FOLD, INPUTS, IS_FIT, TARGET, brute_force, column, frame
 
 
@@ -44,3 +48,31 @@ def test_a_search_grows_the_first_trees_that_two_settings_share_only_once(spark)
         assert found.r2[candidates[0]][fold] == pytest.approx(r2)
     assert any(0 < rounds < 3 for rounds in shared)
     assert grow.call_count == sum(2 * 3 - rounds for rounds in shared)
+
+
+def test_the_branches_of_a_single_fit_grow_side_by_side(spark, monkeypatch):
+    branch, both_halves, met = TreeSeries._branch, Barrier(2, timeout=60), []
+
+    def meeting(trees, examples, path, *rest):
+        if len(path) == 1:
+            met.append(both_halves.wait())
+        return branch(trees, examples, path, *rest)
+
+    monkeypatch.setattr("fleetgrain.models.trees._SPARE_LEVELS", -1)
+    monkeypatch.setattr(TreeSeries, "_branch", meeting)
+    settings = Boosting(num_leaves=8, max_rounds=1, min_leaf_drivers=5)
+    predicted = column(train_by_role(frame(spark), INPUTS, settings).predictions(), "pred")
+    assert len(met) == 2 and predicted == pytest.approx(brute_force(IS_FIT, settings)[0][-1])
+
+
+def test_the_history_of_the_score_stream_is_stored_while_its_model_trains(spark, odd_dir, monkeypatch):
+    both_steps = Barrier(2, timeout=60)
+
+    def meet_and_stop(*_):
+        both_steps.wait()
+        raise Stopped
+
+    monkeypatch.setattr(streams, "train_model", meet_and_stop)
+    monkeypatch.setattr(FeatureStore, "build", meet_and_stop)
+    with pytest.raises(Stopped):
+        streams.stream_driver_scores(spark, odd_dir)
