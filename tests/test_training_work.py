@@ -76,3 +76,15 @@ def test_the_history_of_the_score_stream_is_stored_while_its_model_trains(spark,
     monkeypatch.setattr(FeatureStore, "build", meet_and_stop)
     with pytest.raises(Stopped):
         streams.stream_driver_scores(spark, odd_dir)
+
+
+def test_labelled_drivers_are_computed_once_for_a_fit_and_its_predictions(spark):
+    drivers, rows_read = frame(spark).coalesce(1), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    training = train_by_role(drivers.mapInArrow(counting, drivers.schema), INPUTS, Boosting(2, max_rounds=1))
+    assert len(training.predictions().collect()) == rows_read.value == len(TARGET)
