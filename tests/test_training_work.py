@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetgrain.jobs.feature_store import FeatureStore
-from fleetgrain.models import tuning
+from fleetgrain.models import explain, tuning
 from fleetgrain.models.boosting import Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
@@ -88,3 +88,5 @@ def test_labelled_drivers_are_computed_once_for_a_fit_and_its_predictions(spark)
 
     training = train_by_role(drivers.mapInArrow(counting, drivers.schema), INPUTS, Boosting(2, max_rounds=1))
     assert len(training.predictions().collect()) == rows_read.value == len(TARGET)
+    lift = explain.decile_lift(training.validation_predictions().withColumnRenamed("target", "y"))
+    assert sum(row.drivers for row in lift.collect()) == sum(~IS_FIT) and rows_read.value == len(TARGET)
