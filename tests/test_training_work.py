@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetgrain.jobs.feature_store import FeatureStore
-from fleetgrain.models import explain, tuning
+from fleetgrain.models import boosting, explain, tuning
 from fleetgrain.models.boosting import Boosting
 from fleetgrain.models.training import train_by_role
 from fleetgrain.models.trees import TreeSeries
 from fleetgrain.plans import streams
-from fleetgrain.sources.scratch import materialize
+from fleetgrain.sources.scratch import LoopState, materialize
 from tests.support import Stopped
 from tests.test_models import FOLD, INPUTS, IS_FIT, TARGET, brute_force, column, frame
 
@@ -90,3 +90,14 @@ def test_labelled_drivers_are_computed_once_for_a_fit_and_its_predictions(spark)
     assert len(training.predictions().collect()) == rows_read.value == len(TARGET)
     lift = explain.decile_lift(training.validation_predictions().withColumnRenamed("target", "y"))
     assert sum(row.drivers for row in lift.collect()) == sum(~IS_FIT) and rows_read.value == len(TARGET)
+
+
+def test_residuals_are_mostly_renewed_without_writing_and_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_STORE", 1)
+    settings = Boosting(num_leaves=2, learning_rate=0.5, max_rounds=10)
+    with watching(LoopState, "store") as store:
+        training = train_by_role(frame(spark), INPUTS, settings)
+    assert store.call_count == 1 and not spark.sparkContext._jsc.getPersistentRDDs()
+    rounds, _ = brute_force(IS_FIT, settings)
+    assert column(training.predictions(), "pred") == pytest.approx(rounds[-1])
+    assert training.run.validation_mse == pytest.approx(((rounds - TARGET)[:, ~IS_FIT] ** 2).mean(axis=1))
